@@ -1,0 +1,76 @@
+"""Seeded stand-in data for demonstrations and load tests, generated on the executors.
+
+Every value is a hash of the seed and the row's identity, so the output does not depend on partitioning or retries.
+"""
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from visitloom.functions.times import HOUR, from_seconds, midnight
+from visitloom.schemas import RAW_ACTIONS
+
+# The number of distinct values of each generated attribute.
+PAGES = 10
+KEYWORDS = 10
+CATEGORIES = 100
+PRODUCTS = 100
+AGES = 60
+OCCUPATIONS = 100
+CITIES = 100
+MAX_STEPS = 21
+
+
+def generate_users(user_ids: DataFrame, seed: int = 0) -> DataFrame:
+    """An invented profile for each row's `user_id`."""
+
+    def draw(attribute: str, choices: int) -> Column:
+        return _draw(seed, attribute, choices, "user_id")
+
+    return user_ids.select(
+        "user_id",
+        F.concat(F.lit("user"), "user_id").alias("username"),
+        F.concat(F.lit("name"), "user_id").alias("name"),
+        draw("age", AGES).cast("int").alias("age"),
+        F.concat(F.lit("professional"), draw("professional", OCCUPATIONS)).alias("professional"),
+        F.concat(F.lit("city"), draw("city", CITIES)).alias("city"),
+        F.when(draw("sex", 2) == 0, "male").otherwise("female").alias("sex"),
+    )
+
+
+def generate_actions(user_ids: DataFrame, day: dt.date, sessions_per_user: int = 10, seed: int = 0) -> DataFrame:
+    """A day of invented raw actions for each row's `user_id`.
+
+    Each session lies within one clock hour, and each action is a search, a click, an order or a payment with equal
+    chance.
+    """
+    if sessions_per_user < 1:
+        raise ValueError("sessions_per_user must be at least 1")
+    visits = user_ids.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(sessions_per_user))).alias("visit"))
+    sessions = visits.withColumn("session_id", F.md5(F.concat_ws("/", F.lit(seed), "user_id", "visit")))
+    steps = sessions.withColumn("step", F.explode(F.sequence(F.lit(0), _draw(seed, "steps", MAX_STEPS, "session_id"))))
+
+    def draw(attribute: str, choices: int) -> Column:
+        return _draw(seed, attribute, choices, "session_id", "step")
+
+    second = midnight(day) + _draw(seed, "hour", 24, "session_id") * HOUR + draw("second", HOUR)
+    is_search, is_click, is_order, is_payment = (draw("kind", 4) == kind for kind in range(4))
+    category, product = draw("category", CATEGORIES), draw("product", PRODUCTS)
+    values = {
+        "date": F.lit(day.isoformat()),
+        "page_id": draw("page", PAGES),
+        "action_time": from_seconds(second).cast("string"),
+        "search_keyword": F.when(is_search, F.concat(F.lit("keyword"), draw("keyword", KEYWORDS))),
+        "click_category_id": F.when(is_click, category),
+        "click_product_id": F.when(is_click, product),
+        "order_category_ids": F.when(is_order, category.cast("string")),
+        "order_product_ids": F.when(is_order, product.cast("string")),
+        "pay_category_ids": F.when(is_payment, category.cast("string")),
+        "pay_product_ids": F.when(is_payment, product.cast("string")),
+    }
+    return steps.withColumns(values).select(*RAW_ACTIONS.names)
+
+
+def _draw(seed: int, attribute: str, choices: int, *identity: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(attribute), *identity), choices)
