@@ -6,7 +6,7 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType
 
 from visitloom.functions.times import HOUR
 from visitloom.operators.feed import LOADED, decode_messages, first_deliveries
-from visitloom.plans.lineage import materialize
+from visitloom.plans.lineage import staged
 from visitloom.schemas import FEED, RAW_ACTIONS, struct
 from visitloom.sources.tables import FolderTable
 
@@ -38,9 +38,9 @@ class FeedTable:
     def load(self, messages: DataFrame) -> None:
         is_loaded = F.col("outcome") == LOADED
         decoded = decode_messages(self._unseen(messages)).withColumn("body", F.when(~is_loaded, F.col("body")))
-        decoded = materialize(decoded)
-        self._actions.append(decoded.where(is_loaded).select(*FEED_ACTIONS.names))
-        self._quarantine.append(decoded.where(~is_loaded).select(*QUARANTINED_MESSAGES.names))
+        with staged(self._actions.spark, decoded) as rows:
+            self._actions.append(rows.where(is_loaded).select(*FEED_ACTIONS.names))
+            self._quarantine.append(rows.where(~is_loaded).select(*QUARANTINED_MESSAGES.names))
 
     def timeliness(self, late_after_seconds: int = HOUR) -> DataFrame:
         """Messages and sessions per date that were "rejected", "untimed", "late" or "on_time"."""

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib's iterative algorithms cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/visitloom-{purpose}-{uuid.uuid4().hex}"
@@ -36,3 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     step = Folder(spark, shared_folder(spark)).make_temporary_child("visitloom-step")
     return write_new(rows, step.child("rows").path)
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the files last only as long as the block, which suits jobs that run for months."""
+    with Folder(spark, shared_folder(spark)).scoped_child("visitloom-step") as step:
+        rows.write.parquet(step.child("rows").path)
+        yield spark.read.schema(rows.schema).parquet(step.child("rows").path)

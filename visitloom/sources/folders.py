@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -46,6 +48,17 @@ class Folder:
         files.deleteOnExit(path)
         return made
 
+    @contextmanager
+    def scoped_child(self, prefix: str) -> Iterator["Folder"]:
+        """Make a new, uniquely named subfolder. It, and nothing else, is removed when the block ends."""
+        made = self.make_temporary_child(prefix)
+        try:
+            yield made
+        finally:
+            files, path = made._locate()
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -12,27 +12,7 @@ from visitloom.plans.lineage import fresh_path
 from visitloom.sources import synthetic
 from visitloom.sources.catalog import publish_actions, scan_published_actions
 from visitloom.sources.dataset import ACTIONS, USERS, read_actions, read_tasks, read_users, register_views
-
-# Both tables are aggregated before they meet, so repeated actions and profiles multiply counts, not rows. A session
-# is reduced to its user's cities through a join that adaptive execution splits when one account has most sessions.
-CITY_ACTIVITY = """
-    WITH visits AS (
-        SELECT user_id, nullif(session_id, '') AS session_id, count(*) AS actions
-        FROM user_visit_action
-        WHERE date BETWEEN string(:start) AND string(:end) AND string(try_cast(date AS DATE)) = date
-        GROUP BY ALL
-    ),
-    residents AS (
-        SELECT user_id, city, count(*) AS profile_rows FROM user_info WHERE sex = :sex GROUP BY ALL
-    )
-    SELECT
-        city,
-        sum(actions * profile_rows) AS actions,
-        count(DISTINCT session_id) AS sessions,
-        count(DISTINCT user_id) AS users
-    FROM visits JOIN residents USING (user_id)
-    GROUP BY city
-"""
+from visitloom.sources.statements import city_activity
 
 
 def scan_actions_by_date(
@@ -81,7 +61,7 @@ def sql_over_views(
 ) -> DataFrame:
     """Actions, sessions and users per city, by a SQL statement whose values are bound as parameters."""
     register_views(spark, folder, ACTIONS, USERS)
-    return spark.sql(CITY_ACTIVITY, args={"start": start, "end": end, "sex": sex})
+    return city_activity(spark, start, end, sex)
 
 
 def generate_users(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:

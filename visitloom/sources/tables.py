@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from visitloom.schemas import check_schema
+from visitloom.schemas import RAW_ACTIONS, TYPED_ACTIONS, check_schema, struct
 from visitloom.sources.folders import Folder, check_name
 
 
@@ -55,6 +55,12 @@ class Table(ABC):
         check_schema(rows.schema, schema, str(self))
         return rows.select(*schema.names)
 
+    def read_actions(self) -> DataFrame:
+        """The twelve columns of an action log, each of which may be stored raw or typed."""
+        typed = {field.name: field.dataType.simpleString() for field in TYPED_ACTIONS}
+        stored_typed = (name for name, kind in self.read_as_stored().dtypes if typed.get(name) == kind)
+        return self.read(struct(RAW_ACTIONS, **{name: TYPED_ACTIONS[name].dataType for name in stored_typed}))
+
     def read_written(self, schema: StructType) -> DataFrame:
         """What a job has written here so far, which is nothing before its first run."""
         return self.read(schema) if self.exists() else no_rows(self.spark, schema)
