@@ -10,9 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, in_order, rows_of
-from visitloom.plans.joins import hot_keys, spread_join
+from visitloom.plans.hot_keys import hot_keys
+from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize, shared_folder, staged
-from visitloom.plans.ordering import least_ahead, running, with_previous
+from visitloom.plans.ordering import extreme_so_far, least_ahead, running_total, with_previous
 from visitloom.plans.pairs import basket_pairs, wide_baskets
 from visitloom.plans.ranking import top_per_group
 
@@ -42,30 +43,53 @@ def wide_spark(shuffling_spark):
     return session
 
 
-@pytest.mark.parametrize(("depth", "width"), [(1, 1), (1, 40), (3, 7), (2, 10**6)])
-def test_with_previous_equals_lag_over_the_whole_key(spark, depth, width):
-    rows = skewed_rows(spark)
-    whole = Window.partitionBy("key").orderBy("position", "id")
-    expected = rows.select(
-        "*", *(F.lag("value", n).over(whole) for n in range(1, depth + 1)), F.lead("id").over(whole).isNull()
-    )
-    assert rows_of(with_previous(rows, ["key"], ["position", "id"], ["value"], depth, width)) == rows_of(expected)
+@pytest.fixture(params=[[], [0, None, 7]], ids=["no hot key", "hot keys"])
+def traffic(request, spark):
+    """A table in which exactly the given keys are hot, so that both routes are taken."""
+    return spark.range(1000).select(F.explode(F.lit(request.param).cast("array<int>")).alias("key"))
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize(("combine", "strictly_before"), [(F.sum, False), (F.sum, True), (F.max, False)])
-def test_running_equals_the_aggregate_over_the_whole_key(spark, keys, combine, strictly_before):
-    rows = skewed_rows(spark)
-    whole = Window.partitionBy(*keys).orderBy("position").rangeBetween(Window.unboundedPreceding, -strictly_before)
-    found = running(rows, keys, ["position"], combine, "value", 40, strictly_before)
-    assert rows_of(found) == rows_of(rows.withColumn("value", combine("value").over(whole)))
+def rows_with_copies(spark):
+    """Rows that tie in position are equal. Most slices of a key are short or empty, and some rows have many copies."""
+    crowded = F.expr("IF(id % 5 = 0, position DIV 700 * 700, position * 9)")
+    rows = skewed_rows(spark, 1500).withColumn("position", crowded)
+    return rows.selectExpr("key", "position", "nullif(pmod(hash(position), 50), 0) AS value")
+
+
+def spelled_out(rows):
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_with_previous_equals_lag_over_the_whole_key(spark, traffic, depth):
+    rows, whole = rows_with_copies(spark), Window.partitionBy("key").orderBy("position")
+    lags = {f"value_back{n}": F.lag("value", n).over(whole) for n in range(1, depth + 1)}
+    expected = rows.withColumns(lags | {"is_last": F.lead("position").over(whole).isNull()})
 
+    found = spelled_out(with_previous(rows, ["key"], ["position"], ["value"], traffic, depth))
+    found = found.withColumn("is_last", F.expr("is_last AND copy = copies"))
+    assert rows_of(found.select(*expected.columns)) == rows_of(expected)
 
-def test_least_ahead_finds_the_next_event(spark):
-    rows = skewed_rows(spark, 900).withColumn("value", F.expr("IF(value = 1, position, NULL)"))
-    ahead = Window.partitionBy("key").orderBy("position").rangeBetween(1, Window.unboundedFollowing)
-    found = least_ahead(rows, ["key"], "position", "value", strictly_after=True)
-    assert rows_of(found) == rows_of(rows.withColumn("value", F.min("value").over(ahead)))
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_extremes_equal_the_aggregate_over_the_whole_key(spark, traffic, strict):
+    rows = rows_with_copies(spark).withColumn("value", F.expr("IF(value < 9, position, NULL)"))
+    whole, gap = Window.partitionBy("key").orderBy("position"), int(strict)
+
+    latest = spelled_out(extreme_so_far(rows, ["key"], ["position"], F.max, "value", traffic, strict))
+    expected = rows.withColumn("value", F.max("value").over(whole.rangeBetween(Window.unboundedPreceding, -gap)))
+    assert rows_of(latest.select(*rows.columns)) == rows_of(expected)
+
+    upcoming = spelled_out(least_ahead(rows, ["key"], "position", "value", traffic, strict))
+    expected = rows.withColumn("value", F.min("value").over(whole.rangeBetween(gap, Window.unboundedFollowing)))
+    assert rows_of(upcoming.select(*rows.columns)) == rows_of(expected)
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_total_equals_the_sum_over_the_whole_key(spark, keys):
+    rows = skewed_rows(spark)
+    expected = rows.withColumn("value", F.sum("value").over(Window.partitionBy(*keys).orderBy("position")))
+    assert rows_of(running_total(rows, keys, ["position"], "value", width=40)) == rows_of(expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -81,7 +105,7 @@ def test_spread_join_refuses_joins_that_keep_unmatched_lookup_rows(spark):
 
 
 def test_hot_keys_are_those_with_a_large_share(spark):
-    assert hot_keys(skewed_rows(spark, 60_000), "key", parts=20) == [0, None]
+    assert hot_keys(skewed_rows(spark, 60_000), "key") == [0, None]
 
 
 def test_no_task_receives_a_hot_key_whole(wide_spark):
@@ -91,8 +115,9 @@ def test_no_task_receives_a_hot_key_whole(wide_spark):
 
     assert largest_task_share(spread_join(rows, lookup, "key", "left")) < 0.15
     assert largest_task_share(spread_join(rows.select("key"), lookup, "key")) < 0.3
-    assert largest_task_share(with_previous(rows, ["key"], ["position", "id"], ["value"], width=40)) < 0.15
-    assert largest_task_share(running(rows, ["key"], ["position"], F.sum, "value", width=40)) < 0.15
+    assert largest_task_share(with_previous(rows, ["key"], ["position", "id"], ["value"], rows)) < 0.15
+    assert largest_task_share(least_ahead(rows, ["key"], "position", "value", rows)) < 0.15
+    assert largest_task_share(running_total(rows, ["key"], ["position"], "value", width=40)) < 0.15
 
 
 def test_tiled_baskets_give_every_pair_once(shuffling_spark):

@@ -5,14 +5,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from visitloom.operators import stats
-from visitloom.operators.actions import dated_between, dated_on, logged_days
+from visitloom.operators.actions import dated_between, dated_on, logged_days, with_trusted_dates
 from visitloom.operators.sessions import roll_up
 from visitloom.schemas import struct
-from visitloom.sources.tables import FolderTable
+from visitloom.sources.tables import FolderTable, local_table
 
 DAILY_RESULTS = struct(struct(date=DateType()), stats.RATIOS)
 
@@ -21,8 +20,9 @@ _log = logging.getLogger(__name__)
 
 def daily_statistics(actions: DataFrame, users: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """One row of statistics for each of the days. Each day forms its own sessions, and no filter applies."""
-    tallied = stats.tally_per_profile(roll_up(dated_on(actions, days), per=["date"]), users, "date")
-    calendar = actions.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(days))).alias("date"))
+    sessions = roll_up(with_trusted_dates(dated_on(actions, days)), per=["date"])
+    tallied = stats.tally_per_profile(sessions, users, "date")
+    calendar = local_table(actions.sparkSession, zip(days), DAILY_RESULTS[:1])
     return stats.ratios(stats.counters(tallied.unionByName(calendar, allowMissingColumns=True), "date"))
 
 

@@ -9,7 +9,7 @@ from visitloom.operators.sessions import roll_up
 from visitloom.operators.tasks import Task
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
-from visitloom.plans.ordering import running
+from visitloom.plans.ordering import running_total
 from visitloom.sources.tables import write_new
 
 # An hour's sessions are ranked in 256 slices of their 64-bit lots.
@@ -33,7 +33,7 @@ def sample_by_hour(actions: DataFrame, one_in: int = 10, seed: int = 0) -> DataF
     hours = starts.groupBy("date_hour").agg(F.count("*").alias("hour_sessions"))
 
     lots = starts.withColumns({"lot": F.xxhash64(F.lit(seed), "session_id"), "pick": F.lit(1)})
-    ranked = running(lots, ["date_hour"], ["lot", "session_id"], F.sum, "pick", width=_LOT_SLICE)
+    ranked = running_total(lots, ["date_hour"], ["lot", "session_id"], "pick", _LOT_SLICE)
     sized = spread_join(ranked, materialize(hours), "date_hour", traffic=starts)
     drawn = sized.where((F.col("pick") - 1) * one_in < F.col("hour_sessions"))
     return drawn.select("date_hour", "pick", "hour_sessions", "session_id")

@@ -39,7 +39,7 @@ class ProfileTable:
         if not self.exists():
             raise ValueError("the profile table must be created before changes are merged")
         edits = deciding_changes(changes)
-        earlier = self._store.read(_EDITS).join(edits, "user_id", "left_semi")
+        earlier = self._store.read(_EDITS, matching=edits.select("user_id"))
         with self._store.commit("merge") as write:
             write(_EDITS, deciding_changes(edits.unionByName(earlier)))
             write(_QUARANTINE, changes.where(~is_usable()).distinct())

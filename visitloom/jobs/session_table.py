@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.operators.actions import dated_on, logged_days, session_actions
+from visitloom.operators.actions import dated_on, logged_days, session_actions, with_trusted_dates
 from visitloom.operators.sessions import merge_parts, roll_up
+from visitloom.plans.lineage import staged
+from visitloom.sources.tables import local_table
 from visitloom.sources.upserts import KeyedTable, UpsertStore
 
 _SESSIONS = KeyedTable(
@@ -55,24 +57,30 @@ class SessionTable:
         return sorted(set(days) - set(self.merged_days()))
 
     def _merge(self, actions: DataFrame, days: list[dt.date]) -> None:
-        increment = dated_on(actions, days)
-        with self._store.commit(f"through-{days[-1]}") as write:
-            known = self._store.read(_INTERESTS)
+        spark, increment = self._store.spark, with_trusted_dates(dated_on(actions, days))
+        with (
+            staged(spark, self._continued_by(increment)) as continued,
+            self._store.commit(f"through-{days[-1]}") as write,
+        ):
+            known = self._store.read(_INTERESTS, matching=continued)
             gained = write(_INTERESTS, _interests(increment).join(known, known.columns, "left_anti"))
-            write(_SESSIONS, _extend(self.read(), increment, gained))
-            write(_DAYS, self._store.spark.range(1, numPartitions=1).select(F.explode(F.lit(days)).alias("date")))
+            write(_SESSIONS, _extend(self._store.read(_SESSIONS, matching=continued), increment, gained))
+            write(_DAYS, local_table(spark, zip(days), _DAYS.schema))
         _log.info("merged %s to %s", days[0], days[-1])
 
+    def _continued_by(self, increment: DataFrame) -> DataFrame:
+        """The few stored sessions that go on in an increment. Of all others, a merge reads nothing but the id."""
+        return self._store.read(_SESSIONS, matching=increment.select("session_id").distinct()).select("session_id")
+
 
 def _interests(actions: DataFrame) -> DataFrame:
     both_kinds = "stack(2, true, search_keyword, false, string(click_category_id)) AS (is_keyword, interest)"
     return session_actions(actions).selectExpr("session_id", both_kinds).where("interest IS NOT NULL").distinct()
 
 
-def _extend(stored: DataFrame, increment: DataFrame, gained: DataFrame) -> DataFrame:
+def _extend(continued: DataFrame, increment: DataFrame, gained: DataFrame) -> DataFrame:
     """The new state of the sessions that the increment starts or continues, given the interests that they gained."""
     parts = roll_up(increment, F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    continued = stored.join(parts, "session_id", "left_semi")
     gains = gained.selectExpr("session_id", "int(is_keyword) AS keyword_count", "int(NOT is_keyword) AS category_count")
     return merge_parts(
         continued.unionByName(parts, allowMissingColumns=True).unionByName(gains, allowMissingColumns=True),

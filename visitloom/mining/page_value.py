@@ -3,12 +3,16 @@
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from visitloom.operators.actions import has_ids, session_actions, timed
-from visitloom.operators.trails import page_trails, page_views
+from visitloom.operators.trails import steps, trails
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
+from visitloom.schemas import struct
+from visitloom.sources.tables import local_table
 
+_CHANCES = struct(page_id=LongType(), pay_probability=DoubleType())
 _STEPS_PER_CUT = 8
 
 
@@ -31,15 +35,15 @@ def _count_moves(actions: DataFrame) -> DataFrame:
     """
     payments = timed(session_actions(actions).where(has_ids("pay_product_ids")))
     first_payments = payments.groupBy("session_id").agg(F.min("second").alias("paid_at"))
-    views = page_views(actions).select("session_id", "second", "page_id")
     paths = (
-        spread_join(views, first_payments, "session_id", "left", traffic=actions)
+        spread_join(steps(actions, "page_id"), first_payments, "session_id", "left", traffic=actions)
         .where("paid_at IS NULL OR second < paid_at")
         .withColumn("pays", F.col("paid_at").isNotNull())
+        .drop("paid_at")
     )
-    arrival_and_end = "stack(2, page_id_back1, page_id, views, false, page_id, NULL, bigint(is_last), pays)"
+    arrival_and_end = "stack(2, page_id_back1, page_id, copies, false, page_id, NULL, bigint(is_last), pays)"
     return (
-        page_trails(paths, keys=["session_id", "pays"])
+        trails(actions, "page_id", among=paths)
         .selectExpr(f"{arrival_and_end} AS (page_id, next_page, moves, pays)")
         .where("page_id IS NOT NULL AND moves > 0")
         .groupBy("page_id", "next_page")
@@ -62,7 +66,7 @@ def _solve_dense(chain: DataFrame) -> DataFrame:
     for _ in index:
         can_pay |= onward @ can_pay > 0
     chances = np.where(can_pay, np.linalg.solve(np.diag(total) - onward, paid).clip(0, 1), 0.0)
-    return chain.sparkSession.createDataFrame(list(zip(index, chances.tolist())), "page_id bigint, pay_probability double")
+    return local_table(chain.sparkSession, zip(index, chances.tolist()), _CHANCES)
 
 
 def _solve_iteratively(chain: DataFrame, tolerance: float) -> DataFrame:

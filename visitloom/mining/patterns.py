@@ -2,14 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.functions.text import comma_joined
-from visitloom.operators.actions import session_actions, timed, typed_actions
+from visitloom.functions.times import DAY, floor_to
+from visitloom.operators.actions import typed_actions
+from visitloom.operators.trails import steps
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
-from visitloom.plans.ordering import least_ahead
 from visitloom.plans.pairs import basket_pairs
 
 
@@ -58,41 +59,36 @@ def frequent_category_sequences(
     """The sequences of two or more category clicks, at rising times and with gaps allowed, that many sessions hold.
 
     A session holds a longer sequence if it clicks the added category after it first completes the shorter one. Its
-    clicks are never lined up in one row: per category it needs its last click, and per frequent sequence one time.
+    clicks are never lined up in one row: a row has the distinct seconds of one category on one day.
     """
     if max_length < 2:
         raise ValueError("max_length must be at least 2")
-    clicks = timed(session_actions(actions).where("click_category_id IS NOT NULL"))
-    clicks = materialize(clicks.selectExpr("session_id", "click_category_id AS category", "second").distinct())
+    clicks = materialize(
+        steps(actions, "click_category_id")
+        .groupBy("session_id", F.col("click_category_id").alias("category"), floor_to(F.col("second"), DAY).alias("day"))
+        .agg(F.collect_set("second").alias("seconds"))
+        .withColumn("is_last_day", F.col("day") == F.max("day").over(Window.partitionBy("session_id", "category")))
+    )
     total = clicks.select("session_id").distinct().count()
-    is_frequent = F.col("count") >= max(min_sessions, -(-total // one_in))
 
-    spans = clicks.groupBy("session_id", "category").agg(F.min("second").alias("first"), F.max("second").alias("last"))
-    spans = materialize(spans)
-    categories = materialize(spans.groupBy("category").count().where(is_frequent).drop("count"))
-    spans, clicks = (spread_join(rows, categories, "category", "left_semi") for rows in (spans, clicks))
+    def frequent(held: DataFrame, column: str) -> DataFrame:
+        counts = held.where("is_last_day").groupBy(column).agg(F.count("*").alias("sessions"))
+        return materialize(counts.where(F.col("sessions") >= max(min_sessions, -(-total // one_in))))
 
+    clicks = spread_join(clicks, frequent(clicks, "category").select("category"), "category", "left_semi")
+    held = clicks.withColumns({"sequence": F.array("category"), "completed_at": F.array_min("seconds")})
     levels = []
-    completed = spans.selectExpr("session_id", "array(category) AS sequence", "first AS completed_at")
-    for length in range(2, max_length + 1):
+    while len(levels) < max_length - 1 and not (levels and levels[-1].isEmpty()):
+        completed = held.groupBy("session_id", "sequence").agg(F.min("completed_at").alias("completed_at"))
         extended = (
-            spread_join(completed, spans, "session_id")
-            .where("last > completed_at")
+            spread_join(clicks, materialize(completed), "session_id", traffic=actions)
+            .where("array_max(seconds) > completed_at")
             .withColumn("sequence", F.array_append("sequence", F.col("category")))
         )
-        levels.append(materialize(extended.groupBy("sequence").count().where(is_frequent)))
-        if length == max_length or levels[-1].isEmpty():
-            break
-        completed = materialize(_first_completions(extended.join(levels[-1], "sequence", "left_semi"), clicks))
+        levels.append(frequent(extended, "sequence"))
+        next_click = F.expr("array_min(filter(seconds, second -> second > completed_at))")
+        held = extended.join(levels[-1], "sequence", "left_semi").withColumn("completed_at", next_click)
 
     return reduce(DataFrame.unionByName, levels).select(
-        comma_joined("sequence").alias("categories"), F.size("sequence").alias("length"), F.col("count").alias("sessions")
+        comma_joined("sequence").alias("categories"), F.size("sequence").alias("length"), "sessions"
     )
-
-
-def _first_completions(extended: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Move each extended sequence's `completed_at` on to the session's next click on the added category."""
-    waiting = extended.selectExpr("session_id", "category", "sequence", "completed_at AS second")
-    timeline = waiting.unionByName(clicks.withColumn("completed_at", F.col("second")), allowMissingColumns=True)
-    resolved = least_ahead(timeline, ["session_id", "category"], "second", "completed_at", strictly_after=True)
-    return resolved.where("sequence IS NOT NULL").select("session_id", "sequence", "completed_at")

@@ -5,8 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitloom.operators.actions import session_actions, timed
-from visitloom.operators.trails import distinct_steps
+from visitloom.operators.trails import steps, trails
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
 
@@ -22,7 +21,7 @@ def click_links(actions: DataFrame) -> DataFrame:
     """
     own_and_incoming = "stack(2, click_product_id, 0, nullif(click_product_id_back1, click_product_id), 1)"
     return (
-        distinct_steps(actions, "click_product_id")
+        trails(actions, "click_product_id")
         .selectExpr("click_product_id AS target", f"{own_and_incoming} AS (source, weight)")
         .where("source IS NOT NULL")
         .groupBy("source", "target")
@@ -77,10 +76,8 @@ def click_distances(actions: DataFrame) -> DataFrame:
     Both are null for a product that cannot be reached.
     """
     links = materialize(click_links(actions).drop("weight"))
-    clicks = timed(session_actions(actions).where("click_product_id IS NOT NULL"))
-    popularity = clicks.groupBy(F.col("click_product_id").alias("product_id")).agg(
-        F.count_distinct("session_id").alias("sessions")
-    )
+    clicks = steps(actions, "click_product_id").withColumnRenamed("click_product_id", "product_id")
+    popularity = clicks.groupBy("product_id").agg(F.count_distinct("session_id").alias("sessions"))
     origin = popularity.orderBy(F.desc("sessions"), "product_id").limit(1)
     reached = materialize(origin.selectExpr("product_id", "0 AS distance"))
 

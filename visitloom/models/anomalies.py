@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from visitloom.operators.actions import has_ids
 from visitloom.operators.sessions import roll_up
-from visitloom.operators.trails import page_trails, page_views
+from visitloom.operators.trails import trails
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
 
@@ -32,22 +32,22 @@ def session_anomaly_scores(actions: DataFrame) -> DataFrame:
 
 def _pace_and_path(actions: DataFrame) -> DataFrame:
     moves = materialize(
-        page_trails(page_views(actions))
+        trails(actions, "page_id")
         .where("page_id_back1 IS NOT NULL")
-        .selectExpr("session_id", "page_id_back1", "page_id", "views", "ln(1 + second - second_back1) AS pace")
+        .selectExpr("session_id", "page_id_back1", "page_id", "copies", "ln(1 + second - second_back1) AS pace")
     )
-    chain = moves.groupBy("page_id_back1", "page_id").agg(F.sum("views").alias("views"))
-    surprisal = F.log(F.sum("views").over(Window.partitionBy("page_id_back1")) / F.col("views"))
-    chain = materialize(chain.withColumn("path", surprisal).drop("views"))
+    chain = moves.groupBy("page_id_back1", "page_id").agg(F.sum("copies").alias("copies"))
+    surprisal = F.log(F.sum("copies").over(Window.partitionBy("page_id_back1")) / F.col("copies"))
+    chain = materialize(chain.withColumn("path", surprisal).drop("copies"))
     moves = spread_join(moves, chain, "page_id", also_on=["page_id_back1"])
 
     def mean(value: Column) -> Column:
-        return F.sum(value * F.col("views")) / F.sum("views")
+        return F.sum(value * F.col("copies")) / F.sum("copies")
 
     aspects = {name: F.col(name) for name in ("pace", "path")}
     overall = moves.agg(*(F.array(mean(value), mean(value**2)).alias(name) for name, value in aspects.items())).first()
     return moves.groupBy("session_id").agg(
-        *(_standard_errors(mean(value), F.sum("views"), *overall[name]).alias(name) for name, value in aspects.items())
+        *(_standard_errors(mean(value), F.sum("copies"), *overall[name]).alias(name) for name, value in aspects.items())
     )
 
 

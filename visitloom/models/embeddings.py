@@ -26,7 +26,7 @@ def product_embeddings(actions: DataFrame, dimensions: int = 32, iterations: int
 
     numbered = spread_join(links, index.toDF("source", "user"), "source")
     numbered = spread_join(numbered, index.toDF("target", "item"), "target", traffic=links)
-    ratings = numbered.select("user", "item", F.log2(1 + F.greatest("weight", F.lit(1))).alias("rating"))
+    ratings = materialize(numbered.selectExpr("user", "item", "log2(1 + greatest(weight, 1)) AS rating"))
 
     link_count = links.count()
     if link_count == 0:

@@ -25,16 +25,17 @@ _CLUES = {
 
 
 def labelled_searches(actions: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
-    """Searches per `second` and `keyword`, labelled with the session's next clicked `category` within so many seconds."""
-    events = (
-        timed(session_actions(actions.where("search_keyword != '' OR click_category_id IS NOT NULL")))
-        .groupBy("session_id", "second", F.col("search_keyword").alias("keyword"))
-        .agg(F.count("*").alias("examples"), F.min("click_category_id").alias("category"))
-        .withColumn("click", F.when(F.col("category").isNotNull(), F.struct("second", "category")))
+    """The searches that a click follows within so many seconds, each row as `examples` of that click's `category`."""
+    relevant = actions.where("search_keyword != '' OR click_category_id IS NOT NULL")
+    events = timed(session_actions(relevant)).selectExpr(
+        "session_id",
+        "second",
+        "search_keyword AS keyword",
+        "IF(click_category_id IS NULL, NULL, struct(second, click_category_id AS category)) AS click",
     )
-    searches = least_ahead(events, ["session_id"], "second", "click", strictly_after=True).where("keyword IS NOT NULL")
+    searches = least_ahead(events, ["session_id"], "second", "click", actions, strict=True).where("keyword IS NOT NULL")
     followed = searches.where(F.col("click.second") - F.col("second") <= within)
-    return followed.select("second", "keyword", "click.category", "examples")
+    return followed.selectExpr("second", "keyword", "click.category", "copies AS examples")
 
 
 def evaluate_keyword_categories(actions: DataFrame, cutoff: dt.date) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import midnight
-from visitloom.operators.trails import page_trails, page_views
+from visitloom.operators.trails import steps, trails
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
 
@@ -53,16 +53,16 @@ def predict_next_page(training: DataFrame, contexts: DataFrame) -> DataFrame:
 
 
 def _count_moves(actions: DataFrame, cutoff: int) -> DataFrame:
-    views = page_views(actions).select("session_id", "second", "page_id", (F.col("second") < cutoff).alias("is_early"))
+    views = steps(actions, "page_id").withColumn("is_early", F.col("second") < cutoff)
     straddling = materialize(
         views.groupBy("session_id").agg((F.min("is_early") != F.max("is_early")).alias("straddles")).where("straddles")
     )
     views = spread_join(views, straddling, "session_id", "left", traffic=actions)
-    views = views.withColumn("is_training", F.coalesce("straddles", "is_early"))
+    views = views.withColumn("is_training", F.coalesce("straddles", "is_early")).drop("straddles", "is_early")
     return (
-        page_trails(views, depth=2, keys=["session_id", "is_training"])
+        trails(actions, "page_id", depth=2, among=views)
         .where("page_id_back1 IS NOT NULL")
         .groupBy("is_training", "page_id_back2", "page_id_back1", "page_id")
-        .agg(F.sum("views"))
+        .agg(F.sum("copies"))
         .toDF("is_training", "previous_page", "page_id", "next_page", "moves")
     )

@@ -4,11 +4,12 @@ A user is modelled as picking a shelf and then a product on it, by its number of
 picked as often as the user clicked products on it. The whole shop is one more shelf, with a fixed weight.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
+from visitloom.plans.ordering import running_total
 from visitloom.plans.ranking import top_per_group
 
 _SHOP = "shop"
@@ -21,7 +22,7 @@ def recommend_products(actions: DataFrame, k: int = 10) -> DataFrame:
     """For every user with a click, the `k` best-scoring products that they have not clicked.
 
     If a user clicked n products on a shelf, its first n + k hold the k best that they did not. Looking only at those
-    gives the exact top k of the whole catalogue, at a cost in proportion to the clicks.
+    gives the k top scores of the whole catalogue, at a cost in proportion to the clicks.
     """
     clicks = materialize(
         actions.where("user_id IS NOT NULL AND click_product_id IS NOT NULL")
@@ -31,7 +32,7 @@ def recommend_products(actions: DataFrame, k: int = 10) -> DataFrame:
     shelves = materialize(_shelves(clicks))
 
     tastes = spread_join(clicks, shelves, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("clicked"))
-    wanted = tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("clicked").cast("int") + k)))
+    wanted = tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("clicked") + k)))
     category_part = F.when(F.col("shelf") != _SHOP, F.col("clicked") * F.col("shelf_share")).otherwise(0)
     candidates = spread_join(wanted, shelves, "shelf", also_on=["place"]).select(
         "user_id", "product_id", (category_part + _SHOP_WEIGHT * F.col("shop_share")).alias("score")
@@ -50,15 +51,20 @@ def recommend_products(actions: DataFrame, k: int = 10) -> DataFrame:
 def _shelves(clicks: DataFrame) -> DataFrame:
     """Each product's place and share on its category's shelf, if it has a category, and on the shop's."""
     products = clicks.groupBy("product_id").agg(F.count("*").alias("users"), F.min("category").alias("category"))
-    shelf = Window.partitionBy("shelf")
-    return (
+    shelved = materialize(
         products.withColumn("shelf", F.explode(F.array(F.col("category").cast("string"), F.lit(_SHOP))))
         .where("shelf IS NOT NULL")
-        .select(
-            "product_id",
-            "shelf",
-            F.row_number().over(shelf.orderBy(F.desc("users"), "product_id")).alias("place"),
-            (F.col("users") / (F.sum("users").over(shelf) + _SHELF_SMOOTHING)).alias("shelf_share"),
-            (F.col("users") / clicks.agg(F.count("*")).scalar()).alias("shop_share"),
-        )
+        .drop("category")
+    )
+    # The many products with equally few users are ordered by a hash, so that they too can be numbered in slices.
+    unpopularity = F.pmod(F.hash("product_id"), 1024) / 1024 - F.col("users")
+    places = shelved.withColumns({"unpopularity": unpopularity, "place": F.lit(1)})
+    places = running_total(places, ["shelf"], ["unpopularity", "product_id"], "place", width=1 / 16)
+    totals = shelved.groupBy("shelf").agg(F.sum("users").alias("shelf_users"))
+    return spread_join(places, totals, "shelf", traffic=shelved).select(
+        "product_id",
+        "shelf",
+        "place",
+        (F.col("users") / (F.col("shelf_users") + _SHELF_SMOOTHING)).alias("shelf_share"),
+        (F.col("users") / totals.agg(F.max("shelf_users")).scalar()).alias("shop_share"),
     )

@@ -1,6 +1,9 @@
 """Segments of users by how much they search, click, order and pay."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +34,12 @@ def user_segments(actions: DataFrame, segments: int = 6, restarts: int = 3) -> D
 
     point = array_to_vector(F.array(*map(F.log1p, counts)))
     points = materialize(users.groupBy(*counts).count()).withColumn("features", point)
-    fits = (
-        KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=4, tol=0.01, seed=seed).fit(points)
-        for seed in range(restarts)
-    )
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=4, tol=0.01, seed=seed)
+        return kmeans.fit(points)
+
+    with ThreadPoolExecutor(restarts) as pool:
+        starts = [pool.submit(inheritable_thread_target(users.sparkSession)(fit), seed) for seed in range(restarts)]
+    best = min((start.result() for start in starts), key=lambda model: model.summary.trainingCost)
     return best.transform(users.withColumn("features", point)).drop("features")

@@ -17,6 +17,9 @@ from visitloom.schemas import ID_LISTS
 
 _PARSERS = {"date": parse_date, "action_time": parse_time} | dict.fromkeys(ID_LISTS, id_list)
 
+# Up to this many days, looking a text date up in a list of them is cheaper than parsing it.
+_MAX_LISTED_DAYS = 400
+
 
 def typed_column(actions: DataFrame, name: str) -> Column:
     """The date, the time or an id list in its typed form, whichever way it is stored."""
@@ -81,6 +84,9 @@ def dated_between(actions: DataFrame, start: dt.date, end: dt.date) -> DataFrame
     """The unchanged actions whose valid date lies in an inclusive range."""
     # Valid dates sort as text too, so the range is tested on the stored column, where the scan can skip by it.
     in_range = F.expr(f"date BETWEEN {_stored_form(actions, start)} AND {_stored_form(actions, end)}")
+    span = (end - start).days + 1
+    if _is_text(actions, "date") and span <= _MAX_LISTED_DAYS:
+        return dated_on(actions.where(in_range), [start + dt.timedelta(days=offset) for offset in range(span)])
     return actions.where(in_range & typed_column(actions, "date").isNotNull())
 
 
@@ -89,6 +95,11 @@ def dated_on(actions: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     return actions.where(f"date IN ({', '.join(_stored_form(actions, day) for day in days)})" if days else "false")
 
 
+def with_trusted_dates(actions: DataFrame) -> DataFrame:
+    """Type the `date` of actions that were selected by it, which need not be validated again."""
+    return actions.withColumn("date", F.col("date").try_cast("date"))
+
+
 def today_and_yesterday(actions: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """The actions dated `as_of`, by default today, or the day before, led by a `relative_day` that says which."""
     today = as_of or dt.date.today()
@@ -130,8 +141,8 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
 
 def logged_days(actions: DataFrame) -> list[dt.date]:
     """The valid dates that occur in the log, in order."""
-    days = actions.select(typed_column(actions, "date").alias("date")).distinct()
-    return sorted(day for (day,) in days.collect() if day is not None)
+    days = actions.select("date").distinct().select(typed_column(actions, "date").alias("date"))
+    return sorted(day for (day,) in dated(days).collect())
 
 
 def _is_text(actions: DataFrame, name: str) -> bool:

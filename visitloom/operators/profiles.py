@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.functions.times import HOUR, to_seconds
+from visitloom.functions.times import to_seconds
 from visitloom.operators.sessions import roll_up
-from visitloom.plans.ordering import running, with_previous
+from visitloom.plans.lineage import materialize
+from visitloom.plans.ordering import extreme_so_far, with_previous
 from visitloom.schemas import PROFILE_FIELDS
 
 CHANGE_TYPES = ("insert", "update", "delete")
@@ -37,11 +38,11 @@ def profile_versions(changes: DataFrame) -> DataFrame:
         to_seconds(F.col("changed_at")).alias("second"),
         F.when(F.col("change_type") != "delete", F.struct(*PROFILE_FIELDS)).alias("profile"),
     )
-    compared = with_previous(states, ["user_id"], ["second", "changed_at"], ["profile"], width=HOUR)
-    turns = compared.where("NOT (profile <=> profile_back1)").select(*states.columns)
+    compared = with_previous(states, ["user_id"], ["second", "changed_at"], ["profile"], changes)
+    turns = materialize(compared.where("NOT (profile <=> profile_back1)").select(*states.columns))
 
     # Each turn closes the version before it, and a user's last turn also opens one that has no end.
-    periods = with_previous(turns, ["user_id"], ["second", "changed_at"], ["profile", "changed_at"], width=HOUR)
+    periods = with_previous(turns, ["user_id"], ["second", "changed_at"], ["profile", "changed_at"], changes)
     closed = "struct(changed_at_back1 AS valid_from, changed_at AS valid_to, profile_back1 AS profile)"
     still_open = "struct(changed_at AS valid_from, NULL AS valid_to, IF(is_last, profile, NULL) AS profile)"
     versions = periods.selectExpr("user_id", f"inline(array({closed}, {still_open}))")
@@ -76,7 +77,8 @@ def cities_at_session_start(actions: DataFrame, users: DataFrame, changes: DataF
         "session_id", "user_id", to_seconds(F.col("start_time")).alias("second"), F.col("start_time").alias("time")
     )
 
-    timeline = starts.unionByName(states, allowMissingColumns=True)
-    resolved = running(timeline, ["user_id"], ["second", "time"], F.max, "state").where("session_id IS NOT NULL")
-    source = F.coalesce("state.source", F.lit("unknown")).alias("source")
-    return resolved.select("session_id", "user_id", F.col("time").alias("start_time"), source, "state.city")
+    timeline = materialize(starts.unionByName(states, allowMissingColumns=True))
+    resolved = extreme_so_far(timeline, ["user_id"], ["second", "time"], F.max, "state", timeline)
+    return resolved.where("session_id IS NOT NULL").selectExpr(
+        "session_id", "user_id", "time AS start_time", "coalesce(state.source, 'unknown') AS source", "state.city"
+    )

@@ -4,6 +4,7 @@ Each task of a batch owns one bit of a 64-bit mask. A row carries, in `tasks`, t
 applies, so the shuffles are as large as for a single task. Masks become task ids only after the last aggregation.
 """
 
+import datetime as dt
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.operators import stats
-from visitloom.operators.actions import dated_between
+from visitloom.operators.actions import dated_between, with_trusted_dates
 from visitloom.operators.filters import ACTIVITY_FILTERS, FILTER_NAMES, PROFILE_FILTERS
 from visitloom.operators.sessions import merge_parts, profile_counts, roll_up
 from visitloom.operators.tasks import Task, parse_tasks
@@ -42,11 +43,10 @@ class TaskBatch:
         return self.mask(lambda task: f"date BETWEEN DATE '{task.start_date}' AND DATE '{task.end_date}'")
 
     def within_reach(self, actions: DataFrame) -> DataFrame:
-        """The actions from the batch's earliest start date to its latest end date."""
-        if not self.tasks:
-            return actions.limit(0)
-        first, last = min(task.start_date for task in self.tasks), max(task.end_date for task in self.tasks)
-        return dated_between(actions, first, last)
+        """The actions from the batch's earliest start date to its latest end date, with that date typed."""
+        first = min((task.start_date for task in self.tasks), default=dt.date.max)
+        last = max((task.end_date for task in self.tasks), default=dt.date.min)
+        return with_trusted_dates(dated_between(actions, first, last))
 
     def split_by_range(self, rows: DataFrame, is_cut: Column) -> DataFrame:
         """Give the rows of a cut session one copy per distinct date range, so that equal masks mean equal sessions.

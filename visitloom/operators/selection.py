@@ -77,5 +77,5 @@ def selected_session_ids(actions: DataFrame, users: DataFrame, task: Task) -> Da
 
 def selected_actions(actions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
     """The unchanged actions, within the task's range, of the sessions that it selects."""
-    session_ids = selected_session_ids(actions, users, task)
+    session_ids = materialize(selected_session_ids(actions, users, task))
     return spread_join(in_task_range(actions, task), session_ids, "session_id", "left_semi").select(*actions.columns)

@@ -1,7 +1,5 @@
 """What came before what within a session."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,28 +7,20 @@ from visitloom.operators.actions import session_actions, timed
 from visitloom.plans.ordering import with_previous
 
 
-def page_views(actions: DataFrame) -> DataFrame:
-    """The typed actions that have a session, a page and a valid time."""
-    return timed(session_actions(actions).where("page_id IS NOT NULL"))
-
+def steps(actions: DataFrame, column: str, *extra: str) -> DataFrame:
+    """The `session_id`, `second`, `column` and `extra` typed columns of the actions that have the first three."""
+    present = session_actions(actions).where(F.col(column).isNotNull())
+    return timed(present).select("session_id", "second", column, *extra)
 
-def page_trails(views: DataFrame, depth: int = 1, keys: Sequence[str] = ("session_id",)) -> DataFrame:
-    """Each view with the `depth` views before it in its session, in order of time, then page.
-
-    The earlier views are in `page_id_back<n>` and `second_back<n>`, null before the session's start; `is_last` marks
-    its end. Copies of a view are counted before any shuffle. Past the first `depth` of them they all have the same
-    trail, so one row stands for the rest: `views` says how many views a row stands for.
-    """
-    counted = views.groupBy(*keys, "second", "page_id").agg(F.count("*").alias("copies"))
-    spelled_out = counted.selectExpr("*", f"explode(sequence(1, int(least(copies, {depth + 1})))) AS copy")
-    weighted = spelled_out.withColumn("views", F.expr(f"IF(copy > {depth}, copies - {depth}, 1)")).drop("copies")
-    return with_previous(weighted, keys, ["second", "page_id", "copy"], ["page_id", "second"], depth).drop("copy")
 
+def trails(actions: DataFrame, column: str, depth: int = 1, among: DataFrame | None = None) -> DataFrame:
+    """Each step with the `depth` steps before it in its session, in order of time, then value.
 
-def distinct_steps(actions: DataFrame, column: str) -> DataFrame:
-    """A session's timed values of `column` in order of time, then value, each with the one before it.
+    The earlier steps are in `<column>_back<n>` and `second_back<n>`, null before the session's start. A row stands for
+    `copies` steps, and `is_last` tells that one of them ends the session.
 
-    The earlier step is in `<column>_back1` and `second_back1`. Copies of a step are dropped.
+    `among` replaces the log's `steps` by a selection of them. Any further column that it has divides the sessions.
     """
-    steps = timed(session_actions(actions).where(F.col(column).isNotNull())).select("session_id", "second", column)
-    return with_previous(steps.distinct(), ["session_id"], ["second", column], [column, "second"])
+    among = steps(actions, column) if among is None else among
+    dividers = [name for name in among.columns if name not in ("session_id", "second", column)]
+    return with_previous(among, ["session_id", *dividers], ["second", column], [column, "second"], actions, depth)

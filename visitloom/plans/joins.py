@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LANES = 2000
-_SAMPLE_FRACTION = 0.02
+from visitloom.plans.hot_keys import hot_keys, is_among, lane_count
 
 
 def spread_join(
@@ -29,33 +28,18 @@ def spread_join(
         raise ValueError(f"copied lookup rows would show in a {how} join")
     on = [key, *also_on]
     traffic = facts if traffic is None else traffic
-    if _is_small(lookup) or _is_small(traffic):
-        return facts.join(lookup, on, how)
-
-    lanes = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_LANES)
-    hot = hot_keys(traffic, key, lanes)
+    hot = [] if _is_small(lookup) or _is_small(traffic) else hot_keys(traffic, key)
     if not hot:
         return facts.join(lookup, on, how)
 
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
+    is_hot, lanes = is_among(key, hot), lane_count(facts.sparkSession)
     # The partition id separates exact copies. Like the row's values, it is the same when a task is retried.
     fact_lane = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), lanes)).otherwise(0)
-    lookup_lanes = F.explode(F.sequence(F.lit(0), F.when(F.col(key).isin(hot), lanes - 1).otherwise(0)))
+    lookup_lanes = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
     joined = facts.withColumn("_lane", fact_lane).join(lookup.withColumn("_lane", lookup_lanes), [*on, "_lane"], how)
     return joined.drop("_lane")
 
 
-def hot_keys(rows: DataFrame, key: str, parts: int) -> list:
-    """The values, at most `parts` of them, that hold about one part in `parts` of the rows or more.
-
-    Shares are estimated from a sample. They only steer where rows are sent and never change a result.
-    """
-    sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("rows"))
-    leading = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(parts + 1).collect()
-    return [row[key] for row in leading[1:] if row["rows"] * parts >= leading[0]["rows"]]
-
-
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

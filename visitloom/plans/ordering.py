@@ -1,16 +1,24 @@
-"""Ordered work within a key that never gathers the key's rows in one task.
+"""Ordered work within a key, without ever gathering a hot key's rows in one task.
 
-A window partitioned by session or user puts a kiosk's or a robot's whole history on one executor. These functions cut
-each key's rows into slices along the first ordering column and work on the slices in parallel. Only a few rows per
-slice meet again by key, to pass on what the next slice needs. The results equal those of the plain window.
+A window partitioned by session or user puts a kiosk's or a robot's whole history on one executor. Here only ordinary
+keys take that plain window. The rows of a hot key are first counted by their copies, then cut into slices along the
+first ordering column and worked on in parallel. Only a few rows per slice meet again by key, to pass on what the next
+slice needs.
+
+The first column of `order` must be a number that is never null. Hot values of the first of the `keys` are looked for
+in `traffic`, usually the table from which the rows derive. A returned row stands for `copies` equal rows.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE_WIDTH = 900
+from visitloom.plans.hot_keys import split_hot_keys
+
+_SLICE_WIDTH = 60
+
+Combine = Callable[[str], Column]
 
 
 def with_previous(
@@ -18,16 +26,73 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
+    traffic: DataFrame,
     depth: int = 1,
-    width: int = SLICE_WIDTH,
 ) -> DataFrame:
-    """Add `<column>_back<n>`, the value n rows earlier within the key, for n up to `depth`, and `is_last`.
+    """Add `<column>_back<n>`, the value n rows earlier within the key, for n up to `depth`.
 
-    `order` must tell a key's rows apart, and its first column must be a number that is never null.
+    Rows that tie in `order` must be equal. `is_last` tells that one of the row's `copies` is the last row of its key.
     """
     lags = {f"{column}_back{n}": F.lag(column, n) for column in columns for n in range(1, depth + 1)}
+
+    def at_once(part: DataFrame) -> DataFrame:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        earlier = {name: lag.over(whole) for name, lag in lags.items()}
+        return _single(part.withColumns(earlier | {"is_last": F.lead(order[0]).over(whole).isNull()}))
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        # Past the first `depth` copies of a row, all have the same predecessors, so one more stands for the rest.
+        copies = _counted(part).selectExpr("*", f"explode(sequence(0, int(least(copies - 1, {depth})))) AS _copy")
+        weighted = copies.withColumn("copies", F.expr(f"IF(_copy = {depth}, copies - {depth}, 1)"))
+        return _lag_in_slices(weighted, keys, [*order, "_copy"], lags, depth).drop("_copy")
+
+    return split_hot_keys(rows, keys[0], traffic, at_once, in_slices)
+
+
+def extreme_so_far(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    extreme: Combine,
+    column: str,
+    traffic: DataFrame,
+    strict: bool = False,
+) -> DataFrame:
+    """Replace `column` by its `F.min` or `F.max` over the key's rows up to this one, ties in `order` included.
+
+    `strict` leaves out the row and its ties, and takes a single ordering column.
+    """
+
+    def at_once(part: DataFrame) -> DataFrame:
+        return _single(part.withColumn(column, extreme(column).over(_so_far(keys, order, strict))))
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        return _accumulate_in_slices(_counted(part), keys, order, extreme, column, _SLICE_WIDTH, strict)
+
+    return split_hot_keys(rows, keys[0], traffic, at_once, in_slices)
+
+
+def least_ahead(
+    rows: DataFrame, keys: Sequence[str], position: str, column: str, traffic: DataFrame, strict: bool = False
+) -> DataFrame:
+    """Replace `column` by its least value among the key's rows from this `position` on, or if `strict` after it.
+
+    When the column holds, or starts with, the position of an event, that is the next such event.
+    """
+    mirrored = rows.withColumn("_countdown", -F.col(position))
+    return extreme_so_far(mirrored, keys, ["_countdown"], F.min, column, traffic, strict).drop("_countdown")
+
+
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, width: float) -> DataFrame:
+    """Replace `column` by its sum over the key's rows up to this one. Every key is cut into slices of `width`."""
+    return _accumulate_in_slices(rows, keys, order, F.sum, column, width, strict=False)
+
+
+def _lag_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: dict[str, Column], depth: int
+) -> DataFrame:
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = _sliced(rows, order, width).withColumns(
+    local = _sliced(rows, order, _SLICE_WIDTH).withColumns(
         {name: lag.over(in_slice) for name, lag in lags.items()}
         | {"_head": F.row_number().over(in_slice) <= depth, "_tail": F.lead("_slice", depth).over(in_slice).isNull()}
     )
@@ -42,53 +107,37 @@ def with_previous(
     return stitched.drop("_slice", "_inner_slice", "_head", "_tail")
 
 
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    combine: Callable[[str], Column],
-    column: str,
-    width: int = SLICE_WIDTH,
-    strictly_before: bool = False,
+def _accumulate_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], combine: Combine, column: str, width: float, strict: bool
 ) -> DataFrame:
-    """Replace `column` by its aggregate over the key's rows up to this one, ties in `order` included.
-
-    `combine` must be able to merge its own results, as `F.sum`, `F.min` and `F.max` can. The first column of `order`
-    must be a number that is never null. `strictly_before` leaves out the row and its ties, and takes one column.
-    """
     sliced = _sliced(rows, order, width)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(combine(column).alias(column))
-        .withColumn(column, combine(column).over(earlier_slices))
+        .withColumn(column, combine(column).over(_so_far(keys, ["_slice"], strict=True)))
         .where(F.col(column).isNotNull())
     )
-
     # A carried row has no position, so it sorts ahead of the slice that it is carried into.
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rangeBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
-    )
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(column, combine(column).over(so_far))
+        .withColumn(column, combine(column).over(_so_far([*keys, "_slice"], order, strict)))
         .where(F.col(order[0]).isNotNull())
         .drop("_slice")
     )
 
 
-def least_ahead(
-    rows: DataFrame, keys: Sequence[str], position: str, column: str, strictly_after: bool = False
-) -> DataFrame:
-    """Replace `column` by its least value among the key's rows from this `position` on.
-
-    When the column holds, or starts with, the position of an event, that is the next such event.
-    """
-    mirrored = rows.withColumn("_countdown", -F.col(position))
-    return running(mirrored, keys, ["_countdown"], F.min, column, strictly_before=strictly_after).drop("_countdown")
+def _so_far(keys: Sequence[str], order: Sequence[str], strict: bool) -> WindowSpec:
+    last = -1 if strict else Window.currentRow
+    return Window.partitionBy(*keys).orderBy(*order).rangeBetween(Window.unboundedPreceding, last)
 
 
-def _sliced(rows: DataFrame, order: Sequence[str], width: int) -> DataFrame:
+def _sliced(rows: DataFrame, order: Sequence[str], width: float) -> DataFrame:
     return rows.withColumn("_slice", F.floor(F.col(order[0]) / width))
+
+
+def _single(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.expr("1L"))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

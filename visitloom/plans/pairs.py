@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.plans.hot_keys import shuffle_tasks
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
 
@@ -47,9 +48,8 @@ def _tile_pairs(members: DataFrame, basket: Sequence[str]) -> DataFrame:
         {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     )
     # Few bytes stand for much work here, so the number of tasks is fixed instead of being fitted to the bytes.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        placed.repartition(tasks, *basket, "low", "high")
+        placed.repartition(shuffle_tasks(members.sparkSession), *basket, "low", "high")
         .groupBy(*basket, "low", "high")
         .agg(
             F.expr("first(items) FILTER (WHERE tile = low) AS lefts"),

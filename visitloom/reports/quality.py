@@ -73,7 +73,7 @@ def session_integrity_audit(actions: DataFrame, users: DataFrame) -> DataFrame:
         .agg(
             F.min("user_id").alias("user_id"),
             F.count_distinct("user_id").alias("users"),
-            F.count_distinct("date").alias("dates"),
+            F.size(F.collect_set("date")).cast("bigint").alias("dates"),
             F.bool_or("has_time").alias("has_time"),
         )
     )

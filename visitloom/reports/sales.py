@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.functions.times import DAY, WEEK, day_of, floor_to, from_seconds
+from visitloom.functions.times import DAY, HOUR, WEEK, day_of, floor_to, from_seconds
 from visitloom.operators.actions import has_ids, session_actions, timed, typed_actions
 from visitloom.operators.selection import selected_actions
 from visitloom.operators.tasks import Task
 from visitloom.plans.joins import spread_join
-from visitloom.plans.ordering import SLICE_WIDTH, least_ahead, running
+from visitloom.plans.lineage import materialize
+from visitloom.plans.ordering import extreme_so_far, least_ahead
 from visitloom.plans.ranking import top_overall, top_per_group
 
 FUNNEL_STAGES = ("searched", "clicked", "ordered", "paid")
@@ -48,12 +49,12 @@ def top_products_by_city(actions: DataFrame, users: DataFrame, k: int = 3) -> Da
     clicks = actions.where("user_id IS NOT NULL AND click_product_id IS NOT NULL")
     per_user = clicks.groupBy("user_id", F.col("click_product_id").alias("product_id")).count()
     cities = users.where("city != ''").select("user_id", "city").distinct()
-    per_city = (
+    per_city = materialize(
         spread_join(per_user, cities, "user_id", traffic=actions)
         .groupBy("city", "product_id")
         .agg(F.sum("count").alias("click_count"), F.count("*").alias("users"))
     )
-    totals = per_city.where("users > 0").groupBy("city").agg(F.sum("click_count").alias("city_clicks"))
+    totals = per_city.groupBy("city").agg(F.sum("click_count").alias("city_clicks"))
     leaders = top_per_group(per_city, ["city"], [F.desc("click_count"), "product_id"], k).join(totals, "city")
     return leaders.selectExpr("city", "rank", "product_id", "click_count", "users", "click_count / city_clicks AS share")
 
@@ -61,33 +62,32 @@ def top_products_by_city(actions: DataFrame, users: DataFrame, k: int = 3) -> Da
 def purchase_funnel(actions: DataFrame) -> DataFrame:
     """Per start day, the sessions that searched, then clicked, then ordered, then paid.
 
-    A session's progress is the number of stages that it has passed. Each slice of its time is reduced to a small table
+    A session's progress is the number of stages that it has passed. Each hour of its time is reduced to a small table
     from progress before to progress after, and these tables are chained in order.
     """
     size = len(FUNNEL_STAGES)
-    serves = F.array(
+    serves = (
         F.col("search_keyword").isNotNull(),
         F.col("click_product_id").isNotNull(),
         has_ids("order_product_ids"),
         has_ids("pay_product_ids"),
     )
-    # An event sorts by its second, then by its stage. Every action is kept at least once, to date its session.
-    events = (
+    stages = F.array_remove(F.array(*(F.when(served, stage).otherwise(-1) for stage, served in enumerate(serves))), -1)
+    # An event sorts by its second, then by its stage, so an hour holds at most 14,400 different ones.
+    events = F.sort_array(F.collect_set(F.col("second") * size + F.col("stage")))
+    hours = (
         timed(session_actions(actions))
-        .select("session_id", "second", F.posexplode(serves).alias("stage", "served"))
-        .where("served OR stage = 0")
-        .withColumn("event", F.when(F.col("served"), F.col("second") * size + F.col("stage")))
-    )
-    slices = events.groupBy("session_id", floor_to(F.col("second"), SLICE_WIDTH).alias("slice")).agg(
-        F.min("second").alias("start"), F.sort_array(F.collect_set("event")).alias("events")
+        .withColumn("stage", F.explode_outer(stages))
+        .groupBy("session_id", floor_to(F.col("second"), HOUR).alias("hour"))
+        .agg(F.min("second").alias("start"), events.alias("events"))
     )
 
     def advance(progress, event):
         return progress + (F.pmod(event, size) == progress).cast("int")
 
-    progress_after = F.transform(F.sequence(F.lit(0), F.lit(size)), lambda before: F.aggregate("events", before, advance))
-    tables = F.sort_array(F.collect_list(F.struct("slice", progress_after.alias("after"))))
-    sessions = slices.groupBy("session_id").agg(day_of(F.min("start")).alias("start_date"), tables.alias("tables"))
+    after = F.transform(F.sequence(F.lit(0), F.lit(size)), lambda before: F.aggregate("events", before, advance))
+    tables = F.sort_array(F.collect_list(F.struct("hour", after.alias("after"))))
+    sessions = hours.groupBy("session_id").agg(day_of(F.min("start")).alias("start_date"), tables.alias("tables"))
     progress = F.aggregate("tables", F.lit(0), lambda before, table: table["after"][before])
 
     days = (
@@ -107,36 +107,38 @@ def unpaid_orders(actions: DataFrame, grace: int = DAY) -> DataFrame:
     items = (
         timed(typed_actions(relevant))
         .selectExpr("user_id", "second", "stack(2, true, order_product_ids, false, pay_product_ids) AS (is_order, ids)")
-        .withColumn("product_id", F.explode("ids"))
-        .groupBy("user_id", "product_id", "second")
-        .agg(F.bool_or("is_order").alias("ordered"), F.expr("min(second) FILTER (WHERE NOT is_order) AS paid_at"))
+        .selectExpr("user_id", "explode(ids) AS product_id", "second", "is_order")
+        .withColumn("paid_at", F.expr("IF(is_order, NULL, second)"))
     )
-    settled = least_ahead(items, ["user_id", "product_id"], "second", "paid_at").where("ordered")
-    return settled.where(F.col("paid_at").isNull() | (F.col("paid_at") - F.col("second") > grace)).select(
-        "user_id",
-        from_seconds(F.col("second")).alias("order_time"),
-        "product_id",
-        from_seconds(F.col("paid_at")).alias("late_payment_time"),
+    return (
+        least_ahead(items, ["user_id", "product_id"], "second", "paid_at", relevant)
+        .where(f"is_order AND (paid_at IS NULL OR paid_at - second > {grace:d})")
+        .select(
+            "user_id",
+            from_seconds(F.col("second")).alias("order_time"),
+            "product_id",
+            from_seconds(F.col("paid_at")).alias("late_payment_time"),
+        )
+        .distinct()
     )
 
 
 def search_attribution(actions: DataFrame, lookback: int = WEEK) -> DataFrame:
-    """Payments per keyword, each credited to its user's last search within `lookback` seconds, or else to null."""
+    """Payments per keyword, each credited to its user's last search within `lookback` seconds, or else to null.
+
+    Of several searches in that last second, the smallest keyword is credited.
+    """
     relevant = actions.where("user_id IS NOT NULL AND (search_keyword != '' OR pay_product_ids IS NOT NULL)")
-    seconds = (
-        timed(typed_actions(relevant))
-        .groupBy("user_id", "second")
-        .agg(
-            F.min("search_keyword").alias("keyword"),
-            F.count_if(has_ids("pay_product_ids")).alias("payments"),
-            F.sum(F.size("pay_product_ids")).alias("paid_items"),
-        )
-        .withColumn("search", F.when(F.col("keyword").isNotNull(), F.struct("second", "keyword")))
+    events = timed(typed_actions(relevant)).selectExpr(
+        "user_id",
+        "second",
+        "size(pay_product_ids) AS items",
+        "IF(search_keyword IS NULL, NULL, struct(-second AS countdown, search_keyword AS keyword)) AS search",
     )
-    payments = running(seconds, ["user_id"], ["second"], F.max, "search").where("payments > 0")
-    credited = F.when(F.col("second") - F.col("search.second") <= lookback, F.col("search.keyword"))
+    payments = extreme_so_far(events, ["user_id"], ["second"], F.min, "search", relevant).where("items > 0")
+    credited = F.when(F.col("second") + F.col("search.countdown") <= lookback, F.col("search.keyword"))
     return payments.groupBy(credited.alias("keyword")).agg(
-        F.sum("payments").alias("payments"),
-        F.sum("paid_items").alias("paid_items"),
+        F.sum("copies").alias("payments"),
+        F.sum(F.col("copies") * F.col("items")).alias("paid_items"),
         F.count_distinct("user_id").alias("buyers"),
     )

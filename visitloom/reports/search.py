@@ -6,28 +6,28 @@ from pyspark.sql import functions as F
 from visitloom.functions.text import non_empty
 from visitloom.functions.times import MINUTE
 from visitloom.operators.actions import dated, session_actions, timed
-from visitloom.operators.trails import distinct_steps
+from visitloom.operators.trails import trails
 from visitloom.plans.ordering import least_ahead
 from visitloom.plans.ranking import top_per_group
 
 
 def keyword_click_through(actions: DataFrame) -> DataFrame:
     """Per trimmed, lower-cased keyword, how many searches a product click follows no later than the next search."""
-    events = (
-        timed(session_actions(actions.where("search_keyword != '' OR click_product_id IS NOT NULL")))
-        .groupBy("session_id", "second", non_empty(F.lower(F.trim("search_keyword"))).alias("keyword"))
-        .agg(F.count("*").alias("searches"), F.bool_or(F.col("click_product_id").isNotNull()).alias("has_click"))
-        .where("keyword IS NOT NULL OR has_click")
-    )
+    relevant = actions.where("trim(search_keyword) != '' OR click_product_id IS NOT NULL")
     # Events are numbered so that a click is even and comes ahead of a search in the same second.
-    numbered = events.withColumn("next_event", F.expr("2 * second + int(NOT has_click)"))
-    searches = least_ahead(numbered, ["session_id"], "second", "next_event", strictly_after=True)
+    events = timed(session_actions(relevant)).select(
+        "session_id",
+        "second",
+        non_empty(F.lower(F.trim("search_keyword"))).alias("keyword"),
+        F.expr("2 * second + int(click_product_id IS NULL)").alias("next_event"),
+    )
     keywords = (
-        searches.where("keyword IS NOT NULL")
+        least_ahead(events, ["session_id"], "second", "next_event", actions, strict=True)
+        .where("keyword IS NOT NULL")
         .groupBy("keyword")
         .agg(
-            F.sum("searches").alias("searches"),
-            F.expr("sum(IF(next_event % 2 = 0, searches, 0))").alias("clicked_searches"),
+            F.sum("copies").alias("searches"),
+            F.expr("sum(IF(next_event % 2 = 0, copies, 0))").alias("clicked_searches"),
             F.count_distinct("session_id").alias("sessions"),
         )
     )
@@ -37,7 +37,7 @@ def keyword_click_through(actions: DataFrame) -> DataFrame:
 def keyword_reformulations(actions: DataFrame, within: int = 5 * MINUTE, min_sessions: int = 2) -> DataFrame:
     """The different keyword that sessions search for next, within so many seconds. `narrows`: it holds the first."""
     return (
-        distinct_steps(actions, "search_keyword")
+        trails(actions, "search_keyword")
         .withColumnsRenamed({"search_keyword_back1": "from_keyword", "search_keyword": "to_keyword"})
         .where(f"from_keyword != to_keyword AND second - second_back1 <= {within:d}")
         .groupBy("from_keyword", "to_keyword")

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitloom.functions.times import DAY, HOUR, MINUTE, floor_to, from_seconds, to_seconds
+from visitloom.functions.times import HOUR, MINUTE, floor_to, from_seconds, to_seconds
 from visitloom.operators.actions import has_ids, session_actions, timed, typed_actions, with_second
 from visitloom.operators.sessions import profile_counts, roll_up
+from visitloom.plans.hot_keys import split_hot_keys
 from visitloom.plans.joins import spread_join
-from visitloom.plans.ordering import SLICE_WIDTH, running
+from visitloom.plans.lineage import materialize
+from visitloom.plans.ordering import running_total
 
 
 def segment_cube(actions: DataFrame, users: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def visits_by_gap(actions: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
     No pause within a period of `gap` + 1 seconds can end a visit. The ordered pass therefore sees one row per user and
     period, however many actions that period holds.
     """
-    pieces = (
+    pieces = materialize(
         timed(typed_actions(actions.where("user_id IS NOT NULL")))
         .groupBy("user_id", floor_to(F.col("second"), gap + 1).alias("period"), "session_id")
         .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("steps"))
@@ -96,7 +98,7 @@ def visits_by_gap(actions: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
         "user_id", "period", F.sum("opens").over(in_order).alias("visit_no")
     )
     return (
-        spread_join(pieces, numbered, "user_id", traffic=actions, also_on=["period"])
+        spread_join(pieces, numbered, "user_id", also_on=["period"])
         .groupBy("user_id", "visit_no")
         .agg(
             from_seconds(F.min("first")).alias("start_time"),
@@ -121,7 +123,7 @@ def hourly_peaks(actions: DataFrame) -> DataFrame:
     )
     steps = spans.selectExpr("stack(3, start, 1, start + visit_length + 1, -1, hour, 0) AS (second, step)")
     netted = steps.groupBy("second").agg(F.sum("step").alias("open"), F.count_if(F.col("step") == 1).alias("started"))
-    levels = running(netted, [], ["second"], F.sum, "open", width=DAY)
+    levels = running_total(netted, [], ["second"], "open", width=HOUR)
     return (
         levels.groupBy(from_seconds(floor_to(F.col("second"), HOUR)).alias("hour_start"))
         .agg(
@@ -134,33 +136,34 @@ def hourly_peaks(actions: DataFrame) -> DataFrame:
 
 
 def robot_sessions(actions: DataFrame, seconds: int = MINUTE, min_actions: int = 30) -> DataFrame:
-    """The sessions with at least `min_actions` within `seconds`, with their greatest burst and its earliest end.
+    """The sessions with at least `min_actions` within `seconds`, with their greatest burst and its earliest end."""
+    width = 10 * seconds
 
-    Bursts are summed within slices of time. Each slice also gets a copy of the seconds just before it.
-    """
-    width = max(SLICE_WIDTH, seconds)
-    per_second = (
-        with_second(session_actions(actions))
-        .groupBy("session_id", "second")
-        .agg(F.count("*").alias("actions"), F.min("user_id").alias("user_id"))
-        .withColumn("home", F.floor(F.col("second") / width))
-    )
-    last_reached = F.floor((F.col("second") + (seconds - 1)) / width)
-    recent = Window.partitionBy("session_id", "slice").orderBy("second").rangeBetween(1 - seconds, Window.currentRow)
-    bursts = (
-        per_second.withColumn("slice", F.explode_outer(F.sequence("home", last_reached)))
-        .withColumn("burst", F.when(F.col("second").isNotNull(), F.sum("actions").over(recent)))
-        .where("slice <=> home")
-    )
-    # One number that orders by burst, then by earliness, keeps the aggregation hash-based.
-    strength = F.col("burst").cast("decimal(19)") * 2**40 - F.col("second")
+    def with_burst(rows: DataFrame, *keys: str) -> DataFrame:
+        recent = Window.partitionBy(*keys).orderBy("second").rangeBetween(1 - seconds, Window.currentRow)
+        return rows.withColumn("burst", F.when(F.col("second").isNotNull(), F.sum("actions").over(recent)))
+
+    def per_second(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("session_id", "second").agg(F.count("*").alias("actions"), F.min("user_id").alias("user_id"))
+
+    def at_once(rows: DataFrame) -> DataFrame:
+        return with_burst(per_second(rows.repartition("session_id")), "session_id")
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        """Each slice of a hot session's time also gets a copy of the seconds just before it."""
+        own_slice, last_reached = (F.floor((F.col("second") + ahead) / width) for ahead in (0, seconds - 1))
+        overlapping = per_second(rows).withColumn("slice", F.explode_outer(F.sequence(own_slice, last_reached)))
+        return with_burst(overlapping, "session_id", "slice").where(own_slice.eqNullSafe(F.col("slice"))).drop("slice")
+
+    moments = with_second(session_actions(actions)).select("session_id", "second", "user_id")
     return (
-        bursts.groupBy("session_id")
+        split_hot_keys(moments, "session_id", actions, at_once, in_slices)
+        .groupBy("session_id")
         .agg(
             F.min("user_id").alias("user_id"),
             F.sum("actions").alias("step_length"),
             F.max("burst").alias("peak_actions"),
-            from_seconds(F.max_by("second", strength)).alias("peak_time"),
+            from_seconds(F.max_by("second", F.struct("burst", -F.col("second")))).alias("peak_time"),
         )
         .where(F.col("peak_actions") >= min_actions)
     )

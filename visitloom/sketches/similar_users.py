@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.plans.hot_keys import shuffle_tasks
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
 from visitloom.plans.pairs import basket_pairs
@@ -54,10 +55,9 @@ def _candidates(clicks: DataFrame, sets: DataFrame, hashes: int, bands: int) ->
     minima = (F.min(F.xxhash64(F.lit(row), "band", "product_id")) for row in range(hashes))
     # A set's products are brought together, a large set's in several parts, before the bands multiply the rows.
     part = F.pmod(F.hash("product_id"), F.ceil(F.col("size") / _PRODUCTS_PER_TASK))
-    tasks = int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = (
         spread_join(clicks, sets.drop("fingerprint"), "user_id")
-        .repartition(tasks, "user_id", part)
+        .repartition(shuffle_tasks(clicks.sparkSession), "user_id", part)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy(F.col("user_id").alias("item"), "band")
         .agg(F.xxhash64(*minima).alias("bucket"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import HOUR, from_seconds, midnight
+from visitloom.plans.hot_keys import shuffle_tasks
 from visitloom.schemas import RAW_ACTIONS
 
 # The number of distinct values of each generated attribute.
@@ -47,7 +48,9 @@ def generate_actions(user_ids: DataFrame, day: dt.date, sessions_per_user: int =
     """
     if sessions_per_user < 1:
         raise ValueError("sessions_per_user must be at least 1")
-    visits = user_ids.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(sessions_per_user))).alias("visit"))
+    # The ids are a hundredth of the output, so their own partitions would be too few.
+    spread = user_ids.select("user_id").repartition(shuffle_tasks(user_ids.sparkSession), "user_id")
+    visits = spread.withColumn("visit", F.explode(F.sequence(F.lit(1), F.lit(sessions_per_user))))
     sessions = visits.withColumn("session_id", F.md5(F.concat_ws("/", F.lit(seed), "user_id", "visit")))
     steps = sessions.withColumn("step", F.explode(F.sequence(F.lit(0), _draw(seed, "steps", MAX_STEPS, "session_id"))))
 

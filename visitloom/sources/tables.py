@@ -1,11 +1,12 @@
 """Where a table lives. Jobs take these, so that the caller chooses between files, the catalog and a database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from visitloom.schemas import RAW_ACTIONS, TYPED_ACTIONS, check_schema, struct
@@ -16,9 +17,14 @@ class TableNotFoundError(LookupError):
     """No table exists at the given location."""
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows as part of the query plan. Unlike a parallelised list, they need no Python on the executors."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+    return local_table(spark, [], schema)
 
 
 def write_new(rows: DataFrame, path: str) -> DataFrame:

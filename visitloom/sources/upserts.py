@@ -67,14 +67,19 @@ class UpsertStore:
         commits = self._live_commits()
         return commits[-1].label if commits else None
 
-    def read(self, table: KeyedTable) -> DataFrame:
-        """The table as of now; later commits do not change the returned DataFrame."""
+    def read(self, table: KeyedTable, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of now; later commits do not change the returned DataFrame.
+
+        `matching` holds some of the key columns, and restricts the table to their values before versions are compared.
+        """
         folders = [folder for commit in self._live_commits() if (folder := self._folder(table, commit)).exists()]
         if not folders:
             return no_rows(self.spark, table.schema)
         rows = self._load(table, folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) == 1 or not table.key:
-            return rows.drop("_commit")
+            return rows.select(*table.schema.names)
         values = [name for name in table.schema.names if name not in table.key]
         newest = rows.groupBy(*table.key).agg(*(F.max_by(name, "_commit").alias(name) for name in values))
         return newest.select(*table.schema.names)

@@ -46,8 +46,8 @@ class ClickBlocklist(UpsertJob):
             (F.col("clicks") - F.col("new_clicks") < self._limit).cast("bigint").alias("breaches"),
             F.col("clicks").alias("worst_clicks"),
         )
-        entries = breaches.unionByName(self.read().join(breaches.select("user_id").distinct(), "user_id", "left_semi"))
-        merged = entries.groupBy("user_id").agg(
+        blocked = self._store.read(_BLOCKLIST, matching=breaches.select("user_id").distinct())
+        merged = breaches.unionByName(blocked).groupBy("user_id").agg(
             F.min("blocked_at").alias("blocked_at"),
             F.sum("breaches").alias("breaches"),
             F.max("worst_clicks").alias("worst_clicks"),
@@ -62,8 +62,8 @@ class ClickBlocklist(UpsertJob):
             "count AS new_clicks",
             f"array_repeat(second, int(least(count, {self._limit:d}))) AS earliest",
         )
-        stored = dated_on(self._store.read(_TALLIES), logged_days(per_second))
-        touched = stored.join(arrived, list(_TALLIES.key), "left_semi").withColumn("new_clicks", F.lit(0))
+        stored = self._store.read(_TALLIES, matching=arrived.select(*_TALLIES.key))
+        touched = dated_on(stored, logged_days(per_second)).withColumn("new_clicks", F.lit(0))
         return (
             arrived.unionByName(touched)
             .groupBy(*_TALLIES.key)

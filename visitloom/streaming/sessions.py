@@ -72,7 +72,7 @@ class LiveTaskCounters(UpsertJob):
                 "session_id", *(scale.bucket() for scale in SCALES), F.zeroifnull("profile_rows").alias("sessions")
             )
             now = write(_CONTRIBUTIONS, weighted)
-        before = self._store.read(_CONTRIBUTIONS).join(now, "session_id", "left_semi")
+        before = self._store.read(_CONTRIBUTIONS, matching=now.select("session_id"))
         change = self._as_counters(now.unionByName(before.withColumn("sessions", -F.col("sessions"))))
         totals = change.unionByName(self._store.read(_COUNTERS)).groupBy("task_id", "counter")
         write(_COUNTERS, totals.agg(F.sum("sessions").alias("sessions")))
