@@ -156,7 +156,9 @@ def _feed(rng: random.Random, actions: list[dict]) -> list[dict]:
     on_the_hour = dt.datetime(2024, 4, 1, 10)
     bodies += [f"{good}}}"] * 2
     received += [on_the_hour, on_the_hour + dt.timedelta(microseconds=1)]
-    messages = [{"message_id": n, "received_at": at, "body": body} for n, (at, body) in enumerate(zip(received, bodies))]
+    messages = [
+        {"message_id": number, "received_at": received[number], "body": body} for number, body in enumerate(bodies)
+    ]
     return _with_repeats(rng, messages + [messages[0]] * 60)
 
 

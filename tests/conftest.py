@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
 from tests.support import write_dataset
+from visitloom.plans.hot_keys import SAMPLE_FRACTION_SETTING
 from visitloom.session import build_session
 from visitloom.sources.dataset import TASKS
 
@@ -35,9 +36,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark) -> SparkSession:
-    """A session in which no table is small enough to broadcast, as on a large cluster."""
+    """A session that treats small data as a cluster treats large: no broadcasts, and every hot key is found."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SAMPLE_FRACTION_SETTING, "1")
     return session
 
 

@@ -76,7 +76,8 @@ def test_both_edges_of_a_bucket_belong_to_it(spark, scale, edges):
 
 def test_shares_round_half_up_on_their_exact_binary_value(spark):
     fractions = spark.range(401).selectExpr("explode(sequence(0, id)) AS part", "id AS whole")
-    shares = {(part, whole): share for part, whole, share in fractions.select("*", rounded_share("part", "whole")).collect()}
+    rounded = fractions.withColumn("share", rounded_share("part", "whole"))
+    shares = {(part, whole): share for part, whole, share in rounded.collect()}
     assert shares.pop((0, 0)) is None
     assert [shares[fraction] for fraction in [(3, 40), (1, 8), (23, 40), (29, 200)]] == [0.07, 0.13, 0.57, 0.14]
     for (part, whole), share in shares.items():
@@ -85,7 +86,7 @@ def test_shares_round_half_up_on_their_exact_binary_value(spark):
 
 def test_the_first_field_with_a_key_counts(spark):
     def fields(column):
-        return F.array(*(packed.get_field(column, key) for key in ("a", "b", "c", "z", ".")))
+        return F.array(*(packed.get_field(packed.split_pieces(column), key) for key in ("a", "b", "c", "z", ".")))
 
     assert apply(spark, fields, ["a=1|b=|a=2|c=x=y|z|"]) == [["1", "", "x=y", None, None]]
 
@@ -96,9 +97,9 @@ def test_setting_a_field_changes_its_first_value_and_nothing_else(spark, records
     def rewritten(record: str) -> str:
         pieces = record.split("|")
         first = next((place for place, piece in enumerate(pieces) if piece.startswith("a=")), None)
-        return "|".join("a=$1\\" if place == first else piece for place, piece in enumerate(pieces))
+        return "|".join("a=1$1\\" if place == first else piece for place, piece in enumerate(pieces))
 
-    assert apply(spark, lambda column: packed.set_field(column, "a", "$1\\"), records) == list(map(rewritten, records))
+    assert apply(spark, lambda column: packed.set_field(column, "a", "1$1\\"), records) == list(map(rewritten, records))
 
 
 @pytest.mark.parametrize(("key", "value"), [("a|b", "x"), ("a=", "x"), ("a", "x|y")])

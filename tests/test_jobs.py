@@ -8,7 +8,7 @@ from itertools import count
 
 import pytest
 
-from tests.support import action, actions_frame, ask, rows_of, run_sql
+from tests.support import action, actions_frame, ask, rows_of, run_sql, users_frame
 from visitloom.jobs import queries
 from visitloom.jobs.action_table import ActionTable
 from visitloom.jobs.daily_stat import DailyStatTable
@@ -92,9 +92,9 @@ def test_a_stopped_backfill_resumes_without_gaps_or_doubles(spark, actions, user
     assert rows_of(table.read()) == expected(queries.daily_session_stat)
 
 
-def test_the_nightly_run_replaces_only_yesterday(spark, users, tmp_path):
+def test_the_nightly_run_replaces_only_yesterday(spark, tmp_path):
     table = DailyStatTable(spark, str(tmp_path / "daily"))
-    one_user = users.limit(1).withColumn("user_id", users.user_id.isNull().cast("bigint") * 0 + 1)
+    one_user = users_frame(spark, [{"user_id": 1}])
     days = [action(date="2024-02-29"), action(date="2024-03-01"), action(None, date="2024-03-02")]
     table.backfill(actions_frame(spark, days), one_user)
 
@@ -127,7 +127,7 @@ def test_a_delivery_with_another_schema_is_refused(spark, actions, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_overlapping_and_stopped_feed_loads_store_each_message_once(spark, awkward_data, expected, tmp_path, monkeypatch):
+def test_overlapping_and_stopped_loads_store_each_message_once(spark, awkward_data, expected, tmp_path, monkeypatch):
     table, feed = FeedTable(spark, str(tmp_path)), read_feed(spark, awkward_data)
     interrupt(monkeypatch, FolderTable, "append", at_call=2)
     with pytest.raises(InterruptedError):

@@ -43,7 +43,8 @@ def test_pagerank_is_within_a_thousandth_of_the_limit(spark, request, data):
 def test_click_distance_follows_a_long_chain_in_one_direction(spark):
     rows = walk("chain", "click_product_id", range(20, 0, -1)) + walk("in", "click_product_id", [99, 20])
     found = rows_of(product_graph.click_distances(actions_frame(spark, rows)))
-    assert found == [(product, 20 - product, product + 1) for product in range(1, 20)] + [(20, 0, None), (99, None, None)]
+    along_chain = [(product, 20 - product, product + 1) for product in range(1, 20)]
+    assert found == [*along_chain, (20, 0, None), (99, None, None)]
 
 
 def test_accounts_are_linked_along_a_long_shuffled_chain(spark):

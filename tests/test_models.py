@@ -67,7 +67,8 @@ def test_purchase_model(spark, medium_data, tmp_path):
     actions = read_actions(spark, medium_data)
     hidden = actions.drop("page_id", "order_product_ids", "pay_product_ids").to(actions.schema)
     padded = hidden.union(hidden.where("search_keyword IS NULL AND click_product_id IS NULL"))
-    again = PurchaseModel.load(spark, str(tmp_path)).score(shopping_sessions(padded).where("start_time >= '2024-03-18'"))
+    stored = PurchaseModel.load(spark, str(tmp_path))
+    again = stored.score(shopping_sessions(padded).where("start_time >= '2024-03-18'"))
     assert rows_of(again.select("session_id", "score")) == [(session, score) for session, _, score in scored]
 
 

@@ -62,7 +62,9 @@ def test_the_typed_table_is_pruned_by_partition_and_needs_no_parsing(verbose_spa
     assert re.search(r"PartitionFilters: \[[^]]*>= 2024-02-20", plan) and "try_cast" not in plan
 
 
-@pytest.mark.parametrize("report", [sales.purchase_funnel, sales.unpaid_orders, pages.page_engagement, sessions.visits_by_gap])
+@pytest.mark.parametrize(
+    "report", [sales.purchase_funnel, sales.unpaid_orders, pages.page_engagement, sessions.visits_by_gap]
+)
 def test_reports_accept_the_typed_table(verbose_spark, awkward_data, typed_actions, report):
     loadable = "session_id != '' AND date > '0001' AND date = string(try_cast(date AS DATE))"
     assert rows_of(report(typed_actions)) == rows_of(report(read_actions(verbose_spark, awkward_data).where(loadable)))

@@ -108,7 +108,7 @@ def test_a_bad_task_fails_with_its_reason(spark, task_id, message):
 
 
 def test_a_full_batch_gives_each_task_the_row_that_it_gets_alone(spark, actions, users):
-    stored = [task(number, "2024-01-01", f"2024-01-0{1 + number % 3}", startAge=number, endAge=99) for number in range(65)]
+    stored = [task(age, "2024-01-01", f"2024-01-0{1 + age % 3}", startAge=age, endAge=99) for age in range(65)]
     batches = list(task_batches(tasks_frame(spark, stored)))
     assert [len(batch.tasks) for batch in batches] == [63, 2]
 
@@ -152,7 +152,8 @@ def test_cleaned_lists_are_offered_as_arrays(spark):
 
 def test_each_bound_of_a_time_window_is_optional(actions):
     ten = dt.datetime(2024, 1, 1, 10)
-    assert [timed_between(actions, *bounds).count() for bounds in [(ten, None), (None, ten), (None, None)]] == [6, 3, 10]
+    windows = [(ten, None), (None, ten), (None, None)]
+    assert [timed_between(actions, *bounds).count() for bounds in windows] == [6, 3, 10]
 
 
 def test_relative_days_default_to_the_current_date(spark):

@@ -113,5 +113,5 @@ def test_similar_users_at_the_threshold_and_in_a_large_group_of_copies(shuffling
     for _ in range(100):
         products = rng.sample(range(100, 10**6), 20)
         sets += [products[:16], products[4:]]
-    rows = [action(user_id=user, click_product_id=product) for user, products in enumerate(sets) for product in products]
+    rows = [action(user_id=user, click_product_id=product) for user, clicked in enumerate(sets) for product in clicked]
     assert_similar_users(shuffling_spark, write_dataset(tmp_path, {ACTIONS: rows}))

@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows_of
 from visitloom.reports.quality import action_quality_report
@@ -15,7 +14,7 @@ from visitloom.sources.catalog import publish_actions, scan_published_actions
 from visitloom.sources.database import Database, DatabaseTable
 from visitloom.sources.queries import sql_over_views
 from visitloom.sources.statements import profiles_aged_between
-from visitloom.sources.tables import CatalogTable, FolderTable, TableNotFoundError
+from visitloom.sources.tables import CatalogTable, FolderTable, TableNotFoundError, local_table
 from visitloom.sources.upserts import KeyedTable, UpsertStore
 
 DAY = dt.date(2024, 3, 10)
@@ -44,7 +43,7 @@ def test_a_missing_table_or_column_fails_clearly(spark, table):
     with pytest.raises(TableNotFoundError):
         table.read(USERS)
     table.append(spark.range(1).selectExpr("int(id) AS user_id"))
-    with pytest.raises(SchemaMismatchError, match="user_id should be bigint but is int.*age should be int but is missing"):
+    with pytest.raises(SchemaMismatchError, match="user_id should be bigint but is int.*age .* is missing"):
         table.read(USERS)
 
 
@@ -78,6 +77,18 @@ def test_a_failed_database_write_leaves_none_of_its_rows(spark):
     assert rows_of(totals.read_as_stored()) == [(0,)]
 
 
+def test_a_task_that_commits_twice_doubles_no_database_rows(spark, monkeypatch):
+    write, repeats = DatabaseTable._write, [spark.range(3)]
+
+    def write_with_one_repeated_task(table, rows, mode):
+        write(table, rows.union(repeats.pop()) if mode == "append" and repeats else rows, mode)
+
+    monkeypatch.setattr(DatabaseTable, "_write", write_with_one_repeated_task)
+    totals = DatabaseTable(spark, Database.embedded(), "totals")
+    totals.append(spark.range(10))
+    assert not repeats and rows_of(totals.read_as_stored()) == rows_of(spark.range(10))
+
+
 def test_a_connection_does_not_print_its_secrets():
     # The password is made up for this test.
     assert "swordfish" not in repr(Database("jdbc:mysql://host/shop?password=swordfish", {"password": "swordfish"}))
@@ -96,15 +107,17 @@ def test_quotes_in_a_value_never_change_a_statement(spark, awkward_data):
     assert sql_over_views(spark, awkward_data, sex="female' OR '1'='1").count() == 0
 
 
-def test_upserts_keep_each_keys_newest_row_through_compaction(spark, tmp_path):
-    store = UpsertStore(spark, str(tmp_path), [PRICES, NOTES], max_commits=2)
-    for number, (item, price) in enumerate([(1, 10), (None, 20), (1, None), (2, 40)]):
-        with store.commit(f"step-{number}") as write:
-            write(PRICES, spark.range(1).select(F.lit(item).alias("item"), F.lit(price).alias("price")))
-            write(NOTES, spark.range(1).toDF("note"))
-    assert rows_of(store.read(PRICES)) == [(1, None), (2, 40), (None, 20)]
+def test_upserts_keep_each_keys_newest_row_when_commits_are_merged(spark, tmp_path):
+    store = UpsertStore(spark, str(tmp_path), [PRICES, NOTES], merge_every=2)
+    for number, (item, price) in enumerate([(1, 10), (None, 20), (1, None), (2, 40), (2, 50)]):
+        with store.commit(f"step_{number}") as write:
+            write(PRICES, local_table(spark, [(item, price)], PRICES.schema))
+            if number != 1:
+                write(NOTES, spark.range(1).toDF("note"))
+    assert rows_of(store.read(PRICES)) == [(1, None), (2, 50), (None, 20)]
+    assert rows_of(store.read(PRICES, matching=spark.range(2, 9).toDF("item"))) == [(2, 50)]
     assert store.read(NOTES).count() == 4
-    assert store.last_label() == "step-3"
+    assert store.last_label() == "step_4"
     assert len({path.rpartition("/")[0] for path in store.read(PRICES).inputFiles()}) == 2
 
 

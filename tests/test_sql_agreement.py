@@ -22,12 +22,11 @@ def outcomes(request) -> Iterator[dict[tuple[str, str], Future]]:
     """The results of the selected cases, computed a few at a time because small jobs leave most cores idle."""
     cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            _run, case["name"], request.getfixturevalue(SESSION_FOR[case["data"]]), request.getfixturevalue(case["data"])
-        )
-        for case in cases
-    }
+    futures = {}
+    for name, data in ((case["name"], case["data"]) for case in cases):
+        spark, folder = request.getfixturevalue(SESSION_FOR[data]), request.getfixturevalue(data)
+        futures[name, data] = pool.submit(_run, name, spark, folder)
+    yield futures
     pool.shutdown(cancel_futures=True)
 
 

@@ -8,7 +8,6 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from visitloom.cli.inputs import INPUT_OPTIONS, Inputs, UsageError
 from visitloom.jobs.action_table import ActionTable
@@ -21,6 +20,7 @@ from visitloom.jobs.session_table import SessionTable
 from visitloom.registry import all_queries
 from visitloom.schemas import TASKS
 from visitloom.sources import dataset, synthetic
+from visitloom.sources.tables import local_table
 from visitloom.streaming.base import stream_files
 from visitloom.streaming.blocklist import ClickBlocklist
 from visitloom.streaming.ingest import FeedIngest
@@ -134,11 +134,11 @@ def demo(args: Namespace, inputs: Inputs) -> None:
     day = args.day or dt.date.today()
     user_ids = inputs.spark.range(args.user_count).toDF("user_id")
     request = {"startDate": [day.isoformat()], "endDate": [day.isoformat()], "startAge": ["10"], "endAge": ["50"]}
-    tasks = inputs.spark.range(1, 2).select(F.col("id").alias("task_id"), F.lit(json.dumps(request)).alias("task_param"))
+    tasks = local_table(inputs.spark, [(1, "demo", None, None, None, None, None, json.dumps(request))], TASKS)
     tables = {
         dataset.USERS: synthetic.generate_users(user_ids, args.seed),
         dataset.ACTIONS: synthetic.generate_actions(user_ids, day, seed=args.seed),
-        dataset.TASKS: tasks.to(TASKS),
+        dataset.TASKS: tasks,
     }
     for name, rows in tables.items():
         rows.write.parquet(dataset.table_path(args.folder, name))

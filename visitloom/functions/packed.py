@@ -10,33 +10,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _field_start(key: str) -> str:
-    if "|" in key or "=" in key:
-        raise ValueError(f"a key cannot hold '|' or '=': {key!r}")
-    return f"|{key}="
-
-
-def _cut_at_field(packed: Column, key: str) -> Column:
-    """The record, behind a leading bar, cut around its first `|key=`; in one piece if it has no such field."""
-    return F.split(F.concat(F.lit("|"), packed), re.escape(_field_start(key)), 2)
-
-
 def pack_fields(fields: Mapping[str, Column]) -> Column:
     """A record of `key=value|` for each field in order. A null value leaves its field out."""
     pieces = (F.concat(F.lit(f"{key}="), value.cast("string"), F.lit("|")) for key, value in fields.items())
     return F.concat_ws("", *pieces)
 
 
-def get_field(packed: Column, key: str) -> Column:
-    """The value of a field; null if the record lacks it."""
-    return F.substring_index(F.get(_cut_at_field(packed, key), 1), "|", 1)
+def split_pieces(packed: Column) -> Column:
+    """A record's pieces. Split a record once and read all fields from the result."""
+    return F.split(packed, r"\|")
+
+
+def get_field(pieces: Column, key: str) -> Column:
+    """The value of a field among a record's pieces; null if the record lacks it."""
+    start = _field_start(key)
+    return F.substr(F.get(F.filter(pieces, lambda piece: piece.startswith(start)), 0), F.lit(len(start) + 1))
 
 
 def set_field(packed: Column, key: str, value: str) -> Column:
     """The record with a field's value replaced and every other character kept. A missing field is not added."""
     if "|" in value:
         raise ValueError(f"a value cannot hold '|': {value!r}")
-    halves = _cut_at_field(packed, key)
-    after_value = F.regexp_replace(F.get(halves, 1), r"\A[^|]*", "")
-    rewritten = F.concat(F.get(halves, 0), F.lit(_field_start(key) + value), after_value)
-    return F.coalesce(F.substr(rewritten, F.lit(2)), packed)
+    through_first_field = rf"(?s)\A((?:.*?\|)??{re.escape(_field_start(key))})[^|]*"
+    literal_value = "".join(f"\\{character}" for character in value)
+    return F.regexp_replace(packed, through_first_field, f"$1{literal_value}")
+
+
+def _field_start(key: str) -> str:
+    if "|" in key or "=" in key:
+        raise ValueError(f"a key cannot hold '|' or '=': {key!r}")
+    return f"{key}="

@@ -86,7 +86,7 @@ def _solve_iteratively(chain: DataFrame, tolerance: float) -> DataFrame:
                 F.expr("sum(moves * nvl(going, 0)) AS going"),
             )
         state = materialize(state)
-        paying, doubt = state.selectExpr("count_if(pay_probability > 0)", "max(try_divide(going, pay_probability))").first()
+        paying, doubt = state.where("pay_probability > 0").selectExpr("count(*)", "max(going / pay_probability)").head()
         if paying == paying_before and (doubt or 0.0) <= tolerance:
             return state.drop("going")
         paying_before = paying

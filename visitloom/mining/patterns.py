@@ -65,8 +65,9 @@ def frequent_category_sequences(
         raise ValueError("max_length must be at least 2")
     clicks = materialize(
         steps(actions, "click_category_id")
-        .groupBy("session_id", F.col("click_category_id").alias("category"), floor_to(F.col("second"), DAY).alias("day"))
-        .agg(F.collect_set("second").alias("seconds"))
+        .withColumnRenamed("click_category_id", "category")
+        .groupBy("session_id", "category", floor_to(F.col("second"), DAY).alias("day"))
+        .agg(F.collect_set("second").alias("seconds"), F.max("second").alias("last_second"))
         .withColumn("is_last_day", F.col("day") == F.max("day").over(Window.partitionBy("session_id", "category")))
     )
     total = clicks.select("session_id").distinct().count()
@@ -82,7 +83,7 @@ def frequent_category_sequences(
         completed = held.groupBy("session_id", "sequence").agg(F.min("completed_at").alias("completed_at"))
         extended = (
             spread_join(clicks, materialize(completed), "session_id", traffic=actions)
-            .where("array_max(seconds) > completed_at")
+            .where("last_second > completed_at")
             .withColumn("sequence", F.array_append("sequence", F.col("category")))
         )
         levels.append(frequent(extended, "sequence"))

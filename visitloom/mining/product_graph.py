@@ -45,8 +45,8 @@ def pagerank(actions: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     """Each product's incoming weight and its weighted PageRank, within the relative `tolerance` of the limit.
 
     Up to scale, the ranks solve `rank = 1 + inflow(rank)`, in which products without links need no special care. If
-    `rank - inflow(rank)` lies between two positive bounds for all products, then every rank lies between the same
-    multiples of its limit. That proves when to stop.
+    the base, `rank - inflow(rank)`, lies between two positive bounds for all products, then every rank lies between the
+    same multiples of its limit. That proves when to stop.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
@@ -54,7 +54,7 @@ def pagerank(actions: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     links = materialize(click_links(actions).withColumn("share", share))
     gather = (
         F.expr("1 + sum(share * rank) AS rank"),
-        F.expr("sum(IF(source = product_id, rank, -share * rank)) AS own_part"),
+        F.expr("sum(IF(source = product_id, rank, -share * rank)) AS base"),
         F.expr("sum(weight) AS in_weight"),
     )
 
@@ -63,7 +63,7 @@ def pagerank(actions: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
         for _ in range(_STEPS_PER_CUT):
             state = send(state, links).groupBy("product_id").agg(*gather)
         state = materialize(state)
-        low, mean, high, total = state.selectExpr("min(own_part)", "avg(own_part)", "max(own_part)", "sum(rank)").first()
+        low, mean, high, total = state.agg(F.min("base"), F.avg("base"), F.max("base"), F.sum("rank")).first()
         if total is None or high <= low * (1 + tolerance):
             return state.select("product_id", "in_weight", (F.col("rank") / (total or 1.0)).alias("score"))
         # Most of the remaining error is in the overall scale, which can be put right at once.

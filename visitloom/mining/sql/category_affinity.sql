@@ -1,6 +1,7 @@
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY category) AS sessions
-    FROM (SELECT DISTINCT session, click_category_id AS category FROM actions WHERE session NOTNULL AND category NOTNULL)
+    FROM (SELECT DISTINCT session, click_category_id AS category FROM actions)
+    WHERE session IS NOT NULL AND category IS NOT NULL
 )
 SELECT a.category AS category_a, b.category AS category_b, count(*) AS shared_sessions, a.sessions AS sessions_a,
     b.sessions AS sessions_b,

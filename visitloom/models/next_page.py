@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import midnight
@@ -29,13 +29,13 @@ def evaluate_next_page(actions: DataFrame, cutoff: dt.date) -> DataFrame:
 def predict_next_page(training: DataFrame, contexts: DataFrame) -> DataFrame:
     """Add `predicted_page` to rows of `previous_page` and `page_id`, given training `moves` to each `next_page`.
 
-    An unseen context falls back on its page's usual successor, and an unseen page on the most frequent successor of all.
+    An unseen context falls back on its page's usual successor, and an unseen page on the commonest successor of all.
     """
     successors = training.groupBy("page_id", "next_page").agg(F.sum("moves").alias("moves"))
     prior = _BACKOFF_MOVES * F.col("moves") / F.sum("moves").over(Window.partitionBy("page_id"))
     successors = successors.select("page_id", "next_page", prior.alias("prior"))
 
-    def best(strength: str):
+    def best(strength: str) -> Column:
         return F.expr(f"min(struct(-({strength}) AS weakness, next_page))")
 
     by_page = successors.groupBy("page_id").agg(best("prior").alias("by_page"))
@@ -47,7 +47,9 @@ def predict_next_page(training: DataFrame, contexts: DataFrame) -> DataFrame:
     )
     overall = training.groupBy("next_page").agg(F.sum("moves").alias("moves")).agg(best("moves")["next_page"]).scalar()
 
-    joined = contexts.withColumn("context", context).join(by_context, "context", "left").join(by_page, "page_id", "left")
+    joined = (
+        contexts.withColumn("context", context).join(by_context, "context", "left").join(by_page, "page_id", "left")
+    )
     predicted_page = F.coalesce(F.least("by_context", "by_page")["next_page"], overall)
     return joined.select(*contexts.columns, predicted_page.alias("predicted_page"))
 

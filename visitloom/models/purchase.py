@@ -49,7 +49,9 @@ class PurchaseModel:
         """Learn from `shopping_sessions`. A user's `surplus_orders` are those beyond the overall rate of ordering."""
         order_rate = sessions.agg(F.avg(F.col("ordered").cast("int"))).first()[0] or 0.0
         surplus = F.col("ordered").cast("int") - order_rate
-        past = sessions.groupBy("user_id").agg(F.count("*").alias("past_sessions"), F.sum(surplus).alias("surplus_orders"))
+        past = sessions.groupBy("user_id").agg(
+            F.count("*").alias("past_sessions"), F.sum(surplus).alias("surplus_orders")
+        )
         profiles = users.groupBy("user_id").agg(
             F.expr("avg(age) FILTER (WHERE age BETWEEN 1 AND 110) AS age"), F.expr("avg(int(sex = 'female')) AS female")
         )

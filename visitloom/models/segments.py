@@ -15,7 +15,7 @@ from visitloom.plans.lineage import materialize
 def user_segments(actions: DataFrame, segments: int = 6, restarts: int = 3) -> DataFrame:
     """Each user's four counts and their `segment`, by k-means on the logarithm of one plus each count.
 
-    Users with equal counts are fitted as one weighted point, so the iterations do not grow with the number of users.
+    Users with equal counts are fitted as one weighted point, which leaves far fewer points than users.
     Of several starts, the one with the least squared error is kept.
     """
     counts = {

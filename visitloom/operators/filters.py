@@ -67,12 +67,13 @@ def any_token_in(column: str, listed: Sequence[str]) -> str | None:
     """Some comma-separated token of the text is listed, exact in case and white space."""
     if not listed:
         return None
-    values = ", ".join(f"CAST(X'{token.encode().hex()}' AS STRING)" for token in listed if "," not in token)
-    if not values:
+    tokens = [token for token in listed if "," not in token]
+    if not tokens:
         return "false"
     # Most texts are a single token, for which one hash lookup replaces a walk through the list.
-    several = f"contains({column}, ',') AND arrays_overlap(split({column}, ','), array({values}))"
-    return f"({column} IN ({values}) OR {several})"
+    whole_token = f"(?<![^,])(?:{'|'.join(map(re.escape, tokens))})(?![^,])"
+    one_of_several = f"{column} RLIKE {_text(whole_token)}"
+    return f"IF(contains({column}, ','), {one_of_several}, {column} IN ({', '.join(map(_text, tokens))}))"
 
 
 def number_in(column: str, listed: Sequence[str]) -> str | None:
@@ -94,3 +95,7 @@ def where_equal(rows: DataFrame, **wanted: object) -> DataFrame:
         if value is not None:
             rows = rows.where(F.col(column) == value)
     return rows
+
+
+def _text(value: str) -> str:
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"

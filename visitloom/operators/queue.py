@@ -22,6 +22,10 @@ from visitloom.plans.joins import spread_join
 
 MAX_BATCH_SIZE = 63
 
+# More conditions than this make a generated method too long for the JVM to compile. Inside a lambda function they are
+# evaluated one by one, which is then several times faster.
+_MAX_COMPILED_CONDITIONS = 24
+
 
 @dataclass(frozen=True)
 class TaskBatch:
@@ -36,7 +40,10 @@ class TaskBatch:
     def mask(self, condition_of: Callable[[Task], str | None]) -> Column:
         """The mask of the tasks whose condition holds for the row or is absent. Equal conditions are tested once."""
         bits = self._bits_by(lambda task: condition_of(task) or "true")
-        return F.expr(" | ".join(f"IF({condition}, {mask}L, 0L)" for condition, mask in bits.items()) or "0L")
+        terms = [f"IF({condition}, {mask}L, 0L)" for condition, mask in bits.items()]
+        if len(terms) > _MAX_COMPILED_CONDITIONS:
+            return F.expr(f"aggregate(array({', '.join(terms)}), 0L, (mask, bits) -> mask | bits)")
+        return F.expr(" | ".join(terms) or "0L")
 
     def covering_date(self) -> Column:
         """The mask of the tasks whose range holds the row's typed `date`."""
@@ -102,7 +109,7 @@ def passes_column(filter_name: str) -> str:
 def candidates(actions: DataFrame, users: DataFrame, batch: TaskBatch) -> DataFrame:
     """The sessions that the batch's tasks form, paired with their user's profiles, before any filter is applied.
 
-    A row stands for `profile_rows` pairs. It has the mask of the `tasks` that form this session and one mask per filter.
+    A row stands for `profile_rows` pairs. It has the mask of the `tasks` that form the session, and a mask per filter.
     """
     actions = batch.within_reach(actions)
     activity = {

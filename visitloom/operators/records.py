@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.functions.packed import get_field, pack_fields, set_field
+from visitloom.functions.packed import get_field, pack_fields, set_field, split_pieces
 from visitloom.functions.text import parse_integer
 from visitloom.operators import stats
 from visitloom.operators.filters import all_of
@@ -34,9 +34,10 @@ def pack_sessions(actions: DataFrame, users: DataFrame) -> DataFrame:
 
 def unpack_records(records: DataFrame) -> DataFrame:
     """Replace `packed` by one typed column per field; null where a field is missing or a number is not one."""
-    texts = records.withColumns({column: get_field(F.col("packed"), key) for column, key in RECORD_KEYS.items()})
+    split = records.withColumn("_pieces", split_pieces(F.col("packed")))
+    texts = split.withColumns({column: get_field(F.col("_pieces"), key) for column, key in RECORD_KEYS.items()})
     numbers = {column: parse_integer(F.col(column)).cast(kind) for column, kind in _NUMBER_TYPES.items()}
-    return texts.withColumns(numbers).drop("packed")
+    return texts.withColumns(numbers).drop("packed", "_pieces")
 
 
 def update_records(records: DataFrame, key: str, value: str) -> DataFrame:

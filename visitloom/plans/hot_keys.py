@@ -8,8 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SAMPLE_FRACTION_SETTING = "spark.visitloom.hotKeys.sampleFraction"
+
+_DEFAULT_SAMPLE_FRACTION = "0.02"
 _MAX_LANES = 4000
-_SAMPLE_FRACTION = 0.02
+# Fewer sampled rows than this say nothing about a key's share.
+_MIN_SAMPLED_ROWS = 8
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -26,10 +30,11 @@ def lane_count(spark: SparkSession) -> int:
 def hot_keys(traffic: DataFrame, key: str) -> list:
     """The hot values of a column, null included, hottest first. There can be no more of them than lanes."""
     lanes = lane_count(traffic.sparkSession)
-    sample = traffic.select(key).sample(_SAMPLE_FRACTION, seed=0)
+    fraction = float(traffic.sparkSession.conf.get(SAMPLE_FRACTION_SETTING, _DEFAULT_SAMPLE_FRACTION))
+    sample = traffic.select(key).sample(fraction, seed=0)
     counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("rows"))
     leading = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(lanes + 1)
-    return [row[key] for row in leading[1:] if row["rows"] * lanes >= leading[0]["rows"]]
+    return [row[key] for row in leading[1:] if row["rows"] >= max(leading[0]["rows"] / lanes, _MIN_SAMPLED_ROWS)]
 
 
 def is_among(key: str, values: list) -> Column:

@@ -108,7 +108,13 @@ def _lag_in_slices(
 
 
 def _accumulate_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], combine: Combine, column: str, width: float, strict: bool
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    combine: Combine,
+    column: str,
+    width: float,
+    strict: bool,
 ) -> DataFrame:
     sliced = _sliced(rows, order, width)
     carried = (

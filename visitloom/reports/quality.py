@@ -60,7 +60,8 @@ def action_quality_report(raw_actions: DataFrame, users: DataFrame) -> DataFrame
         .withColumn("unknown_user", F.expr("IF(user_id IS NOT NULL AND profile_rows IS NULL, total_rows, 0)"))
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("total_rows", *RULES)))
     )
-    return totals.unpivot("total_rows", list(RULES), "rule", "failing_rows").select("rule", "failing_rows", "total_rows")
+    per_rule = totals.unpivot("total_rows", list(RULES), "rule", "failing_rows")
+    return per_rule.select("rule", "failing_rows", "total_rows")
 
 
 def session_integrity_audit(actions: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on clicks, orders and payments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import DAY, HOUR, WEEK, day_of, floor_to, from_seconds
@@ -56,7 +56,8 @@ def top_products_by_city(actions: DataFrame, users: DataFrame, k: int = 3) -> Da
     )
     totals = per_city.groupBy("city").agg(F.sum("click_count").alias("city_clicks"))
     leaders = top_per_group(per_city, ["city"], [F.desc("click_count"), "product_id"], k).join(totals, "city")
-    return leaders.selectExpr("city", "rank", "product_id", "click_count", "users", "click_count / city_clicks AS share")
+    share = (F.col("click_count") / F.col("city_clicks")).alias("share")
+    return leaders.select("city", "rank", "product_id", "click_count", "users", share)
 
 
 def purchase_funnel(actions: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
         .agg(F.min("second").alias("start"), events.alias("events"))
     )
 
-    def advance(progress, event):
+    def advance(progress: Column, event: Column) -> Column:
         return progress + (F.pmod(event, size) == progress).cast("int")
 
     after = F.transform(F.sequence(F.lit(0), F.lit(size)), lambda before: F.aggregate("events", before, advance))

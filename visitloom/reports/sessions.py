@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import HOUR, MINUTE, floor_to, from_seconds, to_seconds
@@ -33,7 +33,7 @@ def segment_cube(actions: DataFrame, users: DataFrame) -> DataFrame:
     )
     age_band = F.expr("IF(age >= 0, age - age % 10, NULL)").alias("age_band")
 
-    def total(column: str):
+    def total(column: str) -> Column:
         return F.sum(F.col(column) * F.col("profile_rows"))
 
     cube = (
@@ -144,7 +144,8 @@ def robot_sessions(actions: DataFrame, seconds: int = MINUTE, min_actions: int =
         return rows.withColumn("burst", F.when(F.col("second").isNotNull(), F.sum("actions").over(recent)))
 
     def per_second(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("session_id", "second").agg(F.count("*").alias("actions"), F.min("user_id").alias("user_id"))
+        totals = F.count("*").alias("actions"), F.min("user_id").alias("user_id")
+        return rows.groupBy("session_id", "second").agg(*totals)
 
     def at_once(rows: DataFrame) -> DataFrame:
         return with_burst(per_second(rows.repartition("session_id")), "session_id")

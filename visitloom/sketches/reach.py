@@ -49,9 +49,8 @@ class DailyReach:
     def estimate(self, batch: TaskBatch) -> DataFrame:
         """The exact actions and the estimated users and sessions in each task's date range."""
         days = batch.for_every_task(self.summaries().withColumn("tasks", batch.covering_date()))
-        distinct = (
-            F.theta_sketch_estimate(F.theta_union_agg(name, _LOG2_ENTRIES)).alias(name) for name in ("users", "sessions")
-        )
+        unions = {name: F.theta_union_agg(name, _LOG2_ENTRIES) for name in ("users", "sessions")}
+        distinct = (F.theta_sketch_estimate(union).alias(name) for name, union in unions.items())
         return days.groupBy("task_id").agg(F.zeroifnull(F.sum("actions")).alias("actions"), *distinct)
 
 

@@ -45,7 +45,7 @@ def similar_users(
 
 
 def banding(sets: int, min_jaccard: float, miss_rate: float) -> tuple[int, int]:
-    """Hashes per band and bands. Bands lengthen with the number of sets, so that each set meets few others by chance."""
+    """Hashes per band and bands. Bands lengthen with the number of sets, so that a set meets few others by chance."""
     hashes = max(2, math.ceil(math.log(max(sets, 1), 1 / _BACKGROUND_SIMILARITY)))
     return hashes, math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**hashes)))
 

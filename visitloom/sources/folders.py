@@ -30,10 +30,14 @@ class Folder:
         files, path = self._locate()
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        files, path = self._locate()
+        return files.isFile(path)
+
     def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
+        """The names of the folder's entries; none if it does not exist."""
         files, path = self._locate()
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+        return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
 
     def add_marker(self, name: str) -> None:
         """Create an empty file, failing if it is already there."""

@@ -49,7 +49,7 @@ def generate_actions(user_ids: DataFrame, day: dt.date, sessions_per_user: int =
     if sessions_per_user < 1:
         raise ValueError("sessions_per_user must be at least 1")
     # The ids are a hundredth of the output, so their own partitions would be too few.
-    spread = user_ids.select("user_id").repartition(shuffle_tasks(user_ids.sparkSession), "user_id")
+    spread = user_ids.select("user_id").repartition(shuffle_tasks(user_ids.sparkSession), F.xxhash64("user_id"))
     visits = spread.withColumn("visit", F.explode(F.sequence(F.lit(1), F.lit(sessions_per_user))))
     sessions = visits.withColumn("session_id", F.md5(F.concat_ws("/", F.lit(seed), "user_id", "visit")))
     steps = sessions.withColumn("step", F.explode(F.sequence(F.lit(0), _draw(seed, "steps", MAX_STEPS, "session_id"))))

@@ -7,9 +7,8 @@ each key's newest row. A commit that stops half-way has no marker and is never s
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +18,6 @@ from visitloom.schemas import struct
 from visitloom.sources.folders import Folder, check_name
 from visitloom.sources.tables import no_rows
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -36,89 +32,98 @@ class KeyedTable:
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    attempt: str
-    label: str
+Writer = Callable[[KeyedTable, DataFrame], DataFrame]
 
-    def __str__(self) -> str:
-        return "_".join(self)
 
+@dataclass(frozen=True, order=True)
+class _Commit:
+    """The changes of the `span` commits up to the one with this `number`."""
 
-Writer = Callable[[KeyedTable, DataFrame], DataFrame]
+    number: int
+    span: int
+    label: str
+    attempt: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}_{self.span}_{self.attempt}_{self.label}"
+
+    @classmethod
+    def named(cls, name: str) -> "_Commit":
+        number, span, attempt, label = name.split("_", 3)
+        return cls(int(number), int(span), label, attempt)
 
 
 class UpsertStore:
     """Tables under one folder that change together, by one writer at a time.
 
-    After `max_commits` commits the tables are written out in full, which bounds the folders that a reader opens.
+    Whenever `merge_every` commits of equal span have gathered, they are merged into one. Both the folders that a reader
+    opens and the times that a row is rewritten thus grow only with the logarithm of the number of commits.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Sequence[KeyedTable], max_commits: int = 32):
+    def __init__(self, spark: SparkSession, path: str, tables: Sequence[KeyedTable], merge_every: int = 16):
+        if merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
         self.spark = spark
         self._root = Folder(spark, path)
         self._markers = self._root.child("commits")
         self._tables = tuple(tables)
-        self._max_commits = max_commits
+        self._merge_every = merge_every
 
     def last_label(self) -> str | None:
         """The label of the newest commit, if there is one."""
         commits = self._live_commits()
-        return commits[-1].label if commits else None
+        return commits[0].label if commits else None
 
     def read(self, table: KeyedTable, matching: DataFrame | None = None) -> DataFrame:
         """The table as of now; later commits do not change the returned DataFrame.
 
         `matching` holds some of the key columns, and restricts the table to their values before versions are compared.
         """
-        folders = [folder for commit in self._live_commits() if (folder := self._folder(table, commit)).exists()]
-        if not folders:
-            return no_rows(self.spark, table.schema)
-        rows = self._load(table, folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(folders) == 1 or not table.key:
-            return rows.select(*table.schema.names)
-        values = [name for name in table.schema.names if name not in table.key]
-        newest = rows.groupBy(*table.key).agg(*(F.max_by(name, "_commit").alias(name) for name in values))
-        return newest.select(*table.schema.names)
+        return self._read(table, self._live_commits(), matching)
 
     @contextmanager
     def commit(self, label: str) -> Iterator[Writer]:
         """Yield `write(table, rows)`, to be called at most once per table. It returns the rows as they were stored."""
-        with self._commit(_CHANGES, label) as write:
-            yield write
-        if len(self._live_commits()) > self._max_commits:
-            with self._commit(_SNAPSHOT, label) as write:
-                for table in self._tables:
-                    write(table, self.read(table))
-
-    @contextmanager
-    def _commit(self, kind: str, label: str) -> Iterator[Writer]:
-        earlier = self._live_commits()
-        number = int(earlier[-1].number) + 1 if earlier else 0
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], check_name(label))
-
-        def write(table: KeyedTable, rows: DataFrame) -> DataFrame:
-            folder = self._folder(table, commit)
-            rows = rows.to(table.schema).withColumn("_commit", F.lit(number).cast("bigint"))
-            # Files in key order let filters on the key skip most row groups.
-            (rows.sortWithinPartitions(*table.key) if table.key else rows).write.parquet(folder.path)
-            return self._load(table, [folder]).drop("_commit")
-
-        yield write
-        self._markers.add_marker(str(commit))
+        commit = _Commit(sum(earlier.span for earlier in self._live_commits()), 1, check_name(label))
+        yield partial(self._write, commit)
+        self._markers.add_marker(commit.name)
+        self._merge_commits()
+
+    def _merge_commits(self) -> None:
+        newest = self._live_commits()[: self._merge_every]
+        if len(newest) == self._merge_every and newest[0].span >= newest[-1].span:
+            merged = _Commit(newest[0].number, sum(commit.span for commit in newest), newest[0].label)
+            for table in self._tables:
+                self._write(merged, table, self._read(table, newest))
+            self._markers.add_marker(merged.name)
+            self._merge_commits()
 
     def _live_commits(self) -> list[_Commit]:
-        """The commits from the last snapshot on, oldest first."""
-        commits = [_Commit(*name.split("_", 3)) for name in self._markers.names()]
-        snapshots = [position for position, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        """The commits that no merged one covers, newest first."""
+        live = []
+        for commit in sorted(map(_Commit.named, self._markers.names()), reverse=True):
+            if not live or commit.number == live[-1].number - live[-1].span:
+                live.append(commit)
+        return live
+
+    def _write(self, commit: _Commit, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*table.schema.names).to(table.schema).withColumn("_commit", F.expr(f"{commit.number}L"))
+        # Files in key order let filters on the key skip most row groups.
+        (rows.sortWithinPartitions(*table.key) if table.key else rows).write.parquet(self._folder(table, commit).path)
+        return self._read(table, [commit])
+
+    def _read(self, table: KeyedTable, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        paths = [folder.path for commit in commits if (folder := self._folder(table, commit)).exists()]
+        if not paths:
+            return no_rows(self.spark, table.schema)
+        rows = self.spark.read.schema(struct(table.schema, _commit=LongType())).parquet(*paths)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if table.key and len(paths) > 1:
+            values = (name for name in table.schema.names if name not in table.key)
+            rows = rows.groupBy(*table.key).agg(*(F.max_by(name, "_commit").alias(name) for name in values))
+        return rows.select(*table.schema.names)
 
     def _folder(self, table: KeyedTable, commit: _Commit) -> Folder:
-        return self._root.child(table.name).child(str(commit))
-
-    def _load(self, table: KeyedTable, folders: Sequence[Folder]) -> DataFrame:
-        reader = self.spark.read.schema(struct(table.schema, _commit=LongType()))
-        return reader.parquet(*(folder.path for folder in folders))
+        return self._root.child(table.name).child(commit.name)

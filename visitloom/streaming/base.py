@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from visitloom.sources.folders import Folder
 from visitloom.sources.upserts import KeyedTable, UpsertStore, Writer
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 2**37) -> DataFrame:
     """The Parquet files that are or come to be at `path`, as a stream of micro-batches of bounded size."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # The file source takes a plain path for a folder. Written as a pattern, the path may name a single file too.
-    pattern = f"{parent}/{{{name}}}" if parent else f"{{{path}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    if Folder(spark, path).is_file():
+        # The file source takes a plain path for a folder, so a single file must be written as a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
 
 class StreamJob(ABC):
