@@ -21,11 +21,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

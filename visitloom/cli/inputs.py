@@ -35,7 +35,8 @@ class Inputs:
 
     @cached_property
     def spark(self) -> SparkSession:
-        return build_session(self._args.master, {"spark.sql.catalogImplementation": "hive"} if self._args.hive else {})
+        catalog = {"spark.sql.catalogImplementation": "hive"} if self._args.hive else {}
+        return build_session(self._args.master, {"spark.app.name": f"visitloom {self._args.command}"} | catalog)
 
     def table(self, location: str) -> Table:
         """The table at `catalog:NAME`, `db:NAME` or a Parquet path."""

@@ -19,7 +19,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument("--hive", action="store_true", help="resolve catalog: names in the shared metastore")
     parser.add_argument("--database", metavar="FILE", help="JSON with the url and JDBC options for db: locations")
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, *reads: str, output: bool = False) -> ArgumentParser:
         command = subparsers.add_parser(name, help=commands.summary(run), description=commands.summary(run))

@@ -57,6 +57,6 @@ class DailyStatTable:
         days = [day for day in logged_days(dated_between(actions, start, end)) if day not in stored]
         for first in range(0, len(days), days_per_pass):
             some_days = days[first : first + days_per_pass]
-            self._table.replace_partitions(daily_statistics(actions, users, some_days))
+            self._table.replace_partitions(daily_statistics(actions, users, some_days).repartition(len(some_days)))
             _log.info("stored the statistics of %s to %s", some_days[0], some_days[-1])
         return days

@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.app.name": "visitloom",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Aggregates that hold sets or sketches fall back to sorting after 128 groups unless told otherwise.
@@ -16,14 +15,18 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # With one class loader, generated code is compiled once instead of once per session and side.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `settings` win over `DEFAULTS`; without `master`, spark-submit decides."""
-    conf = SparkConf().setAll([*DEFAULTS.items(), *(settings or {}).items()])
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. The arguments win over spark-submit's settings, and those over `DEFAULTS`."""
+    given = dict(settings or {}) | ({"spark.master": master} if master else {})
+    # What spark-submit and spark-defaults.conf say can only be read once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(given.items())))
+    configured = SparkConf()
+    unset = {name: value for name, value in DEFAULTS.items() if not configured.contains(name)}
+    return SparkSession.builder.config(map=unset | given).getOrCreate()
