@@ -11,8 +11,9 @@ from pyspark.sql.types import LongType, StringType
 
 from tests.awkward_data import BAD_DATES, BAD_TIMES
 from tests.support import frame
-from visitloom.functions import packed, text, times
+from visitloom.functions import text, times
 from visitloom.functions.buckets import STEP_LENGTH, VISIT_LENGTH, rounded_share
+from visitloom.functions.packed import USUAL_FORMAT, RecordFormat
 from visitloom.functions.strict_json import parse_object
 from visitloom.schemas import struct
 
@@ -86,7 +87,7 @@ def test_shares_round_half_up_on_their_exact_binary_value(spark):
 
 def test_the_first_field_with_a_key_counts(spark):
     def fields(column):
-        return F.array(*(packed.get_field(packed.split_pieces(column), key) for key in ("a", "b", "c", "z", ".")))
+        return F.array(*(USUAL_FORMAT.get(USUAL_FORMAT.split(column), key) for key in ("a", "b", "c", "z", ".")))
 
     assert apply(spark, fields, ["a=1|b=|a=2|c=x=y|z|"]) == [["1", "", "x=y", None, None]]
 
@@ -99,10 +100,21 @@ def test_setting_a_field_changes_its_first_value_and_nothing_else(spark, records
         first = next((place for place, piece in enumerate(pieces) if piece.startswith("a=")), None)
         return "|".join("a=1$1\\" if place == first else piece for place, piece in enumerate(pieces))
 
-    assert apply(spark, lambda column: packed.set_field(column, "a", "1$1\\"), records) == list(map(rewritten, records))
+    found = apply(spark, lambda column: USUAL_FORMAT.replace(column, "a", "1$1\\"), records)
+    assert found == list(map(rewritten, records))
+
+
+def test_records_may_use_other_separators(spark):
+    form = RecordFormat(delimiter="^", separator="-")
+
+    def round_trip(column):
+        record = form.replace(form.pack({"a": F.lit(1), "b": column}), "a", "x|y")
+        return F.array(record, form.get(form.split(record), "b"))
+
+    assert apply(spark, round_trip, ["-2", None]) == [["a-x|y^b--2^", "-2"], ["a-x|y^", None]]
 
 
 @pytest.mark.parametrize(("key", "value"), [("a|b", "x"), ("a=", "x"), ("a", "x|y")])
 def test_a_field_cannot_hold_the_separators(spark, key, value):
     with pytest.raises(ValueError):
-        packed.set_field(F.col("value"), key, value)
+        USUAL_FORMAT.replace(F.col("value"), key, value)

@@ -51,7 +51,7 @@ def traffic(request, spark):
 
 def rows_with_copies(spark):
     """Rows that tie in position are equal. Most slices of a key are short or empty, and some rows have many copies."""
-    crowded = F.expr("IF(id % 5 = 0, position DIV 700 * 700, position * 9)")
+    crowded = F.expr("IF(id % 5 = 0, position DIV 700 * 700, position * 90)")
     rows = skewed_rows(spark, 1500).withColumn("position", crowded)
     return rows.selectExpr("key", "position", "nullif(pmod(hash(position), 50), 0) AS value")
 

@@ -5,38 +5,51 @@ A piece without "=" is no field, a value may hold further "=", and of several fi
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def pack_fields(fields: Mapping[str, Column]) -> Column:
-    """A record of `key=value|` for each field in order. A null value leaves its field out."""
-    pieces = (F.concat(F.lit(f"{key}="), value.cast("string"), F.lit("|")) for key, value in fields.items())
-    return F.concat_ws("", *pieces)
+@dataclass(frozen=True)
+class RecordFormat:
+    """The character between a record's pieces, and the text between a field's key and its value."""
 
+    delimiter: str = "|"
+    separator: str = "="
 
-def split_pieces(packed: Column) -> Column:
-    """A record's pieces. Split a record once and read all fields from the result."""
-    return F.split(packed, r"\|")
+    def __post_init__(self):
+        if len(self.delimiter) != 1 or not self.separator or self.delimiter in self.separator:
+            raise ValueError("the delimiter must be one character, and the separator some other text")
 
+    def pack(self, fields: Mapping[str, Column]) -> Column:
+        """A record of the fields in order, each followed by the delimiter. A null value leaves its field out."""
+        closing = F.lit(self.delimiter)
+        pieces = (F.concat(F.lit(self._start(key)), value.cast("string"), closing) for key, value in fields.items())
+        return F.concat_ws("", *pieces)
 
-def get_field(pieces: Column, key: str) -> Column:
-    """The value of a field among a record's pieces; null if the record lacks it."""
-    start = _field_start(key)
-    return F.substr(F.get(F.filter(pieces, lambda piece: piece.startswith(start)), 0), F.lit(len(start) + 1))
+    def split(self, packed: Column) -> Column:
+        """A record's pieces. Split a record once and read all fields from the result."""
+        return F.split(packed, re.escape(self.delimiter))
 
+    def get(self, pieces: Column, key: str) -> Column:
+        """The value of a field among a record's pieces; null if the record lacks it."""
+        start = self._start(key)
+        return F.substr(F.get(F.filter(pieces, lambda piece: piece.startswith(start)), 0), F.lit(len(start) + 1))
 
-def set_field(packed: Column, key: str, value: str) -> Column:
-    """The record with a field's value replaced and every other character kept. A missing field is not added."""
-    if "|" in value:
-        raise ValueError(f"a value cannot hold '|': {value!r}")
-    through_first_field = rf"(?s)\A((?:.*?\|)??{re.escape(_field_start(key))})[^|]*"
-    literal_value = "".join(f"\\{character}" for character in value)
-    return F.regexp_replace(packed, through_first_field, f"$1{literal_value}")
+    def replace(self, packed: Column, key: str, value: str) -> Column:
+        """The record with a field's value replaced and every other character kept. A missing field is not added."""
+        if self.delimiter in value:
+            raise ValueError(f"a value cannot hold {self.delimiter!r}: {value!r}")
+        delimiter = re.escape(self.delimiter)
+        through_first_field = rf"(?s)\A((?:.*?{delimiter})??{re.escape(self._start(key))})[^{delimiter}]*"
+        literal_value = "".join(f"\\{character}" for character in value)
+        return F.regexp_replace(packed, through_first_field, f"$1{literal_value}")
 
+    def _start(self, key: str) -> str:
+        if self.delimiter in key or self.separator in key:
+            raise ValueError(f"a key cannot hold {self.delimiter!r} or {self.separator!r}: {key!r}")
+        return key + self.separator
 
-def _field_start(key: str) -> str:
-    if "|" in key or "=" in key:
-        raise ValueError(f"a key cannot hold '|' or '=': {key!r}")
-    return f"{key}="
+
+USUAL_FORMAT = RecordFormat()

@@ -71,7 +71,7 @@ def _count_co_clicks(actions: DataFrame, column: str, min_shared: int, max_giant
     items = materialize(items.where(F.col("sessions") >= min_shared))
     ordinary = spread_join(members.where(giant_bit == 0), items.select("item"), "item", "left_semi")
     pairs = (
-        basket_pairs(ordinary, ["session_id"], wide)
+        basket_pairs(ordinary, ["session_id"], wide.where(giant_bit == 0))
         .groupBy("item_a", "item_b")
         .count()
         .join(items.toDF("item_a", "sessions_a", "giants_a"), "item_a")

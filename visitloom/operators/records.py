@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.functions.packed import get_field, pack_fields, set_field, split_pieces
+from visitloom.functions.packed import USUAL_FORMAT, RecordFormat
 from visitloom.functions.text import parse_integer
 from visitloom.operators import stats
 from visitloom.operators.filters import all_of
@@ -25,24 +25,24 @@ RECORD_KEYS = {
 _NUMBER_TYPES = {"visit_length": "bigint", "step_length": "bigint", "age": "int"}
 
 
-def pack_sessions(actions: DataFrame, users: DataFrame) -> DataFrame:
+def pack_sessions(actions: DataFrame, users: DataFrame, form: RecordFormat = USUAL_FORMAT) -> DataFrame:
     """A `packed` record for each session and profile row of its user."""
     sessions = interests_as_text(roll_up_with_interests(actions)).drop("start_time", "end_time")
-    packed = pack_fields({key: F.col(column) for column, key in RECORD_KEYS.items()})
+    packed = form.pack({key: F.col(column) for column, key in RECORD_KEYS.items()})
     return with_profiles(sessions, users, actions).select("session_id", packed.alias("packed"))
 
 
-def unpack_records(records: DataFrame) -> DataFrame:
+def unpack_records(records: DataFrame, form: RecordFormat = USUAL_FORMAT) -> DataFrame:
     """Replace `packed` by one typed column per field; null where a field is missing or a number is not one."""
-    split = records.withColumn("_pieces", split_pieces(F.col("packed")))
-    texts = split.withColumns({column: get_field(F.col("_pieces"), key) for column, key in RECORD_KEYS.items()})
+    split = records.withColumn("_pieces", form.split(F.col("packed")))
+    texts = split.withColumns({column: form.get(F.col("_pieces"), key) for column, key in RECORD_KEYS.items()})
     numbers = {column: parse_integer(F.col(column)).cast(kind) for column, kind in _NUMBER_TYPES.items()}
     return texts.withColumns(numbers).drop("packed", "_pieces")
 
 
-def update_records(records: DataFrame, key: str, value: str) -> DataFrame:
+def update_records(records: DataFrame, key: str, value: str, form: RecordFormat = USUAL_FORMAT) -> DataFrame:
     """Set one field in every record that has it, and tell in `changed` whether the text differs."""
-    updated = records.withColumn("_updated", set_field(F.col("packed"), key, value))
+    updated = records.withColumn("_updated", form.replace(F.col("packed"), key, value))
     changed = ~F.col("_updated").eqNullSafe(F.col("packed"))
     return updated.withColumns({"packed": F.col("_updated"), "changed": changed}).drop("_updated")
 
@@ -55,5 +55,5 @@ def archive_counters(records: DataFrame, batch: TaskBatch) -> DataFrame:
     passing = batch.mask(lambda task: all_of(task.filters.on_record().values()))
     sessions = unpack_records(records.where("packed != ''")).withColumn("tasks", passing)
     counted = stats.counters(batch.for_every_task(stats.tally(sessions, "tasks")), "task_id")
-    packed = pack_fields({label: F.col(column) for column, label in stats.COUNTER_LABELS.items()})
-    return counted.select("task_id", "session_count", F.rtrim(packed, F.lit("|")).alias("counters"))
+    packed = USUAL_FORMAT.pack({label: F.col(column) for column, label in stats.COUNTER_LABELS.items()})
+    return counted.select("task_id", "session_count", F.rtrim(packed, F.lit(USUAL_FORMAT.delimiter)).alias("counters"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from visitloom.plans.hot_keys import split_hot_keys
 
-_SLICE_WIDTH = 60
+# Ten minutes keep both a slice and the number of slices small: a year has about 50,000 of them.
+_SLICE_WIDTH = 600
 
 Combine = Callable[[str], Column]
 

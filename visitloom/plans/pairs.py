@@ -26,20 +26,26 @@ def basket_pairs(members: DataFrame, basket: Sequence[str], wide: DataFrame | No
     ever holds a whole wide basket or forms all of its pairs.
     """
     wide = (wide_baskets(members, basket) if wide is None else wide).drop("size")
-    sized = spread_join(members.select(*basket, "item"), wide, basket[0], "left", also_on=basket[1:])
-
-    narrow = sized.where("tiles IS NULL").groupBy(*basket).agg(F.collect_list("item").alias("lefts"))
-    narrow = narrow.withColumns({"rights": F.col("lefts"), "same_tile": F.lit(True)})
-
+    members = members.select(*basket, "item")
+    if wide.isEmpty():
+        work = _whole_baskets(members, basket)
+    else:
+        sized = spread_join(members, wide, basket[0], "left", also_on=basket[1:])
+        narrow = _whole_baskets(sized.where("tiles IS NULL"), basket)
+        work = narrow.unionByName(_tile_pairs(sized.where("tiles IS NOT NULL"), basket))
     return (
-        narrow.unionByName(_tile_pairs(sized.where("tiles IS NOT NULL"), basket))
-        .withColumn("left", F.explode("lefts"))
+        work.withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
         .where("NOT same_tile OR left < right")
         .select(*basket, F.least("left", "right").alias("item_a"), F.greatest("left", "right").alias("item_b"))
     )
 
 
+def _whole_baskets(members: DataFrame, basket: Sequence[str]) -> DataFrame:
+    baskets = members.groupBy(*basket).agg(F.collect_list("item").alias("items"))
+    return baskets.selectExpr(*basket, "items AS lefts", "items AS rights", "true AS same_tile")
+
+
 def _tile_pairs(members: DataFrame, basket: Sequence[str]) -> DataFrame:
     tiles = members.groupBy(*basket, "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile")).agg(
         F.collect_list("item").alias("items")
