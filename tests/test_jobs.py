@@ -12,7 +12,7 @@ from tests.support import action, actions_frame, ask, rows_of, run_sql, users_fr
 from visitloom.jobs import queries
 from visitloom.jobs.action_table import ActionTable
 from visitloom.jobs.daily_stat import DailyStatTable
-from visitloom.jobs.exports import export_sample, export_task_actions, sample_by_hour
+from visitloom.jobs.exports import export_sample, export_task_actions, read_task_export, sample_by_hour
 from visitloom.jobs.feed_table import FeedTable
 from visitloom.jobs.profile_table import ProfileTable
 from visitloom.jobs.session_stat import REJECTED_TASKS, RESULTS, run_queue
@@ -84,7 +84,7 @@ def test_a_restarted_queue_stores_no_task_twice(spark, awkward_data, actions, us
 
 def test_a_stopped_backfill_resumes_without_gaps_or_doubles(spark, actions, users, expected, tmp_path, monkeypatch):
     table = DailyStatTable(spark, str(tmp_path / "daily"))
-    interrupt(monkeypatch, FolderTable, "replace_partitions", at_call=2)
+    interrupt(monkeypatch, Folder, "add_marker", at_call=2)
     with pytest.raises(InterruptedError):
         table.backfill(actions, users, days_per_pass=5)
     assert table.backfill(actions, users) == logged_days(actions)[5:]
@@ -103,10 +103,13 @@ def test_the_nightly_run_replaces_only_yesterday(spark, tmp_path):
     assert [row[1] for row in rows_of(table.read())] == [2, 1, 0]
 
 
-def test_loading_actions_again_doubles_nothing(spark, actions, expected, tmp_path):
+def test_a_repeated_or_stopped_load_of_actions_doubles_nothing(spark, actions, expected, tmp_path, monkeypatch):
     table = ActionTable(spark, str(tmp_path))
     for _ in range(2):
         table.load(actions)
+    interrupt(monkeypatch, Folder, "add_marker", at_call=1)
+    with pytest.raises(InterruptedError):
+        table.load(actions.limit(50))
     assert rows_of(table.totals()) == expected(queries.load_action_table)
     assert table.quarantine().drop("outcome").exceptAll(actions).count() == 0
 
@@ -176,12 +179,15 @@ def test_days_may_be_merged_in_any_order_twice_or_after_a_stop(spark, actions, e
     assert rows_of(table.read()) == expected(queries.upsert_session_table)
 
 
-def test_an_export_replaces_only_its_own_task(spark, actions, users, tmp_path):
+def test_only_a_complete_export_replaces_that_of_its_own_task(spark, actions, users, tmp_path, monkeypatch):
     march = Task(1, dt.date(2024, 3, 1), dt.date(2024, 3, 31))
     sizes = {}
     for exported in (march, replace(march, task_id=2), replace(march, end_date=dt.date(2024, 3, 9))):
         sizes[exported.task_id] = export_task_actions(actions, users, exported, str(tmp_path)).count()
-    assert dict(spark.read.parquet(str(tmp_path)).groupBy("task_id").count().collect()) == sizes
+    interrupt(monkeypatch, Folder, "add_marker", at_call=1)
+    with pytest.raises(InterruptedError):
+        export_task_actions(actions, users, march, str(tmp_path))
+    assert {task_id: read_task_export(spark, str(tmp_path), task_id).count() for task_id in (1, 2)} == sizes
     assert 0 < sizes[1] < sizes[2]
 
 

@@ -12,7 +12,6 @@ from visitloom.operators.selection import task_statistics
 from visitloom.operators.tasks import Task, choose_task
 from visitloom.reports import pages, sales, sessions
 from visitloom.sources.dataset import read_actions, read_tasks, read_users
-from visitloom.sources.tables import FolderTable
 
 MARCH = Task(1, dt.date(2024, 3, 1), dt.date(2024, 3, 31))
 
@@ -26,9 +25,9 @@ def verbose_spark(spark):
 
 @pytest.fixture(scope="module")
 def typed_actions(verbose_spark, awkward_data, tmp_path_factory):
-    path = tmp_path_factory.mktemp("typed")
-    ActionTable(verbose_spark, str(path)).load(read_actions(verbose_spark, awkward_data))
-    return FolderTable(verbose_spark, str(path / "actions")).read_actions()
+    table = ActionTable(verbose_spark, str(tmp_path_factory.mktemp("typed")))
+    table.load(read_actions(verbose_spark, awkward_data))
+    return table.actions()
 
 
 def action_scans(plan: str) -> list[str]:

@@ -7,11 +7,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitloom.jobs.action_table import ActionTable
+from visitloom.jobs.profile_table import ProfileTable
 from visitloom.operators.tasks import Task, find_task
 from visitloom.session import build_session
 from visitloom.sources import dataset
 from visitloom.sources.database import Database, DatabaseTable
-from visitloom.sources.tables import CatalogTable, FolderTable, Table
+from visitloom.sources.tables import CatalogTable, FolderTable, Table, TableNotFoundError
 
 # The input table that each option locates.
 INPUT_OPTIONS = {
@@ -57,7 +59,10 @@ class Inputs:
 
     def read(self, option: str) -> DataFrame:
         """An input table, checked against its declared schema."""
-        table = self.table(self.location(option))
+        location = self.location(option)
+        if location.startswith("kept:"):
+            return self._read_kept(option, location.removeprefix("kept:"))
+        table = self.table(location)
         return table.read_actions() if option == "actions" else table.read(dataset.SCHEMAS[INPUT_OPTIONS[option]])
 
     def task(self) -> Task:
@@ -65,6 +70,14 @@ class Inputs:
             raise UsageError("give --task-id")
         return find_task(self.read("tasks"), self._args.task_id)
 
+    def _read_kept(self, option: str, path: str) -> DataFrame:
+        """The current rows of a table that the action loader or the profile merge keeps."""
+        if option == "actions" and (log := ActionTable(self.spark, path)).exists():
+            return log.actions()
+        if option == "users" and (profiles := ProfileTable(self.spark, path)).exists():
+            return profiles.read()
+        raise TableNotFoundError(f"no table of {option} is kept in {path}")
+
     def _database(self) -> Database:
         if self._args.database is None:
             raise UsageError("a db: location needs --database")

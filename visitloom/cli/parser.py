@@ -14,7 +14,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="visitloom",
         description="Clickstream session analytics on Spark.",
-        epilog="A LOCATION is a Parquet path, catalog:NAME or db:NAME.",
+        epilog="A LOCATION is a Parquet path, catalog:NAME or db:NAME. Actions and users can also be read from"
+        " kept:FOLDER, the output of load-actions or merge-profiles.",
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument("--hive", action="store_true", help="resolve catalog: names in the shared metastore")

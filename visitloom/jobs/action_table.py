@@ -1,29 +1,43 @@
 """Loading raw actions into a typed table partitioned by date, accounting for every row."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from visitloom.operators.actions import typed_actions, typed_column
 from visitloom.operators.feed import LOADED, load_outcome
 from visitloom.schemas import RAW_ACTIONS, TYPED_ACTIONS, check_schema, struct
-from visitloom.sources.tables import FolderTable
+from visitloom.sources.folders import Folder
+from visitloom.sources.tables import FolderTable, local_table, write_new
+from visitloom.sources.upserts import KeyedTable, UpsertStore
 
 QUARANTINED_ACTIONS = struct(RAW_ACTIONS, outcome=StringType(), filed_under=StringType())
 
+# The load that holds the current rows of each day, and the undated rows of each delivery.
+_CURRENT_LOADS = KeyedTable("current_loads", "filed_under string, load string", key=("filed_under",))
+
 
 class ActionTable:
-    """Typed actions in `<path>/actions`, and the rejected ones, unchanged, in `<path>/quarantine`."""
+    """Typed actions below `<path>/actions`, and the rejected ones, unchanged, below `<path>/quarantine`.
+
+    Each load writes folders of its own and then, in one commit, becomes the current load of its days. Readers see a
+    day's old rows or its new ones in both tables, never a mixture.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._actions = FolderTable(spark, f"{path}/actions", partition_by=["date"])
-        self._quarantine = FolderTable(spark, f"{path}/quarantine", partition_by=["filed_under"])
+        self._root = Folder(spark, path)
+        self._store = UpsertStore(spark, path, [_CURRENT_LOADS])
+
+    def exists(self) -> bool:
+        return self._store.last_label() is not None
 
     def actions(self) -> DataFrame:
-        return self._actions.read_written(TYPED_ACTIONS)
+        return self._current_rows("actions", TYPED_ACTIONS, "date")
 
     def quarantine(self) -> DataFrame:
-        return self._quarantine.read_written(QUARANTINED_ACTIONS).drop("filed_under")
+        return self._current_rows("quarantine", QUARANTINED_ACTIONS, "filed_under").drop("filed_under")
 
     def load(self, raw: DataFrame, delivery: str = "default") -> None:
         """Load a delivery of whole days, replacing whatever either table holds for those days.
@@ -32,15 +46,22 @@ class ActionTable:
         when a delivery of that name is loaded again.
         """
         check_schema(raw.schema, RAW_ACTIONS, "the delivery")
-        filed_under = F.coalesce(typed_column(raw, "date").cast("string"), F.lit(f"undated-{delivery}"))
+        load, undated = uuid.uuid4().hex, f"undated-{delivery}"
+        filed_under = F.coalesce(typed_column(raw, "date").cast("string"), F.lit(undated))
         judged = raw.select(*RAW_ACTIONS.names, load_outcome(raw).alias("outcome"), filed_under.alias("filed_under"))
         is_loaded = F.col("outcome") == LOADED
+        actions, quarantine = (self._root.child(table).child(f"load={load}") for table in ("actions", "quarantine"))
+
+        with self._store.commit(delivery) as write:
+            # The log lies in arrival order, so each task meets only a few days and no shuffle is needed.
+            typed = typed_actions(judged.where(is_loaded).select(*RAW_ACTIONS.names))
+            typed.write.partitionBy("date").parquet(actions.path)
+            rejected = write_new(judged.where(~is_loaded), quarantine.path)
 
-        if self._actions.exists():
-            self._empty_superseded(judged.select("filed_under", is_loaded), f"undated-{delivery}")
-        # The log lies in arrival order, so each task meets only a few days and no shuffle is needed.
-        self._actions.replace_partitions(typed_actions(judged.where(is_loaded).select(*RAW_ACTIONS.names)))
-        self._quarantine.replace_partitions(judged.where(~is_loaded))
+            days = [name.removeprefix("date=") for name in actions.names() if name.startswith("date=")]
+            covered = local_table(self._root.spark, zip([*days, undated]), _CURRENT_LOADS.schema[:1])
+            covered = covered.union(rejected.select("filed_under")).distinct()
+            write(_CURRENT_LOADS, covered.withColumn("load", F.lit(load)))
 
     def totals(self) -> DataFrame:
         """What the two tables hold, per date and outcome."""
@@ -54,11 +75,9 @@ class ActionTable:
             F.sum(F.size("pay_product_ids")).alias("paid_items"),
         )
 
-    def _empty_superseded(self, destinations: DataFrame, undated: str) -> None:
-        """A corrected day may have no rows left for one of the tables; that table's old rows must go all the same."""
-        filled = {tuple(row) for row in destinations.distinct().collect()}
-        for partition in {partition for partition, _ in filled} | {undated}:
-            if (partition, True) not in filled:
-                self._actions.empty_partition(partition, TYPED_ACTIONS)
-            if (partition, False) not in filled:
-                self._quarantine.empty_partition(partition, QUARANTINED_ACTIONS)
+    def _current_rows(self, table: str, schema: StructType, day_column: str) -> DataFrame:
+        """Naming the current loads in the plan lets Spark skip the folders of all others."""
+        stored = FolderTable(self._root.spark, self._root.child(table).path)
+        current = [f"{row.load}/{row.filed_under}" for row in self._store.read(_CURRENT_LOADS).collect()]
+        is_current = F.concat_ws("/", "load", day_column).isin(current)
+        return stored.read_written(struct(schema, load=StringType())).where(is_current).drop("load")

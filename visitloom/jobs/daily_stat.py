@@ -1,4 +1,4 @@
-"""The session statistics of each single day, kept in a table partitioned by date."""
+"""The session statistics of each single day, kept in a table by date."""
 
 import datetime as dt
 import logging
@@ -11,9 +11,11 @@ from visitloom.operators import stats
 from visitloom.operators.actions import dated_between, dated_on, logged_days, with_trusted_dates
 from visitloom.operators.sessions import roll_up
 from visitloom.schemas import struct
-from visitloom.sources.tables import FolderTable, local_table
+from visitloom.sources.tables import local_table
+from visitloom.sources.upserts import KeyedTable, UpsertStore
 
-DAILY_RESULTS = struct(struct(date=DateType()), stats.RATIOS)
+_CALENDAR = struct(date=DateType())
+_DAYS = KeyedTable("daily_session_stat", struct(_CALENDAR, stats.RATIOS), key=("date",))
 
 _log = logging.getLogger(__name__)
 
@@ -22,7 +24,7 @@ def daily_statistics(actions: DataFrame, users: DataFrame, days: Sequence[dt.dat
     """One row of statistics for each of the days. Each day forms its own sessions, and no filter applies."""
     sessions = roll_up(with_trusted_dates(dated_on(actions, days)), per=["date"])
     tallied = stats.tally_per_profile(sessions, users, "date")
-    calendar = local_table(actions.sparkSession, zip(days), DAILY_RESULTS[:1])
+    calendar = local_table(actions.sparkSession, zip(days), _CALENDAR)
     return stats.ratios(stats.counters(tallied.unionByName(calendar, allowMissingColumns=True), "date"))
 
 
@@ -30,10 +32,10 @@ class DailyStatTable:
     """The stored daily statistics. Computing a day replaces that day's row and no other."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = FolderTable(spark, path, partition_by=["date"])
+        self._store = UpsertStore(spark, path, [_DAYS])
 
     def read(self) -> DataFrame:
-        return self._table.read_written(DAILY_RESULTS)
+        return self._store.read(_DAYS)
 
     def run_nightly(self, actions: DataFrame, users: DataFrame, as_of: dt.date | None = None) -> list[dt.date]:
         """Compute the day before `as_of`, which is today by default."""
@@ -57,6 +59,7 @@ class DailyStatTable:
         days = [day for day in logged_days(dated_between(actions, start, end)) if day not in stored]
         for first in range(0, len(days), days_per_pass):
             some_days = days[first : first + days_per_pass]
-            self._table.replace_partitions(daily_statistics(actions, users, some_days).repartition(len(some_days)))
+            with self._store.commit(f"through-{some_days[-1]}") as write:
+                write(_DAYS, daily_statistics(actions, users, some_days))
             _log.info("stored the statistics of %s to %s", some_days[0], some_days[-1])
         return days

@@ -1,6 +1,6 @@
 """Writing out sessions and the actions behind them, for inspection."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import hour_key, to_seconds
@@ -10,17 +10,34 @@ from visitloom.operators.tasks import Task
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
 from visitloom.plans.ordering import running_total
-from visitloom.sources.tables import write_new
+from visitloom.sources.folders import Folder
+from visitloom.sources.tables import TableNotFoundError, write_new
+
+_COMPLETE = "_COMPLETE"
 
 # An hour's sessions are ranked in 256 slices of their 64-bit lots.
 _LOT_SLICE = 2**56
 
 
 def export_task_actions(actions: DataFrame, users: DataFrame, task: Task, path: str) -> DataFrame:
-    """Write the actions of a task's sessions to `<path>/task_id=<id>`, replacing that task's export only."""
-    own_folder = f"{path}/task_id={task.task_id}"
-    selected_actions(actions, users, task).write.parquet(own_folder, mode="overwrite")
-    return task.label(actions.sparkSession.read.schema(actions.schema).parquet(own_folder))
+    """Write the actions of a task's sessions to `<path>/task_id=<id>/run=<n>`.
+
+    Once it is complete, this run replaces the earlier ones as that task's export.
+    """
+    runs = _task_folder(actions.sparkSession, path, task.task_id)
+    run = runs.child(f"run={max(_run_numbers(runs), default=0) + 1}")
+    exported = write_new(selected_actions(actions, users, task), run.path)
+    run.add_marker(_COMPLETE)
+    return task.label(exported)
+
+
+def read_task_export(spark: SparkSession, path: str, task_id: int) -> DataFrame:
+    """A task's export, which is its last complete run."""
+    runs = _task_folder(spark, path, task_id)
+    for number in sorted(_run_numbers(runs), reverse=True):
+        if (run := runs.child(f"run={number}")).child(_COMPLETE).exists():
+            return spark.read.parquet(run.path)
+    raise TableNotFoundError(f"task {task_id} has no export in {path}")
 
 
 def sample_by_hour(actions: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -45,3 +62,11 @@ def export_sample(actions: DataFrame, path: str, one_in: int = 10, seed: int = 0
     details = spread_join(actions, drawn.select("session_id"), "session_id", "left_semi")
     write_new(details.select(*actions.columns), f"{path}/actions")
     return drawn
+
+
+def _task_folder(spark: SparkSession, path: str, task_id: int) -> Folder:
+    return Folder(spark, path).child(f"task_id={task_id}")
+
+
+def _run_numbers(runs: Folder) -> list[int]:
+    return [int(name.removeprefix("run=")) for name in runs.names() if name.startswith("run=")]

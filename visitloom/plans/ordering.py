@@ -68,7 +68,9 @@ def extreme_so_far(
         return _single(part.withColumn(column, extreme(column).over(_so_far(keys, order, strict))))
 
     def in_slices(part: DataFrame) -> DataFrame:
-        return _accumulate_in_slices(_counted(part), keys, order, extreme, column, _SLICE_WIDTH, strict)
+        # The filter removes nothing. It keeps the count in both uses of these rows, which then share one scan.
+        counted = _counted(part).where("copies > 0")
+        return _accumulate_in_slices(counted, keys, order, extreme, column, _SLICE_WIDTH, strict)
 
     return split_hot_keys(rows, keys[0], traffic, at_once, in_slices)
 

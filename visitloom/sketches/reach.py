@@ -6,16 +6,14 @@ has a standard error of 0.8% beyond, and depends only on the set of values, not
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DateType, LongType
 
 from visitloom.operators.actions import dated, typed_actions
 from visitloom.operators.queue import TaskBatch
-from visitloom.schemas import struct
-from visitloom.sources.tables import FolderTable
+from visitloom.sources.upserts import KeyedTable, UpsertStore
 
 _LOG2_ENTRIES = 14
 
-DAILY_SUMMARIES = struct(date=DateType(), actions=LongType(), users=BinaryType(), sessions=BinaryType())
+_SUMMARIES = KeyedTable("summaries", "date date, actions bigint, users binary, sessions binary", key=("date",))
 
 
 def category_reach(actions: DataFrame) -> DataFrame:
@@ -35,16 +33,17 @@ class DailyReach:
     """One small summary per day, from which the reach of any date range is estimated without reading the log."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = FolderTable(spark, path, partition_by=["date"])
+        self._store = UpsertStore(spark, path, [_SUMMARIES])
 
     def update(self, actions: DataFrame) -> None:
         """Summarise whole days of actions, replacing the summaries of those days."""
         days = dated(typed_actions(actions)).groupBy("date")
         sketches = _sketch("user_id").alias("users"), _sketch("session_id").alias("sessions")
-        self._table.replace_partitions(days.agg(F.count("*").alias("actions"), *sketches))
+        with self._store.commit("update") as write:
+            write(_SUMMARIES, days.agg(F.count("*").alias("actions"), *sketches))
 
     def summaries(self) -> DataFrame:
-        return self._table.read_written(DAILY_SUMMARIES)
+        return self._store.read(_SUMMARIES)
 
     def estimate(self, batch: TaskBatch) -> DataFrame:
         """The exact actions and the estimated users and sessions in each task's date range."""
