@@ -14,7 +14,13 @@ from visitloom.sql import sql_for
 QUERIES = all_queries()
 
 # The fixtures of each dataset and of the session that reads it.
-SESSION_FOR = {"small_data": "spark", "awkward_data": "shuffling_spark", "empty_data": "spark"}
+SESSION_FOR = {"small_data": "spark", "awkward_data": "shuffling_spark", "empty_data": "separate_spark"}
+
+
+@pytest.fixture(scope="module")
+def separate_spark(spark) -> SparkSession:
+    """A session of its own, so that two datasets never compete for the name of a view."""
+    return spark.newSession()
 
 
 @pytest.fixture(scope="module")

@@ -51,6 +51,21 @@ def test_counters_follow_a_session_from_bucket_to_bucket_and_user_to_user(spark,
     assert counters_after(action(user_id=4)) == {}
 
 
+@pytest.mark.parametrize(
+    ("order_time", "pay_time"),
+    [
+        ("2024-03-01 23:45:00", "2024-03-02 0:15:00"),
+        ("0001-01-01 0:00:00", "0001-01-01 0:30:00"),
+        ("9999-12-31 23:29:59", "9999-12-31 23:59:59"),
+    ],
+)
+def test_a_payment_that_arrives_first_is_matched_at_any_edge_of_the_calendar(spark, tmp_path, order_time, pay_time):
+    for arrival in (action(time=pay_time, pay_product_ids="7"), action(time=order_time, order_product_ids="7,8")):
+        add_file(tmp_path, ACTIONS, [arrival])
+        matches = queries.stream_order_payment_match(spark, str(tmp_path), output=str(tmp_path / "output"))
+    assert rows_of(matches.select("product_id", "wait_seconds")) == [(7, 1800)]
+
+
 def test_an_invalid_task_starts_no_stream(spark, awkward_data, tmp_path):
     with pytest.raises(TaskError):
         queries.stream_session_aggr_stat(spark, awkward_data, task_id=1, output=str(tmp_path))

@@ -1,10 +1,12 @@
 """Matching arriving payments to the orders that they settle."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import MINUTE, day_of, from_seconds
-from visitloom.operators.actions import dated_on, logged_days, session_actions, timed
+from visitloom.operators.actions import dated_between, dated_on, logged_days, session_actions, timed
 from visitloom.plans.lineage import staged
 from visitloom.sources.upserts import KeyedTable, Writer
 from visitloom.streaming.base import UpsertJob
@@ -39,13 +41,17 @@ class OrderPaymentMatches(UpsertJob):
         )
 
     def _apply(self, batch: DataFrame, write: Writer) -> None:
-        second = F.col("second")
         with staged(self.spark, batch.distinct()) as arrived:
-            around = F.sequence(day_of(second - self._within), day_of(second + self._within))
-            known = dated_on(self._store.read(_ITEMS), logged_days(arrived.select(F.explode(around).alias("date"))))
+            known = dated_on(self._store.read(_ITEMS), self._days_around(arrived))
             new = write(_ITEMS, arrived.join(known, known.columns, "left_anti"))
         write(_MATCHES, self._match(new, new.unionByName(known)).unionByName(self._match(known, new)))
 
+    def _days_around(self, items: DataFrame) -> list[dt.date]:
+        """The days on which an item can have a partner. A reset clock may stand at the very end of the calendar."""
+        around = F.sequence(*(day_of(F.col("second") + offset) for offset in (-self._within, self._within)))
+        days = items.select(F.explode(around).alias("date"))
+        return logged_days(dated_between(days, dt.date.min, dt.date.max))
+
     def _match(self, ordered: DataFrame, paid: DataFrame) -> DataFrame:
         """Join within periods of time, so that an endless session's orders never meet all of its payments."""
         period = F.floor(F.col("second") / (self._within + 1))
