@@ -1,12 +1,9 @@
-"""Groups of accounts that are connected through shared sessions.
-
-Components are found by the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014). It never adds links, and the number of its passes grows only with the logarithm of the longest chain.
-"""
+"""Groups of accounts that are connected through shared sessions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.plans.components import components
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
 
@@ -30,33 +27,3 @@ def linked_accounts(actions: DataFrame) -> DataFrame:
     followers = stars.select(F.col("low").alias("group_id"))
     sized = spread_join(grouped, followers.groupBy("group_id").count(), "group_id", "left", traffic=followers)
     return sized.selectExpr("user_id", "group_id", "1 + coalesce(count, 0) AS group_size")
-
-
-def components(links: DataFrame) -> DataFrame:
-    """From links of a `high` id to a `low` one, the link from each id to its component's smallest, if that differs."""
-    links = _settled(links)
-    while not _are_stars(links):
-        links = _settled(_link_smaller_neighbours(_settled(_link_larger_neighbours(links))))
-    return links
-
-
-def _link_larger_neighbours(links: DataFrame) -> DataFrame:
-    """Each id's larger neighbours move over to the smallest id around it."""
-    smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return spread_join(links, smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
-
-
-def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
-    """Each id and its smaller neighbours move over to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
-    return spread_join(links, smallest, "high").selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every id that links to a smaller one has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (id, is_high)")
-    return ends.groupBy("id").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
-
-
-def _settled(links: DataFrame) -> DataFrame:
-    return materialize(links.where("high != low").select("high", "low").distinct())

@@ -1,4 +1,4 @@
-"""An equi-join that spreads hot keys over all tasks."""
+"""Equi-joins that spread hot keys over all tasks, and broadcasts behind a check of size."""
 
 from collections.abc import Sequence
 
@@ -33,11 +33,27 @@ def spread_join(
         return facts.join(lookup, on, how)
 
     is_hot, lanes = is_among(key, hot), lane_count(facts.sparkSession)
-    # The partition id separates exact copies. Like the row's values, it is the same when a task is retried.
-    fact_lane = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), lanes)).otherwise(0)
+    # A row's lane is the partition it came from. That reads no column, and is the same when a task is retried.
+    fact_lane = F.when(is_hot, F.pmod(F.spark_partition_id(), lanes)).otherwise(0)
     lookup_lanes = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
-    joined = facts.withColumn("_lane", fact_lane).join(lookup.withColumn("_lane", lookup_lanes), [*on, "_lane"], how)
-    return joined.drop("_lane")
+    lane = unused_name("_lane", facts, lookup)
+    return facts.withColumn(lane, fact_lane).join(lookup.withColumn(lane, lookup_lanes), [*on, lane], how).drop(lane)
+
+
+def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """A stored table of a few fixed-width columns, marked for broadcast if it has at most `max_rows` rows.
+
+    This spares the other side of a join its shuffle. Beyond the bound, the join shuffles as usual.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def _is_small(rows: DataFrame) -> bool:

@@ -1,17 +1,20 @@
 """Working space on the cluster's shared storage, and lineage cuts that survive the loss of executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.sources.folders import Folder
-from visitloom.sources.tables import write_new
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
@@ -21,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitloom-"))
+    made = tempfile.mkdtemp(prefix="visitloom-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
@@ -37,19 +42,34 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/visitloom-{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> Folder:
+    """A new folder within the shared one, which lasts until the application ends."""
+    return Folder(spark, shared_folder(spark)).make_temporary_child("visitloom-step")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back. The files last until the application ends.
 
     Unlike a checkpoint, a written table tells Spark its true size, so joins against it are planned on facts.
     """
-    spark = rows.sparkSession
-    step = Folder(spark, shared_folder(spark)).make_temporary_child("visitloom-step")
-    return write_new(rows, step.child("rows").path)
+    return _write_within(temporary_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like `materialize` whose files last only as long as the block, which suits loops and long jobs."""
+    with Folder(spark, shared_folder(spark)).scoped_child("visitloom-step") as folder:
+        yield lambda rows: _write_within(folder, rows)
 
 
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the files last only as long as the block, which suits jobs that run for months."""
-    with Folder(spark, shared_folder(spark)).scoped_child("visitloom-step") as step:
-        rows.write.parquet(step.child("rows").path)
-        yield spark.read.schema(rows.schema).parquet(step.child("rows").path)
+    """One table, computed once and kept as long as the block lasts."""
+    with staging(spark) as stage:
+        yield stage(rows)
+
+
+def _write_within(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = folder.child(f"rows-{uuid.uuid4().hex}").path
+    rows.write.parquet(path, compression="zstd")
+    return folder.spark.read.schema(rows.schema).parquet(path)
