@@ -9,10 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitloom.llm.decontamination import find_leaks
+from visitloom.llm.language_id import train_language_identifier
+from visitloom.llm.language_model import train_language_model
 from visitloom.llm.license_templates import BASE_TEMPLATES
 from visitloom.llm.licenses import scan_licenses
+from visitloom.llm.near_duplicates import Similarity, near_duplicate_groups
+from visitloom.llm.neighbours import build_index, search_index
 from visitloom.llm.packing import pack_documents
-from visitloom.llm.settings import URL_RULES, packing_encoder, read_corpus_table, storage_encoder
+from visitloom.llm.pii import replace_pii
+from visitloom.llm.settings import (
+    URL_RULES,
+    in_fold,
+    packing_encoder,
+    read_corpus_table,
+    storage_encoder,
+    surrogate_key,
+)
 from visitloom.llm.token_files import read_token_files, write_token_files
 from visitloom.llm.url_filter import RULES, judge_urls
 from visitloom.plans.lineage import temporary_folder
@@ -40,12 +52,42 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_leaks(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent and a unigram model that learn from four fifths of them."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(1)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def sequence_packing(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_corpus_table(spark, folder, "documents"), packing_encoder(tokenizer_folder))
     return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty vectors with the largest inner product for every vector whose id is divisible by twenty."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language and its runs of words by language, as learned from four fifths of the documents."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(0)
+    identified = train_language_identifier(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with its personal data and secrets replaced, and where the replacements stand."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    replaced = replace_pii(docs, surrogate_key(spark), report_as="entities")
+    return replaced.selectExpr("doc_id", "text", "CAST(size(entities) AS long) AS n_entities", "entities")
+
+
 def packed_token_files(
     spark: SparkSession, folder: str, output: str | None = None, tokenizer_folder: str | None = None
 ) -> DataFrame:
@@ -59,3 +101,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = local_table(spark, URL_RULES, StructType.fromDDL(RULES))
     return judge_urls(read_corpus_table(spark, folder, "pages"), rules)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles, and whether it is the one that the group keeps."""
+    return near_duplicate_groups(read_corpus_table(spark, folder, "documents"), Similarity(shingle_words=4))
