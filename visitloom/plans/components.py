@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.plans.joins import spread_join
-from visitloom.plans.lineage import materialize, staging
+from visitloom.plans.lineage import compacted, materialize, staging
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,4 +40,4 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _distinct(links: DataFrame) -> DataFrame:
-    return links.where("high != low").select("high", "low").distinct()
+    return compacted(links.where("high != low").select("high", "low").distinct())

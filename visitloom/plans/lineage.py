@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitloom.plans.hot_keys import shuffle_tasks
 from visitloom.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -69,6 +70,11 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield stage(rows)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Narrow rows in a sixteenth of the usual partitions, so that storing them leaves no swarm of tiny files."""
+    return rows.repartition(-(-shuffle_tasks(rows.sparkSession) // 16))
+
+
 def _write_within(folder: Folder, rows: DataFrame) -> DataFrame:
     path = folder.child(f"rows-{uuid.uuid4().hex}").path
     rows.write.parquet(path, compression="zstd")
