@@ -58,10 +58,11 @@ def test_quotations_are_found_whatever_their_case_and_punctuation(spark, block_c
         *odd_documents(),
     ]
     docs = documents(spark, rows)
-    benchmark = table(spark, [(7, QUESTION), (7, QUESTION), (None, ESSAY), (8, None), (9, ""), (10, "one id")], BENCHMARK)
+    benchmark = table(spark, [*[(7, QUESTION)] * 2, (None, ESSAY), (8, None), (9, ""), (10, "one id")], BENCHMARK)
     found = find_leaks(docs, benchmark, block_chars=block_chars).collect()
     leaky = {row.doc_id: row for row in found if row.contaminated}
-    assert len(found) == len(rows) and {key: row.item_ids for key, row in leaky.items()} == {1: [7], 2: [7], 3: [None, 7]}
+    assert len(found) == len(rows)
+    assert {key: row.item_ids for key, row in leaky.items()} == {1: [7], 2: [7], 3: [None, 7]}
     assert leaky[1].leaks == [(7, 6, 6 + len(QUESTION), 0)] and leaky[2].leaks == [(7, 0, len(shouted), 0)]
 
     clean = docs.where("NOT nvl(doc_id, 0) IN (1, 2, 3)")

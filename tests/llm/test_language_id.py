@@ -18,7 +18,8 @@ LABELLED = "doc_id long, text string, lang string"
 def identifier(spark):
     """Learned from a corpus of which most is copies of one text."""
     rows = [(number, prose(number, 300, lang), lang) for lang in SYLLABLES for number in range(15)]
-    rows += [(number, prose(0, 20), "aa") for number in range(300)] + [(1, None, "xx"), (2, "12", "xx"), (3, "abc", None)]
+    rows += [(number, prose(0, 20), "aa") for number in range(300)]
+    rows += [(1, None, "xx"), (2, "12", "xx"), (3, "abc", None)]
     return train_language_identifier(table(spark, rows, LABELLED), sample_rows=600)
 
 

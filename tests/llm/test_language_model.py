@@ -78,7 +78,7 @@ def test_counts_and_base_scores_are_exact_however_many_counts_are_broadcast(spar
 def test_the_probabilities_of_all_first_words_sum_to_one(spark):
     model = train_language_model(documents(spark, [(1, prose(1, 200))]), replace(SMALL, rounds=((1, 0.0),)))
     words = [*set(prose(1, 200).split()), "unseen"]
-    end, *alone = (score for _, score in rows_of(model.score(documents(spark, enumerate(["", *words])))["doc_id", "score"]))
+    end, *alone = (score for *_, score in rows_of(model.score(documents(spark, enumerate(["", *words])))))
     assert 10**end + sum(10 ** (score - end) for score in alone) == pytest.approx(1, abs=1e-5)
 
 

@@ -53,7 +53,7 @@ def test_crowded_groups_lose_no_link_when_they_are_tiled(shuffling_spark):
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(3, run_of("a", 0, 50)), (2, run_of("a", 0, 49)), (2, run_of("a", 0, 49)), (4, None), (5, None), (None, "x")]
+    rows = [(3, run_of("a", 0, 50)), *[(2, run_of("a", 0, 49))] * 2, (4, None), (5, None), (None, "x")]
     docs = documents(spark, rows).select("score", "text", "doc_id", "count")
     assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("NOT doc_id <=> 3").distinct())
 

@@ -57,7 +57,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 
 def test_the_ready_made_query_reaches_its_recall(spark, large_data):
-    vectors = {row.vec_id: np.array(row.embedding) for row in spark.read.parquet(f"{large_data}/embeddings.parquet").collect()}
+    stored = spark.read.parquet(f"{large_data}/embeddings.parquet").collect()
+    vectors = {row.vec_id: np.array(row.embedding) for row in stored}
     exact = exact_neighbours(vectors, [number for number in vectors if number % 20 == 0], 20)
     assert recall(rows_of(queries.nearest_neighbours(spark, large_data)), exact) > 0.95
 

@@ -33,7 +33,7 @@ TEXTS = {
     "again": f"{prose(1, 20_000)} 499.555.0143 or JO.92@MAIL2.EXAMPLE.COM, 4111111111111111",
     "people": "Mary Smith met Mr. Quill and John F. Brown. Smith told Quill that Mary likes Smithereens.",
     "scripts": "Анна Иванова, Иван Петров, Μαρία Βλάχου, 王芳女士",
-    "clean": "Version 1.2.3.4.5 of 2024-03-01 costs 1,299.00; the token: expired. Mary said so at 10:30:00 in New York.",
+    "clean": "Version 1.2.3.4.5 of 2024-03-01 costs 1,299.00; the token: expired. Mary left at 10:30:00 in New York.",
 }
 
 
@@ -104,7 +104,8 @@ def test_all_rows_and_columns_stay_and_clean_texts_are_untouched(docs, replaced,
 
 def test_the_key_decides_the_surrogates(spark, by_name):
     alone = documents(spark, [(1, TEXTS["identifiers"])])
-    assert replace_pii(alone, "key").first().text == by_name["identifiers"].text != replace_pii(alone, "other").first().text
+    assert replace_pii(alone, "key").first().text == by_name["identifiers"].text
+    assert replace_pii(alone, "other").first().text != by_name["identifiers"].text
 
 
 def test_surrogates_stay_distinct_when_a_format_is_full(shuffling_spark):

@@ -37,7 +37,7 @@ def test_the_longest_fitting_rule_wins_even_when_hash_prefixes_collide(request,
         return "".join(["/", *rng.choices("1é/", k=4)][: rng.randrange(6)])
 
     rules = [(host(), path(), rng.choice(["allow", "block"])) for _ in range(150)]
-    urls = [f"https://{rng.choice([str, str.upper])(host())}{path()}{rng.choice(['', '?q=/1', '#/1'])}" for _ in range(600)]
+    urls = [f"https://{case(host())}{path()}{end}" for case in (str, str.upper) for end in ["", "?q=/1", "#/1"] * 100]
     urls += [None, "", "a/1", "://", "x?to=http://a/1", "http://a:80/", f"http://{'a.' * 5000}c/{'1' * 50_000}"]
     pages = [*enumerate(urls), *[(None, "http://a.c/1")] * 300]
     listed = table(spark, [*rules, rules[0], (None, "/", "allow"), ("", "", "allow")], RULES)

@@ -3,3 +3,10 @@
 The operators take a table with `doc_id` (a whole number) and `text`, unless they say otherwise. They read only the
 columns they name, so further columns never get in the way, whatever they are called.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# This package's code travels with its tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

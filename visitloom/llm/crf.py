@@ -19,6 +19,8 @@ _LONGEST_AFFIX = 4
 _MIN_LEXICON_COUNT = 3
 # The lexicon gives a word's commonest label, and in which of these ranges that label's share of the word lies.
 _PURITY_EDGES = (0.6, 0.9)
+# No label falls further behind a word's best than this, so that nothing underflows in single precision.
+_LEAST_SCORE = -30
 _CELLS_AT_ONCE = 1 << 18
 
 _SEQUENCES_PER_UPDATE = 128
@@ -80,7 +82,8 @@ def forward_backward(
     Place i has the scores `emissions[codes[i]]`. Every step is normalised, so a sequence may have any length.
     """
     order, moves = lockstep(bounds), np.exp(transitions - transitions.max())
-    beliefs = np.exp(np.maximum(emissions - emissions.max(axis=1, keepdims=True), -30)).take(order.arrange(codes), axis=0)
+    potentials = np.exp(np.maximum(emissions - emissions.max(axis=1, keepdims=True), _LEAST_SCORE))
+    beliefs = potentials.take(order.arrange(codes), axis=0)
     steps, row_sums = list(pairwise(order.steps.tolist())), np.ones_like(moves)
     previous = None
     for first, end in steps:
@@ -108,7 +111,8 @@ def train_crf(words: Words, text_labels: np.ndarray, labels: int, updates: int =
     """
     lexicon, lexicon_features = _lexicon(words, text_labels, labels)
     rows = (1 << _HASH_BITS) + labels * (len(_PURITY_EDGES) + 1) + 1
-    crf = WordCrf(lexicon, lexicon_features, np.zeros((rows, labels), np.float32), np.zeros((labels, labels), np.float32))
+    weights, transitions = np.zeros((rows, labels), np.float32), np.zeros((labels, labels), np.float32)
+    crf = WordCrf(lexicon, lexicon_features, weights, transitions)
     spellings, listed = as_objects(words.vocabulary), lexicon_features[numbers_in(words.vocabulary, lexicon)]
     weight_squares, transition_squares = np.ones_like(crf.weights), np.ones_like(crf.transitions)
     random = np.random.default_rng(seed)
@@ -121,7 +125,8 @@ def train_crf(words: Words, text_labels: np.ndarray, labels: int, updates: int =
 
         errors[np.arange(len(truth)), truth] -= 1
         for label in range(labels):
-            gradient = np.bincount(features, np.repeat(np.bincount(codes, errors[:, label]), np.diff(feature_bounds)), rows)
+            word_errors = np.bincount(codes, errors[:, label])
+            gradient = np.bincount(features, np.repeat(word_errors, np.diff(feature_bounds)), rows)
             _descend(crf.weights[:, label], weight_squares[:, label], gradient, _LEARNING_RATE)
         moves = np.delete(truth[:-1] * labels + truth[1:], bounds[1:-1] - 1)
         move_errors -= np.bincount(moves, minlength=labels**2).reshape(labels, labels)

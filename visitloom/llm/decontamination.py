@@ -1,7 +1,7 @@
 """Finding and removing the documents that quote a benchmark, even with changed case, punctuation or a few edits.
 
-The benchmark's q-gram index goes to the documents, which are never shuffled. A benchmark is indexed in blocks of bounded
-size; each further block is one more search of every text.
+The benchmark's q-gram index goes to the documents, which are never shuffled. A benchmark is indexed in blocks of
+bounded size; each further block is one more search of every text.
 """
 
 from collections.abc import Iterator

@@ -96,8 +96,8 @@ def _sample(labelled: DataFrame, rows: int, excerpt_chars: int, seed: int) -> pa
     # The excerpt begins at or after the first letter, and starts over from there if it would hold none.
     first_letter = F.regexp_instr("text", F.lit(r"\p{L}"))
     room = F.greatest(F.length("text") - first_letter - excerpt_chars, F.lit(1))
-    anywhere, earliest = (F.substring("text", first_letter + at, excerpt_chars) for at in (F.pmod(F.hash(draw), room), 0))
-    excerpt = F.when(anywhere.rlike(r"\p{L}"), anywhere).otherwise(earliest)
+    anywhere = F.substring("text", first_letter + F.pmod(F.hash(draw), room), excerpt_chars)
+    excerpt = F.when(anywhere.rlike(r"\p{L}"), anywhere).otherwise(F.substring("text", first_letter, excerpt_chars))
     with staged(labelled.sparkSession, labelled.groupBy("lang").count()) as sizes:
         # A row's turn is about its rank within its language, were that shuffled.
         turn = F.pmod(draw, 1 << 40) / (1 << 40) * F.col("count")

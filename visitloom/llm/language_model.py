@@ -126,7 +126,7 @@ def train_language_model(docs: DataFrame, recipe: Recipe = Recipe()) -> Language
 
 
 def _most_common(counts: DataFrame, limit: int) -> pa.Table:
-    """The commonest tokens of ordinary length. A histogram first finds a count that no task need send anything below."""
+    """The commonest tokens of ordinary length. A histogram first finds the least count that can be among them."""
     candidates = counts.where(F.length("token") <= _LONGEST_COMMON_TOKEN)
     by_magnitude = candidates.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"))
     floor, reached = 0, 0

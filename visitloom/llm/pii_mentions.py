@@ -57,7 +57,8 @@ def describe(mention: Column, parts: Column) -> Column:
     for form in reversed(FORMS):
         whole = rf"\A({form.lead})({form.value})({form.tail})\z"
         pieces = (F.regexp_extract(mention, whole, group) for group in (1, 2, 3))
-        described = F.when(mention.rlike(whole), _description(form.kind, *pieces, F.lit(""), F.lit(""))).otherwise(described)
+        identifier = _description(form.kind, *pieces, F.lit(""), F.lit(""))
+        described = F.when(mention.rlike(whole), identifier).otherwise(described)
     return described
 
 

@@ -13,18 +13,21 @@ class Form(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = r"\p{XDigit}"
+_HEXTET = _HEX + "{1,4}"
+_MAILBOX = r"[\p{L}\p{N}._%+-]"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?"
 
 # Where two forms begin at the same place, the earlier one wins.
 FORMS = (
-    Form("email", r"(?<![\p{L}\p{N}._%+-])", rf"[\p{{L}}\p{{N}}._%+-]++@{_LABEL}(?:\.{_LABEL}){{0,8}}", r"\.\p{L}{2,24}"),
+    Form("email", f"(?<!{_MAILBOX})", rf"{_MAILBOX}++@{_LABEL}(?:\.{_LABEL}){{0,8}}", r"\.\p{L}{2,24}"),
     Form("secret", _SECRET_NAME + r"(?:= ?[\"']?|: ?[\"']|: ?(?=\S{0,64}\d))", r"[^\s\"',;]{5,4095}[\p{L}\p{N}]"),
     Form("secret", "(?i:AKIA)", "[0-9A-Za-z]{16}"),
     Form("secret", "gh[pousr]_|sk-|xox[abp]-|Bearer ", r"(?=\S{0,64}\d)[\w.-]{19,4095}\w"),
     Form("ipv4", r"(?<!\d\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}", r"(?!\.\d)"),
-    Form("ipv6", "", r"(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}|\p{XDigit}{4}(?::\p{XDigit}{1,4}){1,5}:(?::\p{XDigit}{1,4}){1,5}"),
-    Form("mac", "", r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"),
+    Form("ipv6", "", f"(?:{_HEXTET}:){{7}}{_HEXTET}|{_HEX}{{4}}(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}}"),
+    Form("mac", "", f"(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}"),
     Form("iban", "", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
     Form("card", "", r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,19}"),
     Form("ssn", "", r"\d{3}-\d{2}-\d{4}"),

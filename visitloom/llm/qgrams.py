@@ -79,7 +79,7 @@ class PassageIndex:
             yield from np.column_stack([found, self._items[passages[hit]], first, last + 1, edits[hit]]).tolist()
 
     def _normalise(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The folded texts, each followed by more zeros than a match can bridge; the origin of each character; bounds."""
+        """The folded characters, the origin of each, and the texts' bounds. No match bridges the zeros after a text."""
         gap = self._band + 1
         chars = self._folding.take(code_points((" " * gap).join([*texts, ""])))
         bounds = bounds_of([len(text) + gap for text in texts])

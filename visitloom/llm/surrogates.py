@@ -111,7 +111,7 @@ def _with_luhn_digit(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda left, right: left + right)
+    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda a, b: a + b)
     return F.concat(digits, F.pmod(-total, 10).cast("string"))
 
 
@@ -154,8 +154,8 @@ def _name(growth: int) -> Column:
 def _name_pools() -> dict[str, str]:
     pools = {}
     for script, families in FAMILY_NAMES.items():
+        either = f"{GIVEN_NAMES[script, 'female']} {GIVEN_NAMES[script, 'male']}"
         for gender, form in (("female", -1), ("male", 0), ("unknown", 0)):
-            given = GIVEN_NAMES.get((script, gender)) or f"{GIVEN_NAMES[script, 'female']} {GIVEN_NAMES[script, 'male']}"
-            pools[f"{script} given {gender}"] = given
+            pools[f"{script} given {gender}"] = GIVEN_NAMES.get((script, gender), either)
             pools[f"{script} family {gender}"] = " ".join(name.split("/")[form] for name in families.split())
     return pools

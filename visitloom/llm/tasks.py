@@ -1,7 +1,6 @@
 """Getting numpy code and its models into Spark tasks, and feeding it texts in slabs of bounded size."""
 
 import pickle
-import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,9 +15,6 @@ from visitloom.llm.ragged import cuts
 
 MEGABYTE = 1 << 20
 
-# This package's code travels with its tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
-
 
 class _WithCode:
     """Unpickles as its value, bringing the value's classes along."""

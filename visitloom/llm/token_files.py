@@ -1,7 +1,7 @@
 """Writing a corpus as bit-packed token files in the order of its ids, and reading them back.
 
-Each task streams one file. Every attempt uses a name of its own, and the folder's `manifest` table, which Spark commits,
-lists only the files of attempts that succeeded. A lost executor therefore leaves at most a file that nobody reads.
+Each task streams one file. Every attempt uses a name of its own, and the folder's `manifest` table, which Spark
+commits, lists only the files of attempts that succeeded. A lost executor leaves at most a file that nobody reads.
 """
 
 import re
