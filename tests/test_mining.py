@@ -75,19 +75,18 @@ def test_co_clicks_stay_exact_with_giant_and_tiled_sessions(spark, tmp_path, wid
         assert_same_rows(rows_of(analysis(read_actions(spark, folder), tile_size=8)), expected)
 
 
-@pytest.mark.parametrize("max_dense_pages", [500, 0])
-def test_payment_probability_on_a_chain_solved_by_hand(spark, max_dense_pages):
+def test_payment_probability_on_a_chain_solved_by_hand(spark):
     rows = [
         *walk("pays", "page_id", [1, 1, 2], page_id=9, pay_product_ids="5"),
         *walk("returns", "page_id", [2, 1, 3], pay_product_ids="none"),
         *walk("circles", "page_id", [3, 4, 3, 4]),
         *walk("pays at once", "page_id", [], page_id=8, pay_product_ids="5"),
     ]
-    found = page_payment_probability(actions_frame(spark, rows), max_dense_pages=max_dense_pages)
+    found = page_payment_probability(actions_frame(spark, rows))
     assert_same_rows(rows_of(found), [(1, 3, 1 / 3), (2, 2, 2 / 3), (3, 3, 0.0), (4, 2, 0.0)], tolerance=1e-3)
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+@pytest.mark.parametrize("data", ["small_data", "medium_data", "awkward_data"])
 def test_payment_probability_equals_a_long_simulated_walk(shuffling_spark, request, data):
     folder = request.getfixturevalue(data)
     moves = ask(

@@ -1,31 +1,27 @@
 """The chance that a visitor on a page goes on to pay, from an absorbing Markov chain over pages."""
 
-import numpy as np
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
 from visitloom.operators.actions import has_ids, session_actions, timed
 from visitloom.operators.trails import steps, trails
 from visitloom.plans.joins import spread_join
-from visitloom.plans.lineage import materialize
-from visitloom.schemas import struct
-from visitloom.sources.tables import local_table
+from visitloom.plans.lineage import Stage, materialize, staging
 
-_CHANCES = struct(page_id=LongType(), pay_probability=DoubleType())
 _STEPS_PER_CUT = 8
 
 
-def page_payment_probability(actions: DataFrame, tolerance: float = 1e-4, max_dense_pages: int = 500) -> DataFrame:
+def page_payment_probability(actions: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Per page, its `moves` and the chance that a walk along observed moves ends in a payment rather than in leaving.
 
-    However large the log, the counted chain has one row per pair of pages. Up to `max_dense_pages` pages its linear
-    system is solved directly. A larger site is solved on the cluster, to within the relative `tolerance`.
+    The chance is within the relative `tolerance` of its limit, and exactly 0 where no payment can be reached.
     """
-    chain = materialize(_count_moves(actions))
-    pages = chain.groupBy("page_id").agg(F.sum("moves").alias("moves"))
-    solved = _solve_dense(chain) if pages.count() <= max_dense_pages else _solve_iteratively(chain, tolerance)
-    return pages.join(solved, "page_id")
+    with staging(actions.sparkSession) as stage:
+        chain = stage(_count_moves(actions))
+        pages = chain.groupBy("page_id").agg(F.sum("moves").alias("moves"))
+        return materialize(pages.join(_solve(chain, tolerance, stage), "page_id"))
 
 
 def _count_moves(actions: DataFrame) -> DataFrame:
@@ -51,42 +47,40 @@ def _count_moves(actions: DataFrame) -> DataFrame:
     )
 
 
-def _solve_dense(chain: DataFrame) -> DataFrame:
-    counts = chain.collect()
-    index = {page: position for position, page in enumerate(sorted({row.page_id for row in counts}))}
-    onward, total, paid = np.zeros((len(index), len(index))), np.zeros(len(index)), np.zeros(len(index))
-    for row in counts:
-        total[index[row.page_id]] += row.moves
-        paid[index[row.page_id]] += row.paid
-        if row.next_page is not None:
-            onward[index[row.page_id], index[row.next_page]] = row.moves
-
-    # Rounding must not give a page that cannot reach a payment a tiny chance of one.
-    can_pay = paid > 0
-    for _ in index:
-        can_pay |= onward @ can_pay > 0
-    chances = np.where(can_pay, np.linalg.solve(np.diag(total) - onward, paid).clip(0, 1), 0.0)
-    return local_table(chain.sparkSession, zip(index, chances.tolist()), _CHANCES)
+def _solve(chain: DataFrame, tolerance: float, stage: Stage) -> DataFrame:
+    """Lengthen the walks until what longer ones can still add is known closely enough.
 
-
-def _solve_iteratively(chain: DataFrame, tolerance: float) -> DataFrame:
-    """Lengthen the walks until the chance that one is still going is negligible beside the chance that it has paid."""
+    Each page has the chance that its walk has `paid` so far, that it paid in the `latest` step and in the `previous`
+    one, and that it is still `going`. If the latest step brought every page between two multiples of what the previous
+    did, then so does every later step, and two geometric series enclose the rest.
+    """
     # Staying on a page changes no outcome and only slows convergence.
     leaving = chain.where("NOT (next_page <=> page_id)")
     total = F.sum("moves").over(Window.partitionBy("page_id"))
-    shares = materialize(leaving.withColumns({name: F.col(name) / total for name in ("moves", "paid")}))
-
-    state = shares.selectExpr("page_id", "0D AS pay_probability", "1D AS going").distinct()
-    paying_before = None
-    while True:
-        for _ in range(_STEPS_PER_CUT):
-            ahead = state.withColumnRenamed("page_id", "next_page").hint("shuffle_hash")
-            state = shares.join(ahead, "next_page", "left").groupBy("page_id").agg(
-                F.expr("sum(paid + moves * nvl(pay_probability, 0)) AS pay_probability"),
-                F.expr("sum(moves * nvl(going, 0)) AS going"),
-            )
-        state = materialize(state)
-        paying, doubt = state.where("pay_probability > 0").selectExpr("count(*)", "max(going / pay_probability)").head()
-        if paying == paying_before and (doubt or 0.0) <= tolerance:
-            return state.drop("going")
-        paying_before = paying
+    shares = leaving.withColumns({"share": F.col("moves") / total, "pays": F.col("paid") / total})
+    shares = stage(shares.drop("moves", "paid"))
+
+    state = shares.selectExpr("page_id", "0D AS paid", "0D AS latest", "0D AS previous", "1D AS going").distinct()
+    for step in count(1):
+        ahead = state.withColumnRenamed("page_id", "next_page").hint("shuffle_hash")
+        gains = {"paid": True, "latest": step == 1, "previous": step == 2, "going": False}
+        sums = (f"sum({gained:d} * pays + share * nvl({name}, 0)) AS {name}" for name, gained in gains.items())
+        state = shares.join(ahead, "next_page", "left").groupBy("page_id").agg(*map(F.expr, sums))
+        if step % _STEPS_PER_CUT == 0:
+            state = stage(state)
+            if (limits := _limits(state, tolerance)) is not None:
+                return limits
+
+
+def _limits(state: DataFrame, tolerance: float) -> DataFrame | None:
+    ratio = F.expr("IF(previous = 0 AND latest > 0, 1, try_divide(latest, previous))")
+    has_just_begun = F.expr("latest > 0 AND latest = paid")
+    least, greatest, is_spreading = state.agg(F.min(ratio), F.max(ratio), F.bool_or(has_just_begun)).first()
+    least, greatest = least or 0.0, greatest or 0.0
+    if is_spreading or least >= 1:
+        return None
+    low = F.col("latest") * (least / (1 - least))
+    high = F.least("going", F.col("latest") * (greatest / (1 - greatest))) if greatest < 1 else F.col("going")
+    if not state.where((F.col("paid") > 0) & (high - low > tolerance * F.col("paid"))).isEmpty():
+        return None
+    return state.select("page_id", F.least(F.col("paid") + low, F.lit(1.0)).alias("pay_probability"))
