@@ -186,6 +186,22 @@ def test_forecast_beats_last_week_and_ignores_the_future(spark, medium_data):
     assert sum(row[3] for row in rows_of(forecast_week(past.union(burst), hours[0].date()))) < 1.05 * forecast.sum()
 
 
+def test_forecast_learns_from_a_sixth_week_but_not_from_reset_clocks(spark):
+    first_day = dt.datetime(2024, 3, 25)
+
+    def week(before: int, per_hour: int) -> list[dict]:
+        hours = (first_day + dt.timedelta(weeks=-before, hours=hour) for hour in range(168))
+        return [action(time=str(hour)) for hour in hours] * per_hour
+
+    def forecast(rows: list[dict]) -> list[float]:
+        return [row[3] for row in rows_of(forecast_week(actions_frame(spark, rows), first_day.date()))]
+
+    five_weeks = [row for before in range(1, 6) for row in week(before, 2)]
+    reset_clocks = [action(time=f"1970-01-01 {hour}:00:00") for hour in range(24)] * 3
+    assert forecast(five_weeks + reset_clocks) == pytest.approx([2] * 168)
+    assert min(forecast(five_weeks + week(6, 4))) > 2.05
+
+
 def test_embeddings_put_products_of_one_category_close_without_seeing_categories(spark, medium_data):
     clicked = "SELECT click_product_id, min(click_category_id) FROM timed_actions WHERE click_product_id IS NOT NULL"
     products, categories = zip(*ask(medium_data, f"{clicked} GROUP BY ALL"))

@@ -6,26 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import HOUR, from_seconds, midnight
-from visitloom.operators.actions import timed, typed_actions
+from visitloom.operators.actions import around_times, timed, typed_actions
+from visitloom.plans.lineage import materialize
 
 _HOURS_PER_WEEK = 168
+_SPARSE_WEEK = 1 / 3
 
 
-def forecast_week(actions: DataFrame, first_day: dt.date, weeks: int = 5) -> DataFrame:
+def forecast_week(actions: DataFrame, first_day: dt.date) -> DataFrame:
     """For each of the 168 hours from `first_day`, the actual actions, those of a week before, and a forecast.
 
-    The forecast learns from the `weeks` before `first_day` alone, so stray times from reset clocks never reach it.
+    The forecast learns from all weeks before `first_day`, the recent ones most, except for the sparse weeks that reset
+    clocks leave behind.
     """
-    start, earliest = midnight(first_day), -weeks * _HOURS_PER_WEEK
+    start, last_moment = midnight(first_day), dt.datetime.combine(first_day + dt.timedelta(days=6), dt.time.max)
     hour = F.floor((F.col("second") - start) / HOUR).alias("hour")
-    logged = timed(typed_actions(actions)).select(hour, F.lit(1).alias("actions"))
-    calendar = actions.sparkSession.range(earliest, _HOURS_PER_WEEK, numPartitions=1).selectExpr("id", "0")
+    logged = timed(typed_actions(around_times(actions, None, last_moment))).groupBy(hour).count()
+    logged = materialize(logged.withColumn("week", F.floor(F.col("hour") / _HOURS_PER_WEEK)))
     hours = (
-        logged.where(F.col("hour").between(earliest, _HOURS_PER_WEEK - 1))
-        .union(calendar)
-        .groupBy("hour")
-        .agg(F.sum("actions").alias("actions"))
-        .withColumns({"week": F.floor(F.col("hour") / _HOURS_PER_WEEK), "slot": F.pmod("hour", _HOURS_PER_WEEK)})
+        _weeks(logged)
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))))
+        .withColumn("hour", F.col("week") * _HOURS_PER_WEEK + F.col("slot"))
+        .join(logged, ["week", "hour"], "left")
+        .withColumn("actions", F.zeroifnull("count"))
     )
     return (
         _with_forecast(hours)
@@ -40,20 +43,31 @@ def forecast_week(actions: DataFrame, first_day: dt.date, weeks: int = 5) -> Dat
     )
 
 
+def _weeks(logged: DataFrame) -> DataFrame:
+    """The weeks to learn from, marked `is_history`, and in any case the forecast's week and the one before it.
+
+    A week's fullness is the sum of the square roots of its hours' counts, to which a single burst adds little.
+    """
+    past = logged.where("week < 0").groupBy("week").agg(F.sum(F.sqrt("count")).alias("fullness"))
+    history = past.where(F.col("fullness") >= _SPARSE_WEEK * past.agg(F.max("fullness")).scalar())
+    reported = logged.sparkSession.range(-1, 1, numPartitions=1).selectExpr("id", "false")
+    weeks = history.selectExpr("week", "true AS is_history").union(reported)
+    return weeks.groupBy("week").agg(F.bool_or("is_history").alias("is_history"))
+
+
 def _with_forecast(hours: DataFrame) -> DataFrame:
     """Recent level x weekday factor x hour-of-day factor, kept within the range that the same hour has shown.
 
-    The input has a fixed number of rows, one per hour. Weeks from before the log began are left out, and bursts are
-    clipped so that a robot does not raise the level.
+    The input has one row per hour, however large the log. Bursts are clipped so that a robot does not raise the level.
     """
     hour_of_day = Window.partitionBy(F.col("slot") % 24)
     weekday = Window.partitionBy(F.expr("slot DIV 24"))
     week, slot, everything = Window.partitionBy("week"), Window.partitionBy("slot"), Window.partitionBy()
 
-    known = F.when((F.col("week") < 0) & (F.sum("actions").over(week) > 0), F.col("actions"))
+    known = F.when(F.col("is_history"), F.col("actions"))
     ceiling = 3 * F.median("known").over(hour_of_day) + 5
     recency = F.when(F.col("known").isNotNull(), F.pow(F.lit(1.5), "week"))
-    level = F.sum(recency * F.col("known")).over(everything) / F.sum(recency).over(everything)
+    level = F.try_divide(F.sum(recency * F.col("known")).over(everything), F.sum(recency).over(everything))
     pattern = F.col("day_factor") * F.median(F.try_divide("relative", "day_factor")).over(hour_of_day)
     bounded = F.least(F.greatest("pattern", F.min("relative").over(slot)), F.max("relative").over(slot))
     return (

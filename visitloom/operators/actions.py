@@ -107,9 +107,24 @@ def today_and_yesterday(actions: DataFrame, as_of: dt.date | None = None) -> Dat
     return dated_between(actions, today - dt.timedelta(days=1), today).select(relative_day.alias("relative_day"), "*")
 
 
+def around_times(actions: DataFrame, first: dt.datetime | None, last: dt.datetime | None) -> DataFrame:
+    """At least the actions timed on the days from `first` to `last`, by a test of the stored column that scans skip by.
+
+    A valid time begins with its padded date and a space, so as text it sorts between that date and the date plus "!".
+    """
+
+    def bound(time: dt.datetime, suffix: str) -> Column:
+        is_text = _is_text(actions, "action_time")
+        return F.lit(f"{time.date()}{suffix}") if is_text else F.lit(time.isoformat()).cast("timestamp_ntz")
+
+    if first is not None:
+        actions = actions.where(F.col("action_time") >= bound(first, ""))
+    return actions if last is None else actions.where(F.col("action_time") <= bound(last, "!"))
+
+
 def timed_between(actions: DataFrame, after: dt.datetime | None = None, before: dt.datetime | None = None) -> DataFrame:
     """The unchanged actions whose valid time lies strictly between two wall-clock times, each optional."""
-    time = F.col("_time")
+    actions, time = around_times(actions, after, before), F.col("_time")
     kept = actions.withColumn("_time", _evaluated_once(typed_column(actions, "action_time"))).where(time.isNotNull())
     if after is not None:
         kept = kept.where(time > F.lit(after.isoformat()).cast("timestamp_ntz"))
