@@ -23,21 +23,15 @@ def city_length_quantiles(actions: DataFrame, users: DataFrame, percents: Sequen
     )
 
 
-def heavy_keywords(actions: DataFrame, min_share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """Every keyword with at least `min_share` of all searches, and none with less than `min_share` - 2 * `error`.
+def heavy_keywords(actions: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Every keyword with at least `min_share` of all searches.
 
-    Counts come from a frequent-items sketch, one per task, and are off by at most `error` of all searches.
+    Counts are combined in each task and then merged by keyword, which spreads the work and makes them exact.
     """
-    if not 0 < 2 * error < min_share:
-        raise ValueError("error must be positive and less than half of min_share")
-    # The sketch is off by at most 3.5 / size, and fewer than this many keywords can pass the threshold.
-    size, most_reported = int(4 / error), int(1 / (min_share - 2 * error)) + 1
-    summary = actions.where("search_keyword != ''").selectExpr(
-        f"approx_top_k(search_keyword, {most_reported}, {max(size, most_reported)}) AS leaders",
-        "count(*) AS total_searches",
-    )
-    keywords = summary.selectExpr("inline(leaders) AS (keyword, searches)", "total_searches")
-    return keywords.where(F.col("searches") >= (min_share - error) * F.col("total_searches"))
+    keywords = actions.where("search_keyword != ''").groupBy(F.col("search_keyword").alias("keyword"))
+    counts = keywords.agg(F.count("*").alias("searches"))
+    with_total = counts.withColumn("total_searches", counts.agg(F.sum("searches")).scalar())
+    return with_total.where(F.col("searches") / F.col("total_searches") >= min_share)
 
 
 def sampled_ratios(actions: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

@@ -27,7 +27,7 @@ def approx_session_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_keywords(spark: SparkSession, folder: str) -> DataFrame:
-    """The search terms with half a percent of all searches or more, with estimated counts."""
+    """The search terms with half a percent of all searches or more, with their counts."""
     return previews.heavy_keywords(read_actions(spark, folder))
 
 
@@ -36,6 +36,6 @@ def approx_session_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return previews.sampled_ratios(read_actions(spark, folder))
 
 
-def approx_similar_users(spark: SparkSession, folder: str) -> DataFrame:
+def approx_similar_users(spark: SparkSession, folder: str, hashes_per_band: int = 5) -> DataFrame:
     """Pairs of accounts that clicked nearly the same products, a sign of scripting."""
-    return similar_users(read_actions(spark, folder))
+    return similar_users(read_actions(spark, folder), hashes_per_band=hashes_per_band)

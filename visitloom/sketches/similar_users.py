@@ -10,18 +10,23 @@ from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
 from visitloom.plans.pairs import basket_pairs
 
-# The similarity that unrelated users reach through popular products alone.
-_BACKGROUND_SIMILARITY = 0.1
 _PRODUCTS_PER_TASK = 4096
 
 
 def similar_users(
-    actions: DataFrame, min_jaccard: float = 0.6, min_products: int = 10, miss_rate: float = 0.01
+    actions: DataFrame,
+    min_jaccard: float = 0.6,
+    min_products: int = 10,
+    miss_rate: float = 0.01,
+    hashes_per_band: int = 5,
 ) -> DataFrame:
     """Pairs of users whose sets of clicked products have at least the given Jaccard similarity.
 
     Every reported pair qualifies and carries exact figures. A pair right at the threshold is missed with a chance of
     at most `miss_rate`, a closer one far less often, and one with equal sets never.
+
+    `hashes_per_band` trades one cost for another, and the number of bands follows from it. With each further hash,
+    unrelated users meet about ten times less often, and a set needs about 1.7 times as many bands.
     """
     if not (0 < min_jaccard < 1 and 0 < miss_rate < 1):
         raise ValueError("min_jaccard and miss_rate must lie between 0 and 1")
@@ -33,7 +38,7 @@ def similar_users(
     users = materialize(users.where(F.col("size") >= min_products))
     sets = materialize(users.groupBy("fingerprint", "size").agg(F.min("user_id").alias("user_id")))
 
-    candidates = _candidates(clicks, sets, *banding(sets.count(), min_jaccard, miss_rate))
+    candidates = _candidates(clicks, sets, hashes_per_band, bands_needed(hashes_per_band, min_jaccard, miss_rate))
     similar_sets = _verified(candidates, clicks, sets, min_jaccard)
 
     firsts = spread_join(users.selectExpr("fingerprint AS set_a", "user_id AS one"), similar_sets, "set_a")
@@ -44,25 +49,29 @@ def similar_users(
     return near.union(equal.select("item_a", "item_b", "products", F.lit(1.0)))
 
 
-def banding(sets: int, min_jaccard: float, miss_rate: float) -> tuple[int, int]:
-    """Hashes per band and bands. Bands lengthen with the number of sets, so that a set meets few others by chance."""
-    hashes = max(2, math.ceil(math.log(max(sets, 1), 1 / _BACKGROUND_SIMILARITY)))
-    return hashes, math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**hashes)))
+def bands_needed(hashes_per_band: int, min_jaccard: float, miss_rate: float) -> int:
+    """The fewest bands with which a pair at the threshold is missed no more often than `miss_rate`."""
+    return math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**hashes_per_band)))
 
 
 def _candidates(clicks: DataFrame, sets: DataFrame, hashes: int, bands: int) -> DataFrame:
     """The pairs of sets, each named by its user, that agree on all minimum hashes of some band."""
-    minima = (F.min(F.xxhash64(F.lit(row), "band", "product_id")) for row in range(hashes))
-    # A set's products are brought together, a large set's in several parts, before the bands multiply the rows.
+    # A large set's minima are taken over several parts of it first.
     part = F.pmod(F.hash("product_id"), F.ceil(F.col("size") / _PRODUCTS_PER_TASK))
+    minima = f"transform(sequence(1, {hashes * bands}), n -> array_min(transform(products, id -> xxhash64(n, id))))"
+    merged = "aggregate(parts, parts[0], (least, part) -> zip_with(least, part, (a, b) -> least(a, b)))"
+    keys = f"transform(sequence(0, {bands - 1}), band -> xxhash64(band, slice(minima, band * {hashes} + 1, {hashes})))"
     buckets = (
         spread_join(clicks, sets.drop("fingerprint"), "user_id")
-        .repartition(shuffle_tasks(clicks.sparkSession), "user_id", part)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy(F.col("user_id").alias("item"), "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
+        .withColumn("part", part)
+        .repartition(shuffle_tasks(clicks.sparkSession), "user_id", "part")
+        .groupBy("user_id", "part")
+        .agg(F.collect_list("product_id").alias("products"))
+        .groupBy(F.col("user_id").alias("item"))
+        .agg(F.collect_list(F.expr(minima)).alias("parts"))
+        .selectExpr("item", f"explode(transform(array({merged}), minima -> {keys})[0]) AS bucket")
     )
-    return basket_pairs(materialize(buckets.drop("band")), ["bucket"]).drop("bucket").distinct()
+    return basket_pairs(materialize(buckets), ["bucket"]).drop("bucket").distinct()
 
 
 def _verified(candidates: DataFrame, clicks: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
