@@ -62,6 +62,13 @@ def test_json_must_be_exactly_one_object(spark):
     assert apply(spark, lambda column: parse_object(column, struct(n=LongType())), texts) == [(1,)] + [None] * 7
 
 
+def test_json_cannot_close_the_envelope_in_which_it_is_parsed(spark):
+    tails = ["", ",null]} junk", ',null],"x":[1', '],"values":[{"n": 2}']
+    texts = ["{'n': 1, 'list': [']']}" + tail for tail in tails]
+    parsed = apply(spark, lambda column: parse_object(column, struct(n=LongType()), single_quotes=True), texts)
+    assert parsed == [(1,), None, None, None]
+
+
 @pytest.mark.parametrize(
     ("scale", "edges"),
     [

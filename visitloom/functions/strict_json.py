@@ -11,7 +11,8 @@ def parse_object(text: Column, fields: StructType, single_quotes: bool = False)
     """The `fields` of a JSON object; null if the text is anything else or a field does not fit its type.
 
     `from_json` alone stops reading after the first value and so overlooks whatever follows. Parsing the text as the
-    first of two array elements makes it read to the end.
+    first of two array elements makes it read on, unless the text itself closes that array. Such a text would give the
+    same array whatever came after it, which counting the elements reveals.
     """
     envelope = struct(values=ArrayType(fields), error=StringType())
     options = {
@@ -22,7 +23,10 @@ def parse_object(text: Column, fields: StructType, single_quotes: bool = False)
     parsed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit(",null]}")), envelope, options)
 
     def unwrap(result: Column) -> Column:
-        return F.when(result["error"].isNull() & (F.size(result["values"]) == 2), F.get(result["values"], 0))
+        alone, followed = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
+        is_one_value = (alone == 1) & (followed == 2)
+        is_whole = result["error"].isNull() & (F.size(result["values"]) == 2) & (~text.contains("]") | is_one_value)
+        return F.when(is_whole, F.get(result["values"], 0))
 
     # As the argument of a lambda the text is parsed once, not once for each field that is read.
     return F.get(F.transform(F.array(parsed), unwrap), 0)
