@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, in_order, rows_of
-from visitloom.plans.hot_keys import hot_keys
+from visitloom.plans.hot_keys import MAX_ROWS_SETTING, SAMPLE_FRACTION_SETTING, hot_keys
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize, shared_folder, staged
 from visitloom.plans.ordering import extreme_so_far, least_ahead, running_total, with_previous
@@ -108,6 +108,13 @@ def test_hot_keys_are_those_with_a_large_share(spark):
     assert hot_keys(skewed_rows(spark, 60_000), "key") == [0, None]
 
 
+def test_a_key_with_too_many_rows_is_hot_however_small_its_share(spark):
+    session = spark.newSession()
+    session.conf.set(SAMPLE_FRACTION_SETTING, "1")
+    session.conf.set(MAX_ROWS_SETTING, "50")
+    assert hot_keys(session.range(10_000).selectExpr("IF(id < 50, -1, id DIV 49) AS key"), "key") == [-1]
+
+
 def test_no_task_receives_a_hot_key_whole(wide_spark):
     rows = skewed_rows(wide_spark, 30_000)
     lookup = wide_spark.range(400).toDF("key")

@@ -4,37 +4,56 @@ Shares are estimated from a sample of one column. They only steer where rows are
 """
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION_SETTING = "spark.visitloom.hotKeys.sampleFraction"
+MAX_ROWS_SETTING = "spark.visitloom.hotKeys.maxRows"
+LANE = "_lane"
 
 _DEFAULT_SAMPLE_FRACTION = "0.02"
+_DEFAULT_MAX_ROWS = "5000000"
+_MAX_HOT_KEYS = 50_000
 _MAX_LANES = 4000
 # Fewer sampled rows than this say nothing about a key's share.
 _MIN_SAMPLED_ROWS = 8
 
 Route = Callable[[DataFrame], DataFrame]
 
+# The steps of one query ask about the same DataFrame, which is then sampled only once.
+_found: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lane_count(spark: SparkSession) -> int:
-    """Into how many parts a hot key may be cut. A key is hot if it holds more than one such part of all rows."""
+    """Into how many parts a hot key may be cut."""
     return min(4 * max(shuffle_tasks(spark), 8), _MAX_LANES)
 
 
 def hot_keys(traffic: DataFrame, key: str) -> list:
-    """The hot values of a column, null included, hottest first. There can be no more of them than lanes."""
-    lanes = lane_count(traffic.sparkSession)
-    fraction = float(traffic.sparkSession.conf.get(SAMPLE_FRACTION_SETTING, _DEFAULT_SAMPLE_FRACTION))
-    sample = traffic.select(key).sample(fraction, seed=0)
-    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("rows"))
-    leading = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(lanes + 1)
-    return [row[key] for row in leading[1:] if row["rows"] >= max(leading[0]["rows"] / lanes, _MIN_SAMPLED_ROWS)]
+    """The values of a column, null included, that hold more than one lane's share of the rows or too many for a task.
+
+    They come hottest first, and only the hottest 50,000.
+    """
+    known = _found.setdefault(traffic, {})
+    if key not in known:
+        known[key] = _sample_hot_keys(traffic, key)
+    return known[key]
+
+
+def _sample_hot_keys(traffic: DataFrame, key: str) -> list:
+    settings = traffic.sparkSession.conf
+    fraction = float(settings.get(SAMPLE_FRACTION_SETTING, _DEFAULT_SAMPLE_FRACTION))
+    too_many = fraction * int(settings.get(MAX_ROWS_SETTING, _DEFAULT_MAX_ROWS))
+    counts = traffic.select(F.col(key).alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    lane_share = counts.agg(F.sum("count")).scalar() / lane_count(traffic.sparkSession)
+    hot = counts.where(F.col("count") >= F.greatest(F.least(lane_share, F.lit(too_many)), F.lit(_MIN_SAMPLED_ROWS)))
+    return [row.key for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
 def is_among(key: str, values: list) -> Column:
@@ -46,10 +65,15 @@ def is_among(key: str, values: list) -> Column:
 def split_hot_keys(rows: DataFrame, key: str, traffic: DataFrame, ordinary: Route, hot: Route) -> DataFrame:
     """Send the rows of the keys that are hot in `traffic` through `hot`, and all other rows through `ordinary`.
 
-    `ordinary` may gather a key's rows in one task, which takes a single shuffle. `hot` must not.
+    `ordinary` may gather a key's rows in one task; `hot` must not. The rows are computed and shuffled once, by the key
+    and the added column `LANE`, and both routes read that shuffle. An ordinary key has a single lane, so a window over
+    both columns sees all of its rows and needs no further shuffle.
     """
     values = hot_keys(traffic, key)
     if not values:
-        return ordinary(rows)
-    is_hot = is_among(key, values)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+        return ordinary(rows.withColumn(LANE, F.lit(0))).drop(LANE)
+    dealt = rows.withColumn(LANE, F.when(is_among(key, values), 1 + F.spark_partition_id()).otherwise(0))
+    dealt = dealt.repartition(key, LANE)
+    # Naming the partition keeps Spark from moving this test ahead of the shuffle, which would make two of it.
+    is_hot = F.col(LANE) > F.least(F.spark_partition_id(), F.lit(0))
+    return ordinary(dealt.where(~is_hot)).drop(LANE).unionByName(hot(dealt.where(is_hot).drop(LANE)))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from visitloom.plans.hot_keys import split_hot_keys
+from visitloom.plans.hot_keys import LANE, split_hot_keys
 
 # Ten minutes keep both a slice and the number of slices small: a year has about 50,000 of them.
 _SLICE_WIDTH = 600
@@ -37,7 +37,7 @@ def with_previous(
     lags = {f"{column}_back{n}": F.lag(column, n) for column in columns for n in range(1, depth + 1)}
 
     def at_once(part: DataFrame) -> DataFrame:
-        whole = Window.partitionBy(*keys).orderBy(*order)
+        whole = Window.partitionBy(*keys, LANE).orderBy(*order)
         earlier = {name: lag.over(whole) for name, lag in lags.items()}
         return _single(part.withColumns(earlier | {"is_last": F.lead(order[0]).over(whole).isNull()}))
 
@@ -65,7 +65,7 @@ def extreme_so_far(
     """
 
     def at_once(part: DataFrame) -> DataFrame:
-        return _single(part.withColumn(column, extreme(column).over(_so_far(keys, order, strict))))
+        return _single(part.withColumn(column, extreme(column).over(_so_far([*keys, LANE], order, strict))))
 
     def in_slices(part: DataFrame) -> DataFrame:
         # The filter removes nothing. It keeps the count in both uses of these rows, which then share one scan.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitloom.functions.times import HOUR, MINUTE, floor_to, from_seconds, to_seconds
 from visitloom.operators.actions import has_ids, session_actions, timed, typed_actions, with_second
 from visitloom.operators.sessions import profile_counts, roll_up
-from visitloom.plans.hot_keys import split_hot_keys
+from visitloom.plans.hot_keys import LANE, split_hot_keys
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
 from visitloom.plans.ordering import running_total
@@ -143,12 +143,12 @@ def robot_sessions(actions: DataFrame, seconds: int = MINUTE, min_actions: int =
         recent = Window.partitionBy(*keys).orderBy("second").rangeBetween(1 - seconds, Window.currentRow)
         return rows.withColumn("burst", F.when(F.col("second").isNotNull(), F.sum("actions").over(recent)))
 
-    def per_second(rows: DataFrame) -> DataFrame:
+    def per_second(rows: DataFrame, *keys: str) -> DataFrame:
         totals = F.count("*").alias("actions"), F.min("user_id").alias("user_id")
-        return rows.groupBy("session_id", "second").agg(*totals)
+        return rows.groupBy("session_id", *keys, "second").agg(*totals)
 
     def at_once(rows: DataFrame) -> DataFrame:
-        return with_burst(per_second(rows.repartition("session_id")), "session_id")
+        return with_burst(per_second(rows.repartition("session_id", LANE), LANE), "session_id", LANE)
 
     def in_slices(rows: DataFrame) -> DataFrame:
         """Each slice of a hot session's time also gets a copy of the seconds just before it."""
