@@ -41,23 +41,30 @@ def shuffling_spark(spark) -> SparkSession:
     """A session that treats small data as a cluster treats large: no broadcasts, and every hot key is found."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     session.conf.set(SAMPLE_FRACTION_SETTING, "1")
     return session
 
 
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

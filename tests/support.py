@@ -1,8 +1,12 @@
 """Building small tables and comparing results."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -102,3 +106,44 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan with which the rows were actually computed."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def interrupt(monkeypatch, owner: type, method: str, at_call: int) -> None:
+    """Make one call of a storage method fail, as if the job were stopped just then."""
+    original, calls = getattr(owner, method), count(1)
+
+    def sometimes_stopped(*args):
+        if next(calls) == at_call:
+            raise InterruptedError
+        return original(*args)
+
+    monkeypatch.setattr(owner, method, sometimes_stopped)
+
+
+class Scan(NamedTuple):
+    description: str
+    columns: list[str]
+    files: int
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[Scan]]:
+    """A list that, once the block has ended, holds the Parquet scans that ran in it, from Spark's own statistics."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+    as_list = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    first = last_execution() + 1
+    yield scans
+    for execution in range(first, last_execution() + 1):
+        values = dict(re.findall(r"(\d+) -> ([^|]*)", store.executionMetrics(execution).mkString("|")))
+        for node in as_list(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet"):
+                metrics = {metric.name(): values.get(str(metric.accumulatorId())) for metric in as_list(node.metrics())}
+                if metrics["number of output rows"] is not None:
+                    columns = re.findall(r"(\w+)#\d+", node.desc().partition("]")[0])
+                    scans.append(Scan(node.desc(), columns, int(metrics["number of files read"] or 0)))

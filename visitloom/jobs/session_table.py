@@ -7,20 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitloom.operators.actions import dated_on, logged_days, session_actions, with_trusted_dates
+from visitloom.operators.actions import dated_on, logged_days, with_trusted_dates
 from visitloom.operators.sessions import merge_parts, roll_up
-from visitloom.plans.lineage import staged
+from visitloom.plans.lineage import staging
 from visitloom.sources.tables import local_table
-from visitloom.sources.upserts import KeyedTable, UpsertStore
+from visitloom.sources.upserts import KeyedTable, UpsertStore, by_bucket
 
 _SESSIONS = KeyedTable(
     "sessions",
     """session_id string, user_id bigint, first_date date, last_date date, start_time timestamp_ntz,
     end_time timestamp_ntz, visit_length bigint, step_length bigint, keyword_count bigint, category_count bigint""",
     key=("session_id",),
+    part_by=by_bucket("session_id"),
 )
 # The distinct keywords and categories of each session, one per row so that no session's set has to fit in a task.
-_INTERESTS = KeyedTable("interests", "session_id string, is_keyword boolean, interest string")
+_INTERESTS = KeyedTable(
+    "interests", "session_id string, is_keyword boolean, interest string", part_by=by_bucket("session_id")
+)
 _DAYS = KeyedTable("days", "date date")
 
 _log = logging.getLogger(__name__)
@@ -58,29 +61,26 @@ class SessionTable:
 
     def _merge(self, actions: DataFrame, days: list[dt.date]) -> None:
         spark, increment = self._store.spark, with_trusted_dates(dated_on(actions, days))
-        with (
-            staged(spark, self._continued_by(increment)) as continued,
-            self._store.commit(f"through-{days[-1]}") as write,
-        ):
-            known = self._store.read(_INTERESTS, matching=continued)
-            gained = write(_INTERESTS, _interests(increment).join(known, known.columns, "left_anti"))
-            write(_SESSIONS, _extend(self._store.read(_SESSIONS, matching=continued), increment, gained))
-            write(_DAYS, local_table(spark, zip(days), _DAYS.schema))
+        dates = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+        with staging(spark) as stage, self._store.commit(f"through-{days[-1]}") as write:
+            # The increment is read once, and of the stored tables only the buckets in which its sessions lie.
+            parts = stage(roll_up(increment, *dates, per=["search_keyword", "click_category_id"]))
+            continued = stage(self._store.read(_SESSIONS, matching=parts.select("session_id").distinct()))
+            known = self._store.read(_INTERESTS, matching=continued.select("session_id"))
+            gained = write(_INTERESTS, _interests(parts).join(known, known.columns, "left_anti"))
+            write(_SESSIONS, _extend(continued, parts, gained))
+            merged = self._store.read(_DAYS).union(local_table(spark, zip(days), _DAYS.schema))
+            write(_DAYS, merged.coalesce(1), replacing=self._store.parts(_DAYS))
         _log.info("merged %s to %s", days[0], days[-1])
 
-    def _continued_by(self, increment: DataFrame) -> DataFrame:
-        """The few stored sessions that go on in an increment. Of all others, a merge reads nothing but the id."""
-        return self._store.read(_SESSIONS, matching=increment.select("session_id").distinct()).select("session_id")
-
 
-def _interests(actions: DataFrame) -> DataFrame:
+def _interests(parts: DataFrame) -> DataFrame:
     both_kinds = "stack(2, true, search_keyword, false, string(click_category_id)) AS (is_keyword, interest)"
-    return session_actions(actions).selectExpr("session_id", both_kinds).where("interest IS NOT NULL").distinct()
+    return parts.selectExpr("session_id", both_kinds).where("interest IS NOT NULL").distinct()
 
 
-def _extend(continued: DataFrame, increment: DataFrame, gained: DataFrame) -> DataFrame:
-    """The new state of the sessions that the increment starts or continues, given the interests that they gained."""
-    parts = roll_up(increment, F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+def _extend(continued: DataFrame, parts: DataFrame, gained: DataFrame) -> DataFrame:
+    """The new state of the sessions that the parts start or continue, given the interests that they gained."""
     gains = gained.selectExpr("session_id", "int(is_keyword) AS keyword_count", "int(NOT is_keyword) AS category_count")
     return merge_parts(
         continued.unionByName(parts, allowMissingColumns=True).unionByName(gains, allowMissingColumns=True),

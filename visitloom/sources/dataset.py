@@ -1,8 +1,12 @@
 """A dataset is a folder that holds each input table as `<table name>.parquet`, a file or a folder of files."""
 
+from functools import lru_cache
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from visitloom import schemas
+from visitloom.sources.folders import Folder
 
 ACTIONS = "user_visit_action"
 USERS = "user_info"
@@ -26,8 +30,28 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One of the dataset's tables, under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+    """One of the dataset's tables, under its declared schema. A missing column or one of another type is an error."""
+    return spark.read.schema(SCHEMAS[table]).parquet(checked_path(spark, folder, table))
+
+
+def checked_path(spark: SparkSession, folder: str, table: str) -> str:
+    """The path of a table whose files, if it has any yet, have the declared columns."""
+    stored = Folder(spark, table_path(folder, table))
+    if stored.exists():
+        _check_columns(stored, table, stored.modified())
+    return stored.path
+
+
+@lru_cache(maxsize=256)
+def _check_columns(stored: Folder, table: str, version: int) -> None:
+    """Reading a footer takes a Spark job, so each `version` of a table is checked once."""
+    try:
+        found = stored.spark.read.parquet(stored.path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        schemas.check_schema(found, SCHEMAS[table], stored.path)
 
 
 def read_actions(spark: SparkSession, folder: str) -> DataFrame:

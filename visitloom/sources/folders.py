@@ -3,8 +3,9 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import SparkSession
 
@@ -44,30 +45,63 @@ class Folder:
         files, path = self._locate()
         return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
 
-    def add_marker(self, name: str) -> None:
-        """Create an empty file, failing if it is already there."""
+    def partitions(self, column: str) -> dict[str, "Folder"]:
+        """The subfolders that a write partitioned by `column` has made, by their value as text."""
+        prefix = f"{column}="
+        return {name.removeprefix(prefix): self.child(name) for name in self.names() if name.startswith(prefix)}
+
+    def modified(self) -> int:
+        files, path = self._locate()
+        return files.getFileStatus(path).getModificationTime()
+
+    def add_marker(self, name: str, text: str = "") -> None:
+        """Create a small file that appears whole or not at all, failing if it is already there."""
+        files, draft = self.child(f"_draft-{uuid.uuid4().hex}")._locate()
+        with closing(files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        marker = self.child(name)
+        if marker.exists() or not files.rename(draft, marker._locate()[1]):
+            raise FileExistsError(marker.path)
+
+    def read_marker(self, name: str) -> str:
         files, path = self.child(name)._locate()
-        files.create(path, False).close()
+        with closing(files.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def make_temporary_child(self, prefix: str) -> "Folder":
         """Make a new, uniquely named subfolder. It, and nothing else, is removed when the application ends."""
-        made = self.child(f"{prefix}-{uuid.uuid4().hex}")
-        files, path = made._locate()
-        files.mkdirs(path)
-        files.deleteOnExit(path)
-        return made
+        return OwnFolder(self, prefix).remove_at_exit()
 
     @contextmanager
     def scoped_child(self, prefix: str) -> Iterator["Folder"]:
         """Make a new, uniquely named subfolder. It, and nothing else, is removed when the block ends."""
-        made = self.make_temporary_child(prefix)
+        made = OwnFolder(self, prefix)
         try:
-            yield made
+            yield made.remove_at_exit()
         finally:
-            files, path = made._locate()
-            files.delete(path, True)
-            files.cancelDeleteOnExit(path)
+            made.remove()
 
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder:
+    """A folder that is made here under a name never used before. No other kind of folder can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self._folder = parent.child(self.name)
+        files, path = self._folder._locate()
+        files.mkdirs(path)
+
+    def remove_at_exit(self) -> Folder:
+        files, path = self._folder._locate()
+        files.deleteOnExit(path)
+        return self._folder
+
+    def remove(self, *within: str) -> None:
+        """Remove the folder, or just the subfolder to which the names `within` lead."""
+        files, path = reduce(Folder.child, within, self._folder)._locate()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)

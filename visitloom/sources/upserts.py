@@ -1,129 +1,224 @@
 """Upserts on plain Parquet.
 
-A commit writes its changed rows to new folders and then leaves a marker file. Readers follow the markers and take
-each key's newest row. A commit that stops half-way has no marker and is never seen, and nothing is overwritten.
+A commit writes its changed rows to a new folder and then leaves a numbered manifest of all folders that are live.
+Readers follow the newest manifest and take each key's newest row. A commit that stops half-way has no manifest and is
+never seen, and nothing is overwritten.
 """
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import cached_property, partial
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from visitloom.schemas import struct
-from visitloom.sources.folders import Folder, check_name
+from visitloom.sources.folders import Folder, OwnFolder, check_name
 from visitloom.sources.tables import no_rows
 
+# The part of the rows that have no other.
+REST = "rest"
+
+_PART = "part"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of an `UpsertStore`. `columns` is a schema or its DDL text. A table without a key is only appended to."""
+    """A table of an `UpsertStore`. `columns` is a schema or its DDL text. A table without a key is only appended to.
+
+    `part_by` gives the expression, a date or a number, by which the rows are filed in parts that can be read alone.
+    """
 
     name: str
     columns: StructType | str
     key: tuple[str, ...] = ()
+    part_by: Callable[[], Column] | None = None
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
+    def part(self) -> Column:
+        return F.coalesce(self.part_by().cast("string"), F.lit(REST)) if self.part_by else F.lit(REST)
 
-Writer = Callable[[KeyedTable, DataFrame], DataFrame]
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts in which these rows are or would be filed."""
+        return {part for (part,) in rows.select(self.part()).distinct().collect()}
 
 
-@dataclass(frozen=True, order=True)
-class _Commit:
-    """The changes of the `span` commits up to the one with this `number`."""
+def by_day(column: str) -> Callable[[], Column]:
+    return lambda: F.col(column).cast("date")
 
-    number: int
-    span: int
-    label: str
-    attempt: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}_{self.span}_{self.attempt}_{self.label}"
+def by_bucket(column: str, buckets: int = 16) -> Callable[[], Column]:
+    return lambda: F.pmod(F.xxhash64(column), buckets)
+
+
+class Writer(Protocol):
+    def __call__(self, table: KeyedTable, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
+        """Store rows, at most once per table and commit, in place of all earlier rows of the `replacing` parts."""
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """The changes of `span` commits, and the `parts` of each table that are still live in its folder."""
 
-    @classmethod
-    def named(cls, name: str) -> "_Commit":
-        number, span, attempt, label = name.split("_", 3)
-        return cls(int(number), int(span), label, attempt)
+    folder: str
+    label: str
+    span: int = 1
+    parts: dict[str, list[str]] = field(default_factory=dict)
 
 
 class UpsertStore:
     """Tables under one folder that change together, by one writer at a time.
 
     Whenever `merge_every` commits of equal span have gathered, they are merged into one. Both the folders that a reader
-    opens and the times that a row is rewritten thus grow only with the logarithm of the number of commits.
+    opens and the times that a row is rewritten thus grow only with the logarithm of the number of commits. `tables`
+    must name all tables of the store; a store that names none never merges.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Sequence[KeyedTable], merge_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, tables: Sequence[KeyedTable] = (), merge_every: int = 16):
         if merge_every < 2:
             raise ValueError("merge_every must be at least 2")
         self.spark = spark
-        self._root = Folder(spark, path)
-        self._markers = self._root.child("commits")
-        self._tables = tuple(tables)
-        self._merge_every = merge_every
+        self._data, self._manifests = (Folder(spark, path).child(name) for name in ("data", "manifests"))
+        self._tables, self._merge_every = tuple(tables), merge_every
+        self._version, self._live = 0, []
+        self._made: dict[str, OwnFolder] = {}
+
+    def version(self) -> int:
+        """The number of the newest manifest, or 0. It is found by a few probes, without listing the others."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifests.child(str(version)).exists()
+
+        ahead = 1
+        while not is_missing(self._version + ahead):
+            ahead *= 2
+        if ahead > 1:
+            known, missing = self._version + ahead // 2, self._version + ahead
+            self._version = bisect_left(range(missing), True, known + 1, key=is_missing) - 1
+            self._live = [_Commit(**commit) for commit in json.loads(self._manifests.read_marker(str(self._version)))]
+        return self._version
 
     def last_label(self) -> str | None:
         """The label of the newest commit, if there is one."""
-        commits = self._live_commits()
-        return commits[0].label if commits else None
+        return self._live[0].label if self.version() else None
+
+    def parts(self, table: KeyedTable) -> set[str]:
+        return {part for commit in self._live_commits() for part in commit.parts.get(table.name, ())}
 
-    def read(self, table: KeyedTable, matching: DataFrame | None = None) -> DataFrame:
-        """The table as of now; later commits do not change the returned DataFrame.
+    def read(
+        self, table: KeyedTable, matching: DataFrame | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """The table, or some `parts` of it, as of now; later commits do not change the returned DataFrame.
 
-        `matching` holds some of the key columns, and restricts the table to their values before versions are compared.
+        `matching` holds some of the columns, and restricts the table to their values before versions are compared.
+        Unless `parts` are named, it also decides which of them are read.
         """
-        return self._read(table, self._live_commits(), matching)
+        if parts is None and matching is not None and table.part_by and self.parts(table):
+            parts = table.parts_of(matching)
+        return self._read(table, self._live_commits(), matching, parts)
 
     @contextmanager
     def commit(self, label: str) -> Iterator[Writer]:
-        """Yield `write(table, rows)`, to be called at most once per table. It returns the rows as they were stored."""
-        commit = _Commit(sum(earlier.span for earlier in self._live_commits()), 1, check_name(label))
-        yield partial(self._write, commit)
-        self._markers.add_marker(commit.name)
+        """Yield a `Writer`, which returns the rows as they were stored. They become visible when the block ends."""
+        commit = self._begin(check_name(label))
+        earlier = [replace(live, parts=dict(live.parts)) for live in self._live]
+
+        def write(table: KeyedTable, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
+            for live in earlier:
+                live.parts[table.name] = [part for part in live.parts.get(table.name, ()) if part not in replacing]
+            return self._write(commit, table, rows)
+
+        version = self._version
+        yield write
+        self._publish(version + 1, [commit, *(live for live in earlier if any(live.parts.values()))])
         self._merge_commits()
 
+    def superseded(self) -> list[Folder]:
+        """The folders that no reader who starts now will open. That of a commit under way is among them."""
+        return [self._data.child("/".join(steps)) for steps in self._superseded()]
+
+    def free_own(self) -> list[Folder]:
+        """Remove the superseded folders that this object has made, and return the others, which are left alone."""
+        for commit, *within in self._superseded():
+            if commit in self._made:
+                self._made[commit].remove(*within)
+        return self.superseded()
+
+    def _superseded(self) -> list[tuple[str, ...]]:
+        live = {commit.folder: commit.parts for commit in self._live_commits()}
+        return [(name,) for name in self._data.names() if name not in live] + [
+            (name, table, f"{_PART}={part}")
+            for name, tables in live.items()
+            for table, parts in tables.items()
+            for part in self._data.child(name).child(table).partitions(_PART)
+            if part not in parts
+        ]
+
+    def _live_commits(self) -> list[_Commit]:
+        """The live commits, newest first."""
+        self.version()
+        return self._live
+
+    def _begin(self, label: str, span: int = 1) -> _Commit:
+        made = OwnFolder(self._data, f"{self.version() + 1:010d}")
+        self._made[made.name] = made
+        return _Commit(made.name, label, span)
+
+    def _publish(self, version: int, live: list[_Commit]) -> None:
+        self._manifests.add_marker(str(version), json.dumps([asdict(commit) for commit in live]))
+        self._version, self._live = version, live
+
     def _merge_commits(self) -> None:
-        newest = self._live_commits()[: self._merge_every]
-        if len(newest) == self._merge_every and newest[0].span >= newest[-1].span:
-            merged = _Commit(newest[0].number, sum(commit.span for commit in newest), newest[0].label)
+        newest, older = self._live[: self._merge_every], self._live[self._merge_every :]
+        if self._tables and len(newest) == self._merge_every and newest[0].span >= newest[-1].span:
+            merged = self._begin(newest[0].label, sum(commit.span for commit in newest))
             for table in self._tables:
                 self._write(merged, table, self._read(table, newest))
-            self._markers.add_marker(merged.name)
+            self._publish(self._version + 1, [merged, *older])
             self._merge_commits()
 
-    def _live_commits(self) -> list[_Commit]:
-        """The commits that no merged one covers, newest first."""
-        live = []
-        for commit in sorted(map(_Commit.named, self._markers.names()), reverse=True):
-            if not live or commit.number == live[-1].number - live[-1].span:
-                live.append(commit)
-        return live
-
     def _write(self, commit: _Commit, table: KeyedTable, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*table.schema.names).to(table.schema).withColumn("_commit", F.expr(f"{commit.number}L"))
+        folder = self._data.child(commit.folder).child(table.name)
+        rows = rows.select(*table.schema.names).to(table.schema).withColumn("_commit", F.expr(f"{self._version}L"))
         # Files in key order let filters on the key skip most row groups.
-        (rows.sortWithinPartitions(*table.key) if table.key else rows).write.parquet(self._folder(table, commit).path)
+        if table.part_by:
+            filed = rows.withColumn(_PART, table.part()).hint("rebalance", _PART)
+            filed.sortWithinPartitions(_PART, *table.key).write.partitionBy(_PART).parquet(folder.path)
+        else:
+            ordered = rows.sortWithinPartitions(*table.key) if table.key else rows
+            ordered.write.parquet(folder.child(f"{_PART}={REST}").path)
+        commit.parts[table.name] = sorted(folder.partitions(_PART))
         return self._read(table, [commit])
 
-    def _read(self, table: KeyedTable, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
-        paths = [folder.path for commit in commits if (folder := self._folder(table, commit)).exists()]
-        if not paths:
+    def _read(
+        self,
+        table: KeyedTable,
+        commits: Sequence[_Commit],
+        matching: DataFrame | None = None,
+        parts: Collection[str] | None = None,
+    ) -> DataFrame:
+        wanted = [
+            (commit.folder, part)
+            for commit in commits
+            for part in commit.parts.get(table.name, ())
+            if parts is None or part in parts
+        ]
+        if not wanted:
             return no_rows(self.spark, table.schema)
-        rows = self.spark.read.schema(struct(table.schema, _commit=LongType())).parquet(*paths)
+        paths = (f"{self._data.path}/{folder}/{table.name}/{_PART}={part}" for folder, part in wanted)
+        reader = self.spark.read.schema(struct(table.schema, _commit=LongType()))
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if table.key and len(paths) > 1:
+        if table.key and len(dict(wanted)) > 1:
             values = (name for name in table.schema.names if name not in table.key)
             rows = rows.groupBy(*table.key).agg(*(F.max_by(name, "_commit").alias(name) for name in values))
         return rows.select(*table.schema.names)
-
-    def _folder(self, table: KeyedTable, commit: _Commit) -> Folder:
-        return self._root.child(table.name).child(commit.name)

@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import day_of, from_seconds
-from visitloom.operators.actions import dated_on, logged_days, timed, typed_actions
+from visitloom.operators.actions import timed, typed_actions
 from visitloom.plans.lineage import staged
-from visitloom.sources.upserts import KeyedTable, Writer
+from visitloom.sources.upserts import KeyedTable, Writer, by_bucket, by_day
 from visitloom.streaming.base import UpsertJob
 
 _BLOCKLIST = KeyedTable(
-    "blocklist", "user_id bigint, blocked_at timestamp_ntz, breaches bigint, worst_clicks bigint", key=("user_id",)
+    "blocklist",
+    "user_id bigint, blocked_at timestamp_ntz, breaches bigint, worst_clicks bigint",
+    key=("user_id",),
+    part_by=by_bucket("user_id"),
 )
 _TALLIES = KeyedTable(
     "tallies",
     "date date, user_id bigint, product_id bigint, clicks bigint, new_clicks bigint, earliest array<bigint>",
     key=("date", "user_id", "product_id"),
+    part_by=by_day("date"),
 )
 
 
@@ -62,8 +66,7 @@ class ClickBlocklist(UpsertJob):
             "count AS new_clicks",
             f"array_repeat(second, int(least(count, {self._limit:d}))) AS earliest",
         )
-        stored = self._store.read(_TALLIES, matching=arrived.select(*_TALLIES.key))
-        touched = dated_on(stored, logged_days(per_second)).withColumn("new_clicks", F.lit(0))
+        touched = self._store.read(_TALLIES, matching=arrived.select(*_TALLIES.key)).withColumn("new_clicks", F.lit(0))
         return (
             arrived.unionByName(touched)
             .groupBy(*_TALLIES.key)

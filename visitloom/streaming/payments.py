@@ -1,21 +1,21 @@
 """Matching arriving payments to the orders that they settle."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import MINUTE, day_of, from_seconds
-from visitloom.operators.actions import dated_between, dated_on, logged_days, session_actions, timed
-from visitloom.plans.lineage import staged
-from visitloom.sources.upserts import KeyedTable, Writer
+from visitloom.operators.actions import session_actions, timed
+from visitloom.plans.lineage import staging
+from visitloom.sources.upserts import KeyedTable, Writer, by_day
 from visitloom.streaming.base import UpsertJob
 
 _MATCHES = KeyedTable(
     "matches",
     "session_id string, product_id bigint, order_time timestamp_ntz, pay_time timestamp_ntz, wait_seconds bigint",
 )
-_ITEMS = KeyedTable("items", "date date, session_id string, product_id bigint, second bigint, is_order boolean")
+_ITEMS = KeyedTable(
+    "items", "date date, session_id string, product_id bigint, second bigint, is_order boolean", part_by=by_day("date")
+)
 
 
 class OrderPaymentMatches(UpsertJob):
@@ -41,16 +41,17 @@ class OrderPaymentMatches(UpsertJob):
         )
 
     def _apply(self, batch: DataFrame, write: Writer) -> None:
-        with staged(self.spark, batch.distinct()) as arrived:
-            known = dated_on(self._store.read(_ITEMS), self._days_around(arrived))
+        with staging(self.spark) as stage:
+            arrived = stage(batch.distinct())
+            purchases = arrived.select("session_id", "product_id").distinct()
+            known = stage(self._store.read(_ITEMS, matching=purchases, parts=self._days_around(arrived)))
             new = write(_ITEMS, arrived.join(known, known.columns, "left_anti"))
-        write(_MATCHES, self._match(new, new.unionByName(known)).unionByName(self._match(known, new)))
+            write(_MATCHES, self._match(new, new.unionByName(known)).unionByName(self._match(known, new)))
 
-    def _days_around(self, items: DataFrame) -> list[dt.date]:
-        """The days on which an item can have a partner. A reset clock may stand at the very end of the calendar."""
+    def _days_around(self, items: DataFrame) -> set[str]:
+        """The days on which an item can have a partner."""
         around = F.sequence(*(day_of(F.col("second") + offset) for offset in (-self._within, self._within)))
-        days = items.select(F.explode(around).alias("date"))
-        return logged_days(dated_between(days, dt.date.min, dt.date.max))
+        return _ITEMS.parts_of(items.select(F.explode(around).alias("date")))
 
     def _match(self, ordered: DataFrame, paid: DataFrame) -> DataFrame:
         """Join within periods of time, so that an endless session's orders never meet all of its payments."""

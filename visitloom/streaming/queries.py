@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitloom.operators.tasks import choose_task
 from visitloom.plans.lineage import fresh_path
-from visitloom.sources.dataset import ACTIONS, FEED, SCHEMAS, read_tasks, read_users, table_path
+from visitloom.sources.dataset import ACTIONS, FEED, SCHEMAS, checked_path, read_tasks, read_users
 from visitloom.streaming.base import StreamJob, stream_files
 from visitloom.streaming.blocklist import ClickBlocklist
 from visitloom.streaming.ingest import FeedIngest
@@ -58,4 +58,4 @@ def stream_order_payment_match(spark: SparkSession, folder: str, output: str | N
 
 
 def _catch_up(job: StreamJob, folder: str, table: str = ACTIONS) -> DataFrame:
-    return job.catch_up(stream_files(job.spark, table_path(folder, table), SCHEMAS[table]))
+    return job.catch_up(stream_files(job.spark, checked_path(job.spark, folder, table), SCHEMAS[table]))

@@ -1,17 +1,19 @@
 """Live session records and live counters. Spark's state store holds one row of fixed size per session."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.buckets import SCALES
 from visitloom.operators import stats
 from visitloom.operators.actions import has_ids
-from visitloom.operators.selection import in_task_range, passing_profiles, passing_sessions
+from visitloom.operators.selection import in_task_range, passes_activity_filters, passing_profiles
 from visitloom.operators.sessions import profile_counts, roll_up
 from visitloom.operators.tasks import Task
 from visitloom.plans.joins import spread_join
-from visitloom.plans.lineage import staged
-from visitloom.sources.upserts import KeyedTable, Writer
+from visitloom.plans.lineage import Stage, materialize, staging
+from visitloom.sources.upserts import KeyedTable, Writer, by_day
 from visitloom.streaming.base import UpsertJob
 
 _SESSIONS = KeyedTable(
@@ -23,8 +25,9 @@ _SESSIONS = KeyedTable(
 _COUNTERS = KeyedTable("counters", "task_id bigint, counter string, sessions bigint", key=("task_id", "counter"))
 _CONTRIBUTIONS = KeyedTable(
     "contributions",
-    "session_id string, visit_length_bucket int, step_length_bucket int, sessions bigint",
+    "session_id string, first_date date, visit_length_bucket int, step_length_bucket int, sessions bigint",
     key=("session_id",),
+    part_by=by_day("first_date"),
 )
 
 
@@ -55,8 +58,12 @@ class LiveTaskCounters(UpsertJob):
 
     def __init__(self, spark: SparkSession, path: str, users: DataFrame, task: Task):
         super().__init__(spark, f"{path}/task_id={task.task_id}")
-        self._task = task
-        self._profiles = profile_counts(passing_profiles(users, task.filters))
+        self._users, self._task = users, task
+
+    @cached_property
+    def _profiles(self) -> DataFrame:
+        """Worked out once, when the first batch needs it."""
+        return materialize(profile_counts(passing_profiles(self._users, self._task.filters)))
 
     def read(self) -> DataFrame:
         started = self._store.last_label() is not None
@@ -64,18 +71,32 @@ class LiveTaskCounters(UpsertJob):
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         # More actions never make a session fail the keyword or category filter, so those that fail need no record.
-        return passing_sessions(in_task_range(stream, self._task), self._task.filters)
+        dates = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+        passes = passes_activity_filters(self._task.filters).alias("passes")
+        return roll_up(in_task_range(stream, self._task), *dates, passes).where("passes")
 
     def _apply(self, batch: DataFrame, write: Writer) -> None:
-        with staged(self.spark, batch) as sessions:
+        with staging(self.spark) as stage:
+            sessions = stage(batch)
             weighted = spread_join(sessions, self._profiles, "user_id", "left").select(
-                "session_id", *(scale.bucket() for scale in SCALES), F.zeroifnull("profile_rows").alias("sessions")
+                "*", *(scale.bucket() for scale in SCALES), F.zeroifnull("profile_rows").alias("sessions")
             )
-            now = write(_CONTRIBUTIONS, weighted)
-        before = self._store.read(_CONTRIBUTIONS, matching=now.select("session_id"))
-        change = self._as_counters(now.unionByName(before.withColumn("sessions", -F.col("sessions"))))
-        totals = change.unionByName(self._store.read(_COUNTERS)).groupBy("task_id", "counter")
-        write(_COUNTERS, totals.agg(F.sum("sessions").alias("sessions")))
+            now, before = write(_CONTRIBUTIONS, weighted), self._contributed(sessions, stage)
+            change = self._as_counters(now.unionByName(before.withColumn("sessions", -F.col("sessions"))))
+            totals = change.unionByName(self._store.read(_COUNTERS)).groupBy("task_id", "counter")
+            write(_COUNTERS, totals.agg(F.sum("sessions").alias("sessions")), replacing=self._store.parts(_COUNTERS))
+
+    def _contributed(self, sessions: DataFrame, stage: Stage) -> DataFrame:
+        """What the sessions have contributed so far, read from the days on which they began.
+
+        Only a session that has just gained an earlier day is filed elsewhere, under one of its later days.
+        """
+        if not self._store.parts(_CONTRIBUTIONS):
+            return self._store.read(_CONTRIBUTIONS)
+        found = stage(self._store.read(_CONTRIBUTIONS, matching=sessions.select("session_id", "first_date")))
+        moved = sessions.where("first_date < last_date").join(found, "session_id", "left_anti")
+        later_days = moved.selectExpr("session_id", "explode(sequence(first_date + 1, last_date)) AS first_date")
+        return found.unionByName(self._store.read(_CONTRIBUTIONS, matching=later_days))
 
     def _as_counters(self, contributions: DataFrame) -> DataFrame:
         labelled = stats.counters(contributions).withColumnsRenamed(stats.COUNTER_LABELS)

@@ -1,24 +1,29 @@
 """Live traffic per city and live category rankings."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.functions.times import HOUR, floor_to, from_seconds
 from visitloom.operators.actions import has_ids, timed, typed_actions
 from visitloom.plans.joins import spread_join
+from visitloom.plans.lineage import materialize, staged
 from visitloom.plans.ranking import top_per_group
-from visitloom.sources.upserts import KeyedTable, Writer
+from visitloom.sources.upserts import KeyedTable, Writer, by_day
 from visitloom.streaming.base import UpsertJob
 
 _TRAFFIC = KeyedTable(
     "traffic",
     "hour_start timestamp_ntz, city string, actions bigint, searches bigint, product_clicks bigint, payments bigint",
     key=("hour_start", "city"),
+    part_by=by_day("hour_start"),
 )
 _RANKINGS = KeyedTable(
     "rankings",
     "window_start timestamp_ntz, rank int, category_id bigint, click_count bigint",
     key=("window_start", "rank"),
+    part_by=by_day("window_start"),
 )
 
 
@@ -29,7 +34,12 @@ class HourlyCityTraffic(UpsertJob):
 
     def __init__(self, spark: SparkSession, path: str, users: DataFrame):
         super().__init__(spark, path)
-        self._cities = users.where("city != ''").groupBy("user_id").agg(F.min("city").alias("city"))
+        self._users = users
+
+    @cached_property
+    def _cities(self) -> DataFrame:
+        """Worked out once, when the first batch needs it."""
+        return materialize(self._users.where("city != ''").groupBy("user_id").agg(F.min("city").alias("city")))
 
     def _apply(self, batch: DataFrame, write: Writer) -> None:
         counts = {
@@ -44,13 +54,15 @@ class HourlyCityTraffic(UpsertJob):
             .agg(*(count.alias(name) for name, count in counts.items()))
             .withColumns({"hour_start": from_seconds(F.col("hour_start")), "is_new": F.lit(True)})
         )
-        totals = (
-            spread_join(per_user, self._cities, "user_id", "left", traffic=batch)
-            .unionByName(self.read(), allowMissingColumns=True)
-            .groupBy(*_TRAFFIC.key)
-            .agg(*(F.sum(name).alias(name) for name in counts), F.bool_or("is_new").alias("changed"))
-        )
-        write(_TRAFFIC, totals.where("changed"))
+        with staged(self.spark, per_user) as per_user:
+            stored = self._store.read(_TRAFFIC, matching=per_user.select("hour_start").distinct())
+            totals = (
+                spread_join(per_user, self._cities, "user_id", "left")
+                .unionByName(stored, allowMissingColumns=True)
+                .groupBy(*_TRAFFIC.key)
+                .agg(*(F.sum(name).alias(name) for name in counts), F.bool_or("is_new").alias("changed"))
+            )
+            write(_TRAFFIC, totals.where("changed"))
 
 
 class CategoryTrend(UpsertJob):
@@ -73,12 +85,13 @@ class CategoryTrend(UpsertJob):
 
     def _apply(self, batch: DataFrame, write: Writer) -> None:
         # Counts only grow, so a window's new leaders are among its old leaders and the categories that just changed.
-        stored = self.read()
-        contenders = (
-            stored.drop("rank")
-            .unionByName(batch)
-            .groupBy("window_start", "category_id")
-            .agg(F.max("click_count").alias("click_count"))
-        )
-        leaders = top_per_group(contenders, ["window_start"], [F.desc("click_count"), "category_id"], self._k)
-        write(_RANKINGS, leaders.join(stored, stored.columns, "left_anti"))
+        with staged(self.spark, batch) as changed:
+            stored = self._store.read(_RANKINGS, matching=changed.select("window_start").distinct())
+            contenders = (
+                stored.drop("rank")
+                .unionByName(changed)
+                .groupBy("window_start", "category_id")
+                .agg(F.max("click_count").alias("click_count"))
+            )
+            leaders = top_per_group(contenders, ["window_start"], [F.desc("click_count"), "category_id"], self._k)
+            write(_RANKINGS, leaders)
