@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from visitloom.schemas import RAW_ACTIONS, TYPED_ACTIONS, check_schema, struct
+from visitloom.schemas import RAW_ACTIONS, TASKS, TYPED_ACTIONS, SchemaMismatchError, check_schema, struct
 from visitloom.sources.folders import Folder
 
 
@@ -67,6 +68,24 @@ class Table(ABC):
         stored_typed = (name for name, kind in self.read_as_stored().dtypes if typed.get(name) == kind)
         return self.read(struct(RAW_ACTIONS, **{name: TYPED_ACTIONS[name].dataType for name in stored_typed}))
 
+    def read_tasks(self) -> DataFrame:
+        """A task table in the declared types, whatever types it stores.
+
+        Its columns go by name if it has `task_id` and `task_param`, the others being optional, and else by position.
+        """
+        rows = self.read_as_stored()
+        stored = [name.lower() for name in rows.columns]
+        if not {"task_id", "task_param"} <= set(stored):
+            if len(stored) != len(TASKS):
+                raise SchemaMismatchError(f"{self} needs task_id and task_param, or else {len(TASKS)} columns")
+            rows, stored = rows.toDF(*TASKS.names), TASKS.names
+        columns = (F.col(field.name) if field.name in stored else F.lit(None) for field in TASKS)
+        return rows.select(*(column.cast(field.dataType).alias(field.name) for column, field in zip(columns, TASKS)))
+
+    def with_columns(self, names: Sequence[str]) -> "Table":
+        """This table, to be read and appended to under the given column names."""
+        return self
+
     def read_written(self, schema: StructType) -> DataFrame:
         """What a job has written here so far, which is nothing before its first run."""
         return self.read(schema) if self.exists() else no_rows(self.spark, schema)
