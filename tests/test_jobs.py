@@ -2,17 +2,23 @@
 
 import datetime as dt
 import math
+import shutil
 from collections import Counter
 from dataclasses import replace
-from itertools import count
 
 import pytest
 
-from tests.support import action, actions_frame, ask, rows_of, run_sql, users_frame
+from tests.support import action, actions_frame, ask, interrupt, rows_of, run_sql, users_frame, write_dataset
 from visitloom.jobs import queries
 from visitloom.jobs.action_table import ActionTable
 from visitloom.jobs.daily_stat import DailyStatTable
-from visitloom.jobs.exports import export_sample, export_task_actions, read_task_export, sample_by_hour
+from visitloom.jobs.exports import (
+    export_sample,
+    export_task_actions,
+    read_task_export,
+    sample_by_hour,
+    superseded_exports,
+)
 from visitloom.jobs.feed_table import FeedTable
 from visitloom.jobs.profile_table import ProfileTable
 from visitloom.jobs.session_stat import REJECTED_TASKS, RESULTS, run_queue
@@ -20,7 +26,7 @@ from visitloom.jobs.session_table import SessionTable
 from visitloom.operators.actions import logged_days
 from visitloom.operators.tasks import Task, TaskError
 from visitloom.schemas import RAW_ACTIONS, SchemaMismatchError
-from visitloom.sources.dataset import read_actions, read_feed, read_tasks, read_user_changes, read_users
+from visitloom.sources.dataset import ACTIONS, read_actions, read_feed, read_tasks, read_user_changes, read_users
 from visitloom.sources.folders import Folder
 from visitloom.sources.tables import FolderTable
 from visitloom.sql import sql_for
@@ -41,18 +47,6 @@ def expected(awkward_data):
     return lambda query: rows_of(run_sql(awkward_data, sql_for(query)))
 
 
-def interrupt(monkeypatch, owner: type, method: str, at_call: int) -> None:
-    """Make one call of a storage method fail, as if the job were stopped just then."""
-    original, calls = getattr(owner, method), count(1)
-
-    def sometimes_stopped(*args):
-        if next(calls) == at_call:
-            raise InterruptedError
-        return original(*args)
-
-    monkeypatch.setattr(owner, method, sometimes_stopped)
-
-
 def test_running_a_task_again_appends_another_row(spark, awkward_data, expected, tmp_path):
     for _ in range(2):
         assert queries.session_aggr_stat(spark, awkward_data, output=str(tmp_path)).count() == 1
@@ -66,22 +60,34 @@ def test_an_invalid_or_unknown_task_writes_nothing(spark, awkward_data, tmp_path
     assert not list(tmp_path.iterdir())
 
 
-def test_a_restarted_queue_stores_no_task_twice(spark, awkward_data, actions, users, expected, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("stop_at", "stored_by_then"), [(3, 0), (4, 4)])
+def test_a_restarted_queue_stores_no_task_twice(
+    spark, awkward_data, actions, users, expected, tmp_path, monkeypatch, stop_at, stored_by_then
+):
     tasks = read_tasks(spark, awkward_data)
-    results, rejected = (FolderTable(spark, str(tmp_path / name)) for name in ("results", "rejected"))
-    interrupt(monkeypatch, FolderTable, "append", at_call=3)
+    results, rejected, progress = (FolderTable(spark, str(tmp_path / name)) for name in ("results", "rejected", "run"))
+    interrupt(monkeypatch, FolderTable, "append", at_call=stop_at)
     with pytest.raises(InterruptedError):
-        run_queue(actions, users, tasks, results, rejected, batch_size=4)
-    assert results.read(RESULTS).count() == 4
+        run_queue(actions, users, tasks, results, rejected, progress, batch_size=4)
+    assert results.read_written(RESULTS).count() == stored_by_then
 
     for _ in range(2):
-        stored = rows_of(run_queue(actions, users, tasks, results, rejected, batch_size=4))
-        assert stored == expected(queries.session_aggr_stat_all_tasks)
+        stored = rows_of(run_queue(actions, users, tasks, results, rejected, progress, batch_size=4))
+        assert stored == rows_of(results.read(RESULTS)) == expected(queries.session_aggr_stat_all_tasks)
     reasons = rows_of(rejected.read(REJECTED_TASKS))
     assert len(stored) + len(reasons) == tasks.count()
     assert reasons[0] == (1, "endDate is missing or not a valid date")
 
 
+def test_a_queue_run_returns_its_own_rows_and_a_new_run_starts_afresh(spark, awkward_data, expected, tmp_path):
+    for _ in range(2):
+        queries.session_aggr_stat(spark, awkward_data, output=str(tmp_path))
+    once_per_task = expected(queries.session_aggr_stat_all_tasks)
+    for run in ("monday", "tuesday"):
+        assert rows_of(queries.session_aggr_stat_all_tasks(spark, awkward_data, str(tmp_path), run)) == once_per_task
+    assert spark.read.parquet(str(tmp_path / "session_aggr_stat")).count() == 2 + 2 * len(once_per_task)
+
+
 def test_a_stopped_backfill_resumes_without_gaps_or_doubles(spark, actions, users, expected, tmp_path, monkeypatch):
     table = DailyStatTable(spark, str(tmp_path / "daily"))
     interrupt(monkeypatch, Folder, "add_marker", at_call=2)
@@ -124,6 +130,22 @@ def test_a_corrected_day_replaces_both_its_loaded_and_its_rejected_rows(spark, t
     assert rows_of(table.quarantine().select("date")) == [("2024-03-02",), ("?",), ("??",)]
 
 
+def test_another_delivery_leaves_earlier_undated_rows_in_quarantine(spark, tmp_path):
+    monday = write_dataset(tmp_path / "monday", {ACTIONS: [action(), action(date="?"), action(date=None)]})
+    tuesday = write_dataset(tmp_path / "tuesday", {ACTIONS: [action(date="2024-03-02"), action(date="??")]})
+    for folder in (monday, tuesday, tuesday):
+        totals = queries.load_action_table(spark, folder, output=str(tmp_path / "log"))
+    assert [row[1:3] for row in rows_of(totals)] == [("loaded", 1), ("loaded", 1), ("bad_date", 3)]
+    assert len(ActionTable(spark, str(tmp_path / "log")).superseded()) == 1
+
+
+def test_a_query_refuses_a_log_that_lacks_a_column(spark, awkward_data, actions, tmp_path):
+    folder = shutil.copytree(awkward_data, tmp_path / "data", ignore=shutil.ignore_patterns(f"{ACTIONS}.parquet"))
+    actions.drop("user_id").write.parquet(f"{folder}/{ACTIONS}.parquet")
+    with pytest.raises(SchemaMismatchError, match="user_id should be bigint but is missing"):
+        queries.session_aggr_stat(spark, str(folder))
+
+
 def test_a_delivery_with_another_schema_is_refused(spark, actions, tmp_path):
     with pytest.raises(SchemaMismatchError, match="page_id"):
         ActionTable(spark, str(tmp_path)).load(actions.drop("page_id"))
@@ -189,6 +211,7 @@ def test_only_a_complete_export_replaces_that_of_its_own_task(spark, actions, us
         export_task_actions(actions, users, march, str(tmp_path))
     assert {task_id: read_task_export(spark, str(tmp_path), task_id).count() for task_id in (1, 2)} == sizes
     assert 0 < sizes[1] < sizes[2]
+    assert [folder.path for folder in superseded_exports(spark, str(tmp_path))] == [f"{tmp_path}/task_id=1/run=1"]
 
 
 def test_the_sample_takes_a_tenth_of_each_hour_with_all_its_actions(shuffling_spark, awkward_data, tmp_path):

@@ -5,11 +5,13 @@ import re
 
 import pytest
 
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, recorded_scans, rows_of
 from visitloom.jobs.action_table import ActionTable
+from visitloom.operators.actions import timed_between
 from visitloom.operators.queue import batch_statistics, task_batches
 from visitloom.operators.selection import task_statistics
 from visitloom.operators.tasks import Task, choose_task
+from visitloom.registry import all_queries
 from visitloom.reports import pages, sales, sessions
 from visitloom.sources.dataset import read_actions, read_tasks, read_users
 
@@ -67,3 +69,30 @@ def test_the_typed_table_is_pruned_by_partition_and_needs_no_parsing(verbose_spa
 def test_reports_accept_the_typed_table(verbose_spark, awkward_data, typed_actions, report):
     loadable = "session_id != '' AND date > '0001' AND date = string(try_cast(date AS DATE))"
     assert rows_of(report(typed_actions)) == rows_of(report(read_actions(verbose_spark, awkward_data).where(loadable)))
+
+
+@pytest.mark.parametrize("is_typed", [False, True])
+def test_a_time_window_is_pushed_down(verbose_spark, awkward_data, typed_actions, is_typed):
+    actions = typed_actions if is_typed else read_actions(verbose_spark, awkward_data)
+    (scan,) = action_scans(final_plan(timed_between(actions, dt.datetime(2024, 3, 1, 9), dt.datetime(2024, 3, 2, 10))))
+    assert "GreaterThanOrEqual(action_time,2024-03-01" in scan and "LessThanOrEqual(action_time,2024-03-02" in scan
+
+
+@pytest.mark.parametrize(
+    ("name", "most_scans", "most_columns"),
+    [
+        ("page_transitions", 2, 3),
+        ("page_payment_probability", 3, 3),
+        ("page_flow_conversion", 3, 4),
+        ("next_page_model", 3, 3),
+        ("top_categories", 4, 5),
+        ("load_action_table", 1, 12),
+        ("upsert_session_table", 4, 6),
+        ("approx_heavy_keywords", 1, 1),
+    ],
+)
+def test_large_data_plans_read_the_log_sparingly(shuffling_spark, awkward_data, name, most_scans, most_columns):
+    with recorded_scans(shuffling_spark) as scans:
+        all_queries()[name](shuffling_spark, awkward_data).collect()
+    columns = [scan.columns for scan in scans if "user_visit_action" in scan.description]
+    assert 0 < len(columns) <= most_scans and max(map(len, columns)) <= most_columns, columns

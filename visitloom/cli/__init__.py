@@ -8,6 +8,7 @@ from visitloom.cli.inputs import Inputs, UsageError
 from visitloom.cli.parser import build_parser
 from visitloom.operators.tasks import TaskError
 from visitloom.schemas import SchemaMismatchError
+from visitloom.sources.database import UnknownDriverError
 from visitloom.sources.tables import TableNotFoundError
 
 
@@ -18,7 +19,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("visitloom").setLevel(logging.INFO)
     try:
         args.run(args, Inputs(args))
-    except (UsageError, TaskError, TableNotFoundError, SchemaMismatchError) as error:
+    except (UsageError, TaskError, TableNotFoundError, SchemaMismatchError, UnknownDriverError) as error:
         print(f"visitloom: {error}", file=sys.stderr)
         return 1
     return 0

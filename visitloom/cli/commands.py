@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame
 from visitloom.cli.inputs import INPUT_OPTIONS, Inputs, UsageError
 from visitloom.jobs.action_table import ActionTable
 from visitloom.jobs.daily_stat import DailyStatTable
-from visitloom.jobs.exports import export_task_actions
+from visitloom.jobs.erasure import erase_closed_accounts
+from visitloom.jobs.exports import export_task_actions, superseded_exports
 from visitloom.jobs.feed_table import FeedTable
 from visitloom.jobs.profile_table import ProfileTable
-from visitloom.jobs.session_stat import run_queue, run_task
+from visitloom.jobs.restatement import RestatedCounters
+from visitloom.jobs.retention import retire_sessions
+from visitloom.jobs.session_stat import RESULTS, run_queue, run_task
 from visitloom.jobs.session_table import SessionTable
+from visitloom.jobs.stored_log import StoredLog
+from visitloom.plans.lineage import fresh_path
 from visitloom.registry import all_queries
 from visitloom.schemas import TASKS
 from visitloom.sources import dataset, synthetic
+from visitloom.sources.folders import Folder
 from visitloom.sources.tables import local_table
+from visitloom.sources.upserts import UpsertStore
 from visitloom.streaming.base import stream_files
 from visitloom.streaming.blocklist import ClickBlocklist
 from visitloom.streaming.ingest import FeedIngest
@@ -50,14 +57,18 @@ _CONVERTERS = {
 def task(args: Namespace, inputs: Inputs) -> None:
     """Append one task's session statistics to the result table."""
     chosen = inputs.task()
-    row = run_task(inputs.read("actions"), inputs.read("users"), chosen, inputs.table(args.results))
+    results = inputs.table(args.results).with_columns(RESULTS.names)
+    row = run_task(inputs.read("actions"), inputs.read("users"), chosen, results)
     print(f"task {chosen.task_id}: {row.first().session_count} sessions")
 
 
 def queue(args: Namespace, inputs: Inputs) -> None:
-    """Append the statistics of every valid task that has none yet."""
+    """Append the statistics of every valid task that this run has not stored yet."""
     tables = inputs.read("actions"), inputs.read("users"), inputs.read("tasks")
-    run_queue(*tables, inputs.table(args.results), inputs.table(args.rejected))
+    results = inputs.table(args.results).with_columns(RESULTS.names)
+    progress = args.progress or fresh_path(inputs.spark, "queue-run")
+    print(f"if this run is stopped, finish it with --progress {progress}")
+    run_queue(*tables, results, inputs.table(args.rejected), inputs.table(progress))
 
 
 def nightly(args: Namespace, inputs: Inputs) -> None:
@@ -95,6 +106,33 @@ def merge_sessions(args: Namespace, inputs: Inputs) -> None:
     SessionTable(inputs.spark, args.output).catch_up(inputs.read("actions"), through)
 
 
+def store_log(args: Namespace, inputs: Inputs) -> None:
+    """Copy raw actions and profiles into a log that can be restated, erased from and retired."""
+    StoredLog(inputs.spark, args.output).create(inputs.read("actions"), inputs.read("users"))
+
+
+def restate(args: Namespace, inputs: Inputs) -> None:
+    """Add feed messages to a stored log, and correct the daily counters of their dates."""
+    RestatedCounters(StoredLog(inputs.spark, args.output)).add(inputs.read("feed"))
+
+
+def erase(args: Namespace, inputs: Inputs) -> None:
+    """Erase closed accounts from a stored log, and list the old folders that you must then delete."""
+    _list(erase_closed_accounts(StoredLog(inputs.spark, args.output), inputs.read("changes")))
+
+
+def retire(args: Namespace, inputs: Inputs) -> None:
+    """Archive the sessions of a stored log that ended before a cutoff, and list the folders that this supersedes."""
+    _list(retire_sessions(StoredLog(inputs.spark, args.output), args.cutoff))
+
+
+def superseded(args: Namespace, inputs: Inputs) -> None:
+    """List the folders of a job's output that may be deleted while the job and its readers are at rest."""
+    _list(UpsertStore(inputs.spark, args.output).superseded())
+    _list(ActionTable(inputs.spark, args.output).superseded())
+    _list(superseded_exports(inputs.spark, args.output))
+
+
 def export(args: Namespace, inputs: Inputs) -> None:
     """Export the actions behind the sessions that a task selects."""
     export_task_actions(inputs.read("actions"), inputs.read("users"), inputs.task(), args.output)
@@ -148,6 +186,11 @@ def summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _list(folders: Sequence[Folder]) -> None:
+    for folder in folders:
+        print(folder.path)
+
+
 def _converted(function: Callable, name: str, text: str) -> object:
     """A parameter's value, read as the type with which the query declares it."""
     declared = typing.get_type_hints(function).get(name)

@@ -41,12 +41,13 @@ class Inputs:
         return build_session(self._args.master, {"spark.app.name": f"visitloom {self._args.command}"} | catalog)
 
     def table(self, location: str) -> Table:
-        """The table at `catalog:NAME`, `db:NAME` or a Parquet path."""
+        """The table at `catalog:NAME`, `db:NAME`, `db:NAME:COLUMN` (read in parallel along it) or a Parquet path."""
         kind, _, name = location.partition(":")
         if kind == "catalog":
             return CatalogTable(self.spark, name)
         if kind == "db":
-            return DatabaseTable(self.spark, self._database(), name)
+            name, _, split_by = name.partition(":")
+            return DatabaseTable(self.spark, self._database(), name, split_by or None)
         return FolderTable(self.spark, location)
 
     def location(self, option: str) -> str:
@@ -63,7 +64,11 @@ class Inputs:
         if location.startswith("kept:"):
             return self._read_kept(option, location.removeprefix("kept:"))
         table = self.table(location)
-        return table.read_actions() if option == "actions" else table.read(dataset.SCHEMAS[INPUT_OPTIONS[option]])
+        if option == "tasks":
+            return table.read_tasks()
+        schema = dataset.SCHEMAS[INPUT_OPTIONS[option]]
+        table = table.with_columns(schema.names)
+        return table.read_actions() if option == "actions" else table.read(schema)
 
     def task(self) -> Task:
         if self._args.task_id is None:

@@ -14,8 +14,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="visitloom",
         description="Clickstream session analytics on Spark.",
-        epilog="A LOCATION is a Parquet path, catalog:NAME or db:NAME. Actions and users can also be read from"
-        " kept:FOLDER, the output of load-actions or merge-profiles.",
+        epilog="A LOCATION is a Parquet path, catalog:NAME or db:NAME; db:NAME:COLUMN divides the read along a numeric"
+        " column. Actions and users can also be read from kept:FOLDER, the output of load-actions or merge-profiles.",
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument("--hive", action="store_true", help="resolve catalog: names in the shared metastore")
@@ -47,6 +47,7 @@ def _add_statistics(add: Callable[..., ArgumentParser]) -> None:
     queue = add("queue", commands.queue, "actions", "users", "tasks")
     queue.add_argument("--results", required=True, metavar="LOCATION")
     queue.add_argument("--rejected", required=True, metavar="LOCATION", help="the side table for invalid tasks")
+    queue.add_argument("--progress", metavar="LOCATION", help="this run's own record; give it again to finish the run")
 
     nightly = add("nightly", commands.nightly, "actions", "users", output=True)
     nightly.add_argument("--as-of", help="compute the day before this one (default: today)", **_DATE)
@@ -67,6 +68,12 @@ def _add_table_upkeep(add: Callable[..., ArgumentParser]) -> None:
     sessions = add("merge-sessions", commands.merge_sessions, "actions", output=True)
     sessions.add_argument("--through", help="the last complete day (default: yesterday)", **_DATE)
 
+    add("store-log", commands.store_log, "actions", "users", output=True)
+    add("restate", commands.restate, "feed", output=True)
+    add("erase", commands.erase, "changes", output=True)
+    add("retire", commands.retire, output=True).add_argument("--cutoff", required=True, **_DATE)
+    add("superseded", commands.superseded, output=True)
+
     stream = add("stream", commands.stream, "actions", "feed", "users", "tasks", output=True)
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--task-id", type=int, help="the task of the counters job")

@@ -4,69 +4,67 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
-from visitloom.operators.actions import typed_actions, typed_column
+from visitloom.operators.actions import typed_actions
 from visitloom.operators.feed import LOADED, load_outcome
 from visitloom.schemas import RAW_ACTIONS, TYPED_ACTIONS, check_schema, struct
 from visitloom.sources.folders import Folder
-from visitloom.sources.tables import FolderTable, local_table, write_new
+from visitloom.sources.tables import FolderTable, local_table
 from visitloom.sources.upserts import KeyedTable, UpsertStore
 
-QUARANTINED_ACTIONS = struct(RAW_ACTIONS, outcome=StringType(), filed_under=StringType())
+_STORED = struct(TYPED_ACTIONS, rejected=RAW_ACTIONS, outcome=StringType(), load=StringType())
 
 # The load that holds the current rows of each day, and the undated rows of each delivery.
 _CURRENT_LOADS = KeyedTable("current_loads", "filed_under string, load string", key=("filed_under",))
+_UNDATED = "undated-"
 
 
 class ActionTable:
-    """Typed actions below `<path>/actions`, and the rejected ones, unchanged, below `<path>/quarantine`.
+    """Actions below `<path>/actions`, partitioned by outcome and date: typed if loaded, and unchanged if rejected.
 
     Each load writes folders of its own and then, in one commit, becomes the current load of its days. Readers see a
-    day's old rows or its new ones in both tables, never a mixture.
+    day's old rows or its new ones, loaded and rejected alike, never a mixture.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._root = Folder(spark, path)
+        self._rows = Folder(spark, path).child("actions")
         self._store = UpsertStore(spark, path, [_CURRENT_LOADS])
 
     def exists(self) -> bool:
         return self._store.last_label() is not None
 
     def actions(self) -> DataFrame:
-        return self._current_rows("actions", TYPED_ACTIONS, "date")
+        return self._current_rows().where(F.col("outcome") == LOADED).select(*TYPED_ACTIONS.names)
 
     def quarantine(self) -> DataFrame:
-        return self._current_rows("quarantine", QUARANTINED_ACTIONS, "filed_under").drop("filed_under")
+        return self._current_rows().where(F.col("outcome") != LOADED).select("rejected.*", "outcome")
 
     def load(self, raw: DataFrame, delivery: str = "default") -> None:
-        """Load a delivery of whole days, replacing whatever either table holds for those days.
+        """Load a delivery of whole days in one pass, replacing whatever is stored for those days.
 
         Rows without a valid date belong to no day. They are filed under the name of their `delivery`, and replaced
-        when a delivery of that name is loaded again.
+        only by the undated rows of a later delivery of that name.
         """
         check_schema(raw.schema, RAW_ACTIONS, "the delivery")
-        load, undated = uuid.uuid4().hex, f"undated-{delivery}"
-        filed_under = F.coalesce(typed_column(raw, "date").cast("string"), F.lit(undated))
-        judged = raw.select(*RAW_ACTIONS.names, load_outcome(raw).alias("outcome"), filed_under.alias("filed_under"))
-        is_loaded = F.col("outcome") == LOADED
-        actions, quarantine = (self._root.child(table).child(f"load={load}") for table in ("actions", "quarantine"))
+        load = uuid.uuid4().hex
+        folder = self._rows.child(f"load={load}")
+        typed = typed_actions(raw.select(*RAW_ACTIONS.names, F.struct(*RAW_ACTIONS.names).alias("rejected")))
+        judged = typed.withColumn("outcome", load_outcome(typed))
+        judged = judged.withColumn("rejected", F.when(F.col("outcome") != LOADED, F.col("rejected")))
 
         with self._store.commit(delivery) as write:
             # The log lies in arrival order, so each task meets only a few days and no shuffle is needed.
-            typed = typed_actions(judged.where(is_loaded).select(*RAW_ACTIONS.names))
-            typed.write.partitionBy("date").parquet(actions.path)
-            rejected = write_new(judged.where(~is_loaded), quarantine.path)
-
-            days = [name.removeprefix("date=") for name in actions.names() if name.startswith("date=")]
-            covered = local_table(self._root.spark, zip([*days, undated]), _CURRENT_LOADS.schema[:1])
-            covered = covered.union(rejected.select("filed_under")).distinct()
-            write(_CURRENT_LOADS, covered.withColumn("load", F.lit(load)))
+            judged.write.partitionBy("outcome", "date").parquet(folder.path)
+            outcomes = folder.partitions("outcome")
+            covered = {f"{_UNDATED}{delivery}"} if outcomes.pop("bad_date", None) else set()
+            covered.update(day for outcome in outcomes.values() for day in outcome.partitions("date"))
+            current = local_table(folder.spark, ((name, load) for name in covered), _CURRENT_LOADS.schema)
+            write(_CURRENT_LOADS, current.coalesce(1))
 
     def totals(self) -> DataFrame:
-        """What the two tables hold, per date and outcome."""
-        rows = self.actions().withColumn("outcome", F.lit(LOADED)).unionByName(typed_actions(self.quarantine()))
-        return rows.groupBy("date", "outcome").agg(
+        """What is stored, per date and outcome."""
+        return self._current_rows().groupBy("date", "outcome").agg(
             F.count("*").alias("row_count"),
             F.count("action_time").alias("timed_rows"),
             F.count_distinct("session_id").alias("sessions"),
@@ -75,9 +73,16 @@ class ActionTable:
             F.sum(F.size("pay_product_ids")).alias("paid_items"),
         )
 
-    def _current_rows(self, table: str, schema: StructType, day_column: str) -> DataFrame:
+    def superseded(self) -> list[Folder]:
+        """The loads of which no row is current any more. While a load is under way, it is among them."""
+        current = {load for _, load in self._store.read(_CURRENT_LOADS).collect()}
+        return [folder for load, folder in self._rows.partitions("load").items() if load not in current]
+
+    def _current_rows(self) -> DataFrame:
         """Naming the current loads in the plan lets Spark skip the folders of all others."""
-        stored = FolderTable(self._root.spark, self._root.child(table).path)
-        current = [f"{row.load}/{row.filed_under}" for row in self._store.read(_CURRENT_LOADS).collect()]
-        is_current = F.concat_ws("/", "load", day_column).isin(current)
-        return stored.read_written(struct(schema, load=StringType())).where(is_current).drop("load")
+        current = [
+            load if filed_under.startswith(_UNDATED) else f"{load}/{filed_under}"
+            for filed_under, load in self._store.read(_CURRENT_LOADS).collect()
+        ]
+        stored = FolderTable(self._rows.spark, self._rows.path).read_written(_STORED)
+        return stored.where(F.concat_ws("/", "load", "date").isin(current))

@@ -21,11 +21,16 @@ _log = logging.getLogger(__name__)
 
 
 def daily_statistics(actions: DataFrame, users: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    """One row of statistics for each of the days. Each day forms its own sessions, and no filter applies."""
+    """One row of statistics for each of the days."""
+    return stats.ratios(daily_counters(actions, users, days))
+
+
+def daily_counters(actions: DataFrame, users: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """One row of counters for each of the days. Each day forms its own sessions, and no filter applies."""
     sessions = roll_up(with_trusted_dates(dated_on(actions, days)), per=["date"])
     tallied = stats.tally_per_profile(sessions, users, "date")
     calendar = local_table(actions.sparkSession, zip(days), _CALENDAR)
-    return stats.ratios(stats.counters(tallied.unionByName(calendar, allowMissingColumns=True), "date"))
+    return stats.counters(tallied.unionByName(calendar, allowMissingColumns=True), "date")
 
 
 class DailyStatTable:

@@ -40,6 +40,16 @@ def read_task_export(spark: SparkSession, path: str, task_id: int) -> DataFrame:
     raise TableNotFoundError(f"task {task_id} has no export in {path}")
 
 
+def superseded_exports(spark: SparkSession, path: str) -> list[Folder]:
+    """The runs that came before their task's last complete one."""
+    superseded = []
+    for task in Folder(spark, path).partitions("task_id").values():
+        runs = {int(number): run for number, run in task.partitions("run").items()}
+        current = max((number for number, run in runs.items() if run.child(_COMPLETE).exists()), default=0)
+        superseded += [run for number, run in runs.items() if number < current]
+    return superseded
+
+
 def sample_by_hour(actions: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """From the n sessions that start in each clock hour, exactly n / `one_in`, rounded up, drawn at random.
 
@@ -69,4 +79,4 @@ def _task_folder(spark: SparkSession, path: str, task_id: int) -> Folder:
 
 
 def _run_numbers(runs: Folder) -> list[int]:
-    return [int(name.removeprefix("run=")) for name in runs.names() if name.startswith("run=")]
+    return [int(number) for number in runs.partitions("run")]

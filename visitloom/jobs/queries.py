@@ -5,28 +5,38 @@ Where a job takes a `task_id`, leaving it out picks the valid task with the smal
 leaving it out uses a new embedded one, which only a local session can reach.
 """
 
+import datetime as dt
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.jobs.action_table import ActionTable
 from visitloom.jobs.daily_stat import DailyStatTable
+from visitloom.jobs.erasure import erase_closed_accounts
 from visitloom.jobs.exports import export_sample, export_task_actions
 from visitloom.jobs.feed_table import FeedTable
 from visitloom.jobs.profile_table import ProfileTable
+from visitloom.jobs.restatement import RestatedCounters
+from visitloom.jobs.retention import retention_totals, retire_sessions
 from visitloom.jobs.session_stat import RESULT_TABLE, RESULTS, run_queue, run_task
 from visitloom.jobs.session_table import SessionTable
+from visitloom.jobs.stored_log import StoredLog
 from visitloom.operators.actions import logged_days, without_copies
 from visitloom.operators.queue import over_batches, task_batches
 from visitloom.operators.records import archive_counters, pack_sessions
 from visitloom.operators.tasks import choose_task
 from visitloom.plans.lineage import fresh_path
 from visitloom.reports.pages import daily_page_totals
-from visitloom.schemas import RAW_ACTIONS
 from visitloom.sources import dataset
 from visitloom.sources.database import Database, DatabaseTable
 from visitloom.sources.dataset import read_actions, read_archive, read_feed, read_tasks, read_user_changes, read_users
+from visitloom.sources.folders import Folder, check_name
 from visitloom.sources.tables import FolderTable, write_new
 
+_log = logging.getLogger(__name__)
+
 
 def session_aggr_stat(
     spark: SparkSession, folder: str, task_id: int | None = None, output: str | None = None
@@ -55,8 +65,13 @@ def database_batch_sink(spark: SparkSession, folder: str, database: Database | N
     return table.read(totals.schema)
 
 
-def session_aggr_stat_all_tasks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Compute the statistics of every valid task in one restartable run, setting invalid tasks aside."""
+def session_aggr_stat_all_tasks(
+    spark: SparkSession, folder: str, output: str | None = None, run: str = "first"
+) -> DataFrame:
+    """Compute the statistics of every valid task in one restartable run, setting invalid tasks aside.
+
+    Under the same name, a `run` only finishes its missing tasks. Under a new one, it computes them all afresh.
+    """
     output = output or fresh_path(spark, "statistics")
     return run_queue(
         read_actions(spark, folder),
@@ -64,6 +79,7 @@ def session_aggr_stat_all_tasks(spark: SparkSession, folder: str, output: str |
         read_tasks(spark, folder),
         results=FolderTable(spark, f"{output}/{RESULT_TABLE}"),
         rejected=FolderTable(spark, f"{output}/rejected_tasks"),
+        progress=FolderTable(spark, f"{output}/queue_runs/{check_name(run)}"),
     )
 
 
@@ -80,10 +96,16 @@ def archive_aggr_stat(spark: SparkSession, folder: str) -> DataFrame:
     return over_batches(task_batches(read_tasks(spark, folder)), lambda batch: archive_counters(records, batch))
 
 
-def load_action_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load the raw log into a typed table with a quarantine, and total what was written per date and outcome."""
+def load_action_table(
+    spark: SparkSession, folder: str, output: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Load the raw log into a typed table with a quarantine, and total what was written per date and outcome.
+
+    Undated rows are filed under the name of their `delivery`, which by default follows from where the log lies.
+    """
     table = ActionTable(spark, output or fresh_path(spark, "action-table"))
-    table.load(FolderTable(spark, dataset.table_path(folder, dataset.ACTIONS)).read(RAW_ACTIONS))
+    source = Folder(spark, dataset.table_path(folder, dataset.ACTIONS)).uri()
+    table.load(read_actions(spark, folder), delivery or uuid.uuid5(uuid.NAMESPACE_URL, source).hex)
     return table.totals()
 
 
@@ -115,11 +137,35 @@ def upsert_session_table(
     table = SessionTable(spark, output or fresh_path(spark, "session-table"))
     actions = read_actions(spark, folder)
     days = logged_days(actions)
-    table.merge(actions, days[: max(len(days) - single_days, 0)])
-    table.catch_up(actions)
+    earlier = max(len(days) - single_days, 0)
+    for increment in (days[:earlier], *zip(days[earlier:])):
+        table.merge(actions, increment)
     return table.read()
 
 
+def restate_late_days(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Add the feed's actions to the stored log, and give the old and new counters of their dates."""
+    counters = RestatedCounters(_stored_log(spark, folder, output))
+    counters.add(read_feed(spark, folder))
+    return counters.read().where("restated IS NOT NULL")
+
+
+def erase_deleted_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Erase closed accounts from the stored log and profiles, and return the actions that are left."""
+    log = _stored_log(spark, folder, output)
+    _report_leftovers(erase_closed_accounts(log, read_user_changes(spark, folder)))
+    return log.actions()
+
+
+def retire_old_sessions(
+    spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 3, 4), output: str | None = None
+) -> DataFrame:
+    """Archive the stored sessions that ended before a cutoff, and account for every action by date and outcome."""
+    log = _stored_log(spark, folder, output, with_profiles=False)
+    _report_leftovers(retire_sessions(log, cutoff))
+    return retention_totals(log)
+
+
 def pack_kv_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export every session with its profile as a packed record."""
     packed = pack_sessions(read_actions(spark, folder), read_users(spark, folder))
@@ -143,3 +189,16 @@ def session_detail_export(
 def session_sample_by_hour(spark: SparkSession, folder: str, seed: int = 0, output: str | None = None) -> DataFrame:
     """Draw a tenth of each hour's sessions at random, and store them with their actions."""
     return export_sample(read_actions(spark, folder), output or fresh_path(spark, "session-sample"), seed=seed)
+
+
+def _stored_log(spark: SparkSession, folder: str, output: str | None, with_profiles: bool = True) -> StoredLog:
+    """The log that is stored in `output`, into which the dataset is first copied if there is none."""
+    log = StoredLog(spark, output or fresh_path(spark, "stored-log"))
+    if not log.exists():
+        log.create(read_actions(spark, folder), read_users(spark, folder) if with_profiles else None)
+    return log
+
+
+def _report_leftovers(folders: list[Folder]) -> None:
+    for folder in folders:
+        _log.warning("an earlier run wrote %s, which may hold removed rows; it is no longer read", folder.path)

@@ -121,12 +121,10 @@ def candidates(actions: DataFrame, users: DataFrame, batch: TaskBatch) -> DataFr
         for name in PROFILE_FILTERS
     )
 
-    days = roll_up(actions, *(F.bit_or(mask).alias(column) for column, mask in activity.items()), per=["date"])
-    session_days = Window.partitionBy("session_id")
-    days = days.withColumn("tasks", batch.covering_date()).withColumn(
-        "is_cut", F.min("tasks").over(session_days) != F.max("tasks").over(session_days)
-    )
-    parts = batch.split_by_range(days, F.col("is_cut"))
+    covered = actions.withColumn("tasks", batch.covering_date())
+    parts = roll_up(covered, *(F.bit_or(mask).alias(column) for column, mask in activity.items()), per=["tasks"])
+    parts = parts.withColumn("is_cut", F.count("*").over(Window.partitionBy("session_id")) > 1)
+    parts = batch.split_by_range(parts, F.col("is_cut"))
     sessions = merge_parts(parts, *(F.bit_or(column).alias(column) for column in activity), per=["tasks"])
     sessions = sessions.select("user_id", "visit_length", "step_length", "tasks", *activity)
     return spread_join(sessions, profile_counts(users, *profile_masks), "user_id", traffic=actions)

@@ -47,13 +47,15 @@ def merge_parts(parts: DataFrame, *extra: Column, per: Sequence[str] = ()) -> Da
     return _with_visit_length(sessions)
 
 
+def interests() -> list[Column]:
+    """The aggregates for a session's distinct search keywords and clicked categories, as sorted arrays."""
+    sources = "search_keyword", "click_category_id"
+    return [F.sort_array(F.collect_set(source)).alias(name) for source, name in zip(sources, INTERESTS)]
+
+
 def roll_up_with_interests(actions: DataFrame) -> DataFrame:
-    """Sessions with their distinct search keywords and clicked categories as sorted arrays."""
-    sessions = roll_up(
-        actions,
-        F.sort_array(F.collect_set("search_keyword")).alias("search_keywords"),
-        F.sort_array(F.collect_set("click_category_id")).alias("click_category_ids"),
-    )
+    """Sessions with their `interests`."""
+    sessions = roll_up(actions, *interests())
     return sessions.select("session_id", "user_id", *INTERESTS, "start_time", "end_time", "visit_length", "step_length")
 
 

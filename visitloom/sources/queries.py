@@ -1,4 +1,4 @@
-"""Scans, catalog and SQL access and stand-in data, each ready to run on a dataset folder."""
+"""Scans, and catalog and SQL access, each ready to run on a dataset folder."""
 
 import datetime as dt
 import uuid
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from visitloom.operators.actions import dated_between, first_rows, today_and_yesterday
 from visitloom.operators.tasks import choose_task
-from visitloom.plans.lineage import fresh_path
-from visitloom.sources import synthetic
+from visitloom.plans.lineage import materialize, temporary_folder
 from visitloom.sources.catalog import publish_actions, scan_published_actions
 from visitloom.sources.dataset import ACTIONS, USERS, read_actions, read_tasks, read_users, register_views
 from visitloom.sources.statements import city_activity
@@ -44,12 +43,25 @@ def task_lookup(spark: SparkSession, folder: str, task_id: int | None = None) ->
 
 
 def catalog_source(
-    spark: SparkSession, folder: str, start: dt.date = dt.date(2024, 2, 27), end: dt.date = dt.date(2024, 3, 4)
+    spark: SparkSession,
+    folder: str,
+    start: dt.date = dt.date(2024, 2, 27),
+    end: dt.date = dt.date(2024, 3, 4),
+    name: str | None = None,
 ) -> DataFrame:
-    """Publish the log under a new name in the catalog, and scan a date range of it by that name."""
+    """Publish the log as a new catalog table, and scan a date range of it by name.
+
+    A table that is given a `name` stays. Otherwise it is taken out of the catalog again once it has been scanned.
+    """
+    if name is not None:
+        publish_actions(read_actions(spark, folder), name)
+        return scan_published_actions(spark, name, start, end)
     name = f"{ACTIONS}_{uuid.uuid4().hex}"
-    publish_actions(read_actions(spark, folder), name, fresh_path(spark, "published-actions"))
-    return scan_published_actions(spark, name, start, end)
+    publish_actions(read_actions(spark, folder), name, temporary_folder(spark).child("actions").path)
+    try:
+        return materialize(scan_published_actions(spark, name, start, end))
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def sql_over_views(
@@ -62,14 +74,3 @@ def sql_over_views(
     """Actions, sessions and users per city, by a SQL statement whose values are bound as parameters."""
     register_views(spark, folder, ACTIONS, USERS)
     return city_activity(spark, start, end, sex)
-
-
-def generate_users(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """An invented profile for every account in the log, for use where real profiles may not go."""
-    accounts = read_actions(spark, folder).select("user_id").dropna().distinct()
-    return synthetic.generate_users(accounts, seed)
-
-
-def generate_actions(spark: SparkSession, folder: str, day: dt.date = dt.date(2024, 4, 1), seed: int = 0) -> DataFrame:
-    """A day of invented traffic for every user with a profile, to load-test at the size of the real user base."""
-    return synthetic.generate_actions(scan_users(spark, folder).select("user_id").distinct(), day, seed=seed)

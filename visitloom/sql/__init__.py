@@ -12,6 +12,8 @@ from importlib import import_module, resources
 def sql_for(query: Callable) -> str | None:
     """The self-contained statement for a query function, or None if SQL cannot state its result."""
     package = import_module(query.__module__).__package__
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return with_terms(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
