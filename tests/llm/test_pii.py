@@ -32,8 +32,8 @@ TEXTS = {
     "identifiers": f"😀 {' '.join(WRITTEN)}.",
     "again": f"{prose(1, 20_000)} 499.555.0143 or JO.92@MAIL2.EXAMPLE.COM, 4111111111111111",
     "people": "Mary Smith met Mr. Quill and John F. Brown. Smith told Quill that Mary likes Smithereens.",
-    "scripts": "Анна Иванова, Иван Петров, Μαρία Βλάχου, 王芳女士",
-    "clean": "Version 1.2.3.4.5 of 2024-03-01 costs 1,299.00; the token: expired. Mary left at 10:30:00 in New York.",
+    "scripts": "Анна Иванова, Иван Петров, Μαρία Βλάχου, CEO王芳女士",
+    "clean": "Version 1.2.3.4.5 of 2024-03-01 costs 1,299.00; a token: expired,1. Mary left at 10:30:00 in New York.",
 }
 
 

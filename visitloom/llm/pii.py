@@ -31,10 +31,11 @@ def replace_pii(docs: DataFrame, key: str, report_as: str | None = None) -> Data
         entities = stage(mentions.select("scope", "kind", "value", "role", "gender").distinct())
         mentions = spread_join(mentions, assign_surrogates(entities, key, stage), "value", also_on=["scope", "kind"])
 
-        text = F.array_join(F.zip_with("gaps", "fills.text", lambda gap, fill: F.concat_ws("", gap, fill)), "")
-        report = F.transform("fills", lambda fill: fill.dropFields("text"))
-        joined = affected.join(_fills(mentions), "row").withColumn("source", F.col("source").withField("text", text))
-        rewritten = materialize(joined.select("source", report.alias("report")))
+        fills = F.coalesce("fills", F.array())
+        text = F.array_join(F.zip_with("gaps", fills["text"], lambda gap, fill: F.concat_ws("", gap, fill)), "")
+        report = F.transform(fills, lambda fill: fill.dropFields("text")).alias("report")
+        joined = affected.join(_fills(mentions), "row", "left")
+        rewritten = materialize(joined.select(F.col("source").withField("text", text).alias("source"), report))
 
     rows = rewritten.union(docs.where(~is_affected).select(F.struct("*"), F.array().cast(_ENTITIES)))
     source = F.col("source").withField(report_as, F.col("report")) if report_as else F.col("source")

@@ -44,20 +44,20 @@ def name_parts(text: Column) -> Column:
 def mention_pattern(parts: Column) -> Column:
     """The pattern of the mentions in a text whose `name_parts` these are."""
     longest_first = F.sort_array(F.array_distinct(parts["word"]), asc=False)
-    names = F.concat(
-        F.lit(r"|(?=[\p{Lu}\p{IsHan}])(?<![\p{Lu}\p{Ll}])(?:"), F.array_join(longest_first, "|"), F.lit(r")(?!\p{Ll})")
-    )
+    word_start, word_end = r"(?:(?=\p{Lu})(?<![\p{Lu}\p{Ll}])|(?=\p{IsHan}))", r"(?:(?!\p{Ll})|(?<=\p{IsHan}))"
+    names = F.concat(F.lit(f"|{word_start}(?:"), F.array_join(longest_first, "|"), F.lit(f"){word_end}"))
     return F.concat(F.lit(_IDENTIFIER), F.when(F.size(parts) > 0, names).otherwise(""))
 
 
 def describe(mention: Column, parts: Column) -> Column:
     """A mention's `kind`; its `lead`, `written` value and `tail`; and for a name its `role` and `gender`."""
-    part = F.element_at(parts, F.array_position(parts["word"], mention).cast("int"))
-    described = _description(NAME, F.lit(""), mention, F.lit(""), part["role"], part["gender"])
+    part, nothing = F.get(parts, (F.array_position(parts["word"], mention) - 1).cast("int")), F.lit("")
+    name = _description(NAME, nothing, mention, nothing, part["role"], part["gender"])
+    described = F.when(part.isNotNull(), name).otherwise(_description("other", nothing, mention, *[nothing] * 3))
     for form in reversed(FORMS):
         whole = rf"\A({form.lead})({form.value})({form.tail})\z"
         pieces = (F.regexp_extract(mention, whole, group) for group in (1, 2, 3))
-        identifier = _description(form.kind, *pieces, F.lit(""), F.lit(""))
+        identifier = _description(form.kind, *pieces, nothing, nothing)
         described = F.when(mention.rlike(whole), identifier).otherwise(described)
     return described
 
