@@ -7,9 +7,11 @@ import pytest
 
 from tests.llm.corpora import documents, odd_documents, stated_rows
 from tests.support import in_order, rows_of
-from visitloom.llm import queries
+from visitloom.llm import block_links, queries
 from visitloom.llm.chosen_path import trees_needed
 from visitloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from visitloom.plans.components import components
+from visitloom.plans.lineage import materialize
 
 
 def compared_in_full(rows: list[tuple], width: int) -> list[tuple]:
@@ -52,6 +54,16 @@ def test_crowded_groups_lose_no_link_when_they_are_tiled(shuffling_spark):
     assert 100 < sum(kept for *_, kept in expected) < 250
 
 
+def test_a_large_group_is_not_compared_tile_by_tile_when_the_pivot_is_a_stranger(spark, monkeypatch):
+    left_over = []
+    monkeypatch.setattr(block_links, "_viable", lambda rows, *_: left_over.extend(rows.collect()) or rows.limit(0))
+    shingles = "IF(id = 0, sequence(900L, 920L), array_append(sequence(1L, 20L), -id)) AS shingles"
+    members = spark.range(100).selectExpr("0L AS pivot", "id AS key", "id AS doc_id", "21L AS n_shingles", shingles)
+    blocks, sets = members.select("pivot", "key", "n_shingles"), members.drop("pivot")
+    assert components(block_links.confirmed_links(blocks, sets, 80, 20, materialize)).count() == 98
+    assert [member.key for member in left_over if member.is_stray] == [0]
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, run_of("a", 0, 50)), *[(2, run_of("a", 0, 49))] * 2, (4, None), (5, None), (None, "x")]
     docs = documents(spark, rows).select("score", "text", "doc_id", "count")

@@ -2,8 +2,8 @@
 
 All sets of a tile are compared with each other, and only links that span the resulting groups are kept. Most blocks are
 a single tile. A larger one is dealt into tiles that each also get its pivot, which joins near copies in linear work.
-Sets that do not reach the pivot, the strays, may still be linked across tiles. Those that an exact bound cannot rule out
-are compared with every tile of their block, so no connection within a block is lost.
+Sets that do not reach the pivot, the strays, may still be linked across tiles. Those that an exact bound cannot rule
+out are compared with every tile of their block, so no connection within a block is lost.
 """
 
 import numpy as np
@@ -18,6 +18,7 @@ from visitloom.plans.lineage import Stage
 
 # A tile is limited in sets, and each so many shingles count as one more set.
 _SHINGLES_PER_SET = 2048
+_OUTCOMES = "pivot long, key long, high long, low long, is_stray boolean, is_better_pivot boolean"
 
 
 def confirmed_links(blocks: DataFrame, sets: DataFrame, percent: int, tile_sets: int, stage: Stage) -> DataFrame:
@@ -25,13 +26,13 @@ def confirmed_links(blocks: DataFrame, sets: DataFrame, percent: int, tile_sets:
 
     `blocks` has `pivot`, `key` and `n_shingles`; `sets` has `key`, `doc_id` and `shingles`. Both are stored tables.
     """
-    wide = stage(blocks.groupBy("pivot").agg(_tiles(F.lit(True), tile_sets).alias("tiles")).where("tiles > 1"))
-    members = spread_join(blocks, wide, "pivot", "left").fillna({"tiles": 1}).join(sets, "key")
-    own_tiles = F.expr("explode(IF(key = pivot, sequence(0L, tiles - 1), array(pmod(key, tiles))))")
-    compared = stage(_compare(members.withColumn("tile", own_tiles), percent))
-    links = compared.select("high", "low")
+    links, in_wide = _compare_own_tiles(blocks, sets, percent, tile_sets, stage)
+    if not in_wide.where("is_better_pivot").isEmpty():
+        # A pivot outside its block's large group would make strays of all that group, so the group supplies a new one.
+        better = stage(in_wide.where("is_better_pivot").groupBy("pivot").agg(F.min("key").alias("better")))
+        led = spread_join(blocks, better, "pivot", "left").withColumn("pivot", F.coalesce("better", "pivot"))
+        links, in_wide = _compare_own_tiles(stage(led.drop("better").distinct()), sets, percent, tile_sets, stage)
 
-    in_wide = spread_join(compared.select("pivot", "key", "is_stray"), wide, "pivot", "left_semi")
     unsettled = stage(in_wide.where("is_stray").select("pivot").distinct())
     if unsettled.isEmpty():
         return links
@@ -40,6 +41,17 @@ def confirmed_links(blocks: DataFrame, sets: DataFrame, percent: int, tile_sets:
     return links.union(_compare(_stray_tiles(viable, tile_sets, stage), percent).select("high", "low"))
 
 
+def _compare_own_tiles(
+    blocks: DataFrame, sets: DataFrame, percent: int, tile_sets: int, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The links within tiles, and what became of the members of the blocks that have more than one."""
+    wide = stage(blocks.groupBy("pivot").agg(_tiles(F.lit(True), tile_sets).alias("tiles")).where("tiles > 1"))
+    members = spread_join(blocks, wide, "pivot", "left").fillna({"tiles": 1}).join(sets, "key")
+    own_tiles = F.expr("explode(IF(key = pivot, sequence(0L, tiles - 1), array(pmod(key, tiles))))")
+    compared = stage(_compare(members.withColumn("tile", own_tiles), percent))
+    return compared.select("high", "low"), spread_join(compared.drop("high", "low"), wide, "pivot", "left_semi")
+
+
 def _tiles(is_counted: Column, tile_sets: int) -> Column:
     weight = F.when(is_counted, F.col("n_shingles") + _SHINGLES_PER_SET).otherwise(0)
     return F.ceil(F.sum(weight) / (tile_sets * _SHINGLES_PER_SET))
@@ -70,7 +82,10 @@ def _stray_tiles(members: DataFrame, tile_sets: int, stage: Stage) -> DataFrame:
 
 
 def _compare(members: DataFrame, percent: int) -> DataFrame:
-    """For each member of each tile: its id as `high`, the least id that it reaches as `low`, and whether it strays."""
+    """For each member of each tile: its id as `high`, the least id that it reaches as `low`, and whether it strays.
+
+    A member `is_better_pivot` if its group outnumbers the pivot's by more than a quarter of the tile.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
         shingles, doc_ids = tile["shingles"].combine_chunks(), tile["doc_id"].to_numpy()
@@ -79,9 +94,10 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
         least = doc_ids.copy()
         np.minimum.at(least, groups, doc_ids)
         is_stray = ~np.isin(groups, groups[tile["key"].to_numpy() == tile["pivot"].to_numpy()])
-        columns = [tile["pivot"], tile["key"], doc_ids, least[groups], is_stray]
-        return pa.table(columns, ["pivot", "key", "high", "low", "is_stray"])
+        is_better_pivot = np.bincount(groups)[groups] - np.count_nonzero(~is_stray) > len(groups) / 4
+        columns = [tile["pivot"], tile["key"], doc_ids, least[groups], is_stray, is_better_pivot]
+        return pa.table(columns, ["pivot", "key", "high", "low", "is_stray", "is_better_pivot"])
 
     tiles = members.select("pivot", "tile", "key", "doc_id", "shingles")
     tiles = tiles.repartition(shuffle_tasks(members.sparkSession), "pivot", "tile").groupBy("pivot", "tile")
-    return tiles.applyInArrow(compare, "pivot long, key long, high long, low long, is_stray boolean")
+    return tiles.applyInArrow(compare, _OUTCOMES)

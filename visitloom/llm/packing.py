@@ -5,7 +5,7 @@ largest partner that fits. The smaller pieces then go, largest first, into the t
 
 Pieces of one length are interchangeable. The packing is therefore planned on the histogram of lengths, whose size the
 capacity bounds, and each piece finds its place from its length and its rank among the pieces of that length. The result
-is that of packing the whole corpus at once, and no token is shuffled until sequences are put together.
+is that of packing the whole corpus at once, although no task sees more than its own pieces.
 """
 
 from bisect import bisect_left, bisect_right, insort
