@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitloom.operators.trails import steps, trails
 from visitloom.plans.joins import spread_join
-from visitloom.plans.lineage import materialize
+from visitloom.plans.lineage import materialize, staging
 
 # Iterations run as one job between two lineage cuts. They share a single shuffle of the links.
 _STEPS_PER_CUT = 6
@@ -51,23 +51,25 @@ def pagerank(actions: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     share = F.zeroifnull(F.try_divide(damping * F.col("weight"), F.sum("weight").over(Window.partitionBy("source"))))
-    links = materialize(click_links(actions).withColumn("share", share))
     gather = (
         F.expr("1 + sum(share * rank) AS rank"),
         F.expr("sum(IF(source = product_id, rank, -share * rank)) AS base"),
         F.expr("sum(weight) AS in_weight"),
     )
 
-    state = links.where("source = target").selectExpr("source AS product_id", "1D AS rank")
-    while True:
-        for _ in range(_STEPS_PER_CUT):
-            state = send(state, links).groupBy("product_id").agg(*gather)
-        state = materialize(state)
-        low, mean, high, total = state.agg(F.min("base"), F.avg("base"), F.max("base"), F.sum("rank")).first()
-        if total is None or high <= low * (1 + tolerance):
-            return state.select("product_id", "in_weight", (F.col("rank") / (total or 1.0)).alias("score"))
-        # Most of the remaining error is in the overall scale, which can be put right at once.
-        state = state.select("product_id", (1 + (F.col("rank") - 1) / mean).alias("rank"))
+    with staging(actions.sparkSession) as stage:
+        links = stage(click_links(actions).withColumn("share", share))
+        state = links.where("source = target").selectExpr("source AS product_id", "1D AS rank")
+        while True:
+            for _ in range(_STEPS_PER_CUT):
+                state = send(state, links).groupBy("product_id").agg(*gather)
+            state = stage(state)
+            low, mean, high, total = state.agg(F.min("base"), F.avg("base"), F.max("base"), F.sum("rank")).first()
+            if total is None or high <= low * (1 + tolerance):
+                score = F.col("rank") / (total or 1.0)
+                return materialize(state.select("product_id", "in_weight", score.alias("score")))
+            # Most of the remaining error is in the overall scale, which can be put right at once.
+            state = state.select("product_id", (1 + (F.col("rank") - 1) / mean).alias("rank"))
 
 
 def click_distances(actions: DataFrame) -> DataFrame:
@@ -79,15 +81,17 @@ def click_distances(actions: DataFrame) -> DataFrame:
     clicks = steps(actions, "click_product_id").withColumnRenamed("click_product_id", "product_id")
     popularity = clicks.groupBy("product_id").agg(F.count_distinct("session_id").alias("sessions"))
     origin = popularity.orderBy(F.desc("sessions"), "product_id").limit(1)
-    reached = materialize(origin.selectExpr("product_id", "0 AS distance"))
-
-    for level in count(1):
-        arrivals = send(reached, links).where(f"source = product_id OR distance = {level - 1}")
-        reached = arrivals.groupBy("product_id").agg(F.expr("min(distance + int(source != product_id)) AS distance"))
-        if level % _STEPS_PER_CUT == 0:
-            reached = materialize(reached)
-            if reached.where(F.col("distance") == level).isEmpty():
+
+    with staging(actions.sparkSession) as stage:
+        reached = frontier = stage(origin.selectExpr("product_id", "0 AS distance"))
+        for level in count(1):
+            leaving = links.join(frontier.selectExpr("product_id AS source"), "source", "left_semi")
+            arrivals = leaving.selectExpr("target AS product_id", f"{level} AS distance").distinct()
+            frontier = stage(arrivals.join(reached, "product_id", "left_anti"))
+            if frontier.isEmpty():
                 break
+            reached = reached.union(frontier) if level % _STEPS_PER_CUT else stage(reached.union(frontier))
+        reached = materialize(reached)
 
     # Of a reached product and those that link to it, the nearest to the origin is one step closer than itself.
     routes = (
