@@ -39,7 +39,7 @@ class LanguageIdentifier:
         """
         return id_and_text(docs).select("doc_id", self._verdict(docs.sparkSession).alias("of")).select("doc_id", "of.*")
 
-    def keep_identified(self, docs: DataFrame, wanted: list[str] | None = None, min_score: float = 1 / 3) -> DataFrame:
+    def keep_identified(self, docs: DataFrame, wanted: list[str] | None = None, min_score: float = 0.3) -> DataFrame:
         """The rows, with all their columns, in which a `wanted` language (by default any) reaches `min_score`.
 
         A model without languages can only reject the texts that have no letter.

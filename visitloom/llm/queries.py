@@ -6,7 +6,6 @@ The folder holds `documents` (doc_id, text, lang, ...), `benchmark` (item_id, te
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from visitloom.llm.decontamination import find_leaks
 from visitloom.llm.language_id import train_language_identifier
@@ -26,9 +25,8 @@ from visitloom.llm.settings import (
     surrogate_key,
 )
 from visitloom.llm.token_files import read_token_files, write_token_files
-from visitloom.llm.url_filter import RULES, judge_urls
+from visitloom.llm.url_filter import judge_urls, listed_rules
 from visitloom.plans.lineage import temporary_folder
-from visitloom.sources.tables import local_table
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +97,7 @@ def packed_token_files(
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    rules = local_table(spark, URL_RULES, StructType.fromDDL(RULES))
-    return judge_urls(read_corpus_table(spark, folder, "pages"), rules)
+    return judge_urls(read_corpus_table(spark, folder, "pages"), listed_rules(spark, URL_RULES))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

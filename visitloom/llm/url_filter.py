@@ -5,7 +5,9 @@ These meet the rules in an equi-join on four bytes of their SHA-256 digests, and
 those numbers of labels and path lengths are tried that some rule has, so a long URL costs no more than a short one.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.plans.joins import spread_join
@@ -15,6 +17,12 @@ RULES = "host string, path string, verdict string"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
+def listed_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """A table of a few rules, each given as host, path and verdict."""
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules)).cast(f"array<struct<{RULES}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = 4) -> DataFrame:
     """For every row of `page_id` and `url`: the `page_id`, `host`, `path`, deciding `rule` and `verdict`.
 
