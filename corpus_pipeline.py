@@ -18,7 +18,7 @@ from visitloom.plans.lineage import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is null, has no letter, or is not even a third in any one language.
+    """Drop the documents whose text is null, has no letter, or has under 30% of its words in any one language.
 
     The languages are learned from the documents' own `lang`. A document with a null `lang` is judged like any other.
     """
