@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from visitloom.llm.shingles import linked_groups
 from visitloom.plans.hot_keys import shuffle_tasks
 from visitloom.plans.joins import spread_join
-from visitloom.plans.lineage import Stage
+from visitloom.plans.lineage import Stage, compacted
 
 # A tile is limited in sets, and each so many shingles count as one more set.
 _SHINGLES_PER_SET = 2048
@@ -33,7 +33,7 @@ def confirmed_links(blocks: DataFrame, sets: DataFrame, percent: int, tile_sets:
         led = spread_join(blocks, better, "pivot", "left").withColumn("pivot", F.coalesce("better", "pivot"))
         links, in_wide = _compare_own_tiles(stage(led.drop("better").distinct()), sets, percent, tile_sets, stage)
 
-    unsettled = stage(in_wide.where("is_stray").select("pivot").distinct())
+    unsettled = stage(compacted(in_wide.where("is_stray").select("pivot").distinct()))
     if unsettled.isEmpty():
         return links
     remaining = stage(spread_join(in_wide, unsettled, "pivot", "left_semi").distinct().join(sets, "key"))
@@ -45,7 +45,8 @@ def _compare_own_tiles(
     blocks: DataFrame, sets: DataFrame, percent: int, tile_sets: int, stage: Stage
 ) -> tuple[DataFrame, DataFrame]:
     """The links within tiles, and what became of the members of the blocks that have more than one."""
-    wide = stage(blocks.groupBy("pivot").agg(_tiles(F.lit(True), tile_sets).alias("tiles")).where("tiles > 1"))
+    sizes = blocks.groupBy("pivot").agg(_tiles(F.lit(True), tile_sets).alias("tiles"))
+    wide = stage(compacted(sizes.where("tiles > 1")))
     members = spread_join(blocks, wide, "pivot", "left").fillna({"tiles": 1}).join(sets, "key")
     own_tiles = F.expr("explode(IF(key = pivot, sequence(0L, tiles - 1), array(pmod(key, tiles))))")
     compared = stage(_compare(members.withColumn("tile", own_tiles), percent))
@@ -66,7 +67,7 @@ def _viable(members: DataFrame, percent: int, stage: Stage) -> DataFrame:
     sole = holders.agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key = last")
     counted = members.join(sole.groupBy("pivot", "key").count(), ["pivot", "key"], "left")
     counted = stage(counted.selectExpr("*", "zeroifnull(count) AS private", "bigint(size(shingles)) AS n_shingles"))
-    fewest = stage(counted.groupBy("pivot").agg(F.min("private").alias("fewest")))
+    fewest = stage(compacted(counted.groupBy("pivot").agg(F.min("private").alias("fewest"))))
     most_common, least_union = F.expr("n_shingles - private"), F.expr("n_shingles + fewest")
     return spread_join(counted, fewest, "pivot").where(100 * most_common >= percent * least_union)
 
@@ -74,7 +75,7 @@ def _viable(members: DataFrame, percent: int, stage: Stage) -> DataFrame:
 def _stray_tiles(members: DataFrame, tile_sets: int, stage: Stage) -> DataFrame:
     """The members, copied so that each tile of a block's strays meets each tile of all its members."""
     sizes = _tiles(F.lit(True), tile_sets).alias("tiles"), _tiles(F.col("is_stray"), tile_sets).alias("stray_tiles")
-    grids = stage(members.groupBy("pivot").agg(*sizes).where("stray_tiles > 0"))
+    grids = stage(compacted(members.groupBy("pivot").agg(*sizes).where("stray_tiles > 0")))
     as_member = "transform(sequence(0L, stray_tiles - 1), row -> row * tiles + pmod(key, tiles))"
     as_stray = "transform(sequence(0L, tiles - 1), col -> pmod(key, stray_tiles) * tiles + col)"
     tiles = F.expr(f"explode(IF(is_stray, array_union({as_member}, {as_stray}), {as_member}))")

@@ -1,9 +1,10 @@
 """Candidates for a set similarity join, by chosen paths (Christiani, Pagh and Sivertsen, 2018).
 
 Every set starts at the root of each tree. A node selects some minwise positions, 1 / threshold of them on average, and
-sends each of its sets to one child per position, named by the set's token there. Two sets at the threshold thus keep one
-common node on average, while dissimilar ones part. A small node ends its path, and all its pairs are compared by size and
-by one bit of each token. A crowded node branches again, down to a fixed depth.
+sends each of its sets to one child per position, named by the set's token there. Two sets at the threshold thus keep
+one common node on average, while dissimilar ones part. A small node ends its path, and all its pairs are compared by
+size and by one bit of each token. A crowded node branches again, down to a fixed depth, unless its sets are so much
+alike that branching would only copy them.
 
 The result is not pairs but blocks: the leaves of all trees that have the same leading set, their pivot, are merged. A
 group of near copies therefore yields about one row per member, however large it is and however often it is found.
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 
 from visitloom.llm.shingles import MINWISE_TOKENS
 from visitloom.plans.joins import spread_join
-from visitloom.plans.lineage import Stage
+from visitloom.plans.lineage import Stage, compacted
 
 # A pair at the threshold fails the comparison of bits about three times in a million.
 _BIT_TOLERANCE_SIGMAS = 5
 
 
 def trees_needed(threshold: float, depth: int, recall: float) -> int:
-    """How many trees give a pair at the threshold a common leaf with this probability, even if all nodes are crowded."""
+    """How many trees give a pair at the threshold a common leaf with this probability, even at the greatest depth."""
     whole, fraction = divmod(1 / threshold, 1)
     outcomes = []
     for agreeing in range(MINWISE_TOKENS + 1):
@@ -32,8 +33,8 @@ def trees_needed(threshold: float, depth: int, recall: float) -> int:
         for _ in range(depth):
             lost = 1 - survival * agreeing / MINWISE_TOKENS
             survival = 1 - lost**whole * (1 - fraction + fraction * lost)
-        chance = math.comb(MINWISE_TOKENS, agreeing) * threshold**agreeing * (1 - threshold) ** (MINWISE_TOKENS - agreeing)
-        outcomes.append((chance, 1 - survival))
+        chance = threshold**agreeing * (1 - threshold) ** (MINWISE_TOKENS - agreeing)
+        outcomes.append((math.comb(MINWISE_TOKENS, agreeing) * chance, 1 - survival))
     for trees in range(1, 1000):
         if sum(chance * miss**trees for chance, miss in outcomes) <= 1 - recall:
             return trees
@@ -49,17 +50,33 @@ def candidate_blocks(
     """
     roots = F.lit(list(range(trees_needed(threshold, depth, recall)))).cast("array<long>")
     frontier = sets.select("key", "n_shingles", "bits_a", "bits_b", "tokens", roots.alias("nodes"))
-    settled = []
-    for _ in range(depth):
+    small, large = [], []
+    for level in range(1, depth + 1):
         children = _children(frontier, threshold)
-        crowded = stage(children.groupBy("node").count().where(F.col("count") > leaf_size).select("node"))
+        crowded = stage(compacted(_crowded_nodes(children, threshold, leaf_size, is_last=level == depth)))
         if crowded.isEmpty():
-            return _small_leaf_blocks([*settled, children], threshold).distinct()
-        settled.append(spread_join(children, crowded, "node", "left_anti"))
-        going_on = spread_join(children.select("node", "key"), crowded, "node", "left_semi")
-        nodes = going_on.groupBy("key").agg(F.collect_set("node").alias("nodes"))
-        frontier = stage(frontier.drop("nodes").join(nodes, "key"))
-    return _small_leaf_blocks(settled, threshold).union(_crowded_leaf_blocks(frontier, stage)).distinct()
+            small.append(children)
+            break
+        small.append(spread_join(children, crowded, "node", "left_anti"))
+        places = spread_join(children.select("node", "key"), crowded, "node").groupBy("key").agg(
+            F.expr("collect_set(node) FILTER (WHERE NOT is_leaf) AS nodes"),
+            F.expr("collect_set(node) FILTER (WHERE is_leaf) AS leaves"),
+        )
+        frontier = frontier.drop("nodes", "leaves").join(places, "key")
+        frontier = stage(frontier if large else frontier.withColumn("crowds", F.size("nodes") + F.size("leaves")))
+        large.append(frontier.select("key", "n_shingles", "crowds", F.explode("leaves").alias("node")))
+    blocks = _small_leaf_blocks(reduce(DataFrame.unionByName, small), threshold)
+    if large:
+        blocks = blocks.union(_large_leaf_blocks(reduce(DataFrame.unionByName, large), stage))
+    return blocks.distinct()
+
+
+def _crowded_nodes(children: DataFrame, threshold: float, leaf_size: int, is_last: bool) -> DataFrame:
+    """The nodes that are not small. One `is_leaf` if the sets with its extreme keys, a random pair, look similar."""
+    flips = F.bit_count(F.min_by("bits_a", "key").bitwiseXOR(F.max_by("bits_a", "key")))
+    is_leaf = F.lit(is_last) | (flips <= 64 * (1 - threshold) / 2)
+    nodes = children.groupBy("node").agg(F.count("*").alias("size"), is_leaf.alias("is_leaf"))
+    return nodes.where(F.col("size") > leaf_size).drop("size")
 
 
 def _children(frontier: DataFrame, threshold: float) -> DataFrame:
@@ -74,7 +91,7 @@ def _children(frontier: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _small_leaf_blocks(levels: list[DataFrame], threshold: float) -> DataFrame:
+def _small_leaf_blocks(placed: DataFrame, threshold: float) -> DataFrame:
     """The members of small nodes that have a plausible partner there. The least key is the pivot."""
     flip = (1 - threshold) / 2
     max_flips = math.ceil(MINWISE_TOKENS * flip + _BIT_TOLERANCE_SIGMAS * math.sqrt(MINWISE_TOKENS * flip * (1 - flip)))
@@ -85,14 +102,13 @@ def _small_leaf_blocks(levels: list[DataFrame], threshold: float) -> DataFrame:
         return (flips <= max_flips) & (one.key != other.key) & (F.least(*sizes) + 1 > threshold * F.greatest(*sizes))
 
     members = F.collect_list(F.struct("key", "n_shingles", "bits_a", "bits_b")).alias("members")
-    leaves = reduce(DataFrame.unionByName, levels).groupBy("node").agg(members).where(F.size("members") > 1)
+    leaves = placed.groupBy("node").agg(members).where(F.size("members") > 1)
     paired = F.filter("members", lambda one: F.exists("members", lambda other: is_plausible(one, other)))
     blocks = leaves.select(paired.alias("paired")).select(F.array_min("paired.key").alias("pivot"), F.inline("paired"))
     return blocks.select("pivot", "key", "n_shingles")
 
 
-def _crowded_leaf_blocks(frontier: DataFrame, stage: Stage) -> DataFrame:
-    """All members of the nodes that are still crowded. The pivot is the most typical: the one in most such nodes."""
-    members = frontier.select("key", "n_shingles", F.size("nodes").alias("leaves"), F.explode("nodes").alias("node"))
-    pivots = stage(members.groupBy("node").agg(F.max(F.struct("leaves", "key"))["key"].alias("pivot")))
-    return spread_join(members, pivots, "node").select("pivot", "key", "n_shingles")
+def _large_leaf_blocks(placed: DataFrame, stage: Stage) -> DataFrame:
+    """All members of the crowded leaves. The pivot is the most typical: the one in most `crowds` below the roots."""
+    pivots = stage(compacted(placed.groupBy("node").agg(F.max(F.struct("crowds", "key"))["key"].alias("pivot"))))
+    return spread_join(placed, pivots, "node").select("pivot", "key", "n_shingles")

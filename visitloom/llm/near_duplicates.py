@@ -1,8 +1,8 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
-Documents with equal sets are collapsed first. A chosen-path join over minwise tokens then proposes blocks of candidates,
-their links are confirmed on the full sets, and the groups are the connected components. Texts are read twice, but only
-those of candidates are ever shuffled, as long as their ids are few enough to broadcast.
+Documents with equal sets are collapsed first. A chosen-path join over minwise tokens then proposes blocks of
+candidates, their links are confirmed on the full sets, and the groups are the connected components. Texts are read
+twice, but only those of candidates are ever shuffled, as long as their ids are few enough to broadcast.
 """
 
 from collections.abc import Iterator
@@ -20,14 +20,14 @@ from visitloom.llm.shingles import MINWISE_TOKENS, fingerprints, minwise_tokens,
 from visitloom.llm.tasks import MEGABYTE, id_and_text, slabs
 from visitloom.plans.components import components
 from visitloom.plans.joins import broadcast_if_few, spread_join
-from visitloom.plans.lineage import Stage, materialize, staging
+from visitloom.plans.lineage import Stage, compacted, materialize, staging
 
 _SKETCHES = "doc_id long, key long, check long, n_shingles long, tokens array<int>, bits_a long, bits_b long"
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of `percent` or more.
+    """Documents are linked if their sets of `shingle_words`-word shingles reach a Jaccard similarity of `percent`.
 
     No false link is made. A link right at the threshold is found with a probability of at least `recall`, and any other
     with more. The remaining fields trade one kind of work for another: nodes of up to `leaf_size` sets end a path, no
@@ -49,9 +49,9 @@ class Similarity:
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, `component_id` (the least id that it reaches) and whether it is `kept`.
 
-    Words are the runs between ASCII white space, with A-Z lower-cased. A text with too few words has them all as its one
-    shingle. A null text or one without words has none, and is linked with nothing. Rows that share an id share their
-    links. A row with a null id is linked with nothing, has a null component and is kept.
+    Words are the runs between ASCII white space, with A-Z lower-cased. A text with too few words has them all as its
+    one shingle. A null text or one without words has none, and is linked with nothing. Rows that share an id share
+    their links. A row with a null id is linked with nothing, has a null component and is kept.
     """
     with staging(docs.sparkSession) as stage:
         sketches = stage(_sketches(id_and_text(docs), similarity.shingle_words))
@@ -65,7 +65,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns. Of rows equal in id and text, one stays."""
     by_id = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
-    exceptions = materialize(by_id.where("NOT kept OR count > 1"))
+    exceptions = materialize(compacted(by_id.where("NOT kept OR count > 1")))
     kept = docs.join(broadcast_if_few(exceptions.select("doc_id")), "doc_id", "left_anti")
     repeated = exceptions.where("kept").select("doc_id")
     if not repeated.isEmpty():
@@ -79,12 +79,12 @@ def _stars(docs: DataFrame, sketches: DataFrame, similarity: Similarity, stage:
     same_in_all = (F.first(name).alias(name) for name in ("n_shingles", "tokens", "bits_a", "bits_b"))
     extremes = F.min("doc_id").alias("low"), F.max("doc_id").alias("last")
     distinct = stage(sketches.groupBy("key", "check").agg(*extremes, *same_in_all))
-    copied = stage(distinct.where("low < last").select("key", "check", "low"))
+    copied = stage(compacted(distinct.where("low < last").select("key", "check", "low")))
     copies = spread_join(sketches, copied, "key", also_on=["check"]).selectExpr("doc_id AS high", "low")
 
-    threshold = similarity.percent / 100
-    blocks = stage(candidate_blocks(distinct, threshold, similarity.recall, similarity.leaf_size, similarity.depth, stage))
-    wanted = stage(distinct.join(blocks, "key", "left_semi").select(F.col("low").alias("doc_id")))
+    shape = similarity.percent / 100, similarity.recall, similarity.leaf_size, similarity.depth
+    blocks = stage(compacted(candidate_blocks(distinct, *shape, stage)))
+    wanted = stage(compacted(distinct.join(blocks, "key", "left_semi").select(F.col("low").alias("doc_id"))))
     candidates = docs.join(broadcast_if_few(wanted), "doc_id", "left_semi").distinct()
     sets = stage(_full_sets(candidates, similarity.shingle_words))
     return components(copies.union(confirmed_links(blocks, sets, similarity.percent, similarity.tile_sets, stage)))
