@@ -29,7 +29,8 @@ def find_leaks(
     The benchmark has `item_id` and `text`. A leak is a stretch of the original text, from `first_char` (counted from 0)
     to before `end_char`, that is covered by passages of one item; `edits` is the distance of the closest of them. Leaks
     are ordered by item and place. Null and empty texts quote nothing, and such items are never quoted. Repeated rows
-    and null ids are searched like any other, and a repeated item counts once.
+    and null ids are searched like any other, and a repeated item counts once. Other columns are ignored, and an empty
+    table gives no rows. An empty benchmark is quoted by nothing.
     """
     searched = _with_leaks(id_and_text(docs), "leaks", benchmark, tolerance, block_chars)
     return searched.select("doc_id", F.sort_array(F.array_distinct("leaks")).alias("leaks")).selectExpr(

@@ -35,7 +35,7 @@ class LanguageIdentifier:
         language, with words counted from 0. The document's language is the one with the greatest expected share of its
         words, the first in sort order on a tie, and `score` is that share. A text that is null or has no letter is
         `und` with the score 0 and no spans, as is every text for a model without languages. Repeated rows and null ids
-        are treated like any other.
+        are treated like any other. Other columns are ignored, and an empty table gives no rows.
         """
         return id_and_text(docs).select("doc_id", self._verdict(docs.sparkSession).alias("of")).select("doc_id", "of.*")
 

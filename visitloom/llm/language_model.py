@@ -86,7 +86,8 @@ class LanguageModel:
 
         Both scores are log10 probabilities of the whole text: the first under the smoothed unigram counts, the second
         under the network. A null or empty text is just the end token. Repeated rows and null ids are scored like any
-        other. A model that has seen no text gives every text the score 0.
+        other. A model that has seen no text gives every text the score 0. Other columns are ignored, and an empty
+        table gives no rows.
         """
         spark, core = docs.sparkSession, share(docs.sparkSession, self.core)
         partial = id_and_text(docs).mapInArrow(lambda batches: _partial_scores(core.value, batches), _PARTIAL_SCORES)

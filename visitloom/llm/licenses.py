@@ -35,7 +35,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match gives its `template`
     and `label`, the number of its `first_word` from 0, and as its `score` the share of the template's words that stand
     there in order, weighted by rarity. Matches are ordered by place and then by template, and may overlap. A null or
-    empty text has no words, no matches and the score 0. Repeated rows and null ids are scanned like any other.
+    empty text has no words, no matches and the score 0. Repeated rows and null ids are scanned like any other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     index = share(docs.sparkSession, LicenseIndex(templates, min_score))
     scan = per_text(lambda texts: index.value.scan(texts), _FIELDS, 2 * MEGABYTE)

@@ -51,7 +51,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Words are the runs between ASCII white space, with A-Z lower-cased. A text with too few words has them all as its
     one shingle. A null text or one without words has none, and is linked with nothing. Rows that share an id share
-    their links. A row with a null id is linked with nothing, has a null component and is kept.
+    their links. A row with a null id is linked with nothing, has a null component and is kept. Other columns are
+    ignored, and an empty table gives no rows.
     """
     with staging(docs.sparkSession) as stage:
         sketches = stage(_sketches(id_and_text(docs), similarity.shingle_words))

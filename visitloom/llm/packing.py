@@ -43,7 +43,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> D
     Only documents longer than `capacity` are cut, into full pieces and a rest. `start` is a piece's place in its
     document and `offset` its place in its sequence; `ids` holds little-endian unsigned 32-bit integers. A null or empty
     text is just the end id. Every row is packed, whether or not its `doc_id` is null or repeated. Pieces of equal
-    length take their places in the order in which they were read.
+    length take their places in the order in which they were read. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if capacity < 1:
         raise ValueError("the capacity must be at least one token")

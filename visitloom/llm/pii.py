@@ -22,7 +22,8 @@ def replace_pii(docs: DataFrame, key: str, report_as: str | None = None) -> Data
 
     If `report_as` is given, the column of that name lists each replacement's `first_char` in the new text (from 0), its
     `kind` and its `surrogate`; real values appear nowhere. Null and empty texts, and those that mention nothing, stay
-    as they are. No other column is looked at, so repeated rows and null ids are treated like any other.
+    as they are. No other column is looked at, so repeated rows and null ids are treated like any other. An existing
+    column named `report_as` is replaced. An empty table stays empty.
     """
     is_affected = has_mentions(F.col("text"))
     with staging(docs.sparkSession) as stage:

@@ -32,7 +32,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     block. Where none fits, `rule` is null and the verdict is `default`.
 
     Repeated rows and null ids are judged like any other. A rule's null path is empty, a rule without a host fits
-    nothing, and any other verdict is an error.
+    nothing, and any other verdict is an error. Other columns are ignored, and an empty table gives no rows.
     """
     rules = _checked(rules)
     lower_host = _ascii_lower(_url_part(1))
