@@ -57,8 +57,10 @@ def candidate_blocks(
         if crowded.isEmpty():
             small.append(children)
             break
-        small.append(spread_join(children, crowded, "node", "left_anti"))
-        places = spread_join(children.select("node", "key"), crowded, "node").groupBy("key").agg(
+        children = stage(spread_join(children, crowded, "node", "left"))
+        is_crowded = F.col("is_leaf").isNotNull()
+        small.append(children.where(~is_crowded).drop("is_leaf"))
+        places = children.where(is_crowded).groupBy("key").agg(
             F.expr("collect_set(node) FILTER (WHERE NOT is_leaf) AS nodes"),
             F.expr("collect_set(node) FILTER (WHERE is_leaf) AS leaves"),
         )
