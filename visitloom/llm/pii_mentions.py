@@ -7,7 +7,15 @@ mention wherever it stands in the same text, so a later "Smith" is linked with t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visitloom.llm.pii_patterns import FAMILY_NAMES, FORMS, GIVEN_NAMES, GROUPED_KINDS, TITLES
+from visitloom.llm.pii_patterns import (
+    FAMILY_NAMES,
+    FORMS,
+    GIVEN_NAMES,
+    GROUPED_KINDS,
+    IDENTIFIER_SIGNS,
+    KEY_PREFIX,
+    TITLES,
+)
 
 NAME = "name"
 
@@ -21,18 +29,23 @@ _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
 _CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,3}"
 _HAN_NAME = rf"[{FAMILY_NAMES['Han'].replace(' ', '')}]\p{{IsHan}}{{1,2}}"
 # The look-aheads are cheap tests that spare most words the alternatives behind them.
-_PERSON = (
+_SPELLED_PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}})(?<!\p{{L}})"
     rf"(?:(?:{_TITLE})\.? (?:{_CAPITALISED} )?|(?:{_given_names('female', 'male')}) )"
-    rf"(?:\p{{Lu}}\. )?{_CAPITALISED}(?!\p{{L}})|{_HAN_NAME}(?=\p{{IsHan}})(?:{_TITLE})"
+    rf"(?:\p{{Lu}}\. )?{_CAPITALISED}(?!\p{{L}})"
 )
+_HAN_PERSON = rf"{_HAN_NAME}(?=\p{{IsHan}})(?:{_TITLE})"
+_PERSON = f"{_SPELLED_PERSON}|{_HAN_PERSON}"
 _FORMS = "|".join(f"(?:{form.lead})(?:{form.value})(?:{form.tail})" for form in FORMS)
 _IDENTIFIER = rf"(?<![A-Za-z0-9])(?![a-z]++[,.]?\s[^=:])(?:{_FORMS})(?![A-Za-z0-9])"
 
 
 def has_mentions(text: Column) -> Column:
     """Whether the text mentions anything. This is false for null."""
-    return F.coalesce(text.rlike(_IDENTIFIER) | text.rlike(_PERSON), F.lit(False))
+    # A pattern that begins with a character class is searched ten times faster than one that begins by looking around.
+    has_identifier = (text.rlike(IDENTIFIER_SIGNS) | text.rlike(KEY_PREFIX)) & text.rlike(_IDENTIFIER)
+    has_person = text.rlike(rf"\p{{Lu}}(?<=(?={_SPELLED_PERSON}).)") | text.rlike(f"[一-鿿](?<=(?={_HAN_PERSON}).)")
+    return F.coalesce(has_identifier | has_person, F.lit(False))
 
 
 def name_parts(text: Column) -> Column:

@@ -19,11 +19,15 @@ _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?"
 
+# Every identifier holds one of these signs, or else this prefix.
+IDENTIFIER_SIGNS = "[0-9@=:]"
+KEY_PREFIX = "[Aa](?i:KIA)"
+
 # Where two forms begin at the same place, the earlier one wins.
 FORMS = (
     Form("email", f"(?<!{_MAILBOX})", rf"{_MAILBOX}++@{_LABEL}(?:\.{_LABEL}){{0,8}}", r"\.\p{L}{2,24}"),
     Form("secret", _SECRET_NAME + r"(?:= ?[\"']?|: ?[\"']|: ?(?=\w{0,64}\d))", r"[^\s\"',;]{5,4095}[\p{L}\p{N}]"),
-    Form("secret", "(?i:AKIA)", "[0-9A-Za-z]{16}"),
+    Form("secret", KEY_PREFIX, "[0-9A-Za-z]{16}"),
     Form("secret", "gh[pousr]_|sk-|xox[abp]-|Bearer ", r"(?=[\w.-]{0,64}\d)[\w.-]{19,4095}\w"),
     Form("ipv4", r"(?<!\d\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}", r"(?!\.\d)"),
     Form("ipv6", "", f"(?:{_HEXTET}:){{7}}{_HEXTET}|{_HEX}{{4}}(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}}"),
