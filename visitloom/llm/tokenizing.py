@@ -13,8 +13,8 @@ from visitloom.llm.words import as_objects
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 32
-_BYTES_PER_CALL = 50_000
-_PROBE = "It's  a probe,\n\n of 12 345 Words:\tnaïve ΟΔΟΣ 文字 . \n in the end \n"
+_BYTES_PER_CALL = 2000
+_PROBE = "It's  a probe,\n\n of 12 345 Words:\tnaïve ΟΔΟΣ 文字 . \n in the end.\nOr not?! \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,7 +39,8 @@ class Encoder:
 
         probe = np.frombuffer(_PROBE.encode(), np.uint8)
         words = [word.tobytes() for word in np.split(probe, np.flatnonzero(_word_ends(probe)))]
-        self._by_word = b"".join(self._tokenize(words)) == self._tokenize([probe.tobytes()])[0]
+        is_alike = b"".join(self._tokenize(words)) == self._tokenize([probe.tobytes()])[0]
+        self._by_word = is_alike and _splits_words(self._tokenizer)
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, and each text's bounds within them."""
@@ -65,6 +66,8 @@ class Encoder:
         return to_lists(np.frombuffer(b"".join(packed), np.uint32), bounds_of(lengths))
 
     def _tokenize(self, pieces: np.ndarray | list[bytes]) -> np.ndarray:
+        # A task has one core, on which the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # This switch is lost when the tokenizer is sent to a task.
         self._tokenizer.encode_special_tokens = True
         texts = [piece.decode(errors="replace") for piece in pieces]
@@ -72,11 +75,16 @@ class Encoder:
         return np.fromiter((array("I", encoding.ids).tobytes() for encoding in encodings), object, len(texts))
 
 
+def _splits_words(tokenizer: Tokenizer) -> bool:
+    return tokenizer.pre_tokenizer is not None and len(tokenizer.pre_tokenizer.pre_tokenize_str("a b,c.")) >= 5
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed that follows a character which is certainly no white space."""
+    """Marks each space or line feed after what is certainly no white space, and each comma or stop after a-z."""
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     # In UTF-8, all white space beyond ASCII is two bytes led by C2, or three led by E1 to E3.
     ends[2:-1] &= data[:-2] != 0xC2
     ends[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    ends[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     return ends
