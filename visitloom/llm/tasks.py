@@ -41,6 +41,9 @@ def slabs(texts: pa.Array, slab_bytes: int) -> Iterator[tuple[slice, pa.LargeBin
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     for first, end in cuts(pc.binary_length(texts).to_numpy(), slab_bytes):
         yield slice(first, end), texts[first:end]
+    # A worker outlives its task, and would otherwise hold on to its peak memory through all later stages.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_text(analyse: Callable[[pa.LargeBinaryArray], tuple], fields: str, slab_bytes: int) -> Column:
