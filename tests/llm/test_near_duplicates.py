@@ -64,6 +64,24 @@ def test_a_large_group_is_not_compared_tile_by_tile_when_the_pivot_is_a_stranger
     assert [member.key for member in left_over if member.is_stray] == [0]
 
 
+@pytest.mark.parametrize("is_bridged", [False, True])
+def test_two_large_groups_meet_tile_by_tile_only_if_they_could_be_linked(shuffling_spark, monkeypatch, is_bridged):
+    left_over, stray_tiles = [], block_links._stray_tiles
+
+    def watched(members, *rest):
+        left_over.extend(members.collect())
+        return stray_tiles(members, *rest)
+
+    monkeypatch.setattr(block_links, "_stray_tiles", watched)
+    # Even and odd keys are two groups, which block 0 deals into separate tiles. Only sets 2 and 3 can bridge them.
+    first = f"IF({is_bridged} AND id IN (2, 3), 2 + id % 2 * 3, id % 2 * 7)"
+    shingles = f"array_append(sequence({first}, {first} + 39), -1 - id) AS shingles"
+    sets = shuffling_spark.range(100).selectExpr("id AS key", "id AS doc_id", shingles)
+    blocks = sets.selectExpr("explode(sequence(0L, key % 2)) AS pivot", "key", "41L AS n_shingles")
+    assert components(block_links.confirmed_links(blocks, sets, 80, 60, materialize)).count() == 98 + is_bridged
+    assert bool(left_over) == is_bridged
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, run_of("a", 0, 50)), *[(2, run_of("a", 0, 49))] * 2, (4, None), (5, None), (None, "x")]
     docs = documents(spark, rows).select("score", "text", "doc_id", "count")

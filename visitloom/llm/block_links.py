@@ -2,8 +2,8 @@
 
 All sets of a tile are compared with each other, and only links that span the resulting groups are kept. Most blocks are
 a single tile. A larger one is dealt into tiles that each also get its pivot, which joins near copies in linear work.
-Sets that do not reach the pivot, the strays, may still be linked across tiles. Those that an exact bound cannot rule
-out are compared with every tile of their block, so no connection within a block is lost.
+Sets that reach the pivot through no block at all, the strays, may still be linked across tiles. An exact bound rules
+out whole groups of them, and the rest are compared with every tile of their block, so no connection in it is lost.
 """
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.llm.shingles import linked_groups
+from visitloom.plans.components import components
 from visitloom.plans.hot_keys import shuffle_tasks
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import Stage, compacted
@@ -33,12 +34,11 @@ def confirmed_links(blocks: DataFrame, sets: DataFrame, percent: int, tile_sets:
         led = spread_join(blocks, better, "pivot", "left").withColumn("pivot", F.coalesce("better", "pivot"))
         links, in_wide = _compare_own_tiles(stage(led.drop("better").distinct()), sets, percent, tile_sets, stage)
 
-    unsettled = stage(compacted(in_wide.where("is_stray").select("pivot").distinct()))
-    if unsettled.isEmpty():
+    if in_wide.where("is_stray").isEmpty():
         return links
-    remaining = stage(spread_join(in_wide, unsettled, "pivot", "left_semi").distinct().join(sets, "key"))
-    viable = _viable(remaining, percent, stage)
-    return links.union(_compare(_stray_tiles(viable, tile_sets, stage), percent).select("high", "low"))
+    stars = components(links)
+    viable = _viable(stage(_unsettled(in_wide, stars, stage).join(sets, "key")), percent, stage)
+    return stars.union(_compare(_stray_tiles(viable, tile_sets, stage), percent).select("high", "low"))
 
 
 def _compare_own_tiles(
@@ -50,7 +50,7 @@ def _compare_own_tiles(
     members = spread_join(blocks, wide, "pivot", "left").fillna({"tiles": 1}).join(sets, "key")
     own_tiles = F.expr("explode(IF(key = pivot, sequence(0L, tiles - 1), array(pmod(key, tiles))))")
     compared = stage(_compare(members.withColumn("tile", own_tiles), percent))
-    return compared.select("high", "low"), spread_join(compared.drop("high", "low"), wide, "pivot", "left_semi")
+    return compared.select("high", "low"), spread_join(compared.drop("low"), wide, "pivot", "left_semi")
 
 
 def _tiles(is_counted: Column, tile_sets: int) -> Column:
@@ -58,15 +58,27 @@ def _tiles(is_counted: Column, tile_sets: int) -> Column:
     return F.ceil(F.sum(weight) / (tile_sets * _SHINGLES_PER_SET))
 
 
+def _unsettled(members: DataFrame, stars: DataFrame, stage: Stage) -> DataFrame:
+    """The members of the blocks that hold more than one `component` so far. Any outside the pivot's `is_stray`."""
+    placed = members.join(stars, "high", "left").selectExpr("pivot", "key", "coalesce(low, high) AS component")
+    home = F.expr("min(component) FILTER (WHERE key = pivot) AS home")
+    blocks = placed.groupBy("pivot").agg(home, F.expr("min(component) < max(component) AS is_split"))
+    in_split = spread_join(placed.distinct(), stage(compacted(blocks.where("is_split"))), "pivot", traffic=members)
+    return in_split.selectExpr("pivot", "key", "component", "component != home AS is_stray")
+
+
 def _viable(members: DataFrame, percent: int, stage: Stage) -> DataFrame:
-    """The members that could be similar enough to some other member of their block.
+    """The members that could be similar enough to some member of another component in their block.
 
-    A shingle that only one member of the block has is in no intersection, but in every union with that member.
+    A shingle that only one component of the block has is in no intersection across components, but in their unions.
     """
-    holders = members.select("pivot", "key", F.explode("shingles").alias("shingle")).groupBy("pivot", "shingle")
-    sole = holders.agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key = last")
-    counted = members.join(sole.groupBy("pivot", "key").count(), ["pivot", "key"], "left")
-    counted = stage(counted.selectExpr("*", "zeroifnull(count) AS private", "bigint(size(shingles)) AS n_shingles"))
+    member = ["pivot", "key", "doc_id"]
+    held = members.select(*member, "component", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("pivot", "shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
+    shared = stage(compacted(holders.where("is_shared").drop("is_shared")))
+    counts = spread_join(held, shared, "shingle", "left_semi", also_on=["pivot"]).groupBy(*member).count()
+    sized = members.join(counts, member, "left").withColumn("n_shingles", F.size("shingles").cast("long"))
+    counted = stage(sized.withColumn("private", F.expr("n_shingles - zeroifnull(count)")))
     fewest = stage(compacted(counted.groupBy("pivot").agg(F.min("private").alias("fewest"))))
     most_common, least_union = F.expr("n_shingles - private"), F.expr("n_shingles + fewest")
     return spread_join(counted, fewest, "pivot").where(100 * most_common >= percent * least_union)
