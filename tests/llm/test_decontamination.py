@@ -1,6 +1,7 @@
 """Benchmark decontamination, against edit distances computed in full."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -25,6 +26,30 @@ def fewest_edits(pattern: str, text: str) -> int:
     return costs.min()
 
 
+def closest_passage(item: str, text: str, tolerance: Tolerance) -> int | None:
+    """The fewest edits of any passage, of every start and length, that the text holds within the tolerance."""
+    wording, chars, places = np.array(list(item), "U1"), np.array(list(text), "U1"), np.arange(len(text) + 1)
+    least = min(len(item), tolerance.passage_chars)
+    costs = np.zeros((len(item) - least + 1, len(places)), int)
+    for length in range(1, len(item) + 1):
+        costs = costs[: len(item) - length + 1]
+        differs = chars != wording[length - 1 :][: len(costs), None]
+        costs = np.hstack([costs[:, :1] + 1, np.minimum(costs[:, 1:] + 1, costs[:, :-1] + differs)])
+        costs = np.minimum.accumulate(costs - places, axis=1) + places
+        if length >= least and costs.min() <= tolerance.edits(length):
+            return costs.min()
+    return None
+
+
+def assert_equals_brute_force(items: list[str], texts: list[str], tolerance: Tolerance) -> dict:
+    found = {}
+    for text, item, _, _, edits in PassageIndex(items, tolerance).search(texts):
+        found[text, item] = min(edits, found.get((text, item), edits))
+    closest = {(t, i): closest_passage(items[i], texts[t], tolerance) for t, i in np.ndindex(len(texts), len(items))}
+    assert found == {pair: edits for pair, edits in closest.items() if edits is not None}
+    return found
+
+
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(min_chars=12, edits_per_100_chars=20, q=4)])
 def test_the_filter_and_the_band_lose_no_match(monkeypatch, tolerance):
     monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", 500)
@@ -38,12 +63,45 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, tolerance):
             item = item[:place] + rng.choice(["", "x", f"x{item[place]}"]) + item[place + 1 :]
         texts.append("".join(rng.choices("abcde", k=rng.choice([0, 30]))) + item + "e" * rng.choice([0, 9]))
 
-    found = {}
-    for text, item, _, _, edits in PassageIndex(items, tolerance).search(texts):
-        found[text, item] = min(edits, found.get((text, item), edits))
+    found = assert_equals_brute_force(items, texts, tolerance)
     distances = {(t, i): fewest_edits(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
-    expected = {pair: edits for pair, edits in distances.items() if edits <= tolerance.edits(len(items[pair[1]]))}
-    assert found == expected and 40 < len(found) < 150
+    whole = {pair: edits for pair, edits in distances.items() if edits <= tolerance.edits(len(items[pair[1]]))}
+    assert all(found[pair] <= edits for pair, edits in whole.items()) and 40 < len(whole) < 150
+    assert assert_equals_brute_force(items, texts, replace(tolerance, passage_chars=100)) == whole
+
+
+@pytest.mark.parametrize("length", [50, 60, 100])
+def test_an_exact_part_of_an_item_is_found_at_every_offset(length):
+    item = "".join(random.Random(0).choices("abcde", k=300))
+    texts = [f"{'x' * 20}{item[first : first + length]}{'y' * 20}" for first in range(len(item) - length + 1)]
+    found = np.array(list(PassageIndex([item], Tolerance()).search(texts)))
+    missing = max(0, Tolerance().passage_chars - length)
+    assert {match[0] for match in found} == set(range(len(texts)))
+    for text in range(len(texts)):
+        firsts, ends, edits = found[found[:, 0] == text, 2:].T
+        assert (firsts.min(), ends.max(), edits.min()) == (20, 20 + length, missing)
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcde"])
+def test_edited_parts_at_every_offset_equal_brute_force(monkeypatch, letters):
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", 500)
+    rng = random.Random(0)
+    item, texts = "".join(rng.choices(letters, k=220)), []
+    for first in range(len(item) - 45):
+        # Each text is a part of the item, deliberately corrupted for the test.
+        quote = item[first : first + rng.randint(45, 130)]
+        for _ in range(len(quote) // 10 + rng.randint(-1, 4)):
+            place = rng.randrange(len(quote))
+            quote = quote[:place] + rng.choice(["", "x", f"x{quote[place]}"]) + quote[place + 1 :]
+        texts.append("".join(rng.choices(letters, k=rng.choice([0, 20]))) + quote + "a" * rng.choice([0, 9]))
+    assert 40 < len(assert_equals_brute_force([item], texts, Tolerance())) < 160
+
+
+def test_edits_may_crowd_in_the_middle_of_a_passage():
+    item = "".join(random.Random(0).choices("abcde", k=300))
+    # The quotation is deliberately corrupted for the test.
+    text = f"{item[25:70]}{'x' * 10}{item[80:125]}"
+    assert {tuple(match) for match in PassageIndex([item], Tolerance()).search([text])} == {(0, 0, 0, 100, 10)}
 
 
 @pytest.mark.parametrize("block_chars", [10_000, 400])
@@ -62,10 +120,10 @@ def test_quotations_are_found_whatever_their_case_and_punctuation(spark, block_c
     found = find_leaks(docs, benchmark, block_chars=block_chars).collect()
     leaky = {row.doc_id: row for row in found if row.contaminated}
     assert len(found) == len(rows)
-    assert {key: row.item_ids for key, row in leaky.items()} == {1: [7], 2: [7], 3: [None, 7]}
+    assert {key: row.item_ids for key, row in leaky.items()} == {1: [7], 2: [7], 3: [None, 7], 4: [None]}
     assert leaky[1].leaks == [(7, 6, 6 + len(QUESTION), 0)] and leaky[2].leaks == [(7, 0, len(shouted), 0)]
 
-    clean = docs.where("NOT nvl(doc_id, 0) IN (1, 2, 3)")
+    clean = docs.where("NOT nvl(doc_id, 0) IN (1, 2, 3, 4)")
     assert rows_of(drop_contaminated(docs, benchmark, block_chars=block_chars)) == rows_of(clean)
 
 

@@ -1,12 +1,13 @@
-"""Approximate search for many passages at once, by the q-gram lemma and banded alignment.
+"""Approximate search for any passage of many items at once, by the q-gram lemma and local banded alignment.
 
 If a passage of m characters stands in a text with at most k edits, at least m + 1 - q(k + 1) of its q-grams are intact
-there, and they lie on at most k + 1 adjacent diagonals (Jokinen and Ukkonen, 1991). Shared q-grams are counted in every
-such band of diagonals, and only the bands that reach the bound are aligned. The filter therefore loses no match.
+there, and they lie on at most k + 1 adjacent diagonals (Jokinen and Ukkonen, 1991). Shared q-grams are counted in a
+window that slides along every such band of diagonals. Where they reach the bound, the item is aligned outwards from the
+first of them. The filter therefore loses no match, wherever in the item the passage begins.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,20 +16,26 @@ from visitloom.llm.ragged import bounds_of, cuts, ranges
 from visitloom.llm.words import code_points
 
 _SPACE = ord(" ")
+# Stands between the items, and equals no character of a folded text.
+_ITEM_GAP = 1
 _HITS_AT_ONCE = 1 << 19
-_ALIGNMENTS_AT_ONCE = 4096
+_ALIGNMENTS_AT_ONCE = 2048
+_COMPARISONS_AT_ONCE = 1 << 18
+# A reported span takes in a further edit only for more characters than this, which unrelated text seldom gives.
+_CHARS_PER_EDIT = 4
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a leak. Lengths are in characters, without case and with one space for any run of punctuation.
 
-    An item is searched for in passages of `passage_chars` that overlap by half, or whole if it is shorter. An item of
+    A passage is any stretch of an item of at least `passage_chars`, or the whole item if that is shorter. An item of
     fewer than `min_chars` would be found by chance, and is not searched for. A passage may differ from the text by
-    `edits_per_100_chars`, but never by so many edits that they could break all of its q-grams.
+    `edits_per_100_chars`, but never by so many edits that they could break all of its q-grams. Missing characters are
+    edits too, so by default an exact quotation is found from 50 characters.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 55
     min_chars: int = 24
     edits_per_100_chars: int = 10
     q: int = 8
@@ -45,24 +52,27 @@ class Tolerance:
 
 
 class PassageIndex:
-    """The q-grams of the passages of some items, in a hash table of postings."""
+    """The places of the q-grams of some items, in a hash table of postings."""
 
     def __init__(self, items: list[str], tolerance: Tolerance):
-        self._q, self._band = tolerance.q, int(tolerance.edits(tolerance.passage_chars))
-        self._reach = tolerance.passage_chars + self._band
+        # Of a longer passage, one half is a passage with no greater share of edits.
+        longest = 2 * tolerance.passage_chars - 1
+        self._tolerance, self._q, self._band = tolerance, tolerance.q, int(tolerance.edits(longest))
+        self._reach = longest + self._band
         self._folding = _folding_table()
-        self._chars, _, item_starts = self._normalise(items)
-        passages = np.array(list(self._passages(item_starts, tolerance)), np.int64).reshape(-1, 3)
-        self._items, self._starts, self._lengths = passages.T.copy()
-        self._budgets, self._needed = tolerance.edits(self._lengths), tolerance.intact_grams(self._lengths)
-
-        counts = self._lengths - self._q + 1
-        self._bits = min(24, max(10, int(counts.sum()).bit_length() + 3))
-        slots = self._slots(self._chars)[ranges(self._starts, counts)]
-        # Adding a hit's place in the text to a posting gives its passage and its diagonal as one sortable number.
-        postings = ranges(np.zeros_like(counts), counts)
-        postings = np.repeat(np.arange(len(counts)) << 32, counts) + self._reach - postings
-        self._postings = postings[np.argsort(slots)]
+        self._chars, _, bounds = self._normalise(items)
+        self._starts, self._ends = bounds[:-1], bounds[1:] - self._band - 1
+        self._ends -= self._chars[self._ends - 1] == _SPACE
+        self._chars[ranges(self._ends, bounds[1:] - self._ends)] = _ITEM_GAP
+
+        lengths = self._ends - self._starts
+        is_long = lengths >= tolerance.min_chars
+        shortest = lengths[is_long].min(initial=tolerance.passage_chars)
+        self._needed = int(tolerance.intact_grams(np.arange(shortest, longest + 1)).min())
+        places = ranges(self._starts[is_long], lengths[is_long] - self._q + 1)
+        self._bits = min(24, max(10, len(places).bit_length() + 3))
+        slots = self._slots(self._chars)[places]
+        self._postings = places[np.argsort(slots)]
         self._slot_sizes = np.bincount(slots, minlength=1 << self._bits).astype(np.int32)
         self._slot_starts = bounds_of(self._slot_sizes).astype(np.int32)
 
@@ -70,13 +80,12 @@ class PassageIndex:
         """The text, item, first character, end and edits of each match. Matches of one place overlap."""
         chars, origins, text_starts = self._normalise(texts)
         offsets = bounds_of([len(text) + self._band + 1 for text in texts])
-        for passages, diagonals in self._candidates(chars):
-            edits, firsts, ends = self._align(chars, passages, diagonals)
-            hit = edits <= self._budgets[passages]
-            found = np.searchsorted(text_starts, (firsts[hit] + ends[hit]) // 2, "right") - 1
-            first = origins[np.maximum(firsts[hit], text_starts[found])] - offsets[found]
-            last = origins[np.minimum(ends[hit], text_starts[found + 1] - self._band - 1) - 1] - offsets[found]
-            yield from np.column_stack([found, self._items[passages[hit]], first, last + 1, edits[hit]]).tolist()
+        for in_text, in_items in self._seeds(chars):
+            anchors, items, firsts, ends, edits = self._align(chars, in_text, in_items)
+            found = np.searchsorted(text_starts, anchors, "right") - 1
+            first = origins[np.maximum(firsts, text_starts[found])] - offsets[found]
+            last = origins[np.minimum(ends, text_starts[found + 1] - self._band - 1) - 1] - offsets[found]
+            yield from np.column_stack([found, items, first, last + 1, edits]).tolist()
 
     def _normalise(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The folded characters, the origin of each, and the texts' bounds. No match bridges the zeros after a text."""
@@ -89,14 +98,6 @@ class PassageIndex:
         origins = np.flatnonzero(is_kept)
         return chars.take(origins), origins, np.searchsorted(origins, bounds)
 
-    def _passages(self, item_starts: np.ndarray, tolerance: Tolerance) -> Iterable[tuple[int, int, int]]:
-        for item, first in enumerate(item_starts[:-1]):
-            end = item_starts[item + 1] - self._band - 1
-            end -= self._chars[end - 1] == _SPACE
-            if (length := min(end - first, tolerance.passage_chars)) >= tolerance.min_chars:
-                for start in [*range(first, end - length, max(1, length // 2)), end - length]:
-                    yield item, start, length
-
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         """The hash table slot of the q-gram at each place. Collisions only add to the counts."""
         count = max(0, len(chars) - self._q + 1)
@@ -106,47 +107,93 @@ class PassageIndex:
             hashes *= np.uint32(0x9E3779B1)
         return (hashes >> (32 - self._bits)).astype(np.intp)
 
-    def _candidates(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of passages, each with the lowest diagonal of a band that holds enough of its q-grams."""
-        if not len(self._needed):
+    def _seeds(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of places in the text and in the items where a shared run begins and enough q-grams follow."""
+        if not len(self._postings):
             return
-        slots, least = self._slots(chars), self._needed.min()
+        slots = self._slots(chars)
         sizes = self._slot_sizes.take(slots)
         shared = np.flatnonzero(sizes > 0)
         slots, sizes = slots.take(shared), sizes.take(shared)
         for first, end in cuts(sizes, _HITS_AT_ONCE):
             part = slice(first, end + self._reach)
-            hits = self._postings.take(ranges(self._slot_starts.take(slots[part]), sizes[part]))
-            hits += np.repeat(shared[part], sizes[part])
+            in_items = self._postings.take(ranges(self._slot_starts.take(slots[part]), sizes[part]))
+            in_text, in_items = self._dense(np.repeat(shared[part], sizes[part]), in_items)
+            begins = (chars[in_text] == self._chars[in_items]) & (chars[in_text - 1] != self._chars[in_items - 1])
+            seeds = np.flatnonzero(begins & (in_text <= shared[end - 1]))
+            for start in range(0, len(seeds), _ALIGNMENTS_AT_ONCE):
+                batch = seeds[start : start + _ALIGNMENTS_AT_ONCE]
+                yield in_text[batch], in_items[batch]
+
+    def _dense(self, in_text: np.ndarray, in_items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hits from which a passage's length of their strip of diagonals holds enough hits.
+
+        Strips overlap by half, so that every band lies wholly within one. A hit's strip, place in the items and lane
+        within the strip make one sortable number.
+        """
+        bits, size = self._band.bit_length() + 1, len(self._chars) + self._reach
+        last_lane, dense = (1 << bits) - 1, []
+        for shift in (0, 1 << (bits - 1)):
+            diagonals = in_text - in_items + shift
+            hits = ((diagonals >> bits) * size + in_items) << bits | diagonals & last_lane
             hits.sort()
-            later = hits[least - 1 :]
-            lowest = np.flatnonzero(later - hits[: len(later)] <= self._band)
-            passages = hits[lowest] >> 32
-            counts = np.searchsorted(hits, hits[lowest] + self._budgets[passages], "right") - lowest
-            bands = np.unique(hits[lowest[counts >= self._needed[passages]]])
-            for start in range(0, len(bands), _ALIGNMENTS_AT_ONCE):
-                batch = bands[start : start + _ALIGNMENTS_AT_ONCE]
-                yield batch >> 32, (batch & 0xFFFFFFFF) - self._reach
-
-    def _align(self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The fewest edits that turn each passage into text within the band around its diagonal, and that text's span.
-
-        A cell holds its edits times the band's width, plus the lane in which its alignment began.
+            later = hits[self._needed - 1 :]
+            hits = hits[np.flatnonzero(later - hits[: len(later)] <= self._reach << bits)]
+            strips, places = np.divmod(hits >> bits, size)
+            dense.append((places + (strips << bits | hits & last_lane) - shift) * size + places)
+        return np.divmod(np.union1d(*dense), size)
+
+    def _align(self, chars: np.ndarray, in_text: np.ndarray, in_items: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each seed that lies in a match: its place, its item, the text's span, and the closest passage's edits.
+
+        Every way to share out the edits between the two sides of the seed is tried.
+        """
+        items = np.searchsorted(self._starts, in_items, "right") - 1
+        starts, ends = self._starts[items], self._ends[items]
+        before, text_before = self._extend(chars, in_text - 1, in_items - 1, in_items - starts, -1)
+        after, text_after = self._extend(chars, in_text, in_items, ends - in_items, 1)
+        least = np.minimum(ends - starts, self._tolerance.passage_chars)
+        seeds = np.flatnonzero((before + after[::-1]).max(axis=0) >= least)
+
+        edits, left = np.tril_indices(self._band + 1)
+        right, edits = edits - left, edits[:, None]
+        lengths = before[:, seeds][left] + after[:, seeds][right]
+        matches = (lengths >= least[seeds]) & (edits <= self._tolerance.edits(lengths))
+        hit = matches.any(axis=0)
+        seeds, best = seeds[hit], np.where(matches, lengths - _CHARS_PER_EDIT * edits, -np.inf).argmax(axis=0)[hit]
+        anchors, fewest = in_text[seeds], edits[matches.argmax(axis=0)[hit], 0]
+        span = anchors - text_before[left[best], seeds], anchors + text_after[right[best], seeds]
+        return anchors, items[seeds], *span, fewest
+
+    def _extend(
+        self, chars: np.ndarray, in_text: np.ndarray, in_items: np.ndarray, room: np.ndarray, way: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By number of edits and seed, the most characters of the item that align in one direction, and of the text.
+
+        Each edit widens the band by a diagonal on either side, and each diagonal keeps only its furthest point.
         """
-        lengths, width = self._lengths[passages], 2 * self._band + 1
-        rows, lanes = np.arange(lengths.max() + width)[:, None], np.arange(width, dtype=np.int32)[:, None]
-        places = diagonals - self._band + rows
-        text = np.where(places < 0, 0, chars.take(places, mode="clip"))
-        pattern = self._chars.take(self._starts[passages] + rows, mode="clip")
-        cells, final = np.tile(lanes, len(passages)), np.empty((width, len(passages)), np.int32)
-        for row in range(lengths.max()):
-            skipped = cells[1:] + width
-            cells += (text[row : row + width] != pattern[row]) * np.int32(width)
-            np.minimum(cells[:-1], skipped, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - lanes * width) + lanes * width
-            np.copyto(final, cells, where=lengths == row + 1)
-        edits, first_lane = np.divmod(final.min(axis=0), width)
-        return edits, places[0] + first_lane, places[0] + final.argmin(axis=0) + lengths
+        reached, of_item, of_text = np.zeros((1, len(room)), np.int64), [], []
+        for edits in range(self._band + 1):
+            places = in_items + way * reached
+            diagonals = in_text - in_items + way * np.arange(-edits, edits + 1)[:, None]
+            reached += self._agreeing(chars, (places + diagonals).ravel(), places.ravel(), way).reshape(places.shape)
+            of_item.append(reached.max(axis=0))
+            of_text.append(of_item[-1] + reached.argmax(axis=0) - edits)
+            padded = np.pad(reached, ((2, 2), (0, 0)), constant_values=-1)
+            reached = np.minimum(np.maximum(padded[:-2], np.maximum(padded[1:-1], padded[2:]) + 1), room)
+        return np.array(of_item), np.array(of_text)
+
+    def _agreeing(self, chars: np.ndarray, in_text: np.ndarray, in_items: np.ndarray, way: int) -> np.ndarray:
+        """For how many characters the text and the items agree from each pair of places."""
+        counts = (chars.take(in_text) == self._chars.take(in_items)).astype(np.int64)
+        going, step = np.flatnonzero(counts), 1
+        while len(going):
+            ahead = way * (counts[going] + np.arange(step)[:, None])
+            text = chars.take(in_text[going] + ahead, mode="wrap")
+            agrees = np.logical_and.accumulate(text == self._chars.take(in_items[going] + ahead, mode="wrap"))
+            counts[going] += agrees.sum(axis=0)
+            going, step = going[agrees[-1]], min(2 * step, _COMPARISONS_AT_ONCE // len(going) + 1)
+        return counts
 
 
 def _folding_table() -> np.ndarray:
