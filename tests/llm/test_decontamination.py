@@ -127,7 +127,26 @@ def test_quotations_are_found_whatever_their_case_and_punctuation(spark, block_c
     assert rows_of(drop_contaminated(docs, benchmark, block_chars=block_chars)) == rows_of(clean)
 
 
+@pytest.mark.parametrize("block_chars", [10_000, 60])
+def test_exact_copies_of_short_items_are_reported_apart(spark, block_chars):
+    # The questions and texts are made up for the test.
+    items = [(1, "Who wrote Emma?"), (2, "水的沸点是多少？"), (3, "who wrote"), (4, "WHO WROTE"), (5, QUESTION)]
+    texts = ["So: WHO wrote, Emma", "请问水的沸点是多少呢", "who wrote Emmanuel", "who wrute Emma", QUESTION, "who", "wrote"]
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, items, BENCHMARK)
+    found = find_leaks(docs, benchmark, block_chars=block_chars).collect()
+    assert {row.doc_id: row.short_matches for row in found if row.short_matches} == {
+        0: [(1, 4, 19, 0), (3, 4, 13, 0), (4, 4, 13, 0)],
+        1: [(2, 2, 9, 0)],
+        2: [(3, 0, 9, 0), (4, 0, 9, 0)],
+    }
+    assert [row.doc_id for row in found if row.contaminated] == [4]
+    assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(docs.where("doc_id != 4"))
+    strictly = drop_contaminated(docs, benchmark, drop_short_matches=True)
+    assert rows_of(strictly) == rows_of(docs.where("doc_id IN (3, 5, 6)"))
+
+
 def test_empty_tables_hold_no_leak(spark):
     assert find_leaks(documents(spark, []), table(spark, [(1, QUESTION)], BENCHMARK)).collect() == []
     for items in ([], [(1, "?")]):
-        assert rows_of(find_leaks(documents(spark, [(1, "?")]), table(spark, items, BENCHMARK))) == [(1, False, [], [])]
+        found = find_leaks(documents(spark, [(1, "?")]), table(spark, items, BENCHMARK))
+        assert rows_of(found) == [(1, False, [], [], [])]

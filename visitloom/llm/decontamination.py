@@ -18,32 +18,51 @@ from visitloom.plans.lineage import materialize
 
 BLOCK_CHARS = 4_000_000
 
-_LEAKS = "array<struct<item_id: long, first_char: long, end_char: long, edits: int>>"
+_LEAKS = "array<struct<item_id: long, first_char: long, end_char: long, edits: int, is_short: boolean>>"
 
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """For every row: `doc_id`, whether it is `contaminated`, the `item_ids` that it quotes, and its `leaks`.
+    """For every row: `doc_id`, whether it is `contaminated`, the `item_ids` it quotes, its `leaks` and `short_matches`.
 
     The benchmark has `item_id` and `text`. A leak is a stretch of the original text, from `first_char` (counted from 0)
     to before `end_char`, that is covered by passages of one item; `edits` is the distance of the closest of them. Leaks
-    are ordered by item and place. Null and empty texts quote nothing, and such items are never quoted. Repeated rows
-    and null ids are searched like any other, and a repeated item counts once. Other columns are ignored, and an empty
-    table gives no rows. An empty benchmark is quoted by nothing.
+    are ordered by item and place. `short_matches` lists in the same way the exact copies of short items, other than
+    those within a longer word. They may be chance, so they do not make a text contaminated.
+
+    Null texts and those without a letter or digit quote nothing, and such items are never quoted. Repeated rows and
+    null ids are searched like any other, and a repeated item counts once. Other columns are ignored, and an empty table
+    gives no rows. An empty benchmark is quoted by nothing.
     """
-    searched = _with_leaks(id_and_text(docs), "leaks", benchmark, tolerance, block_chars)
-    return searched.select("doc_id", F.sort_array(F.array_distinct("leaks")).alias("leaks")).selectExpr(
-        "doc_id", "size(leaks) > 0 AS contaminated", "array_distinct(leaks.item_id) AS item_ids", "leaks"
+    searched = _with_leaks(id_and_text(docs), "found", benchmark, tolerance, block_chars)
+    leaks, short = (_listed("found", is_short) for is_short in (False, True))
+    return searched.select("doc_id", leaks.alias("leaks"), short.alias("short_matches")).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "array_distinct(leaks.item_id) AS item_ids",
+        "leaks",
+        "short_matches",
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    block_chars: int = BLOCK_CHARS,
+    drop_short_matches: bool = False,
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns."""
-    leaks = unused_name("leaks", docs)
-    return _with_leaks(docs, leaks, benchmark, tolerance, block_chars).where(F.size(leaks) == 0).drop(leaks)
+    """The rows, with all their columns, in which `find_leaks` finds no leak and, if so asked, no short match."""
+    found = unused_name("leaks", docs)
+    counted = F.col(found) if drop_short_matches else _listed(found, is_short=False)
+    return _with_leaks(docs, found, benchmark, tolerance, block_chars).where(F.size(counted) == 0).drop(found)
+
+
+def _listed(found: str, is_short: bool) -> Column:
+    """The distinct matches, in order, of either the short items or the others."""
+    chosen = F.filter(found, lambda leak: leak["is_short"] == is_short)
+    return F.sort_array(F.array_distinct(F.transform(chosen, lambda leak: leak.dropFields("is_short"))))
 
 
 def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> DataFrame:
@@ -76,7 +95,8 @@ def _leaks_of(spark: SparkSession, items: list[tuple[int, str]], tolerance: Tole
             if previous == (text, item) and first <= (leak := leaks[text][-1])["end_char"]:
                 leak.update(end_char=max(end, leak["end_char"]), edits=min(edits, leak["edits"]))
             else:
-                leaks[text].append({"item_id": item_ids[item], "first_char": first, "end_char": end, "edits": edits})
+                leak = {"item_id": item_ids[item], "first_char": first, "end_char": end, "edits": edits}
+                leaks[text].append(leak | {"is_short": bool(index.is_short[item])})
             previous = text, item
         return (leaks,)
 

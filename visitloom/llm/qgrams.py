@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from visitloom.llm.exact_search import PhraseTrie
 from visitloom.llm.ragged import bounds_of, cuts, ranges
 from visitloom.llm.words import code_points
 
@@ -29,10 +30,10 @@ _CHARS_PER_EDIT = 4
 class Tolerance:
     """What counts as a leak. Lengths are in characters, without case and with one space for any run of punctuation.
 
-    A passage is any stretch of an item of at least `passage_chars`, or the whole item if that is shorter. An item of
-    fewer than `min_chars` would be found by chance, and is not searched for. A passage may differ from the text by
-    `edits_per_100_chars`, but never by so many edits that they could break all of its q-grams. Missing characters are
-    edits too, so by default an exact quotation is found from 50 characters.
+    A passage is any stretch of an item of at least `passage_chars`, or the whole item if that is shorter. It may differ
+    from the text by `edits_per_100_chars`, but never by so many edits that they could break all of its q-grams. Missing
+    characters are edits too, so by default an exact quotation is found from 50 characters. An item of fewer than
+    `min_chars` is short: it can occur by chance, and is searched for only whole and without edits.
     """
 
     passage_chars: int = 55
@@ -52,7 +53,7 @@ class Tolerance:
 
 
 class PassageIndex:
-    """The places of the q-grams of some items, in a hash table of postings."""
+    """The places of the q-grams of some items, in a hash table of postings. `is_short` tells the short items."""
 
     def __init__(self, items: list[str], tolerance: Tolerance):
         # Of a longer passage, one half is a passage with no greater share of edits.
@@ -67,6 +68,10 @@ class PassageIndex:
 
         lengths = self._ends - self._starts
         is_long = lengths >= tolerance.min_chars
+        self.is_short = ~is_long & (lengths > 0)
+        short = np.flatnonzero(self.is_short)
+        self._short_items = PhraseTrie(self._chars, short, self._starts[short], self._ends[short])
+
         shortest = lengths[is_long].min(initial=tolerance.passage_chars)
         self._needed = int(tolerance.intact_grams(np.arange(shortest, longest + 1)).min())
         places = ranges(self._starts[is_long], lengths[is_long] - self._q + 1)
@@ -80,13 +85,18 @@ class PassageIndex:
         """The text, item, first character, end and edits of each match. Matches of one place overlap."""
         chars, origins, text_starts = self._normalise(texts)
         offsets = bounds_of([len(text) + self._band + 1 for text in texts])
-        for in_text, in_items in self._seeds(chars):
-            anchors, items, firsts, ends, edits = self._align(chars, in_text, in_items)
+        for anchors, items, firsts, ends, edits in self._matches(chars):
             found = np.searchsorted(text_starts, anchors, "right") - 1
             first = origins[np.maximum(firsts, text_starts[found])] - offsets[found]
             last = origins[np.minimum(ends, text_starts[found + 1] - self._band - 1) - 1] - offsets[found]
             yield from np.column_stack([found, items, first, last + 1, edits]).tolist()
 
+    def _matches(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for in_text, in_items in self._seeds(chars):
+            yield self._align(chars, in_text, in_items)
+        for items, firsts, ends in self._short_items.search(chars):
+            yield firsts, items, firsts, ends, np.zeros_like(items)
+
     def _normalise(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The folded characters, the origin of each, and the texts' bounds. No match bridges the zeros after a text."""
         gap = self._band + 1
