@@ -20,6 +20,7 @@ from visitloom.plans.lineage import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose text is null, has no letter, or has under 30% of its words in any one language.
 
+    Gibberish and other languages go too, where far fewer of their character trigrams are known than is usual.
     The languages are learned from the documents' own `lang`. A document with a null `lang` is judged like any other.
     """
     return train_language_identifier(docs).keep_identified(docs)

@@ -44,6 +44,20 @@ def test_each_stage_takes_effect_and_keeps_all_else(spark, folder):
         assert ids.tolist() == [*tokenizer.encode(doc.text, add_special_tokens=False).ids, 0]
 
 
+@pytest.mark.parametrize("languages", [["aa"], [*SYLLABLES]])
+def test_gibberish_and_unlearned_languages_are_dropped(spark, languages):
+    clean = [(prose(number, 80, lang), lang) for number, lang in enumerate(languages * 25)]
+    clean += [(prose("short", 1), None), (" ".join(prose("mixed", 20, lang) for lang in [*languages, "aa"]), None)]
+    # These texts are made up for the test. The first is gibberish under the label of a learned language.
+    foreign = [
+        ("xkq zzvw qqpj fkdls wpxm vbnq jjkx pfgq mzvx", "aa"),
+        ("nopea ruskea kettu hyppää laiskan koiran yli ja juoksee pois", None),
+        ("быстрая лиса прыгает через ленивую собаку", None),
+    ]
+    docs = table(spark, ((number, *row, None, None) for number, row in enumerate(clean + foreign)), DOCUMENTS)
+    assert rows_of(corpus_pipeline.identify_languages(spark, docs, "")) == rows_of(docs.where(f"doc_id < {len(clean)}"))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     table(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitloom.llm.coverage import TrigramCoverage, learn_coverage
 from visitloom.llm.crf import WordCrf, train_crf
 from visitloom.llm.ragged import sums, to_lists
 from visitloom.llm.tasks import MEGABYTE, id_and_text, per_text, share
-from visitloom.llm.words import ALPHABETIC, split_words
+from visitloom.llm.words import ALPHABETIC, Words, split_words
 from visitloom.plans.joins import broadcast_if_few
 from visitloom.plans.lineage import staged
 
@@ -27,6 +28,7 @@ class LanguageIdentifier:
 
     languages: tuple[str, ...]
     crf: WordCrf | None
+    coverage: TrigramCoverage | None
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """For every row: `doc_id`, `lang_pred`, `score` and `spans`, all from its whole text and nothing else.
@@ -42,12 +44,22 @@ class LanguageIdentifier:
     def keep_identified(self, docs: DataFrame, wanted: list[str] | None = None, min_score: float = 0.3) -> DataFrame:
         """The rows, with all their columns, in which a `wanted` language (by default any) reaches `min_score`.
 
+        Shares sum to 1 even for gibberish or a language that was not learned, so a text is also rejected if far fewer
+        of its character trigrams are known than of held-out texts in the languages that it is taken for.
+
         A model without languages can only reject the texts that have no letter.
         """
         if not self.languages:
             return docs.where(_has_letter())
-        verdict, wanted = self._verdict(docs.sparkSession), self.languages if wanted is None else wanted
-        return docs.where(verdict["lang_pred"].isin(*wanted) & (verdict["score"] >= min_score))
+        shared = share(docs.sparkSession, self)
+        is_wanted = np.array([wanted is None or language in wanted for language in self.languages])
+
+        def judge(texts: pa.LargeBinaryArray) -> tuple[np.ndarray]:
+            words, _, shares = shared.value._weigh(texts)
+            is_identified = is_wanted[shares.argmax(axis=1)] & (shares.max(axis=1) >= min_score)
+            return (is_identified & shared.value.coverage.accepts(words, shares),)
+
+        return docs.where(_has_letter() & per_text(judge, "is_kept boolean", self._slab_bytes())["is_kept"])
 
     def _verdict(self, spark: SparkSession) -> Column:
         nothing = F.struct(
@@ -55,15 +67,21 @@ class LanguageIdentifier:
         )
         if not self.languages:
             return nothing
-        shared, slab_bytes = share(spark, self), _SLAB_BYTES_TIMES_LANGUAGES // max(4, len(self.languages))
-        labelled = per_text(lambda texts: shared.value._label(texts), _FIELDS, slab_bytes)
+        shared = share(spark, self)
+        labelled = per_text(lambda texts: shared.value._label(texts), _FIELDS, self._slab_bytes())
         return F.when(_has_letter(), labelled).otherwise(nothing)
 
-    def _label(self, texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray, pa.ListArray]:
-        words, names = split_words(texts, ALPHABETIC), pa.array(self.languages)
+    def _slab_bytes(self) -> int:
+        return _SLAB_BYTES_TIMES_LANGUAGES // max(4, len(self.languages))
+
+    def _weigh(self, texts: pa.LargeBinaryArray) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words, each word's probability of each language, and each text's expected shares of them."""
+        words = split_words(texts, ALPHABETIC)
         posteriors = self.crf.posteriors(words)
-        shares = sums(posteriors, words.bounds) / np.maximum(np.diff(words.bounds), 1)[:, None]
+        return words, posteriors, sums(posteriors, words.bounds) / np.maximum(np.diff(words.bounds), 1)[:, None]
 
+    def _label(self, texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray, pa.ListArray]:
+        (words, posteriors, shares), names = self._weigh(texts), pa.array(self.languages)
         labels = posteriors.argmax(axis=1)
         edges = np.union1d(np.flatnonzero(np.diff(labels)) + 1, words.bounds)
         firsts, span_bounds = edges[:-1], np.searchsorted(edges, words.bounds)
@@ -84,9 +102,10 @@ def train_language_identifier(
     sample = _sample(labelled, sample_rows, excerpt_chars, seed)
     words = split_words(sample["text"].cast(pa.large_binary()).combine_chunks(), ALPHABETIC)
     if not len(words.codes):
-        return LanguageIdentifier((), None)
+        return LanguageIdentifier((), None, None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    return LanguageIdentifier(tuple(languages), train_crf(words, labels, len(languages), seed=seed))
+    crf = train_crf(words, labels, len(languages), seed=seed)
+    return LanguageIdentifier(tuple(languages), crf, learn_coverage(words, labels, len(languages)))
 
 
 def _sample(labelled: DataFrame, rows: int, excerpt_chars: int, seed: int) -> pa.Table:
