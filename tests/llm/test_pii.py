@@ -87,6 +87,18 @@ def test_names_keep_their_gender_and_coreference(by_name):
     assert names[0] in GIVEN_NAMES["Latin", "female"].split() and names[3] in GIVEN_NAMES["Latin", "male"].split()
 
 
+def test_people_are_found_by_names_outside_the_surrogate_pools(spark):
+    people = ["Kevin Smith", "Jessica Miller", "Jessica Quill", "Zorvan Smith", "Ula-Zorva T. Nguyen", "Kevin John Quill"]
+    texts = [f"Invite {person} today." for person in [*people, "Martin Quill"]]
+    clean = ["The Miller paid. The end.", "General Public License", "Blown To Smithereens"]
+    rows = replace_pii(documents(spark, enumerate(texts + clean)), "key").orderBy("doc_id").collect()
+    for text, row in zip(texts, rows):
+        assert set(re.findall(r"\w\w+", text)) & set(re.findall(r"\w+", row.text)) == {"Invite", "today"}
+    assert rows[0].text.split()[1] in GIVEN_NAMES["Latin", "male"].split()
+    assert rows[1].text.split()[1] in GIVEN_NAMES["Latin", "female"].split()
+    assert [row.text for row in rows[len(texts) :]] == clean
+
+
 def test_names_keep_their_script(by_name):
     anna, ivanova, ivan, petrov, maria, _, wang = (entity.surrogate for entity in by_name["scripts"].report)
     assert anna in GIVEN_NAMES["Cyrillic", "female"].split() and ivanova.endswith("ова")

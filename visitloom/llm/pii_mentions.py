@@ -1,12 +1,17 @@
 """Column expressions that find the mentions of personal data in a text.
 
-A person is detected by a title, or by a listed given name before a capitalised word. Each part of that name is then a
-mention wherever it stands in the same text, so a later "Smith" is linked with the "Mary Smith" who was introduced.
+A person is detected by a title, by a listed given name before a capitalised word, or by a listed family name after one.
+Each part of that name is then a mention wherever it stands in the same text, so a later "Smith" is linked with the
+"Mary Smith" who was introduced.
 """
 
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from visitloom.llm.pii_names import DETECTED_FAMILY_NAMES, DETECTED_GIVEN_NAMES, NOT_GIVEN_NAMES
 from visitloom.llm.pii_patterns import (
     FAMILY_NAMES,
     FORMS,
@@ -20,19 +25,35 @@ from visitloom.llm.pii_patterns import (
 NAME = "name"
 
 
+def _any_of(lists: Iterable[str]) -> str:
+    """A pattern for the listed words, which tries only those that have the right initial."""
+    by_initial = groupby(sorted(set(" ".join(lists).replace("/", " ").split())), lambda word: word[0])
+    branches = (f"{initial}(?:{'|'.join(word[1:] for word in words)})" for initial, words in by_initial)
+    return f"(?:{'|'.join(branches)})"
+
+
 def _given_names(*genders: str) -> str:
     listed = (names for (script, gender), names in GIVEN_NAMES.items() if gender in genders and script != "Han")
-    return "|".join(" ".join(listed).split())
+    return _any_of([*listed, *(DETECTED_GIVEN_NAMES[gender] for gender in genders)])
 
 
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
 _CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+){0,3}"
 _HAN_NAME = rf"[{FAMILY_NAMES['Han'].replace(' ', '')}]\p{{IsHan}}{{1,2}}"
+_INITIAL = r"(?:\p{Lu}\. )?"
+_GIVEN = _given_names("female", "male")
+_FAMILY = _any_of([DETECTED_FAMILY_NAMES, *(names for script, names in FAMILY_NAMES.items() if script != "Han")])
+_BY_TITLE = rf"(?:{_TITLE})\.? (?:{_CAPITALISED} )?{_INITIAL}{_CAPITALISED}"
+_BY_GIVEN_NAME = rf"(?:{_GIVEN} ){{1,4}}{_INITIAL}(?!(?:{_TITLE})\.? \p{{Lu}}){_CAPITALISED}"
+# In "Invite Martin Quill", the family name Martin is a given name, and the word before it no name at all.
+_BY_FAMILY_NAME = (
+    rf"(?!{_any_of([NOT_GIVEN_NAMES])} ){_CAPITALISED}(?! {_GIVEN} {_INITIAL}{_CAPITALISED})(?: \p{{Lu}}\.)?"
+    rf"(?: (?={_FAMILY}(?!\p{{L}})){_CAPITALISED}){{1,3}}"
+)
 # The look-aheads are cheap tests that spare most words the alternatives behind them.
 _SPELLED_PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}})(?<!\p{{L}})"
-    rf"(?:(?:{_TITLE})\.? (?:{_CAPITALISED} )?|(?:{_given_names('female', 'male')}) )"
-    rf"(?:\p{{Lu}}\. )?{_CAPITALISED}(?!\p{{L}})"
+    rf"(?={_CAPITALISED}\.? \p{{Lu}})(?<!\p{{L}})(?:{_BY_TITLE}|(?={_CAPITALISED} )"
+    rf"(?:{_BY_GIVEN_NAME}|{_BY_FAMILY_NAME}))(?!\p{{L}})"
 )
 _HAN_PERSON = rf"{_HAN_NAME}(?=\p{{IsHan}})(?:{_TITLE})"
 _PERSON = f"{_SPELLED_PERSON}|{_HAN_PERSON}"

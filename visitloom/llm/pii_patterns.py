@@ -49,7 +49,7 @@ TITLES = {
     "unknown": ("Dr", "Prof", "Доктор", "博士"),
 }
 
-# Common given names by script and gender. They serve both to detect people and as their surrogates.
+# Common given names by script and gender. Surrogates are drawn from these; `pii_names` has more to detect people by.
 GIVEN_NAMES = {
     ("Latin", "female"): (
         "Alice Anna Barbara Camille Carmen Claire Elizabeth Emily Emma Isabel Jane Jennifer Julia Laura Linda Lucía "
