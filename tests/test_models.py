@@ -202,6 +202,18 @@ def test_forecast_learns_from_a_sixth_week_but_not_from_reset_clocks(spark):
     assert min(forecast(five_weeks + week(6, 4))) > 2.05
 
 
+@pytest.mark.parametrize("open_hours", [range(168), range(12, 168, 24)])
+def test_one_very_busy_week_does_not_displace_the_ordinary_weeks(spark, open_hours):
+    first_day = dt.datetime(2024, 3, 25)
+
+    def week(before: int, hours: range) -> list[dict]:
+        return [action(time=str(first_day + dt.timedelta(weeks=-before, hours=hour))) for hour in hours]
+
+    rows = [row for before in (1, 2, 4, 5) for row in week(before, open_hours) * 2] + week(3, range(168)) * 20
+    forecast = [row[3] for row in rows_of(forecast_week(actions_frame(spark, rows), first_day.date()))]
+    assert 2 * len(open_hours) <= sum(forecast) < 4 * 168
+
+
 def test_embeddings_put_products_of_one_category_close_without_seeing_categories(spark, medium_data):
     clicked = "SELECT click_product_id, min(click_category_id) FROM timed_actions WHERE click_product_id IS NOT NULL"
     products, categories = zip(*ask(medium_data, f"{clicked} GROUP BY ALL"))

@@ -11,6 +11,8 @@ from visitloom.plans.lineage import materialize
 
 _HOURS_PER_WEEK = 168
 _SPARSE_WEEK = 1 / 3
+# How many times more a week counts than the one before it.
+_RECENCY = 1.5
 
 
 def forecast_week(actions: DataFrame, first_day: dt.date) -> DataFrame:
@@ -46,10 +48,14 @@ def forecast_week(actions: DataFrame, first_day: dt.date) -> DataFrame:
 def _weeks(logged: DataFrame) -> DataFrame:
     """The weeks to learn from, marked `is_history`, and in any case the forecast's week and the one before it.
 
-    A week's fullness is the sum of the square roots of its hours' counts, to which a single burst adds little.
+    A week is sparse if it has under a third of the usual number of non-empty hours, however busy they are. The usual
+    number is the median weighted by recency, so a shop that is open for few hours keeps its history.
     """
-    past = logged.where("week < 0").groupBy("week").agg(F.sum(F.sqrt("count")).alias("fullness"))
-    history = past.where(F.col("fullness") >= _SPARSE_WEEK * past.agg(F.max("fullness")).scalar())
+    past = logged.where("week < 0").groupBy("week").agg(F.count("*").alias("filled"))
+    latest = past.agg(F.max("week")).scalar()
+    weighted = past.withColumn("weight", F.floor(1e6 * F.pow(F.lit(_RECENCY), F.col("week") - latest)))
+    usual = weighted.agg(F.percentile("filled", 0.5, F.col("weight"))).scalar()
+    history = past.where(F.col("filled") >= _SPARSE_WEEK * usual)
     reported = logged.sparkSession.range(-1, 1, numPartitions=1).selectExpr("id", "false")
     weeks = history.selectExpr("week", "true AS is_history").union(reported)
     return weeks.groupBy("week").agg(F.bool_or("is_history").alias("is_history"))
@@ -66,7 +72,7 @@ def _with_forecast(hours: DataFrame) -> DataFrame:
 
     known = F.when(F.col("is_history"), F.col("actions"))
     ceiling = 3 * F.median("known").over(hour_of_day) + 5
-    recency = F.when(F.col("known").isNotNull(), F.pow(F.lit(1.5), "week"))
+    recency = F.when(F.col("known").isNotNull(), F.pow(F.lit(_RECENCY), "week"))
     level = F.try_divide(F.sum(recency * F.col("known")).over(everything), F.sum(recency).over(everything))
     pattern = F.col("day_factor") * F.median(F.try_divide("relative", "day_factor")).over(hour_of_day)
     bounded = F.least(F.greatest("pattern", F.min("relative").over(slot)), F.max("relative").over(slot))
