@@ -1,4 +1,4 @@
-"""Seeded stand-in data for demonstrations and load tests, generated on the executors.
+"""Seeded users and actions, all made up for the tests.
 
 Every value is a hash of the seed and the row's identity, so the output does not depend on partitioning or retries.
 """

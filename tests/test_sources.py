@@ -6,10 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tests import synthetic
 from tests.support import final_plan, rows_of
 from visitloom.reports.quality import action_quality_report
 from visitloom.schemas import RAW_ACTIONS, USERS, SchemaMismatchError, check_schema
-from visitloom.sources import dataset, synthetic
+from visitloom.sources import dataset
 from visitloom.sources.catalog import publish_actions, scan_published_actions
 from visitloom.sources.database import Database, DatabaseTable
 from visitloom.sources.queries import sql_over_views

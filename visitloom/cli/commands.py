@@ -2,7 +2,6 @@
 
 import datetime as dt
 import inspect
-import json
 import typing
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -23,10 +22,8 @@ from visitloom.jobs.session_table import SessionTable
 from visitloom.jobs.stored_log import StoredLog
 from visitloom.plans.lineage import fresh_path
 from visitloom.registry import all_queries
-from visitloom.schemas import TASKS
-from visitloom.sources import dataset, synthetic
+from visitloom.sources import dataset
 from visitloom.sources.folders import Folder
-from visitloom.sources.tables import local_table
 from visitloom.sources.upserts import UpsertStore
 from visitloom.streaming.base import stream_files
 from visitloom.streaming.blocklist import ClickBlocklist
@@ -35,6 +32,8 @@ from visitloom.streaming.payments import OrderPaymentMatches
 from visitloom.streaming.sessions import LiveSessions, LiveTaskCounters
 from visitloom.streaming.traffic import CategoryTrend, HourlyCityTraffic
 
+DEMO_QUERIES = ("session_aggr_stat", "top_categories", "purchase_funnel")
+
 STREAM_JOBS = {
     "feed": lambda inputs, path: FeedIngest(inputs.spark, path),
     "sessions": lambda inputs, path: LiveSessions(inputs.spark, path),
@@ -168,18 +167,11 @@ def query(args: Namespace, inputs: Inputs) -> None:
 
 
 def demo(args: Namespace, inputs: Inputs) -> None:
-    """Write a new dataset of invented users, one day of their actions, and task 1 for that day."""
-    day = args.day or dt.date.today()
-    user_ids = inputs.spark.range(args.user_count).toDF("user_id")
-    request = {"startDate": [day.isoformat()], "endDate": [day.isoformat()], "startAge": ["10"], "endAge": ["50"]}
-    tasks = local_table(inputs.spark, [(1, "demo", None, None, None, None, None, json.dumps(request))], TASKS)
-    tables = {
-        dataset.USERS: synthetic.generate_users(user_ids, args.seed),
-        dataset.ACTIONS: synthetic.generate_actions(user_ids, day, seed=args.seed),
-        dataset.TASKS: tasks,
-    }
-    for name, rows in tables.items():
-        rows.write.parquet(dataset.table_path(args.folder, name))
+    """Show the session statistics, top categories and purchase funnel of a dataset folder."""
+    for name in DEMO_QUERIES:
+        function = all_queries()[name]
+        print(f"{name}: {summary(function)}")
+        function(inputs.spark, args.folder).show(truncate=False)
 
 
 def summary(function: Callable) -> str:

@@ -97,9 +97,6 @@ def _add_exploration(add: Callable[..., ArgumentParser]) -> None:
 
     demo = add("demo", commands.demo)
     demo.add_argument("folder")
-    demo.add_argument("--user-count", type=int, default=100)
-    demo.add_argument("--day", help="default: today", **_DATE)
-    demo.add_argument("--seed", type=int, default=0)
 
 
 def _assignment(text: str) -> tuple[str, str]:
