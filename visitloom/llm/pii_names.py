@@ -76,7 +76,7 @@ DETECTED_FAMILY_NAMES = (
     "Mercier Meyer Mitchell Moore Morales Moreno Morgan Morris Morrison Mueller Müller Muñoz Murphy Murray Myers "
     "Nakamura Navarro Nelson Neumann Nguyen Nichols Nielsen Novak Nowak O'Brien O'Connor O'Neill Okafor Oliveira Olson "
     "Ortega Ortiz Owens Palmer Parker Patel Patterson Payne Pereira Perez Pérez Perkins Perry Peters Peterson Petrov "
-    "Pham Phillips Powell Rahman Ramirez Ramírez Ramos Reddy Reed Reid Reyes Reynolds Ricci Richards Richardson "
+    "Pham Phillips Powell Rahman Ramirez Ramírez Ramos Reddy Reid Reyes Reynolds Ricci Richards Richardson "
     "Richter Riley Rivera Roberts Robertson Robinson Rodrigues Rodriguez Rodríguez Rogers Romano Ross Rousseau Roux "
     "Ruiz Russell Russo Ryan Sanchez Sánchez Sanders Santos Sato Schäfer Schmid Schmitt Schmitz Schneider Schröder "
     "Schultz Schulz Schulze Schwarz Scott Serrano Shah Sharma Shaw Silva Simmons Simpson Singh Snyder Soto Sousa Souza "
