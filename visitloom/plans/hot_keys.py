@@ -3,7 +3,9 @@
 Shares are estimated from a sample of one column. They only steer where rows are sent and never change a result.
 """
 
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +13,12 @@ from pyspark.sql import functions as F
 
 SAMPLE_FRACTION_SETTING = "spark.visitloom.hotKeys.sampleFraction"
 MAX_ROWS_SETTING = "spark.visitloom.hotKeys.maxRows"
+ROWS_PER_TASK_SETTING = "spark.visitloom.rowsPerTask"
 LANE = "_lane"
 
 _DEFAULT_SAMPLE_FRACTION = "0.02"
 _DEFAULT_MAX_ROWS = "5000000"
+_DEFAULT_ROWS_PER_TASK = "500000"
 _MAX_HOT_KEYS = 50_000
 _MAX_LANES = 4000
 # Fewer sampled rows than this say nothing about a key's share.
@@ -22,8 +26,14 @@ _MIN_SAMPLED_ROWS = 8
 
 Route = Callable[[DataFrame], DataFrame]
 
+
+class _Estimate(NamedTuple):
+    hot_keys: list
+    rows: float
+
+
 # The steps of one query ask about the same DataFrame, which is then sampled only once.
-_found: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+_found: WeakKeyDictionary[DataFrame, dict[str, _Estimate]] = WeakKeyDictionary()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -40,20 +50,28 @@ def hot_keys(traffic: DataFrame, key: str) -> list:
 
     They come hottest first, and only the hottest 50,000.
     """
+    return _estimate(traffic, key).hot_keys
+
+
+def _estimate(traffic: DataFrame, key: str) -> _Estimate:
     known = _found.setdefault(traffic, {})
     if key not in known:
-        known[key] = _sample_hot_keys(traffic, key)
+        known[key] = _sample(traffic, key)
     return known[key]
 
 
-def _sample_hot_keys(traffic: DataFrame, key: str) -> list:
+def _sample(traffic: DataFrame, key: str) -> _Estimate:
     settings = traffic.sparkSession.conf
     fraction = float(settings.get(SAMPLE_FRACTION_SETTING, _DEFAULT_SAMPLE_FRACTION))
     too_many = fraction * int(settings.get(MAX_ROWS_SETTING, _DEFAULT_MAX_ROWS))
     counts = traffic.select(F.col(key).alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    lane_share = counts.agg(F.sum("count")).scalar() / lane_count(traffic.sparkSession)
+    total = counts.agg(F.sum("count")).scalar()
+    lane_share = total / lane_count(traffic.sparkSession)
     hot = counts.where(F.col("count") >= F.greatest(F.least(lane_share, F.lit(too_many)), F.lit(_MIN_SAMPLED_ROWS)))
-    return [row.key for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    hottest = hot.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    listed = hottest.agg(F.sort_array(F.collect_list(F.struct("count", "key")), asc=False))
+    ((found, sampled),) = listed.select("*", total).collect()
+    return _Estimate([row.key for row in found], sampled / fraction if sampled else 0)
 
 
 def is_among(key: str, values: list) -> Column:
@@ -66,14 +84,28 @@ def split_hot_keys(rows: DataFrame, key: str, traffic: DataFrame, ordinary: Rout
     """Send the rows of the keys that are hot in `traffic` through `hot`, and all other rows through `ordinary`.
 
     `ordinary` may gather a key's rows in one task; `hot` must not. The rows are computed and shuffled once, by the key
-    and the added column `LANE`, and both routes read that shuffle. An ordinary key has a single lane, so a window over
-    both columns sees all of its rows and needs no further shuffle.
+    and the added column `LANE`, and both routes read that shuffle. An ordinary key has a single lane, so a window or a
+    grouping over both columns sees all of its rows and needs no further shuffle. The shuffle has more tasks the more
+    rows `traffic` has, so what `ordinary` holds at once does not grow with the input.
     """
-    values = hot_keys(traffic, key)
+    values, size = _estimate(traffic, key)
     if not values:
-        return ordinary(rows.withColumn(LANE, F.lit(0))).drop(LANE)
+        return ordinary(_shuffled(rows, size, key).withColumn(LANE, F.lit(0))).drop(LANE)
     dealt = rows.withColumn(LANE, F.when(is_among(key, values), 1 + F.spark_partition_id()).otherwise(0))
-    dealt = dealt.repartition(key, LANE)
+    dealt = _shuffled(dealt, size, key, LANE)
     # Naming the partition keeps Spark from moving this test ahead of the shuffle, which would make two of it.
     is_hot = F.col(LANE) > F.least(F.spark_partition_id(), F.lit(0))
     return ordinary(dealt.where(~is_hot)).drop(LANE).unionByName(hot(dealt.where(is_hot).drop(LANE)))
+
+
+def _shuffled(rows: DataFrame, size: float, *keys: str) -> DataFrame:
+    """About `size` rows, partitioned by the keys into tasks that each get a bounded number of them.
+
+    Spark sizes tasks by compressed bytes, and the rows of a session take many times that once they are sorted or
+    grouped. The choice is left to it only while one task per core is enough.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(size / int(spark.conf.get(ROWS_PER_TASK_SETTING, _DEFAULT_ROWS_PER_TASK)))
+    if tasks <= min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)

@@ -147,24 +147,23 @@ def robot_sessions(actions: DataFrame, seconds: int = MINUTE, min_actions: int =
         totals = F.count("*").alias("actions"), F.min("user_id").alias("user_id")
         return rows.groupBy("session_id", *keys, "second").agg(*totals)
 
+    def peaks(bursts: DataFrame, *keys: str) -> DataFrame:
+        return bursts.groupBy("session_id", *keys).agg(
+            F.min("user_id").alias("user_id"),
+            F.sum("actions").alias("step_length"),
+            F.max("burst").alias("peak_actions"),
+            from_seconds(F.max_by("second", F.struct("burst", -F.col("second")))).alias("peak_time"),
+        )
+
     def at_once(rows: DataFrame) -> DataFrame:
-        return with_burst(per_second(rows.repartition("session_id", LANE), LANE), "session_id", LANE)
+        return peaks(with_burst(per_second(rows, LANE), "session_id", LANE), LANE)
 
     def in_slices(rows: DataFrame) -> DataFrame:
         """Each slice of a hot session's time also gets a copy of the seconds just before it."""
         own_slice, last_reached = (F.floor((F.col("second") + ahead) / width) for ahead in (0, seconds - 1))
         overlapping = per_second(rows).withColumn("slice", F.explode_outer(F.sequence(own_slice, last_reached)))
-        return with_burst(overlapping, "session_id", "slice").where(own_slice.eqNullSafe(F.col("slice"))).drop("slice")
+        return peaks(with_burst(overlapping, "session_id", "slice").where(own_slice.eqNullSafe(F.col("slice"))))
 
     moments = with_second(session_actions(actions)).select("session_id", "second", "user_id")
-    return (
-        split_hot_keys(moments, "session_id", actions, at_once, in_slices)
-        .groupBy("session_id")
-        .agg(
-            F.min("user_id").alias("user_id"),
-            F.sum("actions").alias("step_length"),
-            F.max("burst").alias("peak_actions"),
-            from_seconds(F.max_by("second", F.struct("burst", -F.col("second")))).alias("peak_time"),
-        )
-        .where(F.col("peak_actions") >= min_actions)
-    )
+    sessions = split_hot_keys(moments, "session_id", actions, at_once, in_slices)
+    return sessions.where(F.col("peak_actions") >= min_actions)
