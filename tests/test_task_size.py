@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import action, actions_frame, final_plan, rows_of
+from visitloom.reports.pages import top_page_paths
 from visitloom.reports.sessions import robot_sessions
 
 
@@ -44,3 +45,9 @@ def test_the_shuffle_also_widens_beside_a_hot_session(sized_spark):
     robots = robot_sessions(actions_frame(sized_spark, visits(40, kiosk_rows=100)))
     assert (30, True) in session_shuffles(robots)
     assert [row[:4] for row in rows_of(robots)] == [("kiosk", 1, 100, 100)]
+
+
+def test_paths_are_counted_per_session_without_a_second_shuffle(sized_spark):
+    assert session_shuffles(top_page_paths(actions_frame(sized_spark, visits(40)))) == [(20, True)]
+    paths = top_page_paths(actions_frame(sized_spark, visits(40, kiosk_rows=100)))
+    assert rows_of(paths) == [(1, 0, 1, 0, 40, 80), (2, 1, 0, 1, 40, 40), (3, 7, 7, 7, 1, 98)]

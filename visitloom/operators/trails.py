@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitloom.operators.actions import session_actions, timed
-from visitloom.plans.ordering import with_previous
+from visitloom.plans.ordering import Summary, with_previous
 
 
 def steps(actions: DataFrame, column: str, *extra: str) -> DataFrame:
@@ -13,14 +13,18 @@ def steps(actions: DataFrame, column: str, *extra: str) -> DataFrame:
     return timed(present).select("session_id", "second", column, *extra)
 
 
-def trails(actions: DataFrame, column: str, depth: int = 1, among: DataFrame | None = None) -> DataFrame:
+def trails(
+    actions: DataFrame, column: str, depth: int = 1, among: DataFrame | None = None, summarise: Summary | None = None
+) -> DataFrame:
     """Each step with the `depth` steps before it in its session, in order of time, then value.
 
     The earlier steps are in `<column>_back<n>` and `second_back<n>`, null before the session's start. A row stands for
     `copies` steps, and `is_last` tells that one of them ends the session.
 
     `among` replaces the log's `steps` by a selection of them. Any further column that it has divides the sessions.
+    `summarise` totals the steps of each session where they already lie; see `with_previous`.
     """
     among = steps(actions, column) if among is None else among
     dividers = [name for name in among.columns if name not in ("session_id", "second", column)]
-    return with_previous(among, ["session_id", *dividers], ["second", column], [column, "second"], actions, depth)
+    keys = ["session_id", *dividers]
+    return with_previous(among, keys, ["second", column], [column, "second"], actions, depth, summarise)

@@ -20,6 +20,7 @@ from visitloom.plans.hot_keys import LANE, split_hot_keys
 _SLICE_WIDTH = 600
 
 Combine = Callable[[str], Column]
+Summary = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def with_previous(
@@ -29,23 +30,29 @@ def with_previous(
     columns: Sequence[str],
     traffic: DataFrame,
     depth: int = 1,
+    summarise: Summary | None = None,
 ) -> DataFrame:
     """Add `<column>_back<n>`, the value n rows earlier within the key, for n up to `depth`.
 
     Rows that tie in `order` must be equal. `is_last` tells that one of the row's `copies` is the last row of its key.
+
+    `summarise` replaces these rows by totals within each key. It is given them and the columns that stand for the key,
+    and grouping by at least those columns costs ordinary keys no further shuffle.
     """
     lags = {f"{column}_back{n}": F.lag(column, n) for column in columns for n in range(1, depth + 1)}
 
     def at_once(part: DataFrame) -> DataFrame:
         whole = Window.partitionBy(*keys, LANE).orderBy(*order)
         earlier = {name: lag.over(whole) for name, lag in lags.items()}
-        return _single(part.withColumns(earlier | {"is_last": F.lead(order[0]).over(whole).isNull()}))
+        lagged = _single(part.withColumns(earlier | {"is_last": F.lead(order[0]).over(whole).isNull()}))
+        return summarise(lagged, [*keys, LANE]) if summarise else lagged
 
     def in_slices(part: DataFrame) -> DataFrame:
         # Past the first `depth` copies of a row, all have the same predecessors, so one more stands for the rest.
         copies = _counted(part).selectExpr("*", f"explode(sequence(0, int(least(copies - 1, {depth})))) AS _copy")
         weighted = copies.withColumn("copies", F.expr(f"IF(_copy = {depth}, copies - {depth}, 1)"))
-        return _lag_in_slices(weighted, keys, [*order, "_copy"], lags, depth).drop("_copy")
+        lagged = _lag_in_slices(weighted, keys, [*order, "_copy"], lags, depth).drop("_copy")
+        return summarise(lagged, keys) if summarise else lagged
 
     return split_hot_keys(rows, keys[0], traffic, at_once, in_slices)
 
