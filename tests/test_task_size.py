@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import action, actions_frame, final_plan, rows_of
-from visitloom.reports.pages import top_page_paths
+from visitloom.reports.pages import page_transitions, top_page_paths
 from visitloom.reports.sessions import robot_sessions
 
 
@@ -51,3 +51,17 @@ def test_paths_are_counted_per_session_without_a_second_shuffle(sized_spark):
     assert session_shuffles(top_page_paths(actions_frame(sized_spark, visits(40)))) == [(20, True)]
     paths = top_page_paths(actions_frame(sized_spark, visits(40, kiosk_rows=100)))
     assert rows_of(paths) == [(1, 0, 1, 0, 40, 80), (2, 1, 0, 1, 40, 40), (3, 7, 7, 7, 1, 98)]
+
+
+def test_moves_are_counted_per_session_without_a_second_shuffle(sized_spark):
+    assert session_shuffles(page_transitions(actions_frame(sized_spark, visits(40)))) == [(20, True)]
+    moves = page_transitions(actions_frame(sized_spark, visits(40, kiosk_rows=100)))
+    assert [row[:4] for row in rows_of(moves)] == [
+        (0, 1, 80, 40),
+        (0, None, 40, 40),
+        (1, 0, 80, 40),
+        (7, 7, 99, 1),
+        (7, None, 1, 1),
+        (None, 0, 40, 40),
+        (None, 7, 1, 1),
+    ]
