@@ -2,11 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support import action, actions_frame, final_plan, rows_of
+from tests.support import action, actions_frame, final_plan, rows_of, write_dataset
 from visitloom.reports.pages import page_transitions, top_page_paths
 from visitloom.reports.sessions import robot_sessions
+from visitloom.sources.catalog import publish_actions
+from visitloom.sources.dataset import ACTIONS, read_actions
 
 
 @pytest.fixture
@@ -65,3 +69,24 @@ def test_moves_are_counted_per_session_without_a_second_shuffle(sized_spark):
         (None, 0, 40, 40),
         (None, 7, 1, 1),
     ]
+
+
+@pytest.fixture
+def bulky_log(sized_spark, tmp_path):
+    """Ten files of one action, each of which Spark weighs at 16 MB, so that it would give eight to one task."""
+    sized_spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    sized_spark.conf.set("spark.sql.files.openCostInBytes", "16m")
+    sized_spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    return read_actions(sized_spark, write_dataset(tmp_path / "data", {ACTIONS: visits(2)}, files=10))
+
+
+def rows_per_file(folder) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")]
+
+
+def test_publishing_sorts_small_pieces_and_restores_the_split_size(sized_spark, bulky_log, tmp_path):
+    publish_actions(bulky_log, "published_in_pieces", str(tmp_path / "published"))
+    assert rows_per_file(tmp_path / "published") == [2] * 5
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        publish_actions(bulky_log, "published_in_pieces", str(tmp_path / "again"))
+    assert sized_spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"

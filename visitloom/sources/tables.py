@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from visitloom.plans.splits import small_splits
 from visitloom.schemas import RAW_ACTIONS, TASKS, TYPED_ACTIONS, SchemaMismatchError, check_schema, struct
 from visitloom.sources.folders import Folder
 
@@ -110,7 +111,8 @@ class FolderTable(Table):
         return Folder(self.spark, self.path).exists()
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.partitionBy(*self.partition_by).parquet(self.path, mode="append")
+        with small_splits(rows.sparkSession):
+            rows.write.partitionBy(*self.partition_by).parquet(self.path, mode="append")
 
     def read_written(self, schema: StructType) -> DataFrame:
         # A partitioned write of no rows leaves a folder without files, from which no schema can be inferred.
@@ -142,14 +144,16 @@ class CatalogTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         if self.exists():
-            rows.select(*self._scan().columns).write.insertInto(self.name)
+            with small_splits(rows.sparkSession):
+                rows.select(*self._scan().columns).write.insertInto(self.name)
         else:
             self.create(rows)
 
     def create(self, rows: DataFrame) -> None:
         """Store rows as a new table, failing if the name is taken."""
         options = {"path": self.path} if self.path else {}
-        rows.write.partitionBy(*self.partition_by).saveAsTable(self.name, format="parquet", **options)
+        with small_splits(rows.sparkSession):
+            rows.write.partitionBy(*self.partition_by).saveAsTable(self.name, format="parquet", **options)
 
     def _scan(self) -> DataFrame:
         return self.spark.table(self.name)
