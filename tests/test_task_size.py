@@ -5,8 +5,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import action, actions_frame, final_plan, rows_of, write_dataset
+from visitloom.operators.actions import without_copies
 from visitloom.reports.pages import page_transitions, top_page_paths
 from visitloom.reports.sessions import robot_sessions
 from visitloom.sources.catalog import publish_actions
@@ -90,3 +92,16 @@ def test_publishing_sorts_small_pieces_and_restores_the_split_size(sized_spark,
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
         publish_actions(bulky_log, "published_in_pieces", str(tmp_path / "again"))
     assert sized_spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
+def test_copies_are_removed_without_scattering_a_session(sized_spark):
+    distinct = without_copies(actions_frame(sized_spark, visits(40) * 2))
+    assert session_shuffles(distinct) == [(40, True)]
+    placed = rows_of(distinct.select("session_id", F.spark_partition_id(), "copies"))
+    assert [copies for *_, copies in placed] == [2] * 200 and len(set(placed)) == 40
+
+
+def test_copies_in_hot_and_missing_sessions_are_counted_across_files(sized_spark, tmp_path):
+    rows = visits(1, kiosk_rows=100) + [action(None)] * 30 + [action("")] * 3
+    distinct = without_copies(read_actions(sized_spark, write_dataset(tmp_path, {ACTIONS: rows}, files=3)))
+    assert rows_of(distinct.select("session_id", "copies")) == [("", 3), ("kiosk", 100), *[("s0", 1)] * 5, (None, 30)]

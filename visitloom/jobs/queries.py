@@ -28,6 +28,7 @@ from visitloom.operators.queue import over_batches, task_batches
 from visitloom.operators.records import archive_counters, pack_sessions
 from visitloom.operators.tasks import choose_task
 from visitloom.plans.lineage import fresh_path
+from visitloom.plans.splits import small_splits
 from visitloom.reports.pages import daily_page_totals
 from visitloom.schemas import RAW_ACTIONS
 from visitloom.sources import dataset
@@ -175,7 +176,8 @@ def pack_kv_records(spark: SparkSession, folder: str, output: str | None = None)
 
 def deduplicate_actions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the log without resent copies to a new table, counting the copies of each row."""
-    return write_new(without_copies(read_actions(spark, folder)), output or fresh_path(spark, "distinct-actions"))
+    with small_splits(spark):
+        return write_new(without_copies(read_actions(spark, folder)), output or fresh_path(spark, "distinct-actions"))
 
 
 def session_detail_export(

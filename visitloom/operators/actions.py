@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from visitloom.functions.text import comma_joined, id_list, non_empty
 from visitloom.functions.times import HOUR, floor_to, hour_key, parse_date, parse_time, to_seconds
+from visitloom.plans.hot_keys import split_hot_keys
 from visitloom.schemas import ID_LISTS
 
 _PARSERS = {"date": parse_date, "action_time": parse_time} | dict.fromkeys(ID_LISTS, id_list)
@@ -145,8 +146,16 @@ def count_by_hour(actions: DataFrame) -> DataFrame:
 
 
 def without_copies(actions: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of its `copies`."""
-    return actions.groupBy(*actions.columns).agg(F.count("*").alias("copies"))
+    """Each distinct row once, with the number of its `copies`.
+
+    Copies share their session, so rows are shuffled by that. A session's rows then stay together and compress well,
+    in the shuffle and in a table written from it. Only those of hot sessions are scattered by all of their columns.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    return split_hot_keys(actions, "session_id", actions, counted, counted)
 
 
 def first_rows(rows: DataFrame, count: int) -> DataFrame:
