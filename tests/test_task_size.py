@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import action, actions_frame, final_plan, rows_of, write_dataset
+from visitloom.jobs.action_table import ActionTable
 from visitloom.operators.actions import without_copies
 from visitloom.reports.pages import page_transitions, top_page_paths
 from visitloom.reports.sessions import robot_sessions
@@ -105,3 +106,10 @@ def test_copies_in_hot_and_missing_sessions_are_counted_across_files(sized_spark
     rows = visits(1, kiosk_rows=100) + [action(None)] * 30 + [action("")] * 3
     distinct = without_copies(read_actions(sized_spark, write_dataset(tmp_path, {ACTIONS: rows}, files=3)))
     assert rows_of(distinct.select("session_id", "copies")) == [("", 3), ("kiosk", 100), *[("s0", 1)] * 5, (None, 30)]
+
+
+def test_loading_sorts_small_pieces(sized_spark, bulky_log, tmp_path):
+    table = ActionTable(sized_spark, str(tmp_path / "log"))
+    table.load(bulky_log)
+    assert rows_per_file(tmp_path / "log" / "actions") == [2] * 5
+    assert [row[1:5] for row in rows_of(table.totals())] == [("loaded", 10, 10, 2)]

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from visitloom.operators.actions import typed_actions
 from visitloom.operators.feed import LOADED, load_outcome
+from visitloom.plans.splits import small_splits
 from visitloom.schemas import RAW_ACTIONS, TYPED_ACTIONS, check_schema, struct
 from visitloom.sources.folders import Folder
 from visitloom.sources.tables import FolderTable, local_table
@@ -55,7 +56,8 @@ class ActionTable:
 
         with self._store.commit(delivery) as write:
             # The log lies in arrival order, so each task meets only a few days and no shuffle is needed.
-            judged.write.partitionBy("outcome", "date").parquet(folder.path)
+            with small_splits(raw.sparkSession):
+                judged.write.partitionBy("outcome", "date").parquet(folder.path)
             outcomes = folder.partitions("outcome")
             covered = {f"{_UNDATED}{delivery}"} if outcomes.pop("bad_date", None) else set()
             covered.update(day for outcome in outcomes.values() for day in outcome.partitions("date"))
