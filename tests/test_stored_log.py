@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import action, actions_frame, frame, interrupt, rows_of, users_frame
+from tests.support import action, actions_frame, frame, interrupt, recorded_scans, rows_of, users_frame
 from tests.worked_examples import TEN, change, march, on
 from visitloom.jobs.erasure import RECEIPTS, erase_closed_accounts
 from visitloom.jobs.restatement import QUARANTINE, REVISIONS, RestatedCounters
 from visitloom.jobs.retention import ARCHIVE, retention_totals, retire_sessions
 from visitloom.jobs.stored_log import StoredLog
+from visitloom.plans.hot_keys import SAMPLE_FRACTION_SETTING
 from visitloom.schemas import FEED, USER_CHANGES
 from visitloom.sources.folders import Folder
 
@@ -60,6 +61,32 @@ def test_erasure_leaves_no_trace_and_touches_no_other_date(log, closing, monkeyp
     assert rows_of(log.store.read(RECEIPTS)) == receipts
 
 
+@pytest.mark.parametrize(("broadcasts", "passes"), [("10m", 2), ("-1", 3)])
+def test_erasure_reads_the_log_twice_and_samples_it_once_at_most(spark, tmp_path, broadcasts, passes):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    spark.conf.set(SAMPLE_FRACTION_SETTING, "1")
+    going = [
+        *(on(1, name, user_id=7) for name in ("shared", "shared", "", None)),
+        *[on(2, "shared", user_id=None)] * 20,
+        action("shared", None, user_id=None, date="soon"),
+    ]
+    staying = [
+        *[on(1, "shared", user_id=1)] * 20,
+        *(on(1, name, user_id=None) for name in ("", None, "7", "Shared", "shared ")),
+        on(3, "7", user_id=-7),
+    ]
+    log = StoredLog(spark, str(tmp_path))
+    log.create(actions_frame(spark, going + staying), users_frame(spark, [{"user_id": user} for user in (7, 7, None)]))
+    with recorded_scans(spark) as scans:
+        erase_closed_accounts(log, frame(spark, [change(1, 0, "delete", 7), change(2, 0, "delete", 8)], USER_CHANGES))
+
+    assert rows_of(log.actions()) == rows_of(actions_frame(spark, staying))
+    assert rows_of(log.store.read(RECEIPTS)) == [(2, "actions", 25, 26), (2, "profiles", 2, 1)]
+    assert sum("/actions/part=" in scan.description for scan in scans) == passes
+
+
 def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, log, closing):
     left = erase_closed_accounts(StoredLog(spark, log.path), closing)
     names = {"actions/part=2024-03-01", "actions/part=2024-03-02", "actions/part=rest", "profiles/part=rest"}
