@@ -4,12 +4,12 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitloom.operators.actions import dated_on, logged_days, with_trusted_dates
 from visitloom.operators.sessions import merge_parts, roll_up
-from visitloom.plans.lineage import staging
+from visitloom.plans.lineage import Stage, staging
 from visitloom.sources.tables import local_table
 from visitloom.sources.upserts import KeyedTable, UpsertStore, by_bucket
 
@@ -20,9 +20,13 @@ _SESSIONS = KeyedTable(
     key=("session_id",),
     part_by=by_bucket("session_id"),
 )
-# The distinct keywords and categories of each session, one per row so that no session's set has to fit in a task.
+# Each increment, rolled up to one row per session and keyword or category, so that no session's set has to fit in a
+# task. Later merges look up only those three columns, and never the rows without an interest, which are filed apart.
 _INTERESTS = KeyedTable(
-    "interests", "session_id string, is_keyword boolean, interest string", part_by=by_bucket("session_id")
+    "interests",
+    """session_id string, is_keyword boolean, interest string, user_id bigint, first_date date, last_date date,
+    start_time timestamp_ntz, end_time timestamp_ntz, step_length bigint""",
+    part_by=lambda: F.when(F.col("interest").isNotNull(), _SESSIONS.part_by()),
 )
 _DAYS = KeyedTable("days", "date date")
 
@@ -46,45 +50,63 @@ class SessionTable:
 
     def catch_up(self, actions: DataFrame, through: dt.date = dt.date.max) -> list[dt.date]:
         """Merge each logged day that is still missing, one at a time and oldest first, and return those days."""
-        days = self._unmerged([day for day in logged_days(actions) if day <= through])
-        for day in days:
-            self._merge(actions, [day])
+        merged = self.merged_days()
+        days = _unmerged([day for day in logged_days(actions) if day <= through], merged)
+        for done, day in enumerate(days):
+            self._merge(actions, [day], merged + days[:done])
         return days
 
     def merge(self, actions: DataFrame, days: Sequence[dt.date]) -> None:
         """Merge several days as one increment. Those that are merged already are left out."""
-        if days := self._unmerged(days):
-            self._merge(actions, days)
+        merged = self.merged_days()
+        if days := _unmerged(days, merged):
+            self._merge(actions, days, merged)
 
-    def _unmerged(self, days: Sequence[dt.date]) -> list[dt.date]:
-        return sorted(set(days) - set(self.merged_days()))
-
-    def _merge(self, actions: DataFrame, days: list[dt.date]) -> None:
+    def _merge(self, actions: DataFrame, days: list[dt.date], merged: list[dt.date]) -> None:
         spark, increment = self._store.spark, with_trusted_dates(dated_on(actions, days))
-        dates = F.min("date").alias("first_date"), F.max("date").alias("last_date")
         with staging(spark) as stage, self._store.commit(f"through-{days[-1]}") as write:
             # The increment is read once, and of the stored tables only the buckets in which its sessions lie.
-            parts = stage(roll_up(increment, *dates, per=["search_keyword", "click_category_id"]))
-            continued = stage(self._store.read(_SESSIONS, matching=parts.select("session_id").distinct()))
-            known = self._store.read(_INTERESTS, matching=continued.select("session_id"))
-            gained = write(_INTERESTS, _interests(parts).join(known, known.columns, "left_anti"))
-            write(_SESSIONS, _extend(continued, parts, gained))
-            merged = self._store.read(_DAYS).union(local_table(spark, zip(days), _DAYS.schema))
-            write(_DAYS, merged.coalesce(1), replacing=self._store.parts(_DAYS))
+            parts = write(_INTERESTS, _interests(increment))
+            write(_SESSIONS, _sessions(self._extend(parts, stage) if merged else parts))
+            all_days = local_table(spark, zip(merged + days), _DAYS.schema)
+            write(_DAYS, all_days.coalesce(1), replacing=self._store.parts(_DAYS))
         _log.info("merged %s to %s", days[0], days[-1])
 
+    def _extend(self, parts: DataFrame, stage: Stage) -> DataFrame:
+        """The parts with what is stored of the sessions that they continue, still one row per session and interest."""
+        continued = stage(self._store.read(_SESSIONS, matching=parts.select("session_id").distinct()))
+        if not (buckets := _SESSIONS.parts_of(continued)):
+            return parts
+        known = self._store.read(_INTERESTS, matching=continued.select("session_id"), parts=buckets)
+        earlier = continued.unionByName(known.select("session_id", "is_keyword", "interest"), allowMissingColumns=True)
+        everything = parts.unionByName(earlier, allowMissingColumns=True)
+        return merge_parts(everything, *_extreme_dates(), per=["is_keyword", "interest"])
+
+
+def _unmerged(days: Sequence[dt.date], merged: list[dt.date]) -> list[dt.date]:
+    return sorted(set(days) - set(merged))
 
-def _interests(parts: DataFrame) -> DataFrame:
-    both_kinds = "stack(2, true, search_keyword, false, string(click_category_id)) AS (is_keyword, interest)"
-    return parts.selectExpr("session_id", both_kinds).where("interest IS NOT NULL").distinct()
 
+def _interests(actions: DataFrame) -> DataFrame:
+    """The actions rolled up per session and keyword or category. One that has both counts for both, as one step."""
+    kinds = """CASE WHEN nullif(search_keyword, '') IS NULL THEN array(false)
+        WHEN click_category_id IS NULL THEN array(true) ELSE array(true, false) END"""
+    rows = actions.selectExpr("*", f"posexplode({kinds}) AS (copy, is_keyword)")
+    rows = rows.withColumn("interest", F.expr("IF(is_keyword, search_keyword, string(click_category_id))"))
+    dates = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    parts = roll_up(rows, *dates, F.count_if(F.col("copy") == 0).alias("steps"), per=["is_keyword", "interest"])
+    return parts.withColumn("step_length", F.col("steps"))
 
-def _extend(continued: DataFrame, parts: DataFrame, gained: DataFrame) -> DataFrame:
-    """The new state of the sessions that the parts start or continue, given the interests that they gained."""
-    gains = gained.selectExpr("session_id", "int(is_keyword) AS keyword_count", "int(NOT is_keyword) AS category_count")
+
+def _sessions(parts: DataFrame) -> DataFrame:
+    """Whole sessions, from parts among which each of a session's interests stands once."""
     return merge_parts(
-        continued.unionByName(parts, allowMissingColumns=True).unionByName(gains, allowMissingColumns=True),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("keyword_count", "category_count")),
+        parts,
+        *_extreme_dates(),
+        F.expr("count(interest) FILTER (WHERE is_keyword) AS keyword_count"),
+        F.expr("count(interest) FILTER (WHERE NOT is_keyword) AS category_count"),
     )
+
+
+def _extreme_dates() -> list[Column]:
+    return [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
