@@ -9,6 +9,7 @@ from tests.support import action, actions_frame, ask, assert_same_rows, rows_of,
 from visitloom.mining import co_clicks, product_graph, queries
 from visitloom.mining.accounts import linked_accounts
 from visitloom.mining.page_value import page_payment_probability
+from visitloom.plans.hot_keys import ROWS_PER_TASK_SETTING, SAMPLE_FRACTION_SETTING
 from visitloom.sources.dataset import ACTIONS, read_actions
 from visitloom.sql import sql_for
 
@@ -75,6 +76,30 @@ def test_co_clicks_stay_exact_with_giant_and_tiled_sessions(spark, tmp_path, wid
         assert_same_rows(rows_of(analysis(read_actions(spark, folder), tile_size=8)), expected)
 
 
+@pytest.mark.parametrize("tile_size", [8, 256])
+def test_more_pairs_of_products_mean_more_tasks_and_the_same_result(spark, tmp_path, tile_size):
+    session = spark.newSession()
+    session.conf.set(SAMPLE_FRACTION_SETTING, "1")
+    session.conf.set(ROWS_PER_TASK_SETTING, "200")
+    rng, names = random.Random(0), [*(f"s{number}" for number in range(40)), "", None]
+    rows = [action(name, click_product_id=item) for name in names for item in [*rng.sample(range(60), 15), None]]
+    folder, settings = write_dataset(tmp_path, {ACTIONS: rows + rows[::3]}), session.conf.getAll
+
+    tracker, group = spark.sparkContext.statusTracker(), f"pairs-{tile_size}"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    found = rows_of(co_clicks.also_clicked(read_actions(session, folder), tile_size=tile_size))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numCompletedTasks for stage in stages if (info := tracker.getStageInfo(stage))]
+
+    assert_same_rows(found, rows_of(run_sql(folder, sql_for(queries.also_clicked_products))))
+    # Forming, counting and ranking the pairs of at least 32 sessions, each with 15 products and 105 pairs.
+    assert sum(count >= 32 * 120 / 200 for count in tasks) >= 3
+    assert all(session.conf.get(name) == value for name, value in settings.items())
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
 def test_payment_probability_on_a_chain_solved_by_hand(spark):
     rows = [
         *walk("pays", "page_id", [1, 1, 2], page_id=9, pay_product_ids="5"),

@@ -10,10 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitloom.plans.hot_keys import small_shuffles
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
-from visitloom.plans.pairs import TILE_SIZE, basket_pairs, wide_baskets
+from visitloom.plans.pairs import TILE_SIZE, basket_pairs, pairing_rows, wide_baskets
 from visitloom.plans.ranking import top_per_group
+from visitloom.plans.splits import small_splits
 
 _MAX_GIANTS = 8
 
@@ -21,7 +23,9 @@ _MAX_GIANTS = 8
 class _CoClicks(NamedTuple):
     members: DataFrame
     items: DataFrame
-    pairs: DataFrame
+    # The members of the sessions that are no giants, and the wide ones among those sessions.
+    ordinary: DataFrame
+    wide: DataFrame
 
 
 def category_affinity(actions: DataFrame, min_shared: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -30,19 +34,22 @@ def category_affinity(actions: DataFrame, min_shared: int = 5, tile_size: int =
     found = _count_co_clicks(actions, "click_category_id", min_shared, min(min_shared - 1, _MAX_GIANTS), tile_size)
     all_sessions = found.members.agg(F.count_distinct("session_id")).scalar()
     lift = F.col("shared_sessions") / F.col("sessions_a") * all_sessions / F.col("sessions_b")
-    pairs = found.pairs.withColumnsRenamed({"item_a": "category_a", "item_b": "category_b"})
+    pairs = _shared_pairs(found, min_shared).withColumnsRenamed({"item_a": "category_a", "item_b": "category_b"})
     return pairs.select("category_a", "category_b", "shared_sessions", "sessions_a", "sessions_b", lift.alias("lift"))
 
 
 def also_clicked(actions: DataFrame, k: int = 5, min_shared: int = 2, tile_size: int = TILE_SIZE) -> DataFrame:
     """For each product, the `k` others with which it shares the most sessions, and at least `min_shared`."""
-    found = _count_co_clicks(actions, "click_product_id", min_shared, _MAX_GIANTS, tile_size)
-    counted = found.pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, other)", "shared_sessions")
-    best_first = [F.desc("shared_sessions"), "other"]
+    spark, best_first = actions.sparkSession, [F.desc("shared_sessions"), "other"]
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, other)"
+    with small_splits(spark):
+        found = _count_co_clicks(actions, "click_product_id", min_shared, _MAX_GIANTS, tile_size)
+        # Most pairs of products are rare, so a task holds nearly all that it meets, however few bytes they came from.
+        with small_shuffles(spark, pairing_rows(found.ordinary, ["session_id"])):
+            counted = _shared_pairs(found, min_shared).selectExpr(both_ways, "shared_sessions")
+            best = materialize(top_per_group(counted, ["item"], best_first, k).drop("rank"))
     contenders = (
-        top_per_group(counted, ["item"], best_first, k)
-        .drop("rank")
-        .unionByName(_best_within_giants(found.items, k, min_shared))
+        best.unionByName(_best_within_giants(found.items, k, min_shared))
         .groupBy("item", "other")
         .agg(F.max("shared_sessions").alias("shared_sessions"))
     )
@@ -58,7 +65,7 @@ def also_clicked(actions: DataFrame, k: int = 5, min_shared: int = 2, tile_size:
 
 
 def _count_co_clicks(actions: DataFrame, column: str, min_shared: int, max_giants: int, tile_size: int) -> _CoClicks:
-    """Count, over all sessions, the pairs that share at least one session that is no giant."""
+    """Count the sessions of each item, and set the giants apart from the sessions that are to form pairs."""
     clicks = actions.where(f"session_id != '' AND {column} IS NOT NULL")
     members = materialize(clicks.select("session_id", F.col(column).alias("item")).distinct())
     wide = wide_baskets(members, ["session_id"], tile_size)
@@ -69,17 +76,21 @@ def _count_co_clicks(actions: DataFrame, column: str, min_shared: int, max_giant
 
     items = members.groupBy("item").agg(F.count("*").alias("sessions"), F.bit_or(giant_bit).alias("giants"))
     items = materialize(items.where(F.col("sessions") >= min_shared))
-    ordinary = spread_join(members.where(giant_bit == 0), items.select("item"), "item", "left_semi")
-    pairs = (
-        basket_pairs(ordinary, ["session_id"], wide.where(giant_bit == 0))
+    return _CoClicks(members, items, members.where(giant_bit == 0), wide.where(giant_bit == 0))
+
+
+def _shared_pairs(found: _CoClicks, min_shared: int) -> DataFrame:
+    """Count, over all sessions, the pairs that share at least one session that is no giant."""
+    frequent = spread_join(found.ordinary, found.items.select("item"), "item", "left_semi")
+    return (
+        basket_pairs(frequent, ["session_id"], found.wide)
         .groupBy("item_a", "item_b")
         .count()
-        .join(items.toDF("item_a", "sessions_a", "giants_a"), "item_a")
-        .join(items.toDF("item_b", "sessions_b", "giants_b"), "item_b")
+        .join(found.items.toDF("item_a", "sessions_a", "giants_a"), "item_a")
+        .join(found.items.toDF("item_b", "sessions_b", "giants_b"), "item_b")
         .withColumn("shared_sessions", F.expr("count + bit_count(giants_a & giants_b)"))
         .where(F.col("shared_sessions") >= min_shared)
     )
-    return _CoClicks(members, items, pairs)
 
 
 def _best_within_giants(items: DataFrame, k: int, min_shared: int) -> DataFrame:

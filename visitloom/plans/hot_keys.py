@@ -4,7 +4,8 @@ Shares are estimated from a sample of one column. They only steer where rows are
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -45,6 +46,10 @@ def lane_count(spark: SparkSession) -> int:
     return min(4 * max(shuffle_tasks(spark), 8), _MAX_LANES)
 
 
+def sample_fraction(spark: SparkSession) -> float:
+    return float(spark.conf.get(SAMPLE_FRACTION_SETTING, _DEFAULT_SAMPLE_FRACTION))
+
+
 def hot_keys(traffic: DataFrame, key: str) -> list:
     """The values of a column, null included, that hold more than one lane's share of the rows or too many for a task.
 
@@ -109,3 +114,23 @@ def _shuffled(rows: DataFrame, size: float, *keys: str) -> DataFrame:
     if tasks <= min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism):
         return rows.repartition(*keys)
     return rows.repartition(tasks, *keys)
+
+
+@contextmanager
+def small_shuffles(spark: SparkSession, size: float) -> Iterator[None]:
+    """Divide the shuffles that run within the block so that each task gets a bounded part of about `size` rows.
+
+    Unlike a repartition, this leaves aggregates free to combine ahead of their shuffle. The choice is left to Spark
+    while one task per core is enough.
+    """
+    tasks = math.ceil(size / int(spark.conf.get(ROWS_PER_TASK_SETTING, _DEFAULT_ROWS_PER_TASK)))
+    fixed = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    is_needed = tasks > min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    given = {name: spark.conf.get(name) for name in fixed if is_needed}
+    try:
+        for name in given:
+            spark.conf.set(name, fixed[name])
+        yield
+    finally:
+        for name, value in given.items():
+            spark.conf.set(name, value)

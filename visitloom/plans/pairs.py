@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitloom.plans.hot_keys import shuffle_tasks
+from visitloom.plans.hot_keys import sample_fraction, shuffle_tasks
 from visitloom.plans.joins import spread_join
 from visitloom.plans.lineage import materialize
 
@@ -18,6 +18,15 @@ def wide_baskets(members: DataFrame, basket: Sequence[str], tile_size: int = TIL
     return materialize(sizes.withColumn("tiles", F.ceil(F.col("size") / tile_size)).where("tiles > 1"))
 
 
+def pairing_rows(members: DataFrame, basket: Sequence[str]) -> float:
+    """About how many rows pairing handles: the members and their pairs, estimated from a sample of the members."""
+    fraction = sample_fraction(members.sparkSession)
+    sizes = members.select(*basket).sample(fraction, seed=0).groupBy(*basket).agg(F.count("*").alias("size"))
+    singles, pairs = sizes.selectExpr("zeroifnull(sum(size))", "zeroifnull(sum(size / 2 * (size - 1)))").first()
+    # A pair is in the sample only if both of its members are.
+    return singles / fraction + pairs / fraction**2 if singles else 0
+
+
 def basket_pairs(members: DataFrame, basket: Sequence[str], wide: DataFrame | None = None) -> DataFrame:
     """The `basket` columns with `item_a` < `item_b`, for the distinct rows of basket and `item` in `members`.
 
